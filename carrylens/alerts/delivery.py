@@ -71,7 +71,8 @@ def deliver_alerts(
         outcomes = due.withColumns({"status": F.lit(SKIPPED), "detail": F.lit("no credentials")})
     else:
         attempted = _attempt(due.repartition(connections, *ALERT_KEY), send)
-        outcomes = attempted.withColumn("status", F.when(F.isnull("detail"), SENT).otherwise(FAILED))
+        outcome = F.when(F.isnull("detail"), SENT).otherwise(FAILED)
+        outcomes = attempted.withColumn("status", outcome)
 
     run_id = uuid4().hex
     stamps = {"run_id": F.lit(run_id), "attempted_at": F.lit(datetime.now(UTC))}

@@ -43,7 +43,11 @@ class Outbox(Table):
         super().__init__(spark, root, ALERTS, day_of="alert_ts")
 
     def post(
-        self, ranked: DataFrame, *, now: datetime | None = None, max_epochs: float = ALERT_MAX_EPOCHS
+        self,
+        ranked: DataFrame,
+        *,
+        now: datetime | None = None,
+        max_epochs: float = ALERT_MAX_EPOCHS,
     ) -> DataFrame:
         """Raise an alert for each ranked pair that breaks even within ``max_epochs``.
 

@@ -20,7 +20,7 @@ def breakeven_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliver_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Push the current alerts to the phone if the environment has credentials; list the outcomes."""
+    """Push the current alerts to the phone, given credentials, and list the outcomes."""
     receipts = delivery.Receipts(spark, work_dir(spark, "receipts"))
     alerts = breakeven_alerts(spark, tables_dir)
     outcomes = delivery.deliver_alerts(alerts, receipts, PhonePush.from_environment())

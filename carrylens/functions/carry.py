@@ -45,7 +45,8 @@ def announces_payout() -> Column:
 def basis_bps(mark: Column | str, index: Column | str) -> Column:
     """Premium of the mark over the index in basis points; null unless both are prices."""
     mark, index = as_column(mark), as_column(index)
-    return F.when(is_price(mark) & is_price(index), F.try_divide(mark - index, index) * BASIS_POINTS)
+    premium = F.try_divide(mark - index, index)
+    return F.when(is_price(mark) & is_price(index), premium * BASIS_POINTS)
 
 
 def open_interest_usd(value: Column | str, amount: Column | str, mark: Column | str) -> Column:

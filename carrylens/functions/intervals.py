@@ -48,8 +48,13 @@ def or_fallback(hours: Column | str) -> Column:
     return F.coalesce(hours, F.lit(FALLBACK_HOURS).cast("tinyint"))
 
 
+def units(value: Column) -> Column:
+    """The amount in a variant that is a JSON number or a string of digits, else null."""
+    is_amount = F.to_json(value).rlike(_JSON_NUMBER_OR_QUOTED_DIGITS)
+    return F.when(is_amount, value.try_cast("double"))
+
+
 def interval_in_units(value: Column, units_per_hour: Column | str) -> Column:
     """Hours from a variant that counts in a venue's own unit; null unless a valid interval."""
-    is_count = F.to_json(value).rlike(_JSON_NUMBER_OR_QUOTED_DIGITS)
-    hours = F.try_divide(value.try_cast("double"), units_per_hour)
-    return F.when(is_count & hours.isin(*INTERVAL_HOURS), hours.try_cast("tinyint"))
+    hours = F.try_divide(units(value), units_per_hour)
+    return F.when(hours.isin(*INTERVAL_HOURS), hours.try_cast("tinyint"))

@@ -17,11 +17,10 @@ from carrylens.functions.clock import (
     seconds_between,
     shifted,
     steps_from,
-    steps_since_1970,
 )
-from carrylens.operators.frames import stack
+from carrylens.operators.frames import checkpointed, stack
 from carrylens.operators.quantiles import exact_quantiles
-from carrylens.operators.sequences import MIN, with_neighbours, with_running
+from carrylens.operators.sequences import slice_of, with_neighbours, with_running
 from carrylens.schema import SERIES
 
 MAX_AGES_TO_TRY_MIN = (1, 3, 5, 15, 60, 720)
@@ -55,28 +54,27 @@ def stale_series(
     series = funding.groupBy(*SERIES).agg(F.max("ts_utc").alias("last_ts"))
     venues = series.groupBy("exchange").agg(F.max("last_ts").alias("venue_last_ts"))
     expires = shifted("last_ts", max_age_min * MINUTE)
+    cause = F.when(expires < F.col("venue_last_ts"), "delisted").otherwise("venue_silent")
     return (
         series.where(expires < now_column(now))
         .join(venues, "exchange")
-        .withColumns(
-            {
-                "cause": F.when(expires < F.col("venue_last_ts"), "delisted").otherwise("venue_silent"),
-                "age_s": seconds_between("last_ts", now_column(now)),
-            }
-        )
+        .withColumns({"cause": cause, "age_s": seconds_between("last_ts", now_column(now))})
     )
 
 
 def tick_gap_distribution(funding: DataFrame) -> DataFrame:
     """Exact quantiles of the pause between each venue's ticks, for choosing the maximum age."""
     ticks = with_neighbours(funding.select("exchange", "ts_utc").distinct(), ["exchange"], "ts_utc")
-    gaps = ticks.select("exchange", seconds_between("ts_utc", "next.ts_utc").alias("gap_s"))
+    gap_s = seconds_between("ts_utc", "next.ts_utc")
+    gaps = checkpointed(ticks.select("exchange", gap_s.alias("gap_s")))
     quantiles = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
     extremes = [
         F.max("gap_s").alias("max_s"),
         F.count_if(F.col("gap_s") > 300).alias("gaps_over_5_min"),
     ]
-    summary = exact_quantiles(gaps, ["exchange"], "gap_s", quantiles, count_as="gaps", also=extremes)
+    summary = exact_quantiles(
+        gaps, ["exchange"], "gap_s", quantiles, count_as="gaps", also=extremes
+    )
     return summary.select("exchange", "gaps", *quantiles, "max_s", "gaps_over_5_min")
 
 
@@ -168,11 +166,11 @@ def late_poll_audit(
     raced = with_running(
         distinct,
         "first_landing_since",
-        MIN,
-        "landed_at",
+        F.min,
+        F.col("landed_at"),
         keys=["exchange"],
         order=[F.desc("polled_at"), F.desc("landed_at")],
-        slice_by=-steps_since_1970("polled_at", HOUR),
+        slice_by=-slice_of("polled_at", HOUR),
     )
     delay_s = seconds_between("polled_at", "landed_at")
     return raced.groupBy("exchange", floor_to("polled_at", HOUR).alias("hour_start")).agg(

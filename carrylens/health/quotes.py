@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carrylens.config import EXTREME_APY
 from carrylens.functions.carry import announces_payout
-from carrylens.functions.clock import seconds_between
+from carrylens.functions.clock import DAY, seconds_between
 from carrylens.functions.numbers import is_finite, is_price, median_of_sorted
 from carrylens.operators.sequences import runs, with_neighbours
 from carrylens.operators.series import hourly_prices, per_tick, readings
@@ -39,11 +39,11 @@ def frozen_quotes(funding: DataFrame, *, min_ticks: int = 3, min_minutes: float
     state = ["funding_rate", "mark_price"]
     valid = funding.where(is_finite("funding_rate") & is_price("mark_price"))
     quotes = per_tick(valid, F.struct(*state), "quote").select(*SERIES, "ts_utc", "quote.*")
-    long_enough = (F.col("ticks") >= min_ticks) & (
-        seconds_between("start_ts", "end_ts") >= min_minutes * 60
+    return (
+        runs(quotes, SERIES, "ts_utc", state, min_ticks=min_ticks)
+        .where(seconds_between("start_ts", "end_ts") >= min_minutes * 60)
+        .select(*SERIES, "start_ts", "end_ts", "ticks", *state)
     )
-    frozen = runs(quotes, SERIES, "ts_utc", state, keep=long_enough)
-    return frozen.select(*SERIES, "start_ts", "end_ts", "ticks", *state)
 
 
 def interval_periods(funding: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def payout_spacing_audit(funding: DataFrame) -> DataFrame:
     payouts = announcing.select(*SERIES, "next_funding_ts").distinct()
     spacing_h = seconds_between("previous.next_funding_ts", "next_funding_ts") / 3600
     spacings = (
-        with_neighbours(payouts, SERIES, "next_funding_ts")
+        with_neighbours(payouts, SERIES, "next_funding_ts", span=DAY)
         .where(F.col("previous").isNotNull())
         .select(*SERIES, spacing_h.alias("observed_interval_h"))
     )

@@ -7,7 +7,8 @@ islands AS (
               - row_number() OVER (PARTITION BY exchange, symbol_canonical, funding_interval_h
                                    ORDER BY ts_utc) AS island
     FROM ticks)
-SELECT exchange, symbol_canonical, min(ts_utc) AS valid_from, lead(min(ts_utc)) OVER series AS valid_to,
+SELECT exchange, symbol_canonical, min(ts_utc) AS valid_from,
+       lead(min(ts_utc)) OVER series AS valid_to,
        funding_interval_h, lag(funding_interval_h) OVER series AS previous_interval_h,
        count(*) AS ticks
 FROM islands

@@ -2,8 +2,10 @@
 SELECT exchange, symbol_canonical, count(*) AS hours_compared,
        count(*) FILTER (ratio < 0.95 OR ratio > 1.05) AS hours_off,
        min(ratio) AS min_ratio, max(ratio) AS max_ratio
-FROM (SELECT *, price / ((prices[(len(prices) + 1) // 2] + prices[len(prices) // 2 + 1]) / 2) AS ratio
-      FROM (SELECT *, list_sort(list(price) OVER (PARTITION BY symbol_canonical, hour_start)) AS prices
+FROM (SELECT *, price / ((prices[(len(prices) + 1) // 2] + prices[len(prices) // 2 + 1]) / 2)
+                 AS ratio
+      FROM (SELECT *, list_sort(list(price) OVER (PARTITION BY symbol_canonical, hour_start))
+                       AS prices
             FROM ${hourly_prices})
       WHERE len(prices) >= 3)
 GROUP BY exchange, symbol_canonical

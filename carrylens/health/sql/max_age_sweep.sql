@@ -10,7 +10,8 @@ shown AS (
     SELECT *, count(*) OVER (PARTITION BY as_of, max_age_min, symbol_canonical) AS listings
     FROM (SELECT DISTINCT as_of, max_age_min, exchange, symbol_canonical
           FROM grid JOIN stored ON ts_utc BETWEEN as_of - to_minutes(max_age_min) AND as_of))
-SELECT as_of, max_age_min, count(exchange) AS fresh_series, count(DISTINCT exchange) AS fresh_venues,
+SELECT as_of, max_age_min, count(exchange) AS fresh_series,
+       count(DISTINCT exchange) AS fresh_venues,
        count(DISTINCT symbol_canonical) FILTER (listings > 1) AS pairable_symbols
 FROM grid LEFT JOIN shown USING (as_of, max_age_min)
 GROUP BY ALL

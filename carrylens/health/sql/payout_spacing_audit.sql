@@ -4,8 +4,8 @@ WITH announcing AS (
     WHERE next_funding_ts > ts_utc AND next_funding_ts <= ts_utc + INTERVAL 8 HOUR),
 spacings AS (
     SELECT exchange, symbol_canonical, count(*) OVER series AS payouts,
-           epoch(next_funding_ts - lag(next_funding_ts) OVER (series ORDER BY next_funding_ts)) / 3600
-               AS observed_interval_h
+           epoch(next_funding_ts - lag(next_funding_ts) OVER (series ORDER BY next_funding_ts))
+               / 3600 AS observed_interval_h
     FROM (SELECT DISTINCT exchange, symbol_canonical, next_funding_ts FROM announcing)
     WINDOW series AS (PARTITION BY exchange, symbol_canonical)),
 observed AS (

@@ -59,7 +59,8 @@ def ingest_counts(feeds: Feeds) -> DataFrame:
     A tick known only from its tickers or open interest shows up with zeros.
     """
     rates = feeds.rates.select("record_id", *FEED_KEY, "symbol", "funding_rate")
-    winners = last_landed(stack_feeds(feeds._replace(rates=rates)), F.count("rates").alias("landed"))
+    stacked = stack_feeds(feeds._replace(rates=rates))
+    winners = last_landed(stacked, F.count("rates").alias("landed"))
     has_open_interest = is_finite("open_interest_value") | is_finite("open_interest_amount")
     return (
         side_by_side(winners)

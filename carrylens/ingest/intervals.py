@@ -4,12 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.functions.carry import annualized
-from carrylens.functions.intervals import interval_in_units, or_fallback, stated_interval
+from carrylens.functions.intervals import (
+    INTERVAL_HOURS,
+    interval_in_units,
+    or_fallback,
+    stated_interval,
+    units,
+)
 from carrylens.functions.numbers import finite
 from carrylens.functions.payloads import json_object
 from carrylens.ingest.canonical import is_usable_rate
 from carrylens.ingest.feeds import with_stated_interval
 from carrylens.operators.frames import computed_once
+from carrylens.schema import SERIES
+from carrylens.session import checkpointed
+
+# An hour in hours, minutes, seconds and milliseconds.
+UNITS_PER_HOUR = (1, 60, 3_600, 3_600_000)
 
 
 def infer_funding_intervals(rates: DataFrame) -> DataFrame:
@@ -67,10 +78,39 @@ def overridden_intervals(rates: DataFrame, overrides: DataFrame) -> DataFrame:
     An override names the ``info`` field in which a venue counts its interval, and the unit.
     """
     covered = rates.where(F.col("symbol").isNotNull()).join(overrides, "exchange")
-    stated = covered.withColumn("units", F.try_element_at(json_object("info"), "info_key"))
-    read = computed_once(stated, interval_h=interval_in_units(F.col("units"), "units_per_hour"))
+    stated = covered.withColumn("field", F.try_element_at(json_object("info"), "info_key"))
+    read = computed_once(stated, interval_h=interval_in_units(F.col("field"), "units_per_hour"))
     return (
         read.where(F.col("interval_h").isNotNull())
         .groupBy("exchange", F.col("symbol").alias("symbol_canonical"))
         .agg(F.max_by("interval_h", F.struct("poll_ts_ms", "record_id")).alias("interval_h"))
     )
+
+
+def suggest_interval_overrides(
+    rates: DataFrame, spacings: DataFrame, *, min_agreement: float = 0.8
+) -> DataFrame:
+    """Propose overrides: ``info`` fields that give the real interval where none could be read.
+
+    ``spacings`` has each series' ``observed_interval_h``. Every top-level field of a series' last
+    unread payload is tried as hours, minutes, seconds and milliseconds. A field and unit are
+    proposed if they explain at least ``min_agreement`` of a venue's unread series.
+    """
+    unread = interval_fallbacks(rates).withColumnRenamed("symbol", "symbol_canonical")
+    evidence = checkpointed(
+        unread.join(spacings, list(SERIES))
+        .where(F.col("observed_interval_h").isin(*INTERVAL_HOURS))
+        .select("exchange", "observed_interval_h", "last_info")
+    )
+    per_hour = units(F.col("value")) / F.col("observed_interval_h")
+    agreeing = (
+        evidence.select("*", F.explode(json_object("last_info")).alias("info_key", "value"))
+        .where(per_hour.isin(*UNITS_PER_HOUR))
+        .groupBy("exchange", "info_key", per_hour.try_cast("bigint").alias("units_per_hour"))
+        .agg(F.count("*").alias("series_explained"))
+    )
+    return (
+        agreeing.join(evidence.groupBy("exchange").agg(F.count("*").alias("series")), "exchange")
+        .withColumn("agreement", F.col("series_explained") / F.col("series"))
+        .where(F.col("agreement") >= min_agreement)
+    )

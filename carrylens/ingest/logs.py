@@ -15,6 +15,7 @@ _DATE, _TIME, _EVENT, _VENUE, _DETAILS = 0, 1, 5, 6, 7
 
 _ERROR_TYPE = r" err_type=([^ ]*)"
 _TICK_DETAILS = r"\Arows=([0-9]{1,9})\z"
+_FETCH_DETAILS = r"\Asymbols_attempted=([0-9]{1,9}) symbols_ok=([0-9]{1,9})\z"
 _FALLBACK_DETAILS = r"(?s)\Asymbol=(.*?) info=(.*)"
 _PAYLOAD_FIELD = r"'([A-Za-z0-9_]+)':"
 
@@ -26,13 +27,13 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     torn line, or the rest of a long message.
     """
     line = F.col("log_line")
-    split = logs.withColumn("words", F.when(line.rlike(_EVENT_LINE), F.split(line, " ", _DETAILS + 1)))
+    words = F.when(line.rlike(_EVENT_LINE), F.split(line, " ", _DETAILS + 1))
     date, time, event, venue, details = (
         F.get("words", index) for index in (_DATE, _TIME, _EVENT, _VENUE, _DETAILS)
     )
     instant = F.concat(date, F.lit("T"), F.translate(time, ",", "."), F.lit("Z"))
     return computed_once(
-        split,
+        logs.withColumn("words", words),
         logged_at=instant.try_cast("timestamp_ltz"),
         event=event,
         exchange=F.substr(venue, F.lit(len("exchange=") + 1)),
@@ -88,3 +89,26 @@ def fallback_fields(parsed: DataFrame) -> DataFrame:
             F.max("logged_at").alias("last_ts"),
         )
     )
+
+
+def fetch_success(parsed: DataFrame) -> DataFrame:
+    """Per UTC day and venue polled symbol by symbol: the fetches that its collector says came back.
+
+    ``worst_ok_share`` is that of the day's worst tick, which a daily mean would hide.
+    """
+    attempted, ok = (
+        F.regexp_extract("details", _FETCH_DETAILS, group).try_cast("bigint") for group in (1, 2)
+    )
+    reports = parsed.where(F.col("logged_at").isNotNull() & (F.col("event") == "funding.fallback"))
+    return (
+        reports.withColumns({"attempted": attempted, "ok": ok})
+        .where(F.col("attempted").isNotNull())
+        .groupBy(utc_day("logged_at").alias("utc_day"), "exchange")
+        .agg(
+            F.count("*").alias("ticks"),
+            F.sum("attempted").alias("symbols_attempted"),
+            F.sum("ok").alias("symbols_ok"),
+            F.try_divide(F.sum("ok"), F.sum("attempted")).alias("ok_share"),
+            F.min(F.try_divide("ok", "attempted")).alias("worst_ok_share"),
+        )
+    )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from carrylens.functions.payloads import as_string, fields, is_true, json_object
 from carrylens.operators.frames import computed_once
+from carrylens.operators.skew import join_lookup
 from carrylens.schema import FEED_KEY
+from carrylens.session import checkpointed
 
 SETTLEMENT_CURRENCY = "USDT"
 BATCH, PER_SYMBOL = "batch", "per_symbol"
@@ -53,10 +55,11 @@ def route_rates(rates: DataFrame, venues: DataFrame, markets: DataFrame) -> Data
     A batch venue keeps everything, a per-symbol venue its eligible swaps, any other nothing.
     """
     batch = _on_route(rates, venues, BATCH).withColumn("route", F.lit(BATCH))
-    per_symbol = (
-        _on_route(rates, venues, PER_SYMBOL)
-        .join(_polled_swaps(venues, markets), ["exchange", "symbol_key"], "left_semi")
-        .withColumn("route", F.lit(PER_SYMBOL))
+    per_symbol = join_lookup(
+        _on_route(rates, venues, PER_SYMBOL).withColumn("route", F.lit(PER_SYMBOL)),
+        checkpointed(_polled_swaps(venues, markets)),
+        ["exchange", "symbol_key"],
+        "left_semi",
     )
     return batch.unionByName(per_symbol).select(*rates.columns, "route")
 

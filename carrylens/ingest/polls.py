@@ -20,8 +20,9 @@ from carrylens.functions.payloads import (
 from carrylens.ingest.canonical import is_usable_rate
 from carrylens.operators.frames import computed_once
 from carrylens.schema import BIGINT, STRING, TIMESTAMP, columns
+from carrylens.session import cached
 from carrylens.sources.inputs import Feeds
-from carrylens.sources.table import save
+from carrylens.sources.table import save, save_all
 
 FEEDS = Feeds._fields
 
@@ -96,7 +97,9 @@ def _entries_by_key() -> Column:
         quoted,
         open_interest,
         lambda _, quote, interest: F.struct(
-            quote.rate.alias("rates"), quote.ticker.alias("tickers"), interest.alias("open_interest")
+            quote.rate.alias("rates"),
+            quote.ticker.alias("tickers"),
+            interest.alias("open_interest"),
         ),
     )
 
@@ -172,18 +175,21 @@ def poll_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-def split_into_feeds(polls: DataFrame, folder: str, *, accepted_only: bool = False) -> DataFrame:
+def split_into_feeds(polls: DataFrame, folder: str) -> DataFrame:
     """Write one flat table per feed below ``folder``, and return the unpacked entries.
 
     Each poll counts once. The JSON is read once too: the feeds are cut from the stored entries.
     """
-    entries = save(unpack_polls(distinct_polls(polls)), f"{folder}/entries")
-    for feed in FEEDS:
-        save(flat_feed(entries, feed, accepted_only=accepted_only), f"{folder}/{feed}")
+    entries = save(unpack_polls(distinct_polls(polls)).drop("faults"), f"{folder}/entries")
+    save_all({feed: flat_feed(entries, feed) for feed in FEEDS}, folder)
     return entries
 
 
 def sort_out_faults(polls: DataFrame, folder: str) -> DataFrame:
-    """Write each feed's accepted entries and a ``quarantine`` table, and return the latter."""
-    entries = split_into_feeds(polls, folder, accepted_only=True)
-    return save(faults(entries), f"{folder}/quarantine")
+    """Write each feed's accepted entries and a ``quarantine`` table, and return the latter.
+
+    Each poll counts once, and each of its entries is either accepted or quarantined.
+    """
+    with cached(unpack_polls(distinct_polls(polls))) as entries:
+        accepted = {feed: flat_feed(entries, feed, accepted_only=True) for feed in FEEDS}
+        return save_all({**accepted, "quarantine": faults(entries)}, folder)["quarantine"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrylens.health.quotes import payout_spacing_audit
 from carrylens.ingest import feeds, intervals, logs, markets, polls
 from carrylens.session import work_dir
 from carrylens.sources.inputs import Inputs
@@ -35,6 +36,13 @@ def interval_strict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.interval_strict_audit(Inputs(spark, tables_dir).read("raw_rates"))
 
 
+def suggest_interval_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows to add to the interval overrides, found by checking payloads against real payouts."""
+    inputs = Inputs(spark, tables_dir)
+    spacings = payout_spacing_audit(inputs.read("funding"))
+    return intervals.suggest_interval_overrides(inputs.read("raw_rates"), spacings)
+
+
 def eligible_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The swaps in the venues' catalogs that are worth polling one by one."""
     return markets.eligible_markets(Inputs(spark, tables_dir).read("markets"))
@@ -64,6 +72,11 @@ def harvest_fallback_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.fallback_fields(logs.parse_logs(Inputs(spark, tables_dir).read("collector_logs")))
 
 
+def logged_fetch_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily share of single-symbol fetches that succeeded, according to the logs."""
+    return logs.fetch_success(logs.parse_logs(Inputs(spark, tables_dir).read("collector_logs")))
+
+
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the faults of all polls apart from their accepted entries, and list the faults."""
     landed = Inputs(spark, tables_dir).read("polls")

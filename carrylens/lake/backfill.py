@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carrylens.functions.clock import utc_day
 from carrylens.operators.frames import pinned
 from carrylens.operators.series import newest_rows
+from carrylens.operators.skew import join_lookup
 from carrylens.schema import FUNDING, SERIES
 from carrylens.session import cached
 from carrylens.sources.days import days_of, touched_spans, within
@@ -38,6 +39,7 @@ def merge_backfill(history: History, rows: DataFrame) -> DataFrame:
                 F.count("present").alias("keys_replaced"),
             )
         )
-        merged = contested.join(source.select(*_KEY), _KEY, "left_anti").unionByName(source)
+        spared = join_lookup(contested, source.select(*_KEY), _KEY, "left_anti")
+        merged = history.clustered(spared.unionByName(source))
         history.commit(target.where(~refetched).unionByName(merged), replaces=stored)
     return counts

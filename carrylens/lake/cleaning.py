@@ -13,9 +13,10 @@ from carrylens.functions.carry import LONGEST_EPOCH, annualized
 from carrylens.functions.clock import shifted, utc_day
 from carrylens.functions.intervals import FALLBACK_HOURS, INTERVAL_HOURS
 from carrylens.functions.numbers import finite, is_finite
+from carrylens.operators.frames import stack
 from carrylens.operators.series import without_non_finite
+from carrylens.operators.skew import join_lookup, restore_copies
 from carrylens.schema import (
-    BIGINT,
     DOUBLE_COLUMNS,
     FUNDING,
     QUOTE_COLUMNS,
@@ -24,46 +25,56 @@ from carrylens.schema import (
     columns,
     conform,
 )
-from carrylens.session import cached
+from carrylens.session import cached, checkpointed, concurrently
 from carrylens.sources.history import History
 from carrylens.sources.table import Table, save
 
-DROPPED_ROWS = columns(FUNDING, dropped_copies=BIGINT)
 OFFENDING_ROWS = columns(FUNDING, broken_rules=STRINGS)
 
 _APY_TOLERANCE = 1e-9
 _TICK = ["ts_utc", *SERIES]
+_REPORTED_VALUES = ("funding_rate", "volume_24h_usd", "apy_norm")
 
 
 def dedupe_history(funding: DataFrame, folder: str) -> DataFrame:
     """Keep one row per series and time, and report each time that had more.
 
-    The survivor is the row that the radar would pick. Below ``folder`` go the survivors as the
-    history ``funding``, and as ``dropped`` every other row with the number of its copies. In the
-    ``report``, one version means plain repeats and several mean conflicting values.
+    The survivor is the row that the radar would pick, and as there, NaN and the infinities become
+    null. Below ``folder`` go the survivors as the history ``funding`` and all other rows as the
+    history ``dropped``. In the ``report``, one version means plain repeats and several mean
+    conflicting values.
+
+    The repeated times are found from the keys alone, so only their few rows are ever compared.
     """
     spark = funding.sparkSession
-    survivors = History(spark, f"{folder}/funding")
-    dropped = Table(spark, f"{folder}/dropped", DROPPED_ROWS, "ts_utc")
-
-    rows = without_non_finite(funding).select(*_TICK, F.struct(*QUOTE_COLUMNS).alias("quote"))
-    per_tick = rows.groupBy(*_TICK).agg(F.max("quote").alias("survivor"), F.count("*").alias("rows"))
-    with cached(per_tick) as ticks:
-        survivors.replace(survivors.clustered(ticks.select(*_TICK, "survivor.*")))
-        repeated = rows.join(ticks.where(F.col("rows") > 1), _TICK)
-        with cached(repeated.groupBy(*_TICK, "survivor", "quote").count()) as versions:
-            lost = F.col("count") - F.col("quote").eqNullSafe(F.col("survivor")).cast("bigint")
-            losers = versions.where(lost > 0).select(*_TICK, "quote.*", lost.alias("dropped_copies"))
-            dropped.replace(dropped.clustered(losers))
-            report = versions.groupBy(*SERIES, "ts_utc").agg(
-                F.sum("count").alias("copies"),
+    kept, dropped = (History(spark, f"{folder}/{name}") for name in ("funding", "dropped"))
+    repeated = checkpointed(funding.groupBy(*_TICK).count().where(F.col("count") > 1))
+    rows = join_lookup(without_non_finite(funding), repeated, _TICK)
+    is_single = F.col("count").isNull()
+
+    counted = rows.where(~is_single).groupBy(*FUNDING.names).agg(F.count("*").alias("copies"))
+    with cached(counted) as versions:
+        survivors = (
+            versions.groupBy(*_TICK)
+            .agg(
+                F.max(F.struct(*QUOTE_COLUMNS)).alias("quote"),
+                F.sum("copies").alias("copies"),
                 F.count("*").alias("versions"),
-                *[
-                    F.max(f"survivor.{name}").alias(name)
-                    for name in ("funding_rate", "volume_24h_usd", "apy_norm")
-                ],
             )
-            return save(report, f"{folder}/report")
+            .select(*SERIES, "ts_utc", "copies", "versions", "quote.*")
+        )
+        surplus = (
+            stack([versions, survivors.withColumn("copies", F.lit(-1))])
+            .groupBy(*FUNDING.names)
+            .agg(F.sum("copies").alias("copies"))
+        )
+        report = survivors.drop(*(set(QUOTE_COLUMNS) - set(_REPORTED_VALUES)))
+        writes = [
+            lambda: save(report, f"{folder}/report"),
+            lambda: kept.replace(kept.clustered(stack([rows.where(is_single), survivors]))),
+            lambda: dropped.replace(restore_copies(surplus, "copies", order=_TICK)),
+        ]
+        return concurrently(spark, writes)[0]
 
 
 def _rules() -> dict[str, Column]:
@@ -93,9 +104,13 @@ def validate_history(funding: DataFrame, venues: DataFrame, folder: str) -> Data
 
     offends = F.coalesce(reduce(or_, rules.values()), F.lit(False))
     names = F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
-    History(spark, f"{folder}/clean").replace(checked.where(~offends))
+    clean = History(spark, f"{folder}/clean")
     quarantine = Table(spark, f"{folder}/quarantine", OFFENDING_ROWS, "ts_utc")
-    quarantine.replace(checked.where(offends).withColumn("broken_rules", names))
+    writes = [
+        lambda: clean.replace(checked.where(~offends)),
+        lambda: quarantine.replace(checked.where(offends).withColumn("broken_rules", names)),
+    ]
+    concurrently(spark, writes)
 
     day_and_venue = [utc_day("ts_utc").alias("utc_day"), "exchange"]
     violations = (
@@ -109,25 +124,23 @@ def validate_history(funding: DataFrame, venues: DataFrame, folder: str) -> Data
 
 
 def restate_intervals(funding: DataFrame, intervals: DataFrame, target: History) -> DataFrame:
-    """Write the whole history to ``target`` with fallback intervals put right, and report per series.
+    """Write the history to ``target`` with fallback intervals put right, and report per series.
 
     ``intervals`` gives the true ``interval_h`` of some series. Their rows that hold the 8-hour
     fallback get that interval and a new APY; nothing else changes.
     """
-    corrections = intervals.where(F.col("interval_h") != FALLBACK_HOURS)
+    corrections = checkpointed(intervals.where(F.col("interval_h") != FALLBACK_HOURS))
     wrong = F.col("interval_h").isNotNull() & (F.col("funding_interval_h") == FALLBACK_HOURS)
     true_apy = annualized("funding_rate", "interval_h")
+    matched = join_lookup(funding, corrections, SERIES)
+    restated = {"funding_interval_h": F.col("interval_h"), "apy_norm": true_apy}
     target.replace(
-        funding.join(corrections, list(SERIES), "left").withColumns(
-            {
-                name: F.when(wrong, value).otherwise(F.col(name))
-                for name, value in (("funding_interval_h", F.col("interval_h")), ("apy_norm", true_apy))
-            }
+        matched.withColumns(
+            {name: F.when(wrong, value).otherwise(F.col(name)) for name, value in restated.items()}
         )
     )
     return (
-        funding.join(corrections, list(SERIES))
-        .where(wrong)
+        matched.where(wrong)
         .groupBy(*SERIES, "interval_h")
         .agg(
             F.count("*").alias("rows_restated"),

@@ -1,16 +1,15 @@
-"""Rewriting finished days, which collectors leave as one small file per tick, as a few sorted ones."""
+"""Collectors leave one small file per tick. Finished days are rewritten as a few sorted ones."""
 
 import math
 from datetime import date, datetime
-from itertools import batched
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.functions.clock import now_or_clock
-from carrylens.operators.frames import stack
-from carrylens.schema import FUNDING, SERIES
+from carrylens.schema import SERIES
+from carrylens.session import concurrently
 from carrylens.sources.days import day_folder
 from carrylens.sources.history import History, verify_copy
 
@@ -18,7 +17,6 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _ORDER = (*SERIES, "ts_utc")
 _PREFIX = "compacted"
-_DAYS_PER_COMMIT = 31
 
 
 def compact_closed_days(
@@ -32,38 +30,26 @@ def compact_closed_days(
     history.finish_pending()
     open_day = now_or_clock(now).date()
     due = [day for day in history.days() if day < open_day and _has_loose_files(history, day)]
-    for days in batched(due, _DAYS_PER_COMMIT):
-        stored = {day: history.read_for_update([day]) for day in days}
-        _replace(history, stack(stored.values()), stack(
-            _in_ranges(rows, _files_needed(history, day, target_file_bytes))
-            for day, rows in stored.items()
-        ))
+    concurrently(history.spark, [partial(_compact, history, day, target_file_bytes) for day in due])
     return due
 
 
-def _replace(history: History, stored: DataFrame, compacted: DataFrame) -> None:
-    history.commit(
-        compacted,
-        batch=f"{_PREFIX}-{uuid4().hex}",
-        replaces=stored,
-        order=_ORDER,
-        inspect=lambda written: verify_copy(stored, written),
-    )
-
-
 def _has_loose_files(history: History, day: date) -> bool:
-    return history.file_count(day) > history.file_count(day, batch_prefix=_PREFIX)
-
-
-def _files_needed(history: History, day: date, target_file_bytes: int) -> int:
-    by_size = math.ceil(history.folder.size(day_folder(day)) / target_file_bytes)
-    return min(by_size, history.file_count(day))
+    return history.file_count(day) > history.file_count(day, rewritten_by=_PREFIX)
 
 
-def _in_ranges(stored: DataFrame, files: int) -> DataFrame:
-    """Split a day into equal ranges of series and time, so a reader can skip most files.
+def _compact(history: History, day: date, target_file_bytes: int) -> None:
+    """Split a day into equal ranges of series and time, so that a reader can skip most files.
 
     A row's position in its old file breaks ties, which spreads even a pile of exact copies.
     """
+    stored = history.read([day])
+    by_size = math.ceil(history.folder.size(day_folder(day)) / target_file_bytes)
     placed = stored.withColumn("position", F.col("_metadata.row_index"))
-    return placed.repartitionByRange(files, *_ORDER, "position").select(*FUNDING.names)
+    history.commit(
+        placed.repartitionByRange(min(by_size, history.file_count(day)), *_ORDER, "position"),
+        batch=f"{_PREFIX}-{uuid4().hex}",
+        replaces=stored,
+        order=_ORDER,
+        inspect=partial(verify_copy, stored),
+    )

@@ -54,7 +54,9 @@ def _differences(listed: DataFrame, mirror: History) -> DataFrame:
     return (
         stack([listed.withColumn("listed", F.lit(True)), _ledger(mirror)])
         .groupBy("file")
-        .agg((F.count("listed") > 0).alias("listed"), (F.zeroifnull(F.sum("held")) > 0).alias("held"))
+        .agg(
+            (F.count("listed") > 0).alias("listed"), (F.zeroifnull(F.sum("held")) > 0).alias("held")
+        )
         .where(F.col("listed") != F.col("held"))
         .orderBy("listed", "file")
     )
@@ -75,4 +77,5 @@ def _drop_day(mirror: History, day: date) -> None:
         .where(F.col("held") > 0)
     )
     stored = mirror.read_for_update([day])
-    mirror.commit(stored.limit(0), replaces=stored, note=[_LOST + row.file for row in held.collect()])
+    note = [_LOST + row.file for row in held.collect()]
+    mirror.commit(stored.limit(0), replaces=stored, note=note)

@@ -9,7 +9,6 @@ from carrylens.ingest.intervals import overridden_intervals
 from carrylens.lake import cleaning
 from carrylens.lake.backfill import merge_backfill
 from carrylens.lake.summaries import DailySummary, SymbolSketches, abs_apy_sum
-from carrylens.operators.frames import pinned
 from carrylens.schema import SERIES
 from carrylens.session import work_dir
 from carrylens.sources.days import DAY_PARTS, partition_day
@@ -45,7 +44,9 @@ def backfill_merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count("*").alias("rows_total"), abs_apy_sum())
         .join(merged_keys, ["utc_day", "exchange"], "left")
         .fillna(0, ["keys_inserted", "keys_replaced"])
-        .select("utc_day", "exchange", "rows_total", "keys_inserted", "keys_replaced", "abs_apy_sum")
+        .select(
+            "utc_day", "exchange", "rows_total", "keys_inserted", "keys_replaced", "abs_apy_sum"
+        )
     )
 
 
@@ -69,7 +70,7 @@ def restate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     intervals = overridden_intervals(inputs.read("raw_rates"), inputs.read("interval_overrides"))
     target = History(spark, work_dir(spark, "restated"))
-    return cleaning.restate_intervals(inputs.read("funding"), pinned(intervals), target)
+    return cleaning.restate_intervals(inputs.read("funding"), intervals, target)
 
 
 def incremental_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ fetched AS (
     FROM ${canonicalize_feeds}
     ORDER BY funding_rate DESC, funding_interval_h DESC),
 merged AS (
-    SELECT *, NULL AS replaced FROM target ANTI JOIN fetched USING (exchange, symbol_canonical, ts_utc)
+    SELECT *, NULL AS replaced
+    FROM target ANTI JOIN fetched USING (exchange, symbol_canonical, ts_utc)
     UNION ALL
     SELECT *, true FROM fetched SEMI JOIN target USING (exchange, symbol_canonical, ts_utc)
     UNION ALL

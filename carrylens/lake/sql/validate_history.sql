@@ -5,7 +5,8 @@ WITH tallies AS (
                funding_rate, predicted_rate, mark_price, index_price, open_interest_usd,
                volume_24h_usd, apy_norm]])) AS non_finite,
            count_if(funding_interval_h NOT IN (1, 2, 4, 8)) AS bad_interval,
-           count_if(funding_interval_h IN (1, 2, 4, 8) AND isfinite(funding_rate) AND isfinite(apy_norm)
+           count_if(funding_interval_h IN (1, 2, 4, 8)
+                    AND isfinite(funding_rate) AND isfinite(apy_norm)
                     AND abs(apy_norm - funding_rate * (8760e0 / funding_interval_h)) > 1e-9)
                AS apy_mismatch,
            count_if(isfinite(mark_price) AND mark_price <= 0

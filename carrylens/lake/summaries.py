@@ -44,6 +44,7 @@ class DailySummary:
         if self.table.has_committed(batch):
             return
         key, apy = ["symbol_canonical", "exchange", "utc_day"], F.col("apy_norm")
+        observation = F.struct(F.col("ts_utc").alias("last_ts"), apy.alias("apy_last"))
         additions = (
             funding.where(is_finite(apy))
             .withColumn("utc_day", utc_day("ts_utc"))
@@ -54,7 +55,7 @@ class DailySummary:
                 F.min(apy).alias("apy_min"),
                 F.max(apy).alias("apy_max"),
                 abs_apy_sum(),
-                F.max(F.struct(F.col("ts_utc").alias("last_ts"), apy.alias("apy_last"))).alias("last"),
+                F.max(observation).alias("last"),
             )
         )
         with cached(additions) as new:
@@ -64,7 +65,9 @@ class DailySummary:
                 .unionByName(new)
                 .groupBy(*key)
                 .agg(
-                    *[F.sum(name).alias(name) for name in ("observations", "anomalous", "abs_apy_sum")],
+                    F.sum("observations").alias("observations"),
+                    F.sum("anomalous").alias("anomalous"),
+                    F.sum("abs_apy_sum").alias("abs_apy_sum"),
                     F.min("apy_min").alias("apy_min"),
                     F.max("apy_max").alias("apy_max"),
                     F.max("last").alias("last"),
@@ -87,7 +90,7 @@ class DailySummary:
 
 
 class SymbolSketches:
-    """One HyperLogLog sketch of symbols per venue and UTC day, from which any span can be counted."""
+    """One HyperLogLog sketch of symbols per venue and UTC day. Sketches merge across days."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.table = Table(spark, root, _SYMBOL_SKETCHES)
@@ -103,7 +106,9 @@ class SymbolSketches:
         merged = (
             stored.unionByName(new)
             .groupBy("exchange", "utc_day")
-            .agg(F.sum("rows_total").alias("rows_total"), F.hll_union_agg("symbols").alias("symbols"))
+            .agg(
+                F.sum("rows_total").alias("rows_total"), F.hll_union_agg("symbols").alias("symbols")
+            )
         )
         self.table.commit(merged, batch=batch, replaces=stored)
 
@@ -115,5 +120,7 @@ class SymbolSketches:
             "utc_day",
             "rows_total",
             F.hll_sketch_estimate("symbols").alias("symbols_that_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols").over(to_date)).alias("symbols_to_date"),
+            F.hll_sketch_estimate(
+                F.hll_union_agg("symbols").over(to_date)
+            ).alias("symbols_to_date"),
         )

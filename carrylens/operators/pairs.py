@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.config import Costs, SpreadGates
@@ -38,16 +40,22 @@ def widest_pairs(
     )
 
 
-def liquid_legs(rows: DataFrame, gates: SpreadGates) -> DataFrame:
-    """The rows that clear every leg gate that is switched on. Unknown liquidity clears none."""
-    for value, floor in (
-        (F.col("volume_24h_usd"), gates.min_volume_usd),
-        (F.col("open_interest_usd"), gates.min_open_interest_usd),
-        (F.abs("apy_norm"), gates.min_abs_apy),
-    ):
-        if floor > 0:
-            rows = rows.where(value >= floor)
-    return rows
+def leg_gates(gates: SpreadGates) -> dict[str, Column]:
+    """Whether a row clears each leg gate; null where an active gate's value is unknown."""
+    floors = {
+        "volume": (F.col("volume_24h_usd"), gates.min_volume_usd),
+        "open_interest": (F.col("open_interest_usd"), gates.min_open_interest_usd),
+        "apy": (F.abs("apy_norm"), gates.min_abs_apy),
+    }
+    return {
+        name: value >= floor if floor > 0 else F.lit(True)
+        for name, (value, floor) in floors.items()
+    }
+
+
+def is_liquid_leg(gates: SpreadGates) -> Column:
+    """Whether a row clears every leg gate that is switched on. Unknown liquidity clears none."""
+    return reduce(and_, leg_gates(gates).values())
 
 
 def gated_spreads(
@@ -58,7 +66,7 @@ def gated_spreads(
     Legs are gated before they are paired, so an illiquid extreme never hides a tradable spread.
     """
     short, long = F.col("short"), F.col("long")
-    pairs = widest_pairs(liquid_legs(rows, gates), [*within, "symbol_canonical"], ties=ties)
+    pairs = widest_pairs(rows.where(is_liquid_leg(gates)), [*within, "symbol_canonical"], ties=ties)
     spreads = pairs.select(
         *within,
         F.col("symbol_canonical").alias("symbol"),
@@ -93,7 +101,8 @@ def earning(pairs: DataFrame) -> DataFrame:
 
 def breakeven_at_flat_cost(pairs: DataFrame, costs: Costs) -> DataFrame:
     """Add the epochs that earning pairs need to repay the default round trip."""
-    return pairs.withColumn("breakeven_epochs", F.try_divide(F.lit(costs.round_trip), "epoch_yield"))
+    epochs = F.try_divide(F.lit(costs.round_trip), "epoch_yield")
+    return pairs.withColumn("breakeven_epochs", epochs)
 
 
 def with_basis_cost(pairs: DataFrame, pair_costs: DataFrame, costs: Costs, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.operators.frames import pinned
-from carrylens.operators.sequences import SUM, with_running
+from carrylens.operators.sequences import with_running
 
 MAX_VALUES_IN_MEMORY = 250_000
 
@@ -80,23 +80,22 @@ def _select_in_brackets(
         *[F.when(F.col(value) >= low, F.least(value, high)) for low, high in brackets],
     )
     places = [
-        F.zeroifnull(F.width_bucket("_value", low, high, _SLICES_PER_BRACKET))
+        F.zeroifnull(F.width_bucket("_moved", low, high, _SLICES_PER_BRACKET))
         for low, high in brackets
     ]
     tallies = (
         rows.join(groups, list(keys))
-        .withColumn("_value", moved)
-        .groupBy(*keys, "_size", reduce(add, places).alias("_place"), "_value")
+        .withColumn("_moved", moved)
+        .groupBy(*keys, "_size", reduce(add, places).alias("_place"), "_moved")
         .agg(F.count("*").alias("_copies"))
     )
-    ranked = with_running(
-        tallies, "_through", SUM, "_copies", keys=keys, order=["_value"], slice_by=F.col("_place")
-    )
+    ascending = {"keys": keys, "order": ["_moved"], "slice_by": F.col("_place")}
+    ranked = with_running(tallies, "_through", F.sum, F.col("_copies"), **ascending)
 
     def interpolated(p: float) -> Column:
         position = (F.col("_size") - 1) * float(p)
         below, above = (
-            F.min(F.when(F.col("_through") > rank, F.col("_value")))
+            F.min(F.when(F.col("_through") > rank, F.col("_moved")))
             for rank in (F.floor(position), F.ceil(position))
         )
         between = below + (above - below) * (position - F.floor(position))

@@ -1,30 +1,39 @@
 """Order-dependent logic over sequences that are too long for one task.
 
 A window over a whole series or venue sends all its rows to one task. These operators cut every
-sequence into slices, a UTC day by default, and run the window on each slice by itself. Only a
+sequence into slices, six hours by default, and run the window on each slice by itself. Only a
 row or two per slice then meet again to mend the cuts. The results are those of the plain window.
+
+Column names that start with an underscore, such as ``_slice`` and ``_value``, are used internally.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carrylens.functions.clock import DAY, floor_to
+from carrylens.functions.clock import HOUR, steps_since_1970
+from carrylens.operators.frames import stack
+
+SLICE = 6 * HOUR
 
+# An aggregate function that can also be applied to its own partial results: sum, min or max.
+type Fold = Callable[[str], Column]
 
-class Fold(NamedTuple):
-    """An aggregate, and the way to combine two of its partial results, either of them null."""
 
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+def slice_of(time: Column | str, span: timedelta = SLICE) -> Column:
+    """The number of the slice that a time lies in."""
+    return steps_since_1970(time, span)
 
 
-SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
-MAX = Fold(F.max, F.greatest)
-MIN = Fold(F.min, F.least)
+def slices_covering(start: Column | str, end: Column | str, span: timedelta = SLICE) -> Column:
+    """Repeat a row for each slice that a short stretch of time touches, giving the slice's number.
+
+    Logic that looks only a fixed time back or ahead needs no mending: the few rows near a cut
+    simply appear on both sides of it.
+    """
+    return F.explode(F.sequence(slice_of(start, span), slice_of(end, span)))
 
 
 def _so_far(window: WindowSpec, *, inclusive: bool = True) -> WindowSpec:
@@ -37,14 +46,14 @@ def with_neighbours(
     time: str,
     values: Sequence[str] = (),
     *,
-    span: timedelta = DAY,
+    span: timedelta = SLICE,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the time and ``values`` of the adjacent rows of each key.
 
     ``time`` must be unique within a key. Either struct is null at its end of the sequence.
     """
     point = F.struct(time, *values)
-    within_slice = Window.partitionBy(floor_to(time, span), *keys).orderBy(time)
+    within_slice = Window.partitionBy(slice_of(time, span), *keys).orderBy(time)
     linked = rows.withColumns(
         {"previous": F.lag(point).over(within_slice), "next": F.lead(point).over(within_slice)}
     )
@@ -60,11 +69,18 @@ def with_neighbours(
     return linked.where(~at_cut).unionByName(mended)
 
 
+def _seeds(values: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+    """One row per slice whose ``_value`` is the fold of all earlier slices."""
+    earlier_slices = _so_far(Window.partitionBy(*keys).orderBy("_slice"), inclusive=False)
+    totals = values.groupBy("_slice", *keys).agg(fold("_value").alias("_total"))
+    return totals.select("_slice", *keys, fold("_total").over(earlier_slices).alias("_value"))
+
+
 def with_running(
     rows: DataFrame,
     name: str,
     fold: Fold,
-    value: Column | str,
+    value: Column,
     *,
     keys: Sequence[str],
     order: Sequence[Column | str],
@@ -73,21 +89,50 @@ def with_running(
 ) -> DataFrame:
     """Add ``name``: the fold of ``value`` over a key's rows up to each row, or just before it.
 
-    ``slice_by`` must never fall along ``order``, and neither it nor the keys may be null.
+    ``slice_by`` names each row's slice, and must never fall along ``order``.
     """
-    sliced = rows.withColumn("_slice", slice_by)
-    part = ["_slice", *keys]
-    earlier_slices = _so_far(Window.partitionBy(*keys).orderBy("_slice"), inclusive=False)
-    carried = (
-        sliced.groupBy(*part)
-        .agg(fold.aggregate(value).alias("_total"))
-        .select(*part, fold.aggregate("_total").over(earlier_slices).alias("_carried"))
+    sliced = rows.withColumns({"_slice": slice_by, "_value": value, "_is_row": F.lit(True)})
+    seed_first = Window.partitionBy("_slice", *keys).orderBy(F.asc_nulls_first("_is_row"), *order)
+    return (
+        stack([sliced, _seeds(sliced, keys, fold)])
+        .withColumn(name, fold("_value").over(_so_far(seed_first, inclusive=inclusive)))
+        .where("_is_row")
+        .select(*rows.columns, name)
+    )
+
+
+def following_events(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    event_time: str,
+    *,
+    span: timedelta = SLICE,
+) -> DataFrame:
+    """An as-of join: each row with the columns of its key's last event strictly before it.
+
+    Rows before a key's first event are dropped. Every event also appears once by itself, with
+    null in the rows' columns, so that one that nothing follows is not lost.
+    """
+    details = [name for name in events.columns if name not in (*keys, event_time)]
+    marks = events.select(
+        *keys,
+        slice_of(event_time, span).alias("_slice"),
+        F.col(event_time).alias("_time"),
+        F.struct(event_time, *details).alias("_value"),
+    )
+    sliced = rows.withColumns({"_slice": slice_of(time, span), "_time": F.col(time)})
+    seeds = _seeds(stack([marks, sliced.select("_slice", *keys).distinct()]), keys, F.max)
+
+    in_order = Window.partitionBy("_slice", *keys).orderBy(
+        F.asc_nulls_first("_time"), F.isnotnull("_value")
     )
-    within_slice = _so_far(Window.partitionBy(*part).orderBy(*order), inclusive=inclusive)
     return (
-        sliced.withColumn("_local", fold.aggregate(value).over(within_slice))
-        .join(carried, part)
-        .select(*rows.columns, fold.combine(F.col("_carried"), F.col("_local")).alias(name))
+        stack([sliced, marks, seeds])
+        .withColumn("_event", F.last("_value", ignorenulls=True).over(_so_far(in_order)))
+        .where(F.isnotnull("_time") & F.isnotnull("_event"))
+        .select(*rows.columns, "_event.*")
     )
 
 
@@ -98,31 +143,36 @@ def runs(
     state: Sequence[str],
     *,
     maxima: Mapping[str, Column] | None = None,
-    keep: Column | None = None,
-    span: timedelta = DAY,
+    wanted_state: Column | None = None,
+    min_ticks: int = 1,
+    span: timedelta = SLICE,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows that agree in ``state``.
 
     ``time`` must be unique within a key. A run has the keys, the state, ``start_ts``, ``end_ts``,
-    its length as ``ticks``, and the greatest value of each of ``maxima``. Only runs that satisfy
-    ``keep`` are returned; those that touch no cut are judged before the second shuffle.
+    its length as ``ticks``, and the greatest value of each of ``maxima``. Runs that are not in a
+    ``wanted_state`` or have fewer than ``min_ticks`` are dropped, as early as possible.
     """
     maxima = maxima or {}
-    keep = F.lit(True) if keep is None else keep
+    wanted = F.lit(True) if wanted_state is None else wanted_state
+    long_enough = F.col("ticks") >= min_ticks
+    at_cut = F.col("_opens_slice") | F.col("_closes_slice")
     current = F.struct(*state)
 
     within_slice = Window.partitionBy("_slice", *keys).orderBy(time)
-    before = F.lag(current).over(within_slice)
+    before, after = F.col("_before"), F.col("_after")
+    alone = ~current.eqNullSafe(before) & ~current.eqNullSafe(after)
     pieces = (
-        rows.withColumn("_slice", floor_to(time, span))
+        rows.withColumn("_slice", slice_of(time, span))
         .withColumns(
             {
-                "_starts": (~current.eqNullSafe(before)).cast("int"),
-                "_opens_slice": before.isNull(),
-                "_closes_slice": F.lead(time).over(within_slice).isNull(),
+                "_before": F.lag(current).over(within_slice),
+                "_after": F.lead(current).over(within_slice),
             }
         )
-        .withColumn("_piece", F.sum("_starts").over(_so_far(within_slice)))
+        .withColumns({"_opens_slice": before.isNull(), "_closes_slice": after.isNull()})
+        .where(at_cut | (wanted & ~alone if min_ticks > 1 else wanted))
+        .withColumn("_piece", F.count_if(~current.eqNullSafe(before)).over(_so_far(within_slice)))
         .groupBy("_slice", *keys, "_piece", *state)
         .agg(
             F.min(time).alias("start_ts"),
@@ -135,14 +185,13 @@ def runs(
     )
 
     # Pieces at a cut share their key's null lane; the others stay spread over their slices.
-    at_cut = F.col("_opens_slice") | F.col("_closes_slice")
     lane = Window.partitionBy("_lane", *keys).orderBy("start_ts")
     continues = F.col("_opens_slice") & current.eqNullSafe(F.lag(current).over(lane))
     return (
-        pieces.where(at_cut | keep)
+        pieces.where(at_cut | long_enough)
         .withColumn("_lane", F.when(~at_cut, F.col("_slice")))
-        .withColumn("_starts", (~continues).cast("int"))
-        .withColumn("_run", F.sum("_starts").over(_so_far(lane)))
+        .withColumn("_starts", ~continues)
+        .withColumn("_run", F.count_if("_starts").over(_so_far(lane)))
         .groupBy("_lane", *keys, "_run", *state)
         .agg(
             F.min("start_ts").alias("start_ts"),
@@ -150,17 +199,6 @@ def runs(
             F.sum("ticks").alias("ticks"),
             *[F.max(name).alias(name) for name in maxima],
         )
-        .where(keep)
+        .where(wanted & long_enough)
         .drop("_lane", "_run")
     )
-
-
-def slices_covering(start: Column | str, end: Column | str, span: timedelta = DAY) -> Column:
-    """Repeat a row for each slice that a short stretch of time touches, giving the slice's start.
-
-    Logic that looks only a fixed time back or ahead needs no mending: the few rows near a cut
-    simply appear on both sides of it.
-    """
-    step = int(span.total_seconds())
-    first, last = (F.unix_seconds(floor_to(time, span)) for time in (start, end))
-    return F.explode(F.sequence(first, last, F.lit(step)))

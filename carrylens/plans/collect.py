@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrylens.config import Config
 from carrylens.ingest import polls
 from carrylens.ingest.canonical import canonical_rows
-from carrylens.session import cached
+from carrylens.session import cached, concurrently
 from carrylens.sources.history import History
 from carrylens.sources.table import Table
 
@@ -30,7 +30,9 @@ def collect_polls(landed: DataFrame, config: Config, *, batch: str | None = None
     spark = landed.sparkSession
     wanted = landed.where(F.col("exchange").isin(list(config.venues)))
     with cached(polls.unpack_polls(wanted).drop("info")) as entries:
-        written = History(spark, config.history_dir).append(canonical_rows(entries), batch=batch)
-        quarantine(spark, config).commit(polls.faults(entries), batch=batch)
-        poll_report(spark, config).commit(polls.poll_counts(entries), batch=batch)
-    return written
+        writes = [
+            lambda: History(spark, config.history_dir).append(canonical_rows(entries), batch=batch),
+            lambda: quarantine(spark, config).commit(polls.faults(entries), batch=batch),
+            lambda: poll_report(spark, config).commit(polls.poll_counts(entries), batch=batch),
+        ]
+        return concurrently(spark, writes)[0]

@@ -26,7 +26,8 @@ def new_ticks(feeds: Feeds, history: History) -> Feeds:
     first_day = from_micros(first_ms * 1000).date()
     history.finish_pending()
     stored = history.read(day for day in history.days() if day >= first_day)
-    marks = pinned(stored.groupBy("exchange").agg(F.max(F.unix_millis("ts_utc")).alias("stored_ms")))
+    newest_ms = F.max(F.unix_millis("ts_utc"))
+    marks = pinned(stored.groupBy("exchange").agg(newest_ms.alias("stored_ms")))
     is_new = F.col("stored_ms").isNull() | (F.col("poll_ts_ms") > F.col("stored_ms"))
     return Feeds(
         *(feed.join(marks, "exchange", "left").where(is_new).drop("stored_ms") for feed in feeds)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrylens.config import Config
-from carrylens.plans.collect import collect_polls
+from carrylens.plans.collect import collect_polls, poll_report
 from carrylens.plans.cycle import run_cycle
 from carrylens.plans.report import venue_overview, write_reports
 from carrylens.schema import FUNDING
@@ -12,12 +12,22 @@ from carrylens.sources.history import History
 from carrylens.sources.inputs import Inputs
 
 
-def collect_polls_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collect the enabled venues' polls into an empty history, and read that history back."""
+def _collected(spark: SparkSession, tables_dir: str) -> Config:
     inputs = Inputs(spark, tables_dir)
     config = Config(work_dir(spark, "collector"), inputs.enabled_venues())
     collect_polls(inputs.read("polls"), config)
-    return History(spark, config.history_dir).read().select(*FUNDING.names)
+    return config
+
+
+def collect_polls_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collect the enabled venues' polls into an empty history, and read that history back."""
+    return History(spark, _collected(spark, tables_dir).history_dir).read().select(*FUNDING.names)
+
+
+def collector_poll_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collect the enabled venues' polls, and tell how many rows and faults each of them gave."""
+    report = poll_report(spark, _collected(spark, tables_dir))
+    return report.read().select(*report.schema.names)
 
 
 def feeds_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from carrylens.config import Config
 from carrylens.health.collectors import freshness_by_exchange
 from carrylens.operators.frames import local_frame, stack
+from carrylens.operators.pairs import VENUE_PAIR
 from carrylens.radar.current import anomaly_candidates, breakeven_epochs
 from carrylens.schema import STRING, columns
 from carrylens.sources.history import History
-from carrylens.sources.table import save
+from carrylens.sources.table import save_all
 
 
 class Reports(NamedTuple):
@@ -37,9 +38,7 @@ def write_reports(spark: SparkSession, config: Config, *, now: datetime | None =
         anomalies=anomaly_candidates(recent, config.anomaly, **window),
         breakeven=breakeven_epochs(recent, config.costs, **window),
     )
-    return Reports(
-        *(save(rows, config.path(f"reports/{name}")) for name, rows in reports._asdict().items())
-    )
+    return Reports(**save_all(reports._asdict(), config.path("reports")))
 
 
 def venue_overview(reports: Reports, venues: tuple[str, ...]) -> DataFrame:
@@ -50,7 +49,7 @@ def venue_overview(reports: Reports, venues: tuple[str, ...]) -> DataFrame:
             local_frame(spark, [(venue,) for venue in venues], columns(exchange=STRING)),
             reports.freshness.select("exchange", "rows_total", "lag_minutes"),
             reports.anomalies.select("exchange", F.lit("anomaly").alias("role")),
-            reports.breakeven.unpivot("breakeven_epochs", ["short_venue", "long_venue"], "role", "exchange"),
+            reports.breakeven.unpivot("breakeven_epochs", VENUE_PAIR, "role", "exchange"),
         ]
     )
     role = F.col("role")

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.functions.numbers import finite
+from carrylens.operators.skew import restore_copies
 
 
 def symbol_history(funding: DataFrame, symbol: str | None, venues: Sequence[str]) -> DataFrame:
     """Every row of one symbol on the chosen venues, in time order and ready to chart."""
     chosen = (F.col("symbol_canonical") == symbol) & F.col("exchange").isin(list(venues))
-    return (
-        funding.where(chosen)
-        .select(
-            "ts_utc",
-            "exchange",
-            finite("apy_norm").alias("apy_norm"),
-            finite("funding_rate").alias("funding_rate"),
-            (finite("apy_norm") * 100).alias("apy_pct"),
-        )
-        .orderBy("ts_utc", "exchange")
+    points = funding.where(chosen).select(
+        "ts_utc",
+        "exchange",
+        finite("apy_norm").alias("apy_norm"),
+        finite("funding_rate").alias("funding_rate"),
     )
+    counted = points.groupBy(*points.columns).count()
+    in_order = restore_copies(counted, "count", order=["ts_utc", "exchange"])
+    return in_order.withColumn("apy_pct", F.col("apy_norm") * 100)
 
 
 def busiest_symbol(funding: DataFrame) -> str | None:

@@ -149,6 +149,32 @@ def liquid_spreads(
     return pairs.gated_spreads(latest, gates).orderBy(F.desc("delta_apy"), "symbol")
 
 
+def spread_gate_attrition(
+    funding: DataFrame,
+    gates: SpreadGates = SpreadGates(),
+    *,
+    now: datetime | None = None,
+    max_age_min: float = MAX_AGE_MIN,
+) -> DataFrame:
+    """Per venue, how many current series become ``legs``, and which gates keep the others out.
+
+    A series can fail several gates. Unknown values are counted apart, because a venue that never
+    reports open interest is missing from every spread, however liquid it is.
+    """
+    clears = pairs.leg_gates(gates)
+    return (
+        latest_funding(funding, now=now, max_age_min=max_age_min)
+        .groupBy("exchange")
+        .agg(
+            F.count("*").alias("series"),
+            F.count_if(pairs.is_liquid_leg(gates)).alias("legs"),
+            *[F.count_if(~cleared).alias(f"low_{name}") for name, cleared in clears.items()],
+            F.count_if(clears["volume"].isNull()).alias("unknown_volume"),
+            F.count_if(clears["open_interest"].isNull()).alias("unknown_open_interest"),
+        )
+    )
+
+
 def backed_by_anomaly(ranked: DataFrame, candidates: DataFrame) -> DataFrame:
     """The pairs with an anomaly candidate on either leg, with a flag for each leg."""
     venues = candidates.groupBy(*SYMBOL).agg(F.collect_set("exchange").alias("anomalous_venues"))

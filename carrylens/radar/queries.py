@@ -1,4 +1,4 @@
-"""The radar over a folder of input tables, as of the newest tick in them and at default settings."""
+"""The radar over a folder of input tables, as of the newest tick and at default settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +58,12 @@ def liquid_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.liquid_spreads(funding, now=newest_tick(funding))
 
 
+def spread_gate_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which gates keep each venue's series out of the spreads."""
+    funding = read_funding(spark, tables_dir)
+    return current.spread_gate_attrition(funding, now=newest_tick(funding))
+
+
 def sql_anomalous_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of the last twelve hours with an anomalous leg, by way of the SQL table functions."""
     funding = read_funding(spark, tables_dir)

@@ -9,7 +9,8 @@ SELECT s.symbol_canonical, s.exchange AS short_venue, l.exchange AS long_venue,
            + coalesce(cost.basis_cost_bps, 5e0) / 10000 AS total_cost,
        count(*) OVER (PARTITION BY s.symbol_canonical) > 1 AS has_rivals,
        row_number() OVER (PARTITION BY s.symbol_canonical
-                          ORDER BY s.apy_norm DESC, s.exchange, l.apy_norm, l.exchange) = 1 AS widest
+                          ORDER BY s.apy_norm DESC, s.exchange, l.apy_norm, l.exchange) = 1
+           AS widest
 FROM legs s
 JOIN legs l ON l.symbol_canonical = s.symbol_canonical
 LEFT JOIN venue_fees short_fee ON short_fee.exchange = s.exchange

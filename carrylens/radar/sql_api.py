@@ -27,47 +27,50 @@ from carrylens.sources.days import DAY_PARTS
 _COLUMNS = ", ".join(FUNDING.names)
 _NEWEST_FIRST = ", ".join(f"{name} DESC" for name in ("ts_utc", *QUOTE_COLUMNS))
 
-# Signature and body of each function, callees first. {is_fresh} depends on the registered clock.
+# The functions share these subqueries as text, because Spark plans a call from one table function
+# to another as a lateral join. {is_fresh} is filled in for the clock given at registration.
+_RANKED_ROWS = f"""
+    SELECT *, row_number() OVER (PARTITION BY exchange, symbol_canonical
+                                 ORDER BY {_NEWEST_FIRST}) AS recency
+    FROM usable_funding
+    WHERE {{is_fresh}}"""
+
+_WIDEST_PAIRS = f"""
+    SELECT symbol_canonical,
+           min_by(leg, struct(-leg.apy_norm, leg.exchange)) AS short,
+           min_by(leg, struct(leg.apy_norm, leg.exchange)) AS long
+    FROM (SELECT symbol_canonical,
+                 struct(exchange, apy_norm, funding_interval_h AS hours,
+                        try_divide(funding_rate, funding_interval_h) AS hourly_rate) AS leg
+          FROM ({_RANKED_ROWS})
+          WHERE recency = 1)
+    GROUP BY symbol_canonical
+    HAVING count(*) > 1"""
+
 _TABLE_FUNCTIONS = {
-    "last_fresh_rows(row_count INT, max_age_min DOUBLE)": f"""
-        SELECT {_COLUMNS}, recency
-        FROM (SELECT *, row_number() OVER (PARTITION BY exchange, symbol_canonical
-                                           ORDER BY {_NEWEST_FIRST}) AS recency
-              FROM usable_funding
-              WHERE {{is_fresh}})
-        WHERE recency <= row_count""",
     "latest_funding(max_age_min DOUBLE)": f"""
-        SELECT {_COLUMNS} FROM last_fresh_rows(1, max_age_min)""",
+        SELECT {_COLUMNS} FROM ({_RANKED_ROWS}) WHERE recency = 1""",
     "anomaly_candidates(abs_apy DOUBLE, min_vol DOUBLE, persist_n INT, max_age_min DOUBLE)": f"""
         SELECT {_COLUMNS}
         FROM (SELECT *, count_if(abs(apy_norm) >= abs_apy AND nvl(volume_24h_usd, 0) >= min_vol)
                             OVER (PARTITION BY exchange, symbol_canonical) AS passing
-              FROM last_fresh_rows(persist_n, max_age_min))
+              FROM ({_RANKED_ROWS})
+              WHERE recency <= persist_n)
         WHERE recency = 1 AND passing = persist_n
         ORDER BY abs(apy_norm) DESC, exchange, symbol_canonical""",
-    "widest_pairs(max_age_min DOUBLE)": """
-        SELECT symbol_canonical,
-               min_by(leg, struct(-leg.apy_norm, leg.exchange)) AS short,
-               min_by(leg, struct(leg.apy_norm, leg.exchange)) AS long
-        FROM (SELECT symbol_canonical,
-                     struct(exchange, apy_norm, funding_interval_h AS hours,
-                            try_divide(funding_rate, funding_interval_h) AS hourly_rate) AS leg
-              FROM latest_funding(max_age_min))
-        GROUP BY symbol_canonical
-        HAVING count(*) > 1""",
-    "cross_exchange_delta(max_age_min DOUBLE)": """
+    "cross_exchange_delta(max_age_min DOUBLE)": f"""
         SELECT symbol_canonical, short.exchange AS venue_max, long.exchange AS venue_min,
                short.apy_norm AS apy_max, long.apy_norm AS apy_min,
                short.apy_norm - long.apy_norm AS delta_apy
-        FROM widest_pairs(max_age_min)
+        FROM ({_WIDEST_PAIRS})
         ORDER BY delta_apy DESC, symbol_canonical""",
-    "breakeven_epochs(taker_fee_total DOUBLE, basis_cost DOUBLE, max_age_min DOUBLE)": """
+    "breakeven_epochs(taker_fee_total DOUBLE, basis_cost DOUBLE, max_age_min DOUBLE)": f"""
         SELECT *, try_divide(taker_fee_total + basis_cost, epoch_yield) AS breakeven_epochs
         FROM (SELECT symbol_canonical, short.exchange AS short_venue, long.exchange AS long_venue,
                      (short.hourly_rate - long.hourly_rate) * least(short.hours, long.hours)
                          AS epoch_yield,
                      least(short.hours, long.hours) AS binding_interval_h
-              FROM widest_pairs(max_age_min))
+              FROM ({_WIDEST_PAIRS}))
         WHERE epoch_yield > 0
         ORDER BY breakeven_epochs, symbol_canonical""",
 }

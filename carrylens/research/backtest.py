@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carrylens.config import ALERT_MAX_EPOCHS, MAX_AGE_MIN, AnomalyRule, Costs
 from carrylens.functions.clock import HOUR, MINUTE, ceil_to, now_column, shifted, steps_from
 from carrylens.operators import pairs
-from carrylens.operators.sequences import SUM, slices_covering, with_running
+from carrylens.operators.sequences import slice_of, slices_covering, with_running
 from carrylens.operators.series import last_rows, newest_rows, usable
 from carrylens.research.payouts import RATE_DECIMALS, settlements
 from carrylens.schema import SERIES
@@ -43,7 +43,7 @@ def with_board_rank(replayed: DataFrame) -> DataFrame:
     return with_running(
         replayed,
         "board_rank",
-        SUM,
+        F.sum,
         F.lit(1),
         keys=["as_of"],
         order=["breakeven_epochs", "symbol_canonical"],
@@ -85,7 +85,7 @@ def alert_realized_carry(
         settlements(funding, now=now)
         .groupBy(*SERIES, ceil_to("payout_ts", REPLAY_STEP).alias("paid_by"))
         .agg(F.count("*").alias("payouts"), F.sum("funding_rate").alias("rate"))
-        .withColumn("slice", slices_covering("paid_by", "paid_by"))
+        .withColumn("slice", slice_of("paid_by"))
     )
     while_held = (F.col("paid_by") > F.col("as_of")) & (F.col("paid_by") <= F.col("hold_until"))
 
@@ -134,7 +134,7 @@ def _streaks(funding: DataFrame, lengths: Sequence[int], max_age_min: float) ->
         floors[f"apy_{n}"] = F.when(all_fresh, F.array_min(apys))
         floors[f"volume_{n}"] = F.when(all_fresh, F.array_min(volumes))
 
-    in_own_slice = F.unix_seconds("ts_utc") >= F.col("slice")
+    in_own_slice = slice_of("ts_utc") == F.col("slice")
     return rows.withColumns(floors).where(in_own_slice & (F.col("recency") == 1))
 
 

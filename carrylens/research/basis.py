@@ -16,7 +16,8 @@ from carrylens.schema import SERIES
 def basis_during_anomalies(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> DataFrame:
     """Each venue's distribution of the basis under positive, negative and normal funding."""
     apy = F.col("apy_norm")
-    regime = F.when(apy >= abs_apy, "positive").when(apy <= -abs_apy, "negative").otherwise("normal")
+    extreme = F.when(apy >= abs_apy, "positive").when(apy <= -abs_apy, "negative")
+    regime = extreme.otherwise("normal")
     observed = funding.where(is_finite(apy)).select(
         "exchange", regime.alias("regime"), basis_bps("mark_price", "index_price").alias("bps")
     )
@@ -37,7 +38,9 @@ def _trailing_baselines(ticks: DataFrame, hours: int) -> DataFrame:
     large and steady, and keeps the window at one row an hour however many ticks there are.
     """
     moments = F.struct(
-        F.count("*").alias("n"), F.avg("basis_bps").alias("mean"), F.var_pop("basis_bps").alias("var")
+        F.count("*").alias("n"),
+        F.avg("basis_bps").alias("mean"),
+        F.var_pop("basis_bps").alias("var"),
     )
     before = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-hours, -1)
     count = F.sum("moments.n").over(before)
@@ -74,7 +77,7 @@ def basis_anomalies(
 ) -> DataFrame:
     """Ticks whose basis is far outside the series' own range in the whole hours before.
 
-    A baseline that is too short or too flat to judge by flags nothing.
+    A baseline that is too short or too flat to compare with flags nothing.
     """
     ticks = per_tick(funding, basis_bps("mark_price", "index_price"), "basis_bps").withColumn(
         "hour", steps_since_1970("ts_utc", HOUR)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from carrylens.config import EXTREME_APY
 from carrylens.functions.carry import direction
-from carrylens.functions.clock import DAY, floor_to, seconds_between
-from carrylens.operators.frames import stack
-from carrylens.operators.sequences import MAX, SUM, runs, with_running
+from carrylens.functions.clock import DAY, seconds_between
+from carrylens.operators.frames import checkpointed
+from carrylens.operators.sequences import following_events, runs, slice_of, with_running
 from carrylens.operators.series import readings
 from carrylens.schema import SERIES
 
@@ -24,7 +24,10 @@ def anomaly_episodes(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> Dat
     sided = readings(funding).withColumn("direction", direction("apy_norm", abs_apy))
     peak = F.struct(F.abs("apy_norm"), -F.unix_micros("ts_utc"), "apy_norm", "ts_utc")
     extreme = F.col("direction") != 0
-    return runs(sided, SERIES, "ts_utc", ["direction"], maxima={"peak": peak}, keep=extreme).select(
+    found = runs(
+        sided, SERIES, "ts_utc", ["direction"], maxima={"peak": peak}, wanted_state=extreme
+    )
+    return found.select(
         *SERIES,
         "start_ts",
         "end_ts",
@@ -42,30 +45,17 @@ def anomaly_half_life(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> Da
     end of the series, comes first, the duration is ``censored``: a lower bound only.
     """
     episodes = anomaly_episodes(funding, abs_apy=abs_apy)
-    details = F.struct(*[name for name in episodes.columns if name not in SERIES])
-    starts = episodes.select(*SERIES, F.col("start_ts").alias("ts_utc"), details.alias("started"))
-
-    # A start follows the reading of its own instant, which so still counts for the episode before.
-    watched = with_running(
-        stack([readings(funding), starts]),
-        "episode",
-        MAX,
-        "started",
-        keys=SERIES,
-        order=["ts_utc", F.col("started").isNotNull()],
-        slice_by=floor_to("ts_utc", DAY),
-    )
-    ts = F.col("ts_utc")
-    halved = (ts > F.col("peak_ts")) & (F.col("direction") * F.col("apy_norm") <= F.abs("peak_apy") / 2)
+    ts, peak_ts = F.col("ts_utc"), F.col("peak_ts")
+    halved = F.col("direction") * F.col("apy_norm") <= F.abs("peak_apy") / 2
     outcomes = (
-        watched.where(F.col("episode").isNotNull())
-        .select(*SERIES, "episode.*", "ts_utc", "apy_norm")
+        following_events(readings(funding), episodes, SERIES, "ts_utc", "start_ts")
+        .where(ts.isNull() | (ts > peak_ts))
         .groupBy(*episodes.columns)
         .agg(F.min(F.when(halved, ts)).alias("halved_ts"), F.max(ts).alias("last_ts"))
     )
     return outcomes.select(
         *episodes.columns,
-        seconds_between("peak_ts", F.coalesce("halved_ts", "last_ts")).alias("duration_s"),
+        seconds_between(peak_ts, F.coalesce("halved_ts", "last_ts", peak_ts)).alias("duration_s"),
         F.col("halved_ts").isNull().alias("censored"),
     )
 
@@ -86,8 +76,8 @@ def half_life_survival(
     steps = with_running(
         tallies,
         "at_risk",
-        SUM,
-        "ended",
+        F.sum,
+        F.col("ended"),
         keys=["exchange"],
         order=[duration.desc()],
         slice_by=-F.floor(duration / 600),
@@ -111,11 +101,14 @@ def anomaly_waves(episodes: DataFrame) -> DataFrame:
     ``first_venue`` is where a wave began and ``spread_delay_s`` how soon a second venue joined.
     """
     side = ["symbol_canonical", "direction"]
-    by_start = {"keys": side, "order": ["start_ts", "exchange"], "slice_by": floor_to("start_ts", DAY)}
-    spans = episodes.select(*side, "exchange", "start_ts", "end_ts", "peak_apy")
-    reached = with_running(spans, "reach", MAX, "end_ts", inclusive=False, **by_start)
+    by_start = {
+        "keys": side, "order": ["start_ts", "exchange"], "slice_by": slice_of("start_ts", DAY)
+    }
+    spans = checkpointed(episodes.select(*side, "exchange", "start_ts", "end_ts", "peak_apy"))
+    reached = with_running(spans, "reach", F.max, F.col("end_ts"), inclusive=False, **by_start)
     opens_wave = F.col("reach").isNull() | (F.col("start_ts") > F.col("reach"))
-    assigned = with_running(reached, "wave", MAX, F.when(opens_wave, F.col("start_ts")), **by_start)
+    wave_start = F.when(opens_wave, F.col("start_ts"))
+    assigned = with_running(reached, "wave", F.max, wave_start, **by_start)
 
     per_venue = assigned.groupBy(*side, "wave", "exchange").agg(
         F.min("start_ts").alias("start_ts"),

@@ -1,6 +1,6 @@
 """Offline models of where funding goes next. They are for study, not for the live radar.
 
-Both learn from the hours before a cutoff, a day before the data ends, and are judged on the hours
+Both learn from the hours before a cutoff, a day before the data ends, and are tested on the hours
 after it. An example is only learned from if its outcome, too, lies before the cutoff.
 """
 
@@ -87,7 +87,9 @@ def forecast_apy(
         model = _fit(LinearRegression(regParam=_RIDGE), past, _CONTEXT, folder)
         answered = model.transform(held_out) if model else held_out
         forecast = F.col("prediction" if model else "apy_close").alias("apy_forecast")
-        predictions = save(answered.select(*_EXAMPLE, "apy_actual", forecast), f"{folder}/predictions")
+        predictions = save(
+            answered.select(*_EXAMPLE, "apy_actual", forecast), f"{folder}/predictions"
+        )
 
     def squared_error(guess: str) -> Column:
         return F.avg((F.col(guess) - F.col("apy_actual")) ** 2)
@@ -139,9 +141,10 @@ def predict_persistence(
     scored = predictions.withColumn("label", F.col("persisted").cast("double"))
     count, share = scored.agg(F.count("*").cast("double"), F.avg("label")).first()
     has_both_labels = share is not None and 0 < share < 1
-    judge = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    area = judge.evaluate(scored) if has_both_labels else None
-    return _report(predictions, {"examples": count, "persisted_share": share, "roc_auc": area}, folder)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(scored) if has_both_labels else None
+    quality = {"examples": count, "persisted_share": share, "roc_auc": area}
+    return _report(predictions, quality, folder)
 
 
 def _clipped(apy: str) -> Column:

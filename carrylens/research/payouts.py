@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from carrylens.config import EXTREME_APY
 from carrylens.functions.carry import LONGEST_EPOCH, announces_payout
-from carrylens.functions.clock import DAY, HOUR, floor_to, now_column, seconds_between, shifted
+from carrylens.functions.clock import DAY, HOUR, now_column, seconds_between, shifted
 from carrylens.functions.numbers import finite, is_finite
 from carrylens.operators.frames import stack
-from carrylens.operators.sequences import SUM, slices_covering, with_neighbours, with_running
+from carrylens.operators.sequences import slice_of, slices_covering, with_neighbours, with_running
 from carrylens.operators.series import readings
 from carrylens.schema import SERIES
 
@@ -26,9 +26,8 @@ def settlements(
 
     A payout that no row announced is not invented.
     """
-    quoted = funding.where(
-        is_finite("funding_rate") & announces_payout() & (F.col("next_funding_ts") <= now_column(now))
-    )
+    is_past = F.col("next_funding_ts") <= now_column(now)
+    quoted = funding.where(is_finite("funding_rate") & announces_payout() & is_past)
     quote = F.struct("ts_utc", "funding_rate", *[finite(name).alias(name) for name in also])
     return (
         quoted.groupBy(F.col("next_funding_ts").alias("payout_ts"), *SERIES)
@@ -48,11 +47,11 @@ def settled_funding(funding: DataFrame, *, now: datetime | None = None) -> DataF
     return with_running(
         ledger,
         "cumulative_rate",
-        SUM,
-        "settled_rate",
+        F.sum,
+        F.col("settled_rate"),
         keys=SERIES,
         order=["payout_ts"],
-        slice_by=floor_to("payout_ts", DAY),
+        slice_by=slice_of("payout_ts", DAY),
     ).withColumn("cumulative_rate", F.round("cumulative_rate", RATE_DECIMALS))
 
 
@@ -62,7 +61,7 @@ def predicted_rate_accuracy(funding: DataFrame, *, now: datetime | None = None)
     ``naive_mae`` is the error of assuming no change; a prediction is only useful below it.
     """
     settled = settlements(funding, now=now, also=["predicted_rate"]).drop("ts_utc")
-    linked = with_neighbours(settled, SERIES, "payout_ts", ["funding_rate"])
+    linked = with_neighbours(settled, SERIES, "payout_ts", ["funding_rate"], span=DAY)
     predicted, actual = F.col("predicted_rate"), F.col("next.funding_rate")
     next_epoch = F.col("next.payout_ts") <= shifted("payout_ts", LONGEST_EPOCH)
     return (
@@ -107,7 +106,7 @@ def post_payout_reversion(
         *SERIES,
         "ts_utc",
         F.struct("ts_utc", "apy_norm").alias("reading"),
-        slices_covering("ts_utc", "ts_utc").alias("slice"),
+        slice_of("ts_utc").alias("slice"),
     )
     in_order = Window.partitionBy("slice", *SERIES).orderBy("ts_utc", F.col("reading").isNotNull())
     probed = stack([points, probes]).withColumns(
@@ -119,6 +118,7 @@ def post_payout_reversion(
 
     ts, before, after = F.col("ts_utc"), F.col("before"), F.col("after")
     anomalous = F.abs(before.apy_norm) >= abs_apy
+    reverted = F.try_divide(before.apy_norm - after.apy_norm, before.apy_norm)
     return (
         probed.where(F.col("payout_ts").isNotNull())
         .groupBy("payout_ts", *SERIES)
@@ -136,8 +136,6 @@ def post_payout_reversion(
             after.apy_norm.alias("apy_after"),
             (after.apy_norm - before.apy_norm).alias("apy_change"),
             anomalous.alias("anomalous"),
-            F.when(anomalous, F.try_divide(before.apy_norm - after.apy_norm, before.apy_norm)).alias(
-                "reverted_share"
-            ),
+            F.when(anomalous, reverted).alias("reverted_share"),
         )
     )

@@ -121,11 +121,11 @@ def series_behavior_clusters(
         .where(F.col("closes") >= min_closes)
         .drop("closes")
     )
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
 
     # Rounding keeps a constant feature constant; scaling would blow up its last-bit noise.
     rounded = F.array(*[F.round(name, 9) for name in features])
+    if len(profiles.select(rounded).distinct().take(2)) < 2:
+        return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("raw", array_to_vector(rounded))
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(points).transform(points)
     means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")

@@ -91,7 +91,7 @@ def spread_lifetimes(funding: DataFrame, *, min_delta_apy: float = WIDE_SPREAD_A
 def venue_pair_leaderboard(
     funding: DataFrame, *, min_delta_apy: float = WIDE_SPREAD_APY
 ) -> DataFrame:
-    """Venue pairs by the hours in which they had a symbol's widest spread: where to keep capital."""
+    """Venue pairs by how often they had a symbol's widest spread: where to keep capital."""
     short, long = F.col("short"), F.col("long")
     delta = short.apy_close - long.apy_close
     board = pinned(

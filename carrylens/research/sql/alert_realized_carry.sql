@@ -11,6 +11,7 @@ SELECT a.*, count(*) FILTER (exchange = short_venue) AS short_payouts,
        net_carry >= 0 AS repaid
 FROM alerts a
 LEFT JOIN ${settled_funding} paid
-       ON paid.symbol_canonical = a.symbol_canonical AND payout_ts > as_of AND payout_ts <= hold_until
+       ON paid.symbol_canonical = a.symbol_canonical
+      AND payout_ts > as_of AND payout_ts <= hold_until
 WHERE hold_until <= ${newest_tick}
 GROUP BY as_of, a.symbol_canonical, short_venue, long_venue, breakeven_epochs, hold_until

@@ -6,7 +6,8 @@ spreads AS (
     FROM closes s JOIN closes l USING (symbol_canonical, hour_start)),
 wide AS (
     SELECT *, hour_start - to_hours(row_number() OVER (
-               PARTITION BY symbol_canonical, short_venue, long_venue ORDER BY hour_start)) AS island
+               PARTITION BY symbol_canonical, short_venue, long_venue
+               ORDER BY hour_start)) AS island
     FROM spreads WHERE delta >= 0.5),
 lifetimes AS (
     SELECT symbol_canonical, short_venue, long_venue, min(hour_start) AS start_hour,

@@ -1,23 +1,35 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+_CONCURRENT_JOBS = 8
+
+_TIMESTAMP_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
+_writers: Counter[SparkSession] = Counter()
+_own_setting: dict[SparkSession, str] = {}
+_writers_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. No job depends on its time zone or on its ANSI mode."""
+    """Start or join a session that prints times in UTC. No job depends on the time zone."""
     builder = SparkSession.builder.appName("carrylens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -58,13 +70,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for a block, then give the session its own values back."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def millisecond_parquet(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet times as UTC milliseconds for a block, which Spark only offers per session.
+
+    The session gets its own setting back when the last such block, in any thread, has ended.
+    """
+    with _writers_lock:
+        if not _writers[spark]:
+            _own_setting[spark] = spark.conf.get(_TIMESTAMP_TYPE_SETTING)
+            spark.conf.set(_TIMESTAMP_TYPE_SETTING, "TIMESTAMP_MILLIS")
+        _writers[spark] += 1
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _writers_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_TIMESTAMP_TYPE_SETTING, _own_setting.pop(spark))
+
+
+def concurrently[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark jobs side by side, so that small ones don't leave the cluster idle.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

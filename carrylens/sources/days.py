@@ -47,15 +47,6 @@ def folder_day(path: str) -> date:
     return date(*(int(part.partition("=")[2]) for part in path.split("/")[:3]))
 
 
-def day_parts(day: Column) -> dict[str, Column]:
-    """The zero-padded partition values of a date column."""
-    return {
-        "year": F.lpad(F.year(day), 4, "0"),
-        "month": F.lpad(F.month(day), 2, "0"),
-        "day": F.lpad(F.dayofmonth(day), 2, "0"),
-    }
-
-
 def partition_day() -> Column:
     """The date of the folder that a row was read from."""
     return F.make_date(*DAY_PARTS.names)

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,13 +39,19 @@ class Folder:
         return self._fs.getContentSummary(self._at(path)).getLength()
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. An existing target is taken as proof that it was done before."""
+        """Rename a file or folder. If the target is there, some writer has done it already."""
         destination = self._at(target)
         if self._fs.exists(destination):
             return
         self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._at(source), destination) and not self._fs.exists(destination):
-            raise OSError(f"cannot move {self.url(source)} to {self.url(target)}")
+        cause = None
+        try:
+            if self._fs.rename(self._at(source), destination):
+                return
+        except Py4JJavaError as error:
+            cause = error
+        if not self._fs.exists(destination):
+            raise OSError(f"cannot move {self.url(source)} to {self.url(target)}") from cause
 
     def write_lines(self, path: str, lines: Iterable[str]) -> None:
         """Create a small text file; it must not exist yet."""
@@ -63,7 +71,7 @@ class Folder:
         finally:
             stream.close()
 
-    def _at(self, path: str):
+    def _at(self, path: str) -> JavaObject:
         return self._hadoop_path(self.url(path))
 
 

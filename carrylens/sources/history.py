@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrylens.config import MAX_AGE_MIN
-from carrylens.functions.clock import MINUTE, now_or_clock
+from carrylens.functions.clock import MINUTE, now_or_clock, utc_day
 from carrylens.operators.series import fresh, newest_tick
 from carrylens.schema import FUNDING
-from carrylens.sources.days import partition_day
 from carrylens.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -39,27 +38,32 @@ class History(Table):
         return next((tick for tick in ticks if tick is not None), None)
 
     def recent(self, now: datetime | None = None, max_age_min: float = MAX_AGE_MIN) -> DataFrame:
-        """The fresh rows. The files of earlier days are neither listed nor opened."""
-        first_day = (now_or_clock(now) - max_age_min * MINUTE).date()
-        return fresh(self.read(day for day in self.days() if day >= first_day), now, max_age_min)
+        """The fresh rows. The files of other days are neither listed nor opened."""
+        moment = now_or_clock(now)
+        first, last = (moment - max_age_min * MINUTE).date(), moment.date() if now else date.max
+        days = [day for day in self.days() if first <= day <= last]
+        return fresh(self.read(days), now, max_age_min)
 
 
 class Digest(NamedTuple):
-    """A day's row count and a checksum of its rows that ignores their order."""
+    """A day's row count and two checksums of its rows that ignore their order."""
 
     rows: int
-    checksum: int
+    hash_xor: int
+    hash_sum: int
 
 
 class CopyMismatch(RuntimeError):
     """A rewritten or transferred day doesn't hold the rows it was made from."""
 
 
-def day_digests(stored: DataFrame) -> dict[date, Digest]:
-    """The digest of every day among rows read from a history."""
-    checksum = F.sum(F.xxhash64(*FUNDING.names).cast("decimal(20,0)"))
-    days = stored.groupBy(partition_day()).agg(F.count("*"), checksum)
-    return {day: Digest(rows, int(total)) for day, rows, total in days.collect()}
+def day_digests(funding: DataFrame) -> dict[date, Digest]:
+    """The digest of every day among some funding rows."""
+    row_hash = F.xxhash64(*FUNDING.names)
+    # Copies cancel out in the XOR but not in the sum, which takes few bits so as not to overflow.
+    checksums = F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40))
+    days = funding.groupBy(utc_day("ts_utc")).agg(F.count("*"), *checksums)
+    return {day: Digest(*totals) for day, *totals in days.collect()}
 
 
 def verify_copy(original: DataFrame, copy: DataFrame) -> dict[date, int]:

@@ -9,32 +9,40 @@ Files that a batch replaces are kept under ``_superseded``; nothing is ever dele
 none of this, since Parquet tools skip folders that start with an underscore.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carrylens.functions.clock import utc_day
 from carrylens.operators.frames import local_frame
 from carrylens.schema import DATE, STRING, columns, conform
-from carrylens.session import using_settings
+from carrylens.session import concurrently, millisecond_parquet
 from carrylens.sources.days import (
     ANY_DAY_FOLDER,
     DAY_PARTS,
     Span,
     day_folder,
-    day_parts,
     days_of,
     folder_day,
     within,
 )
 from carrylens.sources.folder import Folder, last_segments
 
-WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS"}
+# Staged rows are split by one date, which is far cheaper per row than three padded numbers.
+_STAGED_DAY = "staged_day"
+
+# A file's name tells whether it brought new rows or took the place of other files.
+_ADDED, _REWRITTEN = "added", "rewritten"
+NOT_REWRITTEN_GLOB = f"[^{_REWRITTEN[0]}]*"
+
+_publishing = Lock()
 
 
 class Table:
@@ -50,16 +58,17 @@ class Table:
         self.folder = Folder(spark, root)
         self.schema = schema
         self.day_of = day_of
-        self._data_files = f"{ANY_DAY_FOLDER}/*.parquet" if day_of else "*.parquet"
-        self._depth = self._data_files.count("/") + 1
+        self._staged_files = f"{_STAGED_DAY}=*/*.parquet" if day_of else "*.parquet"
+        self._depth = len(DAY_PARTS) + 1 if day_of else 1
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
         return sorted(map(folder_day, self.folder.find(ANY_DAY_FOLDER)))
 
-    def file_count(self, day: date, *, batch_prefix: str = "") -> int:
-        """The number of a day's data files, or of those from batches whose names start alike."""
-        return self.folder.count(f"{day_folder(day)}/{batch_prefix}*.parquet")
+    def file_count(self, day: date, *, rewritten_by: str | None = None) -> int:
+        """The number of a day's data files, or of those rewritten by batches with this prefix."""
+        prefix = "" if rewritten_by is None else f"{_REWRITTEN}-{rewritten_by}"
+        return self.folder.count(f"{day_folder(day)}/{prefix}*.parquet")
 
     def files(self) -> DataFrame:
         """The relative path of every data file, as a column named ``file``. None is opened."""
@@ -79,12 +88,12 @@ class Table:
         """The rows whose ``day_of`` time lies in any of the spans."""
         return self.read(days_of(spans)).where(within(self.day_of, spans))
 
-    def read_paths(self, paths: Sequence[str], base: str = "") -> DataFrame:
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """The rows of the given files or folders."""
         schema = columns(self.schema, DAY_PARTS) if self.day_of else self.schema
         if not paths:
             return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.url(base))
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.root)
         return reader.parquet(*map(self.folder.url, paths))
 
     def read_for_update(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -134,15 +143,15 @@ class Table:
             return None
 
         staging = f"_staging/{uuid4().hex}"
-        staged_rows = f"{staging}/rows"
-        self._write(conform(rows, self.schema), staged_rows, order)
-        outcome = inspect(self.read_paths([staged_rows], base=staged_rows)) if inspect else None
+        staged = self.folder.url(f"{staging}/rows")
+        self._write(conform(rows, self.schema), staged, order)
+        outcome = inspect(self.spark.read.schema(self.schema).parquet(staged)) if inspect else None
         if replaces is not None:
             self.folder.write_lines(f"{staging}/replaces", self._files_behind(replaces))
         if note:
             self.folder.write_lines(f"{staging}/note", note)
         self.folder.move(staging, f"_pending/{batch}")
-        self._publish(batch)
+        self.finish_pending()
         return outcome
 
     def replace(self, rows: DataFrame, *, batch: str | None = None) -> None:
@@ -151,24 +160,25 @@ class Table:
 
     def finish_pending(self) -> None:
         """Finish the commits that a stopped writer left halfway."""
-        for pending in self.folder.find("_pending/*"):
-            self._publish(last_segments(pending, 1))
+        with _publishing:
+            for pending in self.folder.find("_pending/*"):
+                self._publish(last_segments(pending, 1))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather shuffled rows by day, so each day gets few files; Spark splits a large day."""
         return rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
 
-    def _day(self):
+    def _day(self) -> Column:
         stamp = F.coalesce(self.day_of, F.raise_error(f"{self.day_of} must not be null"))
         return stamp if self.schema[self.day_of].dataType == DATE else utc_day(stamp)
 
-    def _write(self, rows: DataFrame, path: str, order: Sequence[str]) -> None:
-        parts = day_parts(self._day()) if self.day_of else {}
-        laid_out = rows.withColumns(parts)
+    def _write(self, rows: DataFrame, url: str, order: Sequence[str]) -> None:
+        partition = {_STAGED_DAY: self._day()} if self.day_of else {}
+        laid_out = rows.withColumns(partition)
         if order:
-            laid_out = laid_out.sortWithinPartitions(*parts, *order)
-        with using_settings(rows.sparkSession, WRITE_SETTINGS):
-            laid_out.write.partitionBy(*parts).parquet(self.folder.url(path), compression="zstd")
+            laid_out = laid_out.sortWithinPartitions(*partition, *order)
+        with millisecond_parquet(rows.sparkSession):
+            laid_out.write.partitionBy(*partition).parquet(url, compression="zstd")
 
     def _files_behind(self, rows: DataFrame) -> list[str]:
         files = [last_segments(unquote(url), self._depth) for url in rows.inputFiles()]
@@ -179,10 +189,13 @@ class Table:
 
     def _publish(self, batch: str) -> None:
         pending = f"_pending/{batch}"
-        for staged in self.folder.find(f"{pending}/rows/{self._data_files}"):
-            *day, name = staged.removeprefix(f"{pending}/rows/").split("/")
-            self.folder.move(staged, "/".join([*day, f"{batch}-{name}"]))
-        for file in self.folder.read_lines(f"{pending}/replaces"):
+        replaced = self.folder.read_lines(f"{pending}/replaces")
+        kind = _REWRITTEN if replaced else _ADDED
+        for staged in self.folder.find(f"{pending}/rows/{self._staged_files}"):
+            *partition, name = staged.removeprefix(f"{pending}/rows/").split("/")
+            folders = [day_folder(date.fromisoformat(part.partition("=")[2])) for part in partition]
+            self.folder.move(staged, "/".join([*folders, f"{kind}-{batch}-{name}"]))
+        for file in replaced:
             self.folder.move(file, f"_superseded/{batch}/{file}")
         self.folder.move(pending, f"_commits/{batch}")
 
@@ -192,3 +205,10 @@ def save(rows: DataFrame, root: str) -> DataFrame:
     table = Table(rows.sparkSession, root, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def save_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Save several tables at once, each below ``folder`` under its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(save, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, writes), strict=True))

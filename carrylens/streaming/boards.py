@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carrylens.config import Config
 from carrylens.functions.clock import MILLISECOND, MINUTE, now_column, shifted
-from carrylens.operators.frames import stack
 from carrylens.operators.series import fresh, last_rows, newest_tick, without_non_finite
 from carrylens.radar.current import persistent_anomalies
 from carrylens.schema import (
@@ -20,6 +19,7 @@ from carrylens.schema import (
     TIMESTAMP,
     columns,
 )
+from carrylens.session import cached
 from carrylens.sources.table import Table
 from carrylens.streaming.job import StreamingJob
 
@@ -89,32 +89,40 @@ class AnomalyWatch(StreamingJob):
             return
         before = self.recent.read_for_update()
         received = before.unionByName(without_non_finite(rows))
-        then, now = newest_tick(before), newest_tick(received)
-
-        # A series that qualifies both before and after appears twice, and so has not changed.
-        either = stack(
-            self._candidates(known, moment).withColumn("change", F.lit(change))
-            for known, moment, change in ((before, then, STOPPED), (received, now, STARTED))
-        )
-        changes = (
-            either.groupBy(*SERIES)
-            .agg(*[F.max(name).alias(name) for name in ("change", "apy_norm")], F.count("*").alias("n"))
-            .where(F.col("n") == 1)
-        )
-        self.changes.commit(changes.withColumn("changed_at", now_column(now)), batch=batch)
+        now = newest_tick(received)
 
         # Rows without an APY are ranked apart: they push out nothing, but carry the clock along.
         still_fresh = fresh(received, now, self.config.max_age_min)
         marked = still_fresh.withColumn("unusable", F.col("apy_norm").isNull())
         kept = last_rows(marked, self.config.anomaly.persistence, [*SERIES, "unusable"])
-        self.recent.commit(kept, batch=batch, replaces=before)
+        with cached(kept.select(*FUNDING.names)) as after:
+            # The changes go first: once the state has moved on, they can't be worked out again.
+            self.changes.commit(self._changes(before, after, now), batch=batch)
+            self.recent.commit(after, batch=batch, replaces=before)
 
     def read(self) -> DataFrame:
         recent = self.recent.read()
         return self._candidates(recent, newest_tick(recent))
 
+    def _changes(self, before: DataFrame, after: DataFrame, now: datetime | None) -> DataFrame:
+        """A series that is a candidate both before and after appears twice, and is no news."""
+        were = self._candidates(before, newest_tick(before)).withColumn("change", F.lit(STOPPED))
+        are = self._candidates(after, now).withColumn("change", F.lit(STARTED))
+        return (
+            were.unionByName(are)
+            .groupBy(*SERIES)
+            .agg(
+                F.count("*").alias("appearances"),
+                F.max("change").alias("change"),
+                F.max("apy_norm").alias("apy_norm"),
+            )
+            .where(F.col("appearances") == 1)
+            .withColumn("changed_at", now_column(now))
+        )
+
     def _candidates(self, known: DataFrame, now: datetime | None) -> DataFrame:
-        anomalies = persistent_anomalies(fresh(known, now, self.config.max_age_min), self.config.anomaly)
+        recent = fresh(known, now, self.config.max_age_min)
+        anomalies = persistent_anomalies(recent, self.config.anomaly)
         return anomalies.select(*SERIES, "ts_utc", "apy_norm", "min_abs_apy", "min_volume_24h_usd")
 
 

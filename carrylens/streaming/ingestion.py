@@ -20,7 +20,9 @@ _RECORDS = columns(
     _TICK_KEY,
     rates=columns(record_id=BIGINT, symbol=STRING, funding_rate=DOUBLE, mark_price=DOUBLE),
     tickers=columns(record_id=BIGINT, quote_volume=DOUBLE),
-    open_interest=columns(record_id=BIGINT, open_interest_value=DOUBLE, open_interest_amount=DOUBLE),
+    open_interest=columns(
+        record_id=BIGINT, open_interest_value=DOUBLE, open_interest_amount=DOUBLE
+    ),
 )
 _JOINED = columns(
     _TICK_KEY, symbol=STRING, funding_rate=DOUBLE, volume_24h_usd=DOUBLE, open_interest_usd=DOUBLE

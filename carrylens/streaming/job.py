@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from carrylens.config import Config
+from carrylens.schema import FUNDING
+from carrylens.sources.days import ANY_DAY_FOLDER
 from carrylens.sources.folder import Folder
+from carrylens.sources.table import NOT_REWRITTEN_GLOB
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
@@ -20,11 +23,17 @@ def file_stream(
     schema: StructType,
     file_format: str = "parquet",
     *,
+    names: str = "*",
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the files that land in a folder. A backlog is worked off in several batches."""
     reader = spark.readStream.schema(schema).format(file_format)
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).load(path)
+    return reader.load(path, pathGlobFilter=names, maxBytesPerTrigger=max_bytes_per_batch)
+
+
+def history_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that get appended to a history. Days that are rewritten don't come a second time."""
+    return file_stream(spark, f"{root}/{ANY_DAY_FOLDER}", FUNDING, names=NOT_REWRITTEN_GLOB)
 
 
 class StreamingJob(ABC):
@@ -59,7 +68,7 @@ class StreamingJob(ABC):
         """The job's result so far."""
 
     def start(self, *streams: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
-        """Start or resume the job: at the configured cadence, or until it has read what is there."""
+        """Start or resume the job: at the configured cadence, or until it has caught up."""
         checkpoint = Folder(self.spark, self.path("checkpoint"))
         lineage = _lineage(checkpoint)
         writer = (

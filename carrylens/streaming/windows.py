@@ -34,7 +34,7 @@ _BREACHES = columns(
 
 
 class _WindowedJob(StreamingJob):
-    """Stores each batch's newest row per window and series, then recomputes the touched windows."""
+    """Files each batch's usable rows under their windows, then recomputes the touched windows."""
 
     leg_columns = tuple(FUNDING.names)
 
@@ -42,7 +42,7 @@ class _WindowedJob(StreamingJob):
         super().__init__(spark, config)
         types = {name: FUNDING[name].dataType for name in self.leg_columns}
         schema = columns(window_start=TIMESTAMP, **types)
-        self.legs = Table(spark, self.path("legs"), schema, "window_start")
+        self.received = Table(spark, self.path("received"), schema, "window_start")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (funding,) = streams
@@ -50,10 +50,10 @@ class _WindowedJob(StreamingJob):
         return usable(funding).select(window_start, *self.leg_columns)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        key = ["window_start", *SERIES]
         spans = touched_spans(rows, "window_start")
-        self.legs.commit(self.legs.clustered(newest_rows(rows, key)), batch=batch)
-        self.publish(spans, newest_rows(self.legs.read_spans(spans).select(*rows.columns), key), batch)
+        self.received.commit(rows, batch=batch)
+        reopened = self.received.read_spans(spans).select(*rows.columns)
+        self.publish(spans, newest_rows(reopened, ["window_start", *SERIES]), batch)
 
     @abstractmethod
     def publish(self, spans: list[Span], legs: DataFrame, batch: str) -> None:

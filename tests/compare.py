@@ -1,6 +1,8 @@
 """Comparing a Spark result with the answer of a DuckDB statement."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,15 +25,17 @@ def ask_duckdb(sql: str, tables_dir: str) -> pa.Table:
 
 def _zoneless(table: pa.Table) -> pa.Table:
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        pa.field(
+            field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type
+        )
         for field in table.schema
     ]
     return table.cast(pa.schema(fields))
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first])
+    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
 
 
 def _alike(left: object, right: object) -> bool:
@@ -42,7 +46,10 @@ def _alike(left: object, right: object) -> bool:
 
 
 def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, *, ordered_by: tuple[str, ...] = ()
+    actual: DataFrame | pa.Table,
+    expected: DataFrame | pa.Table,
+    *,
+    ordered_by: tuple[str, ...] = (),
 ) -> None:
     """Same columns, types and rows, with doubles equal but for the order of their arithmetic.
 
@@ -54,7 +61,14 @@ def assert_same_rows(
     )
     assert actual.schema == expected.schema, f"{actual.schema}\n  is not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
-    for found, wanted in zip(_sorted(actual).to_pylist(), _sorted(expected).to_pylist(), strict=True):
-        assert all(_alike(found[name], wanted[name]) for name in wanted), f"{found}\n  is not\n{wanted}"
+    for found, wanted in zip(_sorted(actual), _sorted(expected), strict=True):
+        assert all(map(_alike, found.values(), wanted.values())), f"{found}\n  is not\n{wanted}"
     for name in ordered_by:
         assert actual[name].to_pylist() == expected[name].to_pylist(), f"{name} is out of order"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with every scan's filters and columns in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
