@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrylens.alerts.outbox import ALERT_KEY
+from carrylens.functions.clock import utc_day
 from carrylens.schema import BIGINT, STRING, TIMESTAMP, columns
+from carrylens.sources.days import touched_days
 from carrylens.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -54,9 +56,9 @@ def deliver_alerts(
     skipped and stay due. ``connections`` tasks send at once, to respect the service's limits.
     Delivery is at least once: a task that is lost after sending will send again.
     """
-    receipts.finish_pending()
-    status = F.col("status")
-    so_far = receipts.read().groupBy(*ALERT_KEY).agg(
+    days = touched_days(alerts, utc_day("alert_ts"))
+    earlier, status = receipts.read_for_update(days), F.col("status")
+    so_far = earlier.groupBy(*ALERT_KEY).agg(
         F.count_if(status == SENT).alias("earlier_sends"),
         F.count_if(status == FAILED).alias("earlier_failures"),
     )
@@ -77,7 +79,7 @@ def deliver_alerts(
     run_id = uuid4().hex
     stamps = {"run_id": F.lit(run_id), "attempted_at": F.lit(datetime.now(UTC))}
     receipts.commit(outcomes.withColumns(stamps), batch=run_id)
-    return receipts.read().where(F.col("run_id") == run_id).select(*RECEIPTS.names)
+    return receipts.read(days).where(F.col("run_id") == run_id).select(*RECEIPTS.names)
 
 
 def _attempt(due: DataFrame, send: Sender) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrylens.config import ALERT_MAX_EPOCHS
@@ -14,6 +14,9 @@ from carrylens.sources.table import Table
 
 NORMAL_PRIORITY = 0
 
+_TITLE = "%s repays in %.1f epochs"
+_MESSAGE = "Go short on %s and long on %s."
+
 ALERT_KEY = ["alert_ts", "symbol_canonical"]
 
 ALERTS = columns(
@@ -36,6 +39,18 @@ ALERTS = columns(
 OPTIONAL_DETAILS = ("total_cost", "short_anomalous", "long_anomalous")
 
 
+def as_alerts(pairs: DataFrame, alert_ts: Column) -> DataFrame:
+    """Add what a message about a pair needs: ``alert_ts``, ``priority``, ``title``, ``message``."""
+    return pairs.withColumns(
+        {
+            "alert_ts": alert_ts,
+            "priority": F.lit(NORMAL_PRIORITY),
+            "title": F.format_string(_TITLE, "symbol_canonical", "breakeven_epochs"),
+            "message": F.format_string(_MESSAGE, "short_venue", "long_venue"),
+        }
+    )
+
+
 class Outbox(Table):
     """The alerts raised so far, one per moment and symbol. Nothing here sends anything."""
 
@@ -56,22 +71,8 @@ class Outbox(Table):
         """
         moment = now_or_clock(now)
         moment = moment.replace(microsecond=moment.microsecond // 1000 * 1000)
-        title = F.format_string("%s repays in %.1f epochs", "symbol_canonical", "breakeven_epochs")
-        message = F.format_string(
-            "Short %s, long %s: %.4f %% every %d h.",
-            "short_venue",
-            "long_venue",
-            F.col("epoch_yield") * 100,
-            "binding_interval_h",
-        )
-        alerts = ranked.where(F.col("breakeven_epochs") <= max_epochs).withColumns(
-            {
-                "alert_ts": F.lit(moment),
-                "priority": F.lit(NORMAL_PRIORITY),
-                "title": title,
-                "message": message,
-            }
-        )
+        quick = ranked.where(F.col("breakeven_epochs") <= max_epochs)
+        alerts = as_alerts(quick, F.lit(moment))
         complete = stack([local_frame(self.spark, [], ALERTS), alerts])
 
         self.finish_pending()

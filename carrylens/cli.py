@@ -12,18 +12,21 @@ from carrylens.alerts.outbox import Outbox
 from carrylens.alerts.push import PhonePush
 from carrylens.catalog import QUERIES
 from carrylens.config import Config
+from carrylens.functions.clock import MINUTE, now_or_clock
 from carrylens.ingest.feeds import canonicalize_feeds
 from carrylens.lake.backfill import merge_backfill
 from carrylens.lake.compaction import compact_closed_days
 from carrylens.lake.mirror import sync_mirror
+from carrylens.operators.frames import stack
 from carrylens.plans.cycle import run_cycle
 from carrylens.plans.report import venue_overview, write_reports
 from carrylens.radar import live
 from carrylens.radar.sql_api import register_sql
-from carrylens.schema import POLLS
 from carrylens.session import build_session
+from carrylens.sources.days import Span
 from carrylens.sources.history import History
 from carrylens.sources.inputs import FEED_TABLES, SCHEMAS, Inputs
+from carrylens.sources.landing import POLLS_OR_TORN_LINES
 from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
 from carrylens.streaming.ingestion import FeedJoiner, PollCollector
 from carrylens.streaming.job import StreamingJob, file_stream, history_stream
@@ -39,14 +42,14 @@ type Arguments = argparse.Namespace
 
 def collect(spark: SparkSession, args: Arguments) -> None:
     """Append the polls that have newly landed in a folder to the history."""
-    polls = file_stream(spark, args.landing_dir, POLLS, args.format)
+    polls = file_stream(spark, args.landing_dir, POLLS_OR_TORN_LINES, args.format)
     _run(PollCollector(spark, args.config), [polls], args.follow)
 
 
 def join_feeds(spark: SparkSession, args: Arguments) -> DataFrame:
     """Join the files that have newly landed in the folders of the three raw feeds."""
     inputs = Inputs(spark, args.tables_dir)
-    feeds = [file_stream(spark, inputs.path(name), SCHEMAS[name]) for name in FEED_TABLES]
+    feeds = [file_stream(spark, inputs.pattern(name), SCHEMAS[name]) for name in FEED_TABLES]
     return _run(FeedJoiner(spark, args.config), feeds, args.follow).read()
 
 
@@ -70,8 +73,11 @@ def cycle(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def deliver(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Send the outbox's unsent alerts to the phone service."""
-    alerts = Outbox(spark, args.config.path("outbox")).read()
+    """Send the recent, unsent alerts of the cycle and of the alert stream to the phone."""
+    now = now_or_clock(args.now)
+    recent = Span(now - args.within_min * MINUTE, now)
+    posted = Outbox(spark, args.config.path("outbox")).read_spans([recent])
+    alerts = stack([posted, BreakevenAlerts(spark, args.config).alerts(recent)])
     receipts = Receipts(spark, args.config.path("receipts"))
     return deliver_alerts(alerts, receipts, PhonePush.from_environment())
 
@@ -136,6 +142,7 @@ _ARGUMENTS = {
     "--now": {"type": datetime.fromisoformat, "help": "evaluate as of this UTC time"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 40, "help": "rows to print when there is no --output"},
+    "--within-min": {"type": float, "default": 60, "help": "older alerts are no longer sent"},
     "job": {"choices": WATCHERS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that 'list' prints"},
 }
@@ -148,7 +155,7 @@ _COMMANDS = {
     watch: ("job", "--config", "--follow", *_RESULT),
     board: ("tables_dir", "--config", *_RESULT),
     cycle: ("tables_dir", "--config", "--now", *_RESULT),
-    deliver: ("--config", *_RESULT),
+    deliver: ("--config", "--now", "--within-min", *_RESULT),
     report: ("--config", "--now", *_RESULT),
     backfill: ("tables_dir", "--config", *_RESULT),
     compact: ("--config", "--now"),

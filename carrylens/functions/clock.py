@@ -13,6 +13,9 @@ DAY = timedelta(days=1)
 
 UNIX_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# An epoch offset that lands after the year 2200 was given in some other unit than milliseconds.
+_END_OF_PLAUSIBLE_MS = (datetime(2201, 1, 1, tzinfo=UTC) - UNIX_EPOCH) // MILLISECOND
+
 
 def from_micros(micros: int) -> datetime:
     """The aware datetime of an epoch offset; Spark itself collects timestamps without a zone."""
@@ -31,6 +34,11 @@ def now_column(now: datetime | None) -> Column:
     return F.current_timestamp() if now is None else F.lit(now_or_clock(now))
 
 
+def is_plausible_millis(millis: Column) -> Column:
+    """Whether a number, read as epoch milliseconds, lies in the years 1970 to 2200."""
+    return (millis >= 0) & (millis < _END_OF_PLAUSIBLE_MS)
+
+
 def shifted(ts: Column | str, step: timedelta, times: Column | int = 1) -> Column:
     """The time ``times`` steps later."""
     steps = F.lit(times).cast("bigint")

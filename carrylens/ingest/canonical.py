@@ -1,18 +1,13 @@
 """The one place where venue fields become the twelve canonical funding columns."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.functions.carry import annualized, open_interest_usd
-from carrylens.functions.clock import MILLISECOND, UNIX_EPOCH
+from carrylens.functions.clock import is_plausible_millis
 from carrylens.functions.intervals import or_fallback
 from carrylens.functions.numbers import finite, is_finite, unless_zero
 
-# A payout after the year 2200 was sent in some other unit than milliseconds.
-_END_OF_PAYOUTS_MS = (datetime(2201, 1, 1, tzinfo=UTC) - UNIX_EPOCH) // MILLISECOND
-
 
 def is_usable_rate() -> Column:
     """Whether a rate record names its symbol and has a finite rate; a rate of 0 is a rate."""
@@ -34,7 +29,7 @@ def canonical_rows(records: DataFrame) -> DataFrame:
     interval = or_fallback("stated_interval_h")
     predicted = F.coalesce(unless_zero(finite("next_funding_rate")), finite("predicted_rate"))
     payout_ms = F.coalesce(unless_zero("funding_timestamp"), "next_funding_timestamp")
-    plausible_ms = F.when((payout_ms >= 0) & (payout_ms < _END_OF_PAYOUTS_MS), payout_ms)
+    plausible_ms = F.when(is_plausible_millis(payout_ms), payout_ms)
     return records.where(is_usable_rate()).select(
         F.timestamp_millis("poll_ts_ms").alias("ts_utc"),
         "exchange",

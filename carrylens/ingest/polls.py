@@ -8,6 +8,7 @@ serves batches and streams. A bad body or entry costs nothing but itself.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrylens.functions.clock import is_plausible_millis
 from carrylens.functions.intervals import INTERVAL_FIELDS, stated_interval
 from carrylens.functions.payloads import (
     ALL_FIELDS,
@@ -18,7 +19,7 @@ from carrylens.functions.payloads import (
     json_object,
 )
 from carrylens.ingest.canonical import is_usable_rate
-from carrylens.operators.frames import computed_once
+from carrylens.operators.frames import computed_once, spread
 from carrylens.schema import BIGINT, STRING, TIMESTAMP, columns
 from carrylens.session import cached
 from carrylens.sources.inputs import Feeds
@@ -51,9 +52,26 @@ FAULTS = columns(_POLL, feed=STRING, symbol_key=STRING, reason=STRING, payload=S
 POLL_COUNTS = columns(_POLL, rows_written=BIGINT, faults=BIGINT)
 
 
+def is_whole_record() -> Column:
+    """Whether a landed record says which venue was polled and when. A torn line doesn't."""
+    tick = F.col("poll_ts_ms")
+    return F.col("exchange").isNotNull() & tick.isNotNull() & is_plausible_millis(tick)
+
+
+def broken_records(landed: DataFrame) -> DataFrame:
+    """A ``bad_record`` fault for each record that isn't whole, dated when it was found."""
+    return landed.where(~is_whole_record()).select(
+        "poll_id",
+        "exchange",
+        F.current_timestamp().alias("poll_ts"),
+        F.lit("bad_record").alias("reason"),
+        F.to_json(F.struct("*")).alias("payload"),
+    )
+
+
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """Each poll once, however often it was delivered. Rows with one ``poll_id`` are copies."""
-    return polls.dropDuplicates(["poll_id"])
+    return spread(polls.dropDuplicates(["poll_id"]), source=polls)
 
 
 def _fault(feed: str, symbol_key: Column, reason: Column, payload: Column) -> Column:
@@ -190,6 +208,6 @@ def sort_out_faults(polls: DataFrame, folder: str) -> DataFrame:
 
     Each poll counts once, and each of its entries is either accepted or quarantined.
     """
-    with cached(unpack_polls(distinct_polls(polls))) as entries:
+    with cached(unpack_polls(distinct_polls(polls)), eager=True) as entries:
         accepted = {feed: flat_feed(entries, feed, accepted_only=True) for feed in FEEDS}
         return save_all({**accepted, "quarantine": faults(entries)}, folder)["quarantine"]

@@ -53,7 +53,7 @@ def dedupe_history(funding: DataFrame, folder: str) -> DataFrame:
     is_single = F.col("count").isNull()
 
     counted = rows.where(~is_single).groupBy(*FUNDING.names).agg(F.count("*").alias("copies"))
-    with cached(counted) as versions:
+    with cached(counted, eager=True) as versions:
         survivors = (
             versions.groupBy(*_TICK)
             .agg(

@@ -14,7 +14,7 @@ from carrylens.session import work_dir
 from carrylens.sources.days import DAY_PARTS, partition_day
 from carrylens.sources.history import History
 from carrylens.sources.inputs import Inputs, read_funding
-from carrylens.streaming.replay import deliveries
+from carrylens.streaming.replay import DELIVERIES, delivery
 
 HALF_A_DAY_MIN = 720
 
@@ -76,8 +76,8 @@ def restate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary of each series, built up from batches that overlap in time."""
     summary = DailySummary(spark, work_dir(spark, "daily_summary"))
-    for number, batch in enumerate(deliveries(read_funding(spark, tables_dir))):
-        summary.merge(batch, batch=f"delivery-{number}")
+    for number in range(DELIVERIES):
+        summary.merge(delivery(read_funding(spark, tables_dir), number), batch=f"delivery-{number}")
     return summary.read()
 
 

@@ -29,6 +29,16 @@ def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.withColumns(values).select(*rows.columns, F.inline(single_row))
 
 
+def spread(rows: DataFrame, *, source: DataFrame) -> DataFrame:
+    """Share rows among all cores before costly work, if their ``source`` has fewer splits.
+
+    JSON compresses so well that a file too small to be split can hold minutes of parsing. A
+    source with enough splits is left alone, so a large input is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source.rdd.getNumPartitions() < cores else rows
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python rows as a frame whose size Spark knows, with no Python worker behind it."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carrylens.config import Config
 from carrylens.ingest import polls
 from carrylens.ingest.canonical import canonical_rows
+from carrylens.operators.frames import spread, stack
 from carrylens.session import cached, concurrently
 from carrylens.sources.history import History
 from carrylens.sources.table import Table
@@ -28,11 +29,13 @@ def collect_polls(landed: DataFrame, config: Config, *, batch: str | None = None
     rows twice, but a ``batch`` that is run again under its name only finishes what was left.
     """
     spark = landed.sparkSession
-    wanted = landed.where(F.col("exchange").isin(list(config.venues)))
-    with cached(polls.unpack_polls(wanted).drop("info")) as entries:
+    is_wanted = polls.is_whole_record() & F.col("exchange").isin(list(config.venues))
+    wanted = spread(landed.where(is_wanted), source=landed)
+    with cached(polls.unpack_polls(wanted).drop("info"), eager=True) as entries:
+        faults = stack([polls.faults(entries), polls.broken_records(landed)])
         writes = [
             lambda: History(spark, config.history_dir).append(canonical_rows(entries), batch=batch),
-            lambda: quarantine(spark, config).commit(polls.faults(entries), batch=batch),
+            lambda: quarantine(spark, config).commit(faults, batch=batch),
             lambda: poll_report(spark, config).commit(polls.poll_counts(entries), batch=batch),
         ]
         return concurrently(spark, writes)[0]

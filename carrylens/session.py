@@ -60,10 +60,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a block that uses them several times. Lost partitions are recomputed."""
+def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Cache rows for a block that uses them several times. Lost partitions are recomputed.
+
+    Jobs that run side by side need an ``eager`` cache, or each of them would compute it.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

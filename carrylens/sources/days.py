@@ -3,19 +3,21 @@
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, time
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrylens.functions.clock import DAY, HOUR, MICROSECOND, floor_to, from_micros
+from carrylens.functions.clock import DAY, MINUTE, floor_to, from_micros
 from carrylens.schema import INT, columns
 
 DAY_PARTS = columns(year=INT, month=INT, day=INT)
 ANY_DAY_FOLDER = "year=*/month=*/day=*"
 
-_MAX_SPANS = 8
+_SLOT = 5 * MINUTE
+_MAX_SPANS = 48
 
 
 class Span(NamedTuple):
@@ -58,23 +60,27 @@ def touched_days(rows: DataFrame, day: Column | str) -> list[date]:
 
 
 def touched_spans(rows: DataFrame, ts: Column | str) -> list[Span]:
-    """A few spans that together cover every time in a batch.
+    """A few spans that together cover every time in a batch, and little else.
 
-    A batch is mostly current rows plus some stragglers, so the spans are split at the longest
-    pauses. They are found from one row per touched hour.
+    A batch is mostly current rows plus some stragglers. Its range is cut at the longest pauses,
+    for as long as a cut spares a worthwhile share of what is still covered. The pauses are found
+    from one row per touched five minutes.
     """
     micros = F.unix_micros(ts)
-    by_hour = rows.groupBy(floor_to(ts, HOUR)).agg(F.min(micros), F.max(micros))
-    hours = sorted((first, last) for _, first, last in by_hour.collect())
-    if not hours:
+    by_slot = rows.groupBy(floor_to(ts, _SLOT)).agg(F.min(micros), F.max(micros))
+    slots = sorted(
+        Span(from_micros(first), from_micros(last)) for _, first, last in by_slot.collect()
+    )
+    if not slots:
         return []
-    pauses = {at: hours[at][0] - hours[at - 1][1] for at in range(1, len(hours))}
-    long_pauses = [at for at, pause in pauses.items() if pause > HOUR // MICROSECOND]
-    cuts = sorted(sorted(long_pauses, key=pauses.get, reverse=True)[: _MAX_SPANS - 1])
-    return [
-        Span(from_micros(hours[begin][0]), from_micros(hours[end - 1][1]))
-        for begin, end in zip([0, *cuts], [*cuts, len(hours)], strict=True)
-    ]
+    pauses = [(slots[at].start - slots[at - 1].end, at) for at in range(1, len(slots))]
+    covered, cuts = slots[-1].end - slots[0].start, [0, len(slots)]
+    for pause, at in sorted(pauses, reverse=True)[: _MAX_SPANS - 1]:
+        if pause <= max(_SLOT, covered / _MAX_SPANS):
+            break
+        cuts.append(at)
+        covered -= pause
+    return [Span(slots[begin].start, slots[end - 1].end) for begin, end in pairwise(sorted(cuts))]
 
 
 def days_of(spans: Iterable[Span]) -> list[date]:

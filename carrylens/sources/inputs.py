@@ -52,6 +52,10 @@ class Inputs:
         """The file or folder that holds a table."""
         return f"{self.tables_dir}/{name}.parquet"
 
+    def pattern(self, name: str) -> str:
+        """A glob for just that path. Streams accept one even where the table is a single file."""
+        return f"{self.tables_dir}/{name}[.]parquet"
+
     def read(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
         if name in OPTIONAL and not Folder(self.spark, self.path(name)).exists():

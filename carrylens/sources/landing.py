@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrylens.schema import POLLS, conform
+from carrylens.schema import POLLS, STRING, columns, conform
+
+# Spark puts the text of a JSON line that it can't read into the column of this name.
+POLLS_OR_TORN_LINES = columns(POLLS, _corrupt_record=STRING)
 
 
 def land_polls(polls: DataFrame, path: str) -> None:

@@ -25,6 +25,11 @@ from carrylens.streaming.job import StreamingJob
 
 STARTED, STOPPED = "started", "stopped"
 
+# Without this, all of a venue's ticks in a batch meet in one task. It changes no result.
+_MERGE_SESSIONS_BEFORE_SHUFFLE = (
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+)
+
 _BOARD = columns(FUNDING, last_heard=TIMESTAMP)
 _CHANGES = columns(
     changed_at=TIMESTAMP, exchange=STRING, symbol_canonical=STRING, change=STRING, apy_norm=DOUBLE
@@ -139,6 +144,7 @@ class UptimeMonitor(StreamingJob):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (funding,) = streams
+        self.spark.conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, "true")
         session = F.session_window("ts_utc", f"{self._max_gap // MILLISECOND} milliseconds")
         return funding.groupBy("exchange", session).agg(
             F.min("ts_utc").alias("first_ts"),

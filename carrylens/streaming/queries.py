@@ -4,49 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrylens.config import Config
 from carrylens.session import work_dir
-from carrylens.sources.inputs import Inputs, read_funding
+from carrylens.sources.inputs import FEED_TABLES, Inputs
 from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
 from carrylens.streaming.ingestion import FeedJoiner, PollCollector
 from carrylens.streaming.replay import replay
 from carrylens.streaming.windows import BreakevenAlerts, WindowSpreads
 
 
-def _new_deployment(spark: SparkSession, venues: tuple[str, ...] = ()) -> Config:
+def _new_config(spark: SparkSession, venues: tuple[str, ...] = ()) -> Config:
     return Config(work_dir(spark, "stream"), venues)
 
 
 def stream_collect_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history that the always-on collector builds from the enabled venues' polls."""
     inputs = Inputs(spark, tables_dir)
-    collector = PollCollector(spark, _new_deployment(spark, inputs.enabled_venues()))
-    return replay(collector, inputs.read("polls"))
+    collector = PollCollector(spark, _new_config(spark, inputs.enabled_venues()))
+    return replay(collector, inputs, "polls")
 
 
 def stream_join_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rate with the volume and open interest that came for it, however late."""
-    return replay(FeedJoiner(spark, _new_deployment(spark)), *Inputs(spark, tables_dir).feeds())
+    return replay(FeedJoiner(spark, _new_config(spark)), Inputs(spark, tables_dir), *FEED_TABLES)
 
 
 def stream_live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The board of current rows once the whole funding table has streamed in."""
-    return replay(LiveBoard(spark, _new_deployment(spark)), read_funding(spark, tables_dir))
+    return replay(LiveBoard(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
 
 
 def stream_anomaly_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomaly candidates that are left once the whole funding table has streamed in."""
-    return replay(AnomalyWatch(spark, _new_deployment(spark)), read_funding(spark, tables_dir))
+    return replay(AnomalyWatch(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
 
 
 def stream_uptime_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each venue's unbroken stretches of reporting, and whether the last is still going."""
-    return replay(UptimeMonitor(spark, _new_deployment(spark)), read_funding(spark, tables_dir))
+    return replay(UptimeMonitor(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
 
 
 def stream_window_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's widest liquid spread in every five-minute window."""
-    return replay(WindowSpreads(spark, _new_deployment(spark)), read_funding(spark, tables_dir))
+    return replay(WindowSpreads(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
 
 
 def stream_breakeven_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per day and pair that broke even within three epochs in some window."""
-    return replay(BreakevenAlerts(spark, _new_deployment(spark)), read_funding(spark, tables_dir))
+    return replay(BreakevenAlerts(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")

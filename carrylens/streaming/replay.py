@@ -3,31 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrylens.session import work_dir
+from carrylens.operators.frames import stack
+from carrylens.sources.inputs import SCHEMAS, Inputs
 from carrylens.streaming.job import StreamingJob, file_stream
 
 DELIVERIES = 2
 
+# Spark never lists a file whose name starts with an underscore.
+_NO_FILE = "_*"
 
-def deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
-    """Split rows into parts that each span all times, so that every later part arrives late.
 
-    Each row is in exactly one part, and in the same one whenever it is recomputed.
+def delivery(stored: DataFrame, number: int, count: int = DELIVERIES) -> DataFrame:
+    """Every ``count``-th row of some Parquet files, starting at row ``number`` of each.
+
+    Each delivery spans all times and cuts through ticks, so all but the first arrive late.
     """
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
-    return [rows.where(part == number) for number in range(count)]
+    return stored.where(F.col("_metadata.row_index") % count == number)
 
 
-def replay(job: StreamingJob, *recorded: DataFrame, count: int = DELIVERIES) -> DataFrame:
-    """Stream all rows of the recorded tables through a job, and return its result.
+def replay(job: StreamingJob, inputs: Inputs, *tables: str, count: int = DELIVERIES) -> DataFrame:
+    """Stream all rows of the named tables through a job, and return its result.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    The job stops after each delivery and resumes from its checkpoint for the next. Nothing is
+    copied: each delivery is a source of its own on the table's files, which it sees only once
+    its turn has come.
     """
-    landings = [work_dir(job.spark, "landing") for _ in recorded]
-    for parts in zip(*(deliveries(rows, count) for rows in recorded), strict=True):
-        streams = []
-        for part, landing in zip(parts, landings, strict=True):
-            part.write.mode("append").parquet(landing)
-            streams.append(file_stream(job.spark, landing, part.schema))
-        job.catch_up(*streams)
+    for turn in range(count):
+        job.catch_up(*[_delivered_by(turn, inputs, table, count) for table in tables])
     return job.read()
+
+
+def _delivered_by(turn: int, inputs: Inputs, table: str, count: int) -> DataFrame:
+    def source(number: int) -> DataFrame:
+        names = "*" if number <= turn else _NO_FILE
+        return file_stream(inputs.spark, inputs.pattern(table), SCHEMAS[table], names=names)
+
+    return stack(delivery(source(number), number, count) for number in range(count))

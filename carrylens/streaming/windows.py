@@ -5,6 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrylens.alerts.outbox import as_alerts
 from carrylens.config import Config
 from carrylens.functions.clock import MINUTE, floor_to, utc_day
 from carrylens.operators import pairs
@@ -120,3 +121,8 @@ class BreakevenAlerts(_WindowedJob):
 
     def read(self) -> DataFrame:
         return self.outbox.read()
+
+    def alerts(self, span: Span) -> DataFrame:
+        """The standing alerts whose windows start in the span, worded for delivery."""
+        start = F.col("window_start")
+        return as_alerts(self.outbox.read([span.whole_days()]).where(start.between(*span)), start)

@@ -1,5 +1,7 @@
 """A deployment driven from the command line, from landed polls to a mirror."""
 
+import json
+
 import pytest
 
 from carrylens.catalog import QUERIES
@@ -15,6 +17,9 @@ def test_collect_compact_mirror_and_ask(spark, awkward_dir, tmp_path, capsys):
     inputs, settings = Inputs(spark, awkward_dir), tmp_path / "deployment.toml"
     settings.write_text(f'data_dir = "{tmp_path}/data"\nvenues = {list(inputs.enabled_venues())}')
     land_polls(inputs.read("polls"), f"{tmp_path}/landing")
+    # Made-up damage: a line torn by a dying poller, and a record without its time.
+    timeless = {"exchange": "alpha", "rates": json.dumps({"S": {"symbol": "S", "fundingRate": 1}})}
+    (tmp_path / "landing/damaged.json").write_text(f'{{"exchange": "alp\n{json.dumps(timeless)}\n')
 
     for command in (
         ["collect", f"{tmp_path}/landing"],
@@ -28,6 +33,27 @@ def test_collect_compact_mirror_and_ask(spark, awkward_dir, tmp_path, capsys):
     mirrored = History(spark, tmp_path / "mirror").read().drop("year", "month", "day")
     assert_same_rows(mirrored, ask_duckdb(statement("collect_polls_to_lake"), awkward_dir))
     assert "|alpha" in capsys.readouterr().out
+    set_aside = spark.read.parquet(
+        f"{tmp_path}/data/poll_quarantine"
+    ).where("reason = 'bad_record'")
+    assert sorted("alp" in row.payload for row in set_aside.collect()) == [True, True]
+
+
+def test_feeds_become_alerts_and_reports(spark, sample_dir, tmp_path):
+    inputs, settings = Inputs(spark, sample_dir), tmp_path / "deployment.toml"
+    settings.write_text(f'data_dir = "{tmp_path}/data"\nvenues = {list(inputs.enabled_venues())}')
+    for command in (
+        ["board", sample_dir],
+        ["join-feeds", sample_dir],
+        ["cycle", sample_dir],
+        ["watch", "breakeven_alerts"],
+        ["deliver", "--now", "2025-01-01T00:30"],
+        ["backfill", sample_dir],
+        ["report"],
+    ):
+        output = f"{tmp_path}/{command[0]}"
+        main([*command, "--config", str(settings), "--output", output])
+        assert not spark.read.parquet(output).isEmpty(), command
 
 
 def test_a_query_result_can_be_stored(spark, sample_dir, tmp_path):

@@ -18,7 +18,7 @@ from carrylens.sources.history import CopyMismatch, History
 from carrylens.sources.inputs import read_funding
 from carrylens.sources.table import Table
 from carrylens.statements import statement
-from carrylens.streaming.replay import deliveries
+from carrylens.streaming.replay import delivery
 from tests.compare import ask_duckdb, assert_same_rows
 from tests.rows import at, data_files, funding_of, quote, reading, stopping_at_move, values
 
@@ -196,7 +196,8 @@ def test_restating_touches_only_fallback_rows_and_only_once(spark, tmp_path):
 
 
 def test_the_daily_summary_ignores_batch_order_and_replays(spark, funding, awkward_dir, tmp_path):
-    summary, batches = DailySummary(spark, tmp_path), deliveries(funding, 3)
+    summary = DailySummary(spark, tmp_path)
+    batches = [delivery(funding, number, 3) for number in range(3)]
     summary.merge(batches[2], batch="2")
     with stopping_at_move(4):
         summary.merge(batches[0], batch="0")

@@ -116,17 +116,17 @@ def test_a_rewrite_that_is_stopped_at_any_point_ends_right(spark, tmp_path, move
 
 
 def test_spans_cover_a_batch_but_not_its_long_pauses(spark):
-    times = [at("00:10"), at("00:50"), at("01:20"), at("2024-01-05 08:00")]
+    times = [at("00:10"), at("00:14"), at("00:18"), at("2024-01-05 08:00")]
     spans = touched_spans(funding_of(spark, *[reading(time, 1.0) for time in times]), "ts_utc")
     assert spans == [Span(times[0], times[2]), Span(times[3], times[3])]
     assert spans[1].days() == [date(2024, 1, 5)]
 
     scattered = funding_of(
-        spark, *[reading(times[0] + timedelta(hours=n * n), 1.0) for n in range(40)]
+        spark, *[reading(times[0] + timedelta(hours=n * n), 1.0) for n in range(80)]
     )
     spans = touched_spans(scattered, "ts_utc")
-    assert len(spans) < 10
-    assert scattered.where(within("ts_utc", spans)).count() == 40
+    assert len(spans) < 50
+    assert scattered.where(within("ts_utc", spans)).count() == 80
 
 
 def test_a_revised_table_logs_only_differences(spark, tmp_path):

@@ -7,13 +7,14 @@ import pytest
 from carrylens.config import Config
 from carrylens.lake.compaction import compact_closed_days
 from carrylens.schema import FUNDING
+from carrylens.sources.days import Span
 from carrylens.sources.history import History
 from carrylens.sources.inputs import FEED_TABLES, Inputs
 from carrylens.statements import statement
 from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
 from carrylens.streaming.ingestion import FeedJoiner, PollCollector
 from carrylens.streaming.job import file_stream, history_stream
-from carrylens.streaming.replay import deliveries
+from carrylens.streaming.replay import delivery
 from carrylens.streaming.windows import BreakevenAlerts, WindowSpreads
 from tests.compare import ask_duckdb, assert_same_rows
 from tests.rows import at, funding_of, reading, stopping_at_move, values
@@ -47,7 +48,7 @@ def test_a_crash_within_a_batch_loses_and_repeats_nothing(
     def land(number: int) -> list:
         streams = []
         for name in tables:
-            part = deliveries(inputs.read(name))[number]
+            part = delivery(inputs.read(name), number)
             part.write.mode("append").parquet(f"{tmp_path}/landed_{name}")
             streams.append(file_stream(spark, f"{tmp_path}/landed_{name}", part.schema))
         return streams
@@ -89,6 +90,9 @@ def test_a_pair_is_alerted_once_a_day_unless_a_late_row_moves_the_alert(spark, t
     assert alerts.outbox.changes().count() == 2
     feed(alerts, reading("08:04:59.999", 0.1, "a"))
     assert sorted(values(alerts.read(), "window_start")) == [at("15:00"), at("2024-01-09 00:00")]
+    assert alerts.alerts(Span(at("07:00"), at("09:00"))).isEmpty()
+    worded = alerts.alerts(Span(at("14:00"), at("15:00")))
+    assert values(worded, "alert_ts", "message") == [(at("15:00"), "Go short on a and long on b.")]
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
