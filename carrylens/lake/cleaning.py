@@ -72,7 +72,7 @@ def dedupe_history(funding: DataFrame, folder: str) -> DataFrame:
         writes = [
             lambda: save(report, f"{folder}/report"),
             lambda: kept.replace(kept.clustered(stack([rows.where(is_single), survivors]))),
-            lambda: dropped.replace(restore_copies(surplus, "copies", order=_TICK)),
+            lambda: dropped.replace(dropped.clustered(restore_copies(surplus, "copies"))),
         ]
         return concurrently(spark, writes)[0]
 

@@ -1,4 +1,4 @@
-"""Joins and row counts that stay spread out when one key holds a large share of all rows."""
+"""Joins, sorts and repeats that stay spread out when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -43,19 +43,20 @@ def _size_in_bytes(flat: DataFrame) -> int:
     return flat.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def restore_copies(counted: DataFrame, count: str, *, order: Sequence[str]) -> DataFrame:
-    """Repeat each row ``count`` times, with the result sorted by ``order``.
+def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort rows, letting those that tie be shared among tasks by the partition they came from."""
+    return rows.orderBy(*order, F.spark_partition_id())
 
-    Copies are shuffled as bundles of a fixed size and only then multiplied, so even a row with
-    billions of them is cheap to sort and is spread over many tasks.
-    """
+
+def restore_copies(counted: DataFrame, count: str) -> DataFrame:
+    """Repeat each row ``count`` times. A row with very many copies is shared out in bundles."""
     copies, values = F.col(count), [name for name in counted.columns if name != count]
     starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BUNDLE))
     in_bundle = F.least(copies - F.col("_start"), F.lit(_COPIES_PER_BUNDLE)).cast("int")
     return (
         counted.where(copies > 0)
         .withColumn("_start", F.explode(starts))
-        .orderBy(*order, *[name for name in values if name not in order], "_start")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *values, "_start")
         .select(*values, F.explode(F.array_repeat(F.lit(True), in_bundle)))
         .select(*values)
     )

@@ -29,12 +29,13 @@ def collect_polls(landed: DataFrame, config: Config, *, batch: str | None = None
     rows twice, but a ``batch`` that is run again under its name only finishes what was left.
     """
     spark = landed.sparkSession
+    history = History(spark, config.history_dir)
     is_wanted = polls.is_whole_record() & F.col("exchange").isin(list(config.venues))
     wanted = spread(landed.where(is_wanted), source=landed)
     with cached(polls.unpack_polls(wanted).drop("info"), eager=True) as entries:
         faults = stack([polls.faults(entries), polls.broken_records(landed)])
         writes = [
-            lambda: History(spark, config.history_dir).append(canonical_rows(entries), batch=batch),
+            lambda: history.append(history.clustered(canonical_rows(entries)), batch=batch),
             lambda: quarantine(spark, config).commit(faults, batch=batch),
             lambda: poll_report(spark, config).commit(polls.poll_counts(entries), batch=batch),
         ]

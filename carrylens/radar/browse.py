@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.functions.numbers import finite
-from carrylens.operators.skew import restore_copies
+from carrylens.operators.skew import sorted_by
 
 
 def symbol_history(funding: DataFrame, symbol: str | None, venues: Sequence[str]) -> DataFrame:
@@ -17,10 +17,9 @@ def symbol_history(funding: DataFrame, symbol: str | None, venues: Sequence[str]
         "exchange",
         finite("apy_norm").alias("apy_norm"),
         finite("funding_rate").alias("funding_rate"),
+        (finite("apy_norm") * 100).alias("apy_pct"),
     )
-    counted = points.groupBy(*points.columns).count()
-    in_order = restore_copies(counted, "count", order=["ts_utc", "exchange"])
-    return in_order.withColumn("apy_pct", F.col("apy_norm") * 100)
+    return sorted_by(points, "ts_utc", "exchange")
 
 
 def busiest_symbol(funding: DataFrame) -> str | None:

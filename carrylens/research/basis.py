@@ -1,16 +1,19 @@
 """The basis: how far a contract trades from its index, and from the same contract elsewhere."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrylens.config import EXTREME_APY, Costs
 from carrylens.functions.carry import BASIS_POINTS, basis_bps
 from carrylens.functions.clock import HOUR, steps_since_1970
 from carrylens.functions.numbers import is_finite
+from carrylens.operators.frames import computed_once
 from carrylens.operators.pairs import VENUE_PAIR, across_venues, with_basis_cost
 from carrylens.operators.quantiles import exact_quantiles
 from carrylens.operators.series import hourly_prices, per_tick
+from carrylens.operators.skew import join_lookup
 from carrylens.schema import SERIES
+from carrylens.session import checkpointed
 
 
 def basis_during_anomalies(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> DataFrame:
@@ -32,39 +35,35 @@ def basis_during_anomalies(funding: DataFrame, *, abs_apy: float = EXTREME_APY)
 
 
 def _trailing_baselines(ticks: DataFrame, hours: int) -> DataFrame:
-    """For each hour of a series: count, mean and deviation of the basis in the hours before it.
+    """Each hour of a series with its lowest and highest basis, and the baseline that precedes it.
 
     Hourly moments are pooled around their common mean, which stays accurate when the basis is
     large and steady, and keeps the window at one row an hour however many ticks there are.
     """
-    moments = F.struct(
+    hourly = ticks.groupBy(steps_since_1970("ts_utc", HOUR).alias("hour"), *SERIES).agg(
         F.count("*").alias("n"),
         F.avg("basis_bps").alias("mean"),
         F.var_pop("basis_bps").alias("var"),
+        F.min("basis_bps").alias("lowest"),
+        F.max("basis_bps").alias("highest"),
     )
     before = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-hours, -1)
-    count = F.sum("moments.n").over(before)
-    pooled = (
-        ticks.groupBy("hour", *SERIES)
-        .agg(moments.alias("moments"))
-        .select(
-            "hour",
-            *SERIES,
-            count.alias("baseline_ticks"),
-            (F.sum(F.col("moments.n") * F.col("moments.mean")).over(before) / count).alias(
-                "baseline_mean_bps"
-            ),
-            F.collect_list("moments").over(before).alias("earlier"),
-        )
-    )
-    mean = F.col("baseline_mean_bps")
-    squares = F.aggregate(
-        "earlier",
-        F.lit(0.0),
-        lambda total, hour: total + hour.n * (hour.var + (hour.mean - mean) * (hour.mean - mean)),
+    count = F.sum("n").over(before)
+    pooled = hourly.withColumns(
+        {
+            "baseline_ticks": count,
+            "baseline_mean_bps": F.sum(F.col("n") * F.col("mean")).over(before) / count,
+            "earlier": F.collect_list(F.struct("n", "mean", "var")).over(before),
+        }
     )
+
+    def add_squares(total: Column, hour: Column) -> Column:
+        offset = hour.mean - F.col("baseline_mean_bps")
+        return total + hour.n * (hour.var + offset * offset)
+
+    squares = F.aggregate("earlier", F.lit(0.0), add_squares)
     deviation = F.sqrt(F.try_divide(squares, F.col("baseline_ticks") - 1))
-    return pooled.withColumn("baseline_stddev_bps", deviation).drop("earlier")
+    return computed_once(pooled, baseline_stddev_bps=deviation)
 
 
 def basis_anomalies(
@@ -77,20 +76,30 @@ def basis_anomalies(
 ) -> DataFrame:
     """Ticks whose basis is far outside the series' own range in the whole hours before.
 
-    A baseline that is too short or too flat to compare with flags nothing.
+    A baseline that is too short or too flat to compare with flags nothing. Single ticks are
+    looked at only in the few hours whose lowest or highest basis is out of range.
     """
-    ticks = per_tick(funding, basis_bps("mark_price", "index_price"), "basis_bps").withColumn(
-        "hour", steps_since_1970("ts_utc", HOUR)
-    )
-    baselines = _trailing_baselines(ticks, baseline_hours).where(
-        (F.col("baseline_ticks") >= min_baseline_ticks)
-        & (F.col("baseline_stddev_bps") >= min_stddev_bps)
+
+    def z_score(basis: str) -> Column:
+        return F.try_divide(F.col(basis) - F.col("baseline_mean_bps"), "baseline_stddev_bps")
+
+    basis = basis_bps("mark_price", "index_price")
+    baseline = ["baseline_ticks", "baseline_mean_bps", "baseline_stddev_bps"]
+    suspect_hours = checkpointed(
+        _trailing_baselines(per_tick(funding, basis, "basis_bps"), baseline_hours)
+        .where(
+            (F.col("baseline_ticks") >= min_baseline_ticks)
+            & (F.col("baseline_stddev_bps") >= min_stddev_bps)
+            & (F.greatest(-z_score("lowest"), z_score("highest")) >= min_z_score)
+        )
+        .select("hour", *SERIES, *baseline)
     )
-    z_score = F.try_divide(F.col("basis_bps") - F.col("baseline_mean_bps"), "baseline_stddev_bps")
+    rows = funding.withColumn("hour", steps_since_1970("ts_utc", HOUR))
     return (
-        ticks.join(baselines, ["hour", *SERIES])
-        .drop("hour")
-        .withColumn("z_score", z_score)
+        join_lookup(rows, suspect_hours, ["hour", *SERIES], "inner")
+        .groupBy(*SERIES, "ts_utc")
+        .agg(F.max(basis).alias("basis_bps"), *[F.max(name).alias(name) for name in baseline])
+        .withColumn("z_score", z_score("basis_bps"))
         .where(F.abs("z_score") >= min_z_score)
     )
 
@@ -102,7 +111,7 @@ def pair_basis_estimates(
 
     A gap has no direction, so it is measured once per pair of venues and reported both ways.
     """
-    prices = hourly_prices(funding)
+    prices = checkpointed(hourly_prices(funding))
     one, other = F.col("one"), F.col("other")
     gap_bps = F.abs(one.price - other.price) / ((one.price + other.price) / 2) * BASIS_POINTS
     gaps = (

@@ -165,7 +165,9 @@ class Table:
                 self._publish(last_segments(pending, 1))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather shuffled rows by day, so each day gets few files; Spark splits a large day."""
+        """Gather rows, by day if there are days, into few files; Spark splits what is too large."""
+        if not self.day_of:
+            return rows.hint("rebalance")
         return rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
 
     def _day(self) -> Column:

@@ -58,7 +58,7 @@ class LiveBoard(StreamingJob):
         # Upserting a batch twice does no harm, and Spark saves its state only for a batch that
         # was computed, so a replayed one is not skipped by name.
         stored = self.board.read_for_update()
-        self.board.commit(self._newest(rows.unionByName(stored)), replaces=stored)
+        self.board.commit(self._newest(stored.unionByName(rows)), replaces=stored)
 
     def read(self) -> DataFrame:
         board = self.board.read()
@@ -103,7 +103,7 @@ class AnomalyWatch(StreamingJob):
         with cached(kept.select(*FUNDING.names)) as after:
             # The changes go first: once the state has moved on, they can't be worked out again.
             self.changes.commit(self._changes(before, after, now), batch=batch)
-            self.recent.commit(after, batch=batch, replaces=before)
+            self.recent.commit(self.recent.clustered(after), batch=batch, replaces=before)
 
     def read(self) -> DataFrame:
         recent = self.recent.read()

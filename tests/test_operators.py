@@ -20,7 +20,7 @@ from carrylens.operators.sequences import (
     with_neighbours,
     with_running,
 )
-from carrylens.operators.skew import join_lookup, restore_copies
+from carrylens.operators.skew import join_lookup, restore_copies, sorted_by
 from carrylens.schema import BIGINT, DOUBLE, STRING, TIMESTAMP, columns
 from tests.compare import assert_same_rows, plan_of
 from tests.rows import at, values
@@ -152,12 +152,20 @@ def test_the_rows_of_a_hot_key_stay_in_their_tasks(spark):
     assert len({task for key, task in placed if key == 0}) == 6
 
 
-def test_copies_are_restored_in_order(spark):
-    counts = [("b", 25_001), ("none", 0), ("a", 1), ("c", 10_000)]
-    restored = restore_copies(
-        local_frame(spark, counts, columns(x=STRING, n=BIGINT)), "n", order=["x"]
-    )
-    assert values(restored, "x") == ["a"] + ["b"] * 25_001 + ["c"] * 10_000
+def test_many_copies_of_a_row_are_restored_by_several_tasks(spark):
+    counts = {"many": 95_001, "none": 0, "one": 1, "bundle": 10_000}
+    restored = restore_copies(local_frame(spark, counts.items(), columns(x=STRING, n=BIGINT)), "n")
+    placed = values(restored.withColumn("task", F.spark_partition_id()))
+    assert Counter(x for x, _ in placed) == Counter(counts)
+    assert len({task for x, task in placed if x == "many"}) > 1
+
+
+def test_rows_that_tie_are_sorted_by_several_tasks(spark):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key")
+    rows = spark.range(400_000, numPartitions=8).select(key, F.md5(F.hex("id")))
+    placed = sorted_by(rows, "key").withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.key.is_monotonic_increasing
+    assert placed[placed.key == 0].task.nunique() > 1
 
 
 @pytest.mark.parametrize(("limit", "scan"), [(10, "LocalTableScan"), (9, "ExistingRDD")])
