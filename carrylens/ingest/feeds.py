@@ -16,10 +16,11 @@ from carrylens.schema import FEED_KEY
 from carrylens.sources.inputs import Feeds
 
 
-def with_stated_interval(rates: DataFrame) -> DataFrame:
+def with_stated_interval(rates: DataFrame, *, strict: bool = False) -> DataFrame:
     """Add ``stated_interval_h``, null where ``info`` states none, and its ``interval_fields``."""
     parsed = rates.withColumn("interval_fields", json_object("info", INTERVAL_FIELDS))
-    return computed_once(parsed, stated_interval_h=stated_interval(F.col("interval_fields")))
+    hours = stated_interval(F.col("interval_fields"), strict=strict)
+    return computed_once(parsed, stated_interval_h=hours)
 
 
 def stack_feeds(feeds: Feeds) -> DataFrame:
@@ -44,12 +45,14 @@ def side_by_side(winners: DataFrame) -> DataFrame:
     return flat.drop("record_id", *Feeds._fields)
 
 
-def canonicalize_feeds(feeds: Feeds) -> DataFrame:
+def canonicalize_feeds(feeds: Feeds, *, strict_intervals: bool = False) -> DataFrame:
     """One funding row per tick and symbol key whose last rate record is usable.
 
-    Intervals are read before the shuffle, so the bulky ``info`` payloads never travel.
+    Intervals are read before the shuffle, so the bulky ``info`` payloads never travel. With
+    ``strict_intervals``, ``12h`` is no longer read as 2 hours.
     """
-    rates = with_stated_interval(feeds.rates).drop("info", "interval_fields")
+    stated = with_stated_interval(feeds.rates, strict=strict_intervals)
+    rates = stated.drop("info", "interval_fields")
     return canonical_rows(side_by_side(last_landed(stack_feeds(feeds._replace(rates=rates)))))
 
 

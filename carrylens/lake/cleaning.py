@@ -40,14 +40,14 @@ def dedupe_history(funding: DataFrame, folder: str) -> DataFrame:
     """Keep one row per series and time, and report each time that had more.
 
     The survivor is the row that the radar would pick, and as there, NaN and the infinities become
-    null. Below ``folder`` go the survivors as the history ``funding`` and all other rows as the
+    null. Below ``folder`` go the survivors as the history ``kept`` and all other rows as the
     history ``dropped``. In the ``report``, one version means plain repeats and several mean
     conflicting values.
 
     The repeated times are found from the keys alone, so only their few rows are ever compared.
     """
     spark = funding.sparkSession
-    kept, dropped = (History(spark, f"{folder}/{name}") for name in ("funding", "dropped"))
+    kept, dropped = (History(spark, f"{folder}/{name}") for name in ("kept", "dropped"))
     repeated = checkpointed(funding.groupBy(*_TICK).count().where(F.col("count") > 1))
     rows = join_lookup(without_non_finite(funding), repeated, _TICK)
     is_single = F.col("count").isNull()
@@ -127,7 +127,8 @@ def restate_intervals(funding: DataFrame, intervals: DataFrame, target: History)
     """Write the history to ``target`` with fallback intervals put right, and report per series.
 
     ``intervals`` gives the true ``interval_h`` of some series. Their rows that hold the 8-hour
-    fallback get that interval and a new APY; nothing else changes.
+    fallback get that interval and a new APY; nothing else changes. ``target`` is replaced whole,
+    so it should not be a history that a collector is still appending to.
     """
     corrections = checkpointed(intervals.where(F.col("interval_h") != FALLBACK_HOURS))
     wrong = F.col("interval_h").isNotNull() & (F.col("funding_interval_h") == FALLBACK_HOURS)

@@ -43,7 +43,7 @@ def _compact(history: History, day: date, target_file_bytes: int) -> None:
 
     A row's position in its old file breaks ties, which spreads even a pile of exact copies.
     """
-    stored = history.read([day])
+    stored = history.read_for_update([day])
     by_size = math.ceil(history.folder.size(day_folder(day)) / target_file_bytes)
     placed = stored.withColumn("position", F.col("_metadata.row_index"))
     history.commit(

@@ -1,9 +1,11 @@
 """A read-only copy of the history, kept up to date by transferring only the files it lacks."""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from carrylens.operators.frames import stack
@@ -22,60 +24,52 @@ def sync_mirror(
     """Bring the mirror up to date, and return the rows transferred for each day.
 
     New files are found by name, so late ones for old days are too. A day whose files the source
-    has replaced, by compaction or backfill, is taken out of the mirror and copied afresh. Every
-    transfer is verified and committed by itself, so an interrupted sync goes on where it
-    stopped. The source is only read.
+    has replaced, by compaction or backfill, is replaced in the mirror as well. Every transfer is
+    verified and committed by itself, so an interrupted sync goes on where it stopped. The source
+    is only read.
     """
     if not source.folder.exists():
         raise FileNotFoundError(f"there is no history at {source.folder.root}")
     mirror.finish_pending()
     listed = source.files()
     copied: Counter[date] = Counter()
-    while differences := _differences(listed, mirror).take(files_per_transfer):
-        replaced_days = sorted({folder_day(row.file) for row in differences if not row.listed})
-        for day in replaced_days:
-            _drop_day(mirror, day)
-        if not replaced_days:
-            copied.update(_transfer(source, mirror, [row.file for row in differences]))
-            if len(differences) < files_per_transfer:
-                break
-    return dict(copied)
-
-
-def _ledger(mirror: History) -> DataFrame:
-    gained = F.col("value").startswith(_GAINED)
-    return mirror.notes().select(
-        F.substr("value", F.lit(2)).alias("file"), F.when(gained, 1).otherwise(-1).alias("held")
+    while True:
+        files = _whereabouts(listed, mirror)
+        differing = files.where(F.col("in_source") != F.col("in_mirror"))
+        due = differing.orderBy("in_source", "file").take(files_per_transfer)
+        if rewritten_days := sorted({folder_day(row.file) for row in due if row.in_mirror}):
+            for day in rewritten_days:
+                of_day = files.where(F.col("file").startswith(f"{day_folder(day)}/")).collect()
+                copied.update(_transfer(source, mirror, of_day, mirror.read_for_update([day])))
+            continue
+        if due:
+            copied.update(_transfer(source, mirror, due))
+        if len(due) < files_per_transfer:
+            return dict(copied)
+
+
+def _whereabouts(listed: DataFrame, mirror: History) -> DataFrame:
+    """Every source file, past or present: is it ``in_source``, and are its rows ``in_mirror``?"""
+    note = F.col("value")
+    ledger = mirror.notes().select(
+        F.substr(note, F.lit(2)).alias("file"),
+        F.when(note.startswith(_GAINED), 1).otherwise(-1).alias("change"),
     )
-
-
-def _differences(listed: DataFrame, mirror: History) -> DataFrame:
-    """The files that only one side has: first those that the source no longer lists."""
     return (
-        stack([listed.withColumn("listed", F.lit(True)), _ledger(mirror)])
+        stack([listed.withColumn("listed", F.lit(True)), ledger])
         .groupBy("file")
         .agg(
-            (F.count("listed") > 0).alias("listed"), (F.zeroifnull(F.sum("held")) > 0).alias("held")
+            (F.count("listed") > 0).alias("in_source"),
+            (F.zeroifnull(F.sum("change")) > 0).alias("in_mirror"),
         )
-        .where(F.col("listed") != F.col("held"))
-        .orderBy("listed", "file")
     )
 
 
-def _transfer(source: History, mirror: History, files: list[str]) -> dict[date, int]:
-    rows = source.read_paths(files)
-    note = [_GAINED + file for file in files]
-    return mirror.commit(rows, note=note, inspect=lambda written: verify_copy(rows, written))
-
-
-def _drop_day(mirror: History, day: date) -> None:
-    held = (
-        _ledger(mirror)
-        .where(F.col("file").startswith(f"{day_folder(day)}/"))
-        .groupBy("file")
-        .agg(F.sum("held").alias("held"))
-        .where(F.col("held") > 0)
-    )
-    stored = mirror.read_for_update([day])
-    note = [_LOST + row.file for row in held.collect()]
-    mirror.commit(stored.limit(0), replaces=stored, note=note)
+def _transfer(
+    source: History, mirror: History, files: Sequence[Row], replaces: DataFrame | None = None
+) -> dict[date, int]:
+    gained = [row.file for row in files if row.in_source]
+    lost = [row.file for row in files if row.in_mirror]
+    note = [_GAINED + file for file in gained] + [_LOST + file for file in lost]
+    rows = source.read_paths(gained)
+    return mirror.commit(rows, replaces=replaces, note=note, inspect=partial(verify_copy, rows))

@@ -72,9 +72,8 @@ class Table:
 
     def files(self) -> DataFrame:
         """The relative path of every data file, as a column named ``file``. None is opened."""
-        url = self.spark.read.format("binaryFile").load(self.folder.root).select("path")
-        relative = F.substring_index("path", "/", -self._depth)
-        return url.select(relative.alias("file"))
+        found = self.spark.read.load(self.folder.root, "binaryFile", pathGlobFilter="*.parquet")
+        return found.select(F.substring_index("path", "/", -self._depth).alias("file"))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some days, in which case no other day is even listed.
@@ -97,15 +96,23 @@ class Table:
         return reader.parquet(*map(self.folder.url, paths))
 
     def read_for_update(self, days: Iterable[date] | None = None) -> DataFrame:
-        """Like ``read``, after finishing any interrupted commit. For jobs that go on to write."""
+        """Like ``read``, for a job that goes on to write. Interrupted commits are finished first.
+
+        The files are named one by one, so Spark can't answer from an older cache of the folder.
+        """
         self.finish_pending()
-        return self.read(days)
+        if not self.day_of:
+            return self.read_paths(self.folder.find("*.parquet"))
+        folders = [ANY_DAY_FOLDER] if days is None else map(day_folder, days)
+        listings = [self.folder.find(f"{folder}/*.parquet") for folder in folders]
+        return self.read_paths([file for listing in listings for file in listing])
 
     def notes(self) -> DataFrame:
         """The ``note`` lines of all commits, as a column named ``value``."""
-        if not self.folder.count("_commits/*/note"):
+        notes = [self.folder.url(note) for note in self.folder.find("_commits/*/note")]
+        if not notes:
             return local_frame(self.spark, [], columns(value=STRING))
-        return self.spark.read.text(self.folder.url("_commits/*/note"))
+        return self.spark.read.text(notes)
 
     def has_committed(self, batch: str) -> bool:
         """Whether a batch of this name is in the table."""
@@ -154,9 +161,9 @@ class Table:
         self.finish_pending()
         return outcome
 
-    def replace(self, rows: DataFrame, *, batch: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self.commit(rows, batch=batch, replaces=self.read_for_update())
+        self.commit(rows, replaces=self.read_for_update())
 
     def finish_pending(self) -> None:
         """Finish the commits that a stopped writer left halfway."""

@@ -72,6 +72,14 @@ def test_the_strict_reading_skips_the_end_of_a_longer_number(spark):
     ]
 
 
+@pytest.mark.parametrize(("strict", "hours"), [(False, 4), (True, 8)])
+def test_feeds_can_be_normalized_with_the_strict_reading(spark, strict, hours):
+    rates = feed_of(spark, RAW_RATES, {"info": '{"interval": "24h"}'})
+    tick = Feeds(rates, feed_of(spark, RAW_TICKERS), feed_of(spark, RAW_OPEN_INTEREST))
+    rows = feeds.canonicalize_feeds(tick, strict_intervals=strict)
+    assert values(rows, "funding_interval_h") == [hours]
+
+
 @pytest.mark.parametrize(
     ("fields", "column", "expected"),
     [

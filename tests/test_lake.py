@@ -149,7 +149,7 @@ def test_a_backfill_replaces_whole_keys_and_spares_other_days(spark, two_days, t
 
 def test_survivors_and_dropped_rows_add_up_to_the_history(spark, funding, tmp_path):
     report = cleaning.dedupe_history(funding, str(tmp_path))
-    kept, dropped = rows_in(spark, tmp_path / "funding"), rows_in(spark, tmp_path / "dropped")
+    kept, dropped = rows_in(spark, tmp_path / "kept"), rows_in(spark, tmp_path / "dropped")
     assert_same_rows(kept.union(dropped), without_non_finite(funding))
     assert dropped.count() == sum(copies - 1 for copies in values(report, "copies"))
     assert cleaning.dedupe_history(kept, str(tmp_path / "again")).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carrylens.operators.frames import local_frame
 from carrylens.schema import DOUBLE, FUNDING, STRING, TIMESTAMP, SchemaMismatch, columns
-from carrylens.session import concurrently
+from carrylens.session import cached, concurrently
 from carrylens.sources.days import Span, touched_spans, within
 from carrylens.sources.history import History
 from carrylens.sources.inputs import read_funding
@@ -39,6 +39,25 @@ def test_files_are_zstd_with_utc_milliseconds_under_padded_days(spark, tmp_path)
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == own_setting
 
 
+def test_a_history_written_by_another_tool_can_be_read_and_extended(spark, tmp_path):
+    old, new = (funding_of(spark, row) for row in AROUND_MIDNIGHT)
+    day = tmp_path / "year=2031/month=02/day=06"
+    day.mkdir(parents=True)
+    pq.write_table(old.toArrow(), day / "0001.parquet", coerce_timestamps="ms")
+
+    history = History(spark, tmp_path)
+    history.append(new)
+    assert_same_rows(history.read().select(FUNDING.names), old.union(new))
+
+
+def test_a_cached_read_does_not_hide_files_from_a_rewrite(spark, tmp_path):
+    history = History(spark, tmp_path)
+    history.append(funding_of(spark, *AROUND_MIDNIGHT))
+    with cached(history.read(), eager=True):
+        history.replace(funding_of(spark, reading("12:00", 3.0)))
+    assert values(history.read(), "apy_norm") == [3.0]
+
+
 def test_appends_keep_repeats_and_earlier_files(spark, tmp_path):
     history, rows = History(spark, tmp_path), funding_of(spark, *AROUND_MIDNIGHT)
     history.append(rows)
