@@ -114,13 +114,11 @@ class SymbolSketches:
 
     def read(self) -> DataFrame:
         """Each venue's estimated distinct symbols on each day and up to it, from sketches alone."""
-        to_date = Window.partitionBy("exchange").orderBy("utc_day")
+        to_date = F.hll_union_agg("symbols").over(Window.partitionBy("exchange").orderBy("utc_day"))
         return self.table.read().select(
             "exchange",
             "utc_day",
             "rows_total",
             F.hll_sketch_estimate("symbols").alias("symbols_that_day"),
-            F.hll_sketch_estimate(
-                F.hll_union_agg("symbols").over(to_date)
-            ).alias("symbols_to_date"),
+            F.hll_sketch_estimate(to_date).alias("symbols_to_date"),
         )

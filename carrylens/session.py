@@ -4,7 +4,7 @@ import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -16,10 +16,10 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 _CONCURRENT_JOBS = 8
 
-_TIMESTAMP_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
-_writers: Counter[SparkSession] = Counter()
-_own_setting: dict[SparkSession, str] = {}
-_writers_lock = Lock()
+# For each session and setting held by ``using_setting``: its open blocks, and the value before.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str] = {}
+_holders_lock = Lock()
 
 
 def build_session(
@@ -75,24 +75,30 @@ def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def millisecond_parquet(spark: SparkSession) -> Iterator[None]:
-    """Write Parquet times as UTC milliseconds for a block, which Spark only offers per session.
+def using_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply, for a block, a choice that Spark offers only as a setting of the whole session.
 
-    The session gets its own setting back when the last such block, in any thread, has ended.
+    The session gets its own value back when the last such block, in any thread, has ended.
     """
-    with _writers_lock:
-        if not _writers[spark]:
-            _own_setting[spark] = spark.conf.get(_TIMESTAMP_TYPE_SETTING)
-            spark.conf.set(_TIMESTAMP_TYPE_SETTING, "TIMESTAMP_MILLIS")
-        _writers[spark] += 1
+    held = (spark, name)
+    with _holders_lock:
+        if not _holders[held]:
+            _own_values[held] = spark.conf.get(name)
+            spark.conf.set(name, value)
+        _holders[held] += 1
     try:
         yield
     finally:
-        with _writers_lock:
-            _writers[spark] -= 1
-            if not _writers[spark]:
-                del _writers[spark]
-                spark.conf.set(_TIMESTAMP_TYPE_SETTING, _own_setting.pop(spark))
+        with _holders_lock:
+            _holders[held] -= 1
+            if not _holders[held]:
+                del _holders[held]
+                spark.conf.set(name, _own_values.pop(held))
+
+
+def millisecond_parquet(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Parquet times are written as UTC milliseconds."""
+    return using_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS")
 
 
 def concurrently[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

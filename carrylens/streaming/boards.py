@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from carrylens.config import Config
 from carrylens.functions.clock import MILLISECOND, MINUTE, now_column, shifted
@@ -19,7 +20,7 @@ from carrylens.schema import (
     TIMESTAMP,
     columns,
 )
-from carrylens.session import cached
+from carrylens.session import cached, using_setting
 from carrylens.sources.table import Table
 from carrylens.streaming.job import StreamingJob
 
@@ -142,9 +143,12 @@ class UptimeMonitor(StreamingJob):
         self.sessions = Table(spark, self.path("sessions"), _SESSIONS)
         self._max_gap = config.max_age_min * MINUTE
 
+    def start(self, *streams: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
+        with using_setting(self.spark, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
+            return super().start(*streams, until_caught_up=until_caught_up)
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         (funding,) = streams
-        self.spark.conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, "true")
         session = F.session_window("ts_utc", f"{self._max_gap // MILLISECOND} milliseconds")
         return funding.groupBy("exchange", session).agg(
             F.min("ts_utc").alias("first_ts"),

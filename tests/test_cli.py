@@ -33,10 +33,8 @@ def test_collect_compact_mirror_and_ask(spark, awkward_dir, tmp_path, capsys):
     mirrored = History(spark, tmp_path / "mirror").read().drop("year", "month", "day")
     assert_same_rows(mirrored, ask_duckdb(statement("collect_polls_to_lake"), awkward_dir))
     assert "|alpha" in capsys.readouterr().out
-    set_aside = spark.read.parquet(
-        f"{tmp_path}/data/poll_quarantine"
-    ).where("reason = 'bad_record'")
-    assert sorted("alp" in row.payload for row in set_aside.collect()) == [True, True]
+    quarantine = spark.read.parquet(f"{tmp_path}/data/poll_quarantine")
+    assert quarantine.where("reason = 'bad_record' AND contains(payload, 'alp')").count() == 2
 
 
 def test_feeds_become_alerts_and_reports(spark, sample_dir, tmp_path):
