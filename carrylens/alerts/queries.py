@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from carrylens.alerts import delivery
 from carrylens.alerts.outbox import OPTIONAL_DETAILS, Outbox
 from carrylens.alerts.push import PhonePush
-from carrylens.operators.series import newest_tick
 from carrylens.radar.current import breakeven_epochs
 from carrylens.session import work_dir
-from carrylens.sources.inputs import read_funding
+from carrylens.sources.inputs import Inputs
 
 
 def breakeven_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post the pairs that repay their costs within three epochs to an outbox; send nothing."""
-    funding = read_funding(spark, tables_dir)
-    now = newest_tick(funding)
+    inputs = Inputs(spark, tables_dir)
+    funding, now = inputs.read("funding"), inputs.newest_tick()
     outbox = Outbox(spark, work_dir(spark, "outbox"))
     return outbox.post(breakeven_epochs(funding, now=now), now=now).drop(*OPTIONAL_DETAILS)
 

@@ -30,11 +30,12 @@ from carrylens.sources.landing import POLLS_OR_TORN_LINES
 from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
 from carrylens.streaming.ingestion import FeedJoiner, PollCollector
 from carrylens.streaming.job import StreamingJob, file_stream, history_stream
+from carrylens.streaming.summaries import Summaries
 from carrylens.streaming.windows import BreakevenAlerts, WindowSpreads
 
 WATCHERS = {
     job.name: job
-    for job in (LiveBoard, AnomalyWatch, UptimeMonitor, WindowSpreads, BreakevenAlerts)
+    for job in (LiveBoard, AnomalyWatch, UptimeMonitor, WindowSpreads, BreakevenAlerts, Summaries)
 }
 
 type Arguments = argparse.Namespace
@@ -113,7 +114,7 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a ready-made query over a folder of input tables."""
+    """Run a ready-made query over a folder of input tables, or over a deployment's data folder."""
     return QUERIES[args.name](spark, args.tables_dir)
 
 

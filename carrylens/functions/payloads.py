@@ -20,14 +20,13 @@ def fields(**types: str) -> str:
 
 
 def json_object(text: Column | str, shape: str = ALL_FIELDS) -> Column:
-    """Text as a map or struct of the given shape; null unless it is exactly one JSON object.
+    """Text as a map or struct of the given shape; null unless it is a JSON object.
 
-    Spark stops reading after the first complete value. Reading the text as the first of two
-    array elements makes it notice anything that trails the object.
+    Spark stops reading after the first complete value. Read inside a frame of brackets, a second
+    value, a stray brace or other junk after the object becomes the syntax error that it is.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    elements = F.try_variant_get(framed, "$", f"array<{shape}>")
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    framed = F.try_parse_json(F.concat(F.lit('[{"text":'), text, F.lit("}]")))
+    return F.try_variant_get(framed, "$[0].text", shape)
 
 
 def as_object(value: Column, shape: str) -> Column:

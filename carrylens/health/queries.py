@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrylens.health import collectors, quotes
-from carrylens.operators.series import newest_tick
 from carrylens.sources.inputs import Inputs, read_funding
 
 
 def freshness_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each venue has reported and how far it lags."""
-    funding = read_funding(spark, tables_dir)
-    return collectors.freshness_by_exchange(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return collectors.freshness_by_exchange(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def stale_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The series that the radar no longer shows, as delisted or as victims of a silent venue."""
-    funding = read_funding(spark, tables_dir)
-    return collectors.stale_series(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return collectors.stale_series(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def venue_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every silence of more than five minutes."""
-    funding = read_funding(spark, tables_dir)
-    return collectors.venue_outages(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return collectors.venue_outages(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def tick_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

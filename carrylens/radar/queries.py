@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carrylens.functions.clock import MINUTE
-from carrylens.operators.series import newest_tick
 from carrylens.radar import browse, current, live, sql_api
 from carrylens.sources.inputs import Inputs, read_funding
 
@@ -12,26 +11,26 @@ HALF_A_DAY_MIN = 720
 
 def latest_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current row of every series that is still reporting."""
-    funding = read_funding(spark, tables_dir)
-    return current.latest_funding(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return current.latest_funding(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def anomaly_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Liquid series whose funding has been extreme three times in a row."""
-    funding = read_funding(spark, tables_dir)
-    return current.anomaly_candidates(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return current.anomaly_candidates(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def cross_exchange_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols ranked by how much their venues disagree on funding."""
-    funding = read_funding(spark, tables_dir)
-    return current.cross_exchange_delta(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return current.cross_exchange_delta(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def breakeven_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's widest pair, quickest to repay a round trip first."""
-    funding = read_funding(spark, tables_dir)
-    return current.breakeven_epochs(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return current.breakeven_epochs(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def breakeven_with_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def breakeven_with_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     funding = inputs.read("funding")
     return current.breakeven_with_costs(
-        funding, inputs.read("venue_fees"), inputs.read("pair_costs"), now=newest_tick(funding)
+        funding, inputs.read("venue_fees"), inputs.read("pair_costs"), now=inputs.newest_tick()
     )
 
 
@@ -48,26 +47,26 @@ def all_pairs_breakeven(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     funding = inputs.read("funding")
     return current.all_pairs_breakeven(
-        funding, inputs.read("venue_fees"), inputs.read("pair_costs"), now=newest_tick(funding)
+        funding, inputs.read("venue_fees"), inputs.read("pair_costs"), now=inputs.newest_tick()
     )
 
 
 def liquid_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The widest tradable spread of each symbol, according to the stored history."""
-    funding = read_funding(spark, tables_dir)
-    return current.liquid_spreads(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return current.liquid_spreads(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def spread_gate_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which gates keep each venue's series out of the spreads."""
-    funding = read_funding(spark, tables_dir)
-    return current.spread_gate_attrition(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return current.spread_gate_attrition(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def sql_anomalous_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of the last twelve hours with an anomalous leg, by way of the SQL table functions."""
-    funding = read_funding(spark, tables_dir)
-    sql_api.register_sql(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    sql_api.register_sql(inputs.read("funding"), now=inputs.newest_tick())
     return sql_api.anomalous_pairs(spark, max_age_min=HALF_A_DAY_MIN)
 
 

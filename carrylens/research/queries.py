@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrylens.operators.series import newest_tick
 from carrylens.research import backtest, basis, episodes, models, payouts, profiles, spreads, venues
 from carrylens.session import work_dir
 from carrylens.sources.inputs import Inputs, read_funding
@@ -10,14 +9,15 @@ from carrylens.sources.inputs import Inputs, read_funding
 
 def replay_breakeven(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The breakeven ranking as it stood every five minutes."""
-    funding = read_funding(spark, tables_dir)
-    return backtest.with_board_rank(backtest.replayed_pairs(funding, now=newest_tick(funding)))
+    inputs = Inputs(spark, tables_dir)
+    funding, now = inputs.read("funding"), inputs.newest_tick()
+    return backtest.with_board_rank(backtest.replayed_pairs(funding, now=now))
 
 
 def alert_realized_carry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each past alert would really have earned over three epochs."""
-    funding = read_funding(spark, tables_dir)
-    return backtest.alert_realized_carry(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return backtest.alert_realized_carry(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def replay_anomaly_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,14 +47,14 @@ def anomaly_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settled_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate settled at each payout, with each series' running total."""
-    funding = read_funding(spark, tables_dir)
-    return payouts.settled_funding(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return payouts.settled_funding(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def predicted_rate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each venue's predicted rate beats assuming no change."""
-    funding = read_funding(spark, tables_dir)
-    return payouts.predicted_rate_accuracy(funding, now=newest_tick(funding))
+    inputs = Inputs(spark, tables_dir)
+    return payouts.predicted_rate_accuracy(inputs.read("funding"), now=inputs.newest_tick())
 
 
 def post_payout_reversion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,13 +130,14 @@ def series_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apy_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-hour APY forecasts for the last day, from a model of the days before."""
-    funding = read_funding(spark, tables_dir)
+    inputs = Inputs(spark, tables_dir)
     folder = work_dir(spark, "apy_forecast")
-    return models.forecast_apy(funding, folder, now=newest_tick(funding)).predictions
+    return models.forecast_apy(inputs.read("funding"), folder, now=inputs.newest_tick()).predictions
 
 
 def anomaly_persistence_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the last day's anomalies, the chance of lasting four more hours."""
-    funding = read_funding(spark, tables_dir)
+    inputs = Inputs(spark, tables_dir)
+    funding, now = inputs.read("funding"), inputs.newest_tick()
     folder = work_dir(spark, "anomaly_persistence")
-    return models.predict_persistence(funding, folder, now=newest_tick(funding)).predictions
+    return models.predict_persistence(funding, folder, now=now).predictions

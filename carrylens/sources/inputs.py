@@ -1,13 +1,21 @@
-"""Input tables kept side by side in one folder, each as ``<name>.parquet``."""
+"""Input tables kept side by side in one folder, each as ``<name>.parquet``.
+
+In place of ``funding.parquet`` the folder may hold a partitioned history named ``funding``, as the
+data folder of a deployment does.
+"""
 
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from carrylens import schema
 from carrylens.operators.frames import MAX_LOCAL_ROWS, local_frame
+from carrylens.operators.series import newest_tick
+from carrylens.sources.days import ANY_DAY_FOLDER
 from carrylens.sources.folder import Folder
+from carrylens.sources.history import History
 
 SCHEMAS = {
     "funding": schema.FUNDING,
@@ -53,15 +61,24 @@ class Inputs:
         return f"{self.tables_dir}/{name}.parquet"
 
     def pattern(self, name: str) -> str:
-        """A glob for just that path. Streams accept one even where the table is a single file."""
+        """A glob for a table's files. Streams accept one even where there is a single file."""
+        if history := self._history(name):
+            return history.folder.url(ANY_DAY_FOLDER)
         return f"{self.tables_dir}/{name}[.]parquet"
 
     def read(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
+        if history := self._history(name):
+            return history.read()
         if name in OPTIONAL and not Folder(self.spark, self.path(name)).exists():
             return local_frame(self.spark, [], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def newest_tick(self) -> datetime | None:
+        """The greatest time in the funding table, which stands in for the wall clock."""
+        history = self._history("funding")
+        return history.newest_tick() if history else newest_tick(self.read("funding"))
+
     def feeds(self) -> Feeds:
         """The rate, ticker and open-interest feeds."""
         return Feeds(*map(self.read, FEED_TABLES))
@@ -73,6 +90,13 @@ class Inputs:
             raise ValueError(f"{self.path('venues')} is too large to be a list of venues")
         return tuple(sorted(row.exchange for row in enabled))
 
+    def _history(self, name: str) -> History | None:
+        if name != "funding":
+            return None
+        folder = Folder(self.spark, self.tables_dir)
+        is_partitioned = not folder.exists(f"{name}.parquet") and folder.exists(name)
+        return History(self.spark, folder.url(name)) if is_partitioned else None
+
 
 def read_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The funding table of a folder of input tables."""

@@ -42,6 +42,12 @@ _STAGED_DAY = "staged_day"
 _ADDED, _REWRITTEN = "added", "rewritten"
 NOT_REWRITTEN_GLOB = f"[^{_REWRITTEN[0]}]*"
 
+# Prices and liquidity hardly ever repeat, so building dictionaries for them only slows a write.
+_PARQUET_OPTIONS = {"compression": "zstd"} | {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("mark_price", "index_price", "open_interest_usd", "volume_24h_usd")
+}
+
 _publishing = Lock()
 
 
@@ -187,7 +193,7 @@ class Table:
         if order:
             laid_out = laid_out.sortWithinPartitions(*partition, *order)
         with millisecond_parquet(rows.sparkSession):
-            laid_out.write.partitionBy(*partition).parquet(url, compression="zstd")
+            laid_out.write.options(**_PARQUET_OPTIONS).partitionBy(*partition).parquet(url)
 
     def _files_behind(self, rows: DataFrame) -> list[str]:
         files = [last_segments(unquote(url), self._depth) for url in rows.inputFiles()]

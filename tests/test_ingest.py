@@ -38,6 +38,8 @@ INTERVALS = [
     ('{"fundingInterval": 240}', 8, True),
     ('{"interval": 4', 8, True),
     ('{"interval": 4}}', 8, True),
+    ('{"interval": 4}]', 8, True),
+    ('{"interval": 4}, {"interval": 2}', 8, True),
     ('[{"interval": 4}]', 8, True),
     (None, 8, True),
 ]

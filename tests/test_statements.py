@@ -3,6 +3,8 @@
 import pytest
 
 from carrylens.catalog import QUERIES
+from carrylens.sources.history import History
+from carrylens.sources.inputs import read_funding
 from carrylens.statements import has_statement, statement
 from tests.compare import ask_duckdb, assert_same_rows, plan_of
 
@@ -40,3 +42,17 @@ def test_query_matches_its_statement(spark, request, tables, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
 def test_other_queries_accept_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def deployment_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("deployment")
+    History(spark, folder / "funding").append(read_funding(spark, awkward_dir))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["latest_funding", "sql_anomalous_pairs", "basis_anomalies", "stream_uptime_sessions"]
+)
+def test_queries_also_run_over_a_partitioned_history(spark, deployment_dir, awkward_dir, name):
+    assert_same_rows(QUERIES[name](spark, deployment_dir), ask_duckdb(statement(name), awkward_dir))

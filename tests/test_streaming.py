@@ -15,6 +15,7 @@ from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
 from carrylens.streaming.ingestion import FeedJoiner, PollCollector
 from carrylens.streaming.job import file_stream, history_stream
 from carrylens.streaming.replay import delivery
+from carrylens.streaming.summaries import Summaries
 from carrylens.streaming.windows import BreakevenAlerts, WindowSpreads
 from tests.compare import ask_duckdb, assert_same_rows
 from tests.rows import at, funding_of, reading, stopping_at_move, values
@@ -37,6 +38,7 @@ def feed(job, *rows: tuple) -> None:
         (UptimeMonitor, ["funding"], "/sessions/_superseded", "stream_uptime_sessions"),
         (WindowSpreads, ["funding"], "/spreads/year=", "stream_window_spreads"),
         (BreakevenAlerts, ["funding"], "/outbox/_pending", "stream_breakeven_alerts"),
+        (Summaries, ["funding"], "/symbols/_pending", "incremental_daily_summary"),
     ],
 )
 def test_a_crash_within_a_batch_loses_and_repeats_nothing(
