@@ -1,5 +1,8 @@
 """Every query that SQL can state gives the rows of its statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from carrylens.catalog import QUERIES
@@ -27,16 +30,37 @@ ORDERED = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def answers(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected queries, run a few at a time, since small jobs leave most cores idle."""
+
+    def answer(tables_dir: str, name: str) -> tuple:
+        result = QUERIES[name](spark.newSession(), tables_dir)
+        return result, result.toArrow()
+
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if "answers" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, name): pool.submit(answer, request.getfixturevalue(tables), name)
+            for tables, name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    tables_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, tables_dir)
-    expected = ask_duckdb(statement(name), tables_dir)
+def test_query_matches_its_statement(answers, request, tables, name):
+    expected = ask_duckdb(statement(name), request.getfixturevalue(tables))
+    result, rows = answers[tables, name].result()
 
-    assert_same_rows(result, expected, ordered_by=ORDERED.get(name, ()))
+    assert_same_rows(rows, expected, ordered_by=ORDERED.get(name, ()))
     assert expected.num_rows > 0 or tables != "sample_dir"
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
