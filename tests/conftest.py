@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from carrylens.alerts.push import APP_TOKEN_VARIABLE, USER_KEY_VARIABLE
 from carrylens.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.borderline_tables import borderline_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=2))
 
 
+@pytest.fixture(scope="session")
+def borderline_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("borderline"), borderline_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -52,7 +52,7 @@ def answers(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "borderline_dir", "empty_dir"])
 def test_query_matches_its_statement(answers, request, tables, name):
     expected = ask_duckdb(statement(name), request.getfixturevalue(tables))
     result, rows = answers[tables, name].result()
