@@ -77,9 +77,9 @@ def deliver(spark: SparkSession, args: Arguments) -> DataFrame:
     """Send the recent, unsent alerts of the cycle and of the alert stream to the phone."""
     now = now_or_clock(args.now)
     recent = Span(now - args.within_min * MINUTE, now)
-    posted = Outbox(spark, args.config.path("outbox")).read_spans([recent])
+    posted = Outbox(spark, args.config.outbox_dir).read_spans([recent])
     alerts = stack([posted, BreakevenAlerts(spark, args.config).alerts(recent)])
-    receipts = Receipts(spark, args.config.path("receipts"))
+    receipts = Receipts(spark, args.config.receipts_dir)
     return deliver_alerts(alerts, receipts, PhonePush.from_environment())
 
 
@@ -95,9 +95,12 @@ def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the history's finished days as few sorted files."""
-    for day in compact_closed_days(History(spark, args.config.history_dir), now=args.now):
-        print(f"{day}: compacted")
+    """Rewrite the finished days of the history and of all logs as few sorted files."""
+    jobs = [job(spark, args.config) for job in (PollCollector, FeedJoiner, *WATCHERS.values())]
+    alerting = [Outbox(spark, args.config.outbox_dir), Receipts(spark, args.config.receipts_dir)]
+    for table in [log for job in jobs for log in job.logs] + alerting:
+        for day in compact_closed_days(table, now=args.now):
+            print(f"{day}: compacted {table.folder.root}")
 
 
 def mirror(spark: SparkSession, args: Arguments) -> None:

@@ -88,3 +88,13 @@ class Config:
     def history_dir(self) -> str:
         """Folder of the day-partitioned funding history."""
         return self.path("funding")
+
+    @property
+    def outbox_dir(self) -> str:
+        """Folder of the alerts that cycles have raised."""
+        return self.path("outbox")
+
+    @property
+    def receipts_dir(self) -> str:
+        """Folder of the attempts to deliver alerts."""
+        return self.path("receipts")

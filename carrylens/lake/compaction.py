@@ -1,4 +1,4 @@
-"""Collectors leave one small file per tick. Finished days are rewritten as a few sorted ones."""
+"""Writers leave one small file per tick. Finished days are rewritten as a few sorted ones."""
 
 import math
 from datetime import date, datetime
@@ -8,48 +8,48 @@ from uuid import uuid4
 from pyspark.sql import functions as F
 
 from carrylens.functions.clock import now_or_clock
-from carrylens.schema import SERIES
+from carrylens.lake.verification import verify_copy
 from carrylens.session import concurrently
 from carrylens.sources.days import day_folder
-from carrylens.sources.history import History, verify_copy
+from carrylens.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_ORDER = (*SERIES, "ts_utc")
 _PREFIX = "compacted"
 
 
 def compact_closed_days(
-    history: History, *, now: datetime | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+    table: Table, *, now: datetime | None = None, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> list[date]:
-    """Compact the days before that of ``now``, and return those that needed it.
+    """Compact a partitioned table's days before that of ``now``; return those that needed it.
 
-    A day's new files replace its old ones only after their rows and checksum have been found
+    A day's new files replace its old ones only after their rows and checksums have been found
     equal. A late file that lands meanwhile stays where it is, and the next run picks it up.
     """
-    history.finish_pending()
+    table.finish_pending()
     open_day = now_or_clock(now).date()
-    due = [day for day in history.days() if day < open_day and _has_loose_files(history, day)]
-    concurrently(history.spark, [partial(_compact, history, day, target_file_bytes) for day in due])
+    due = [day for day in table.days() if day < open_day and _has_loose_files(table, day)]
+    concurrently(table.spark, [partial(_compact, table, day, target_file_bytes) for day in due])
     return due
 
 
-def _has_loose_files(history: History, day: date) -> bool:
-    return history.file_count(day) > history.file_count(day, rewritten_by=_PREFIX)
+def _has_loose_files(table: Table, day: date) -> bool:
+    return table.file_count(day) > table.file_count(day, rewritten_by=_PREFIX)
 
 
-def _compact(history: History, day: date, target_file_bytes: int) -> None:
-    """Split a day into equal ranges of series and time, so that a reader can skip most files.
+def _compact(table: Table, day: date, target_file_bytes: int) -> None:
+    """Split a day into equal ranges of the table's order, so that a reader can skip most files.
 
     A row's position in its old file breaks ties, which spreads even a pile of exact copies.
     """
-    stored = history.read_for_update([day])
-    by_size = math.ceil(history.folder.size(day_folder(day)) / target_file_bytes)
-    placed = stored.withColumn("position", F.col("_metadata.row_index"))
-    history.commit(
-        placed.repartitionByRange(min(by_size, history.file_count(day)), *_ORDER, "position"),
+    stored = table.read_for_update([day])
+    by_size = math.ceil(table.folder.size(day_folder(day)) / target_file_bytes)
+    files = min(by_size, table.file_count(day))
+    placed = stored.withColumn("_position", F.col("_metadata.row_index"))
+    table.commit(
+        placed.repartitionByRange(files, *table.best_order, "_position"),
         batch=f"{_PREFIX}-{uuid4().hex}",
         replaces=stored,
-        order=_ORDER,
-        inspect=partial(verify_copy, stored),
+        order=table.best_order,
+        inspect=partial(verify_copy, table, stored),
     )

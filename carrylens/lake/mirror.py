@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from carrylens.lake.verification import verify_copy
 from carrylens.operators.frames import stack
 from carrylens.sources.days import day_folder, folder_day
-from carrylens.sources.history import History, verify_copy
+from carrylens.sources.history import History
 
 FILES_PER_TRANSFER = 10_000
 
@@ -72,4 +73,5 @@ def _transfer(
     lost = [row.file for row in files if row.in_mirror]
     note = [_GAINED + file for file in gained] + [_LOST + file for file in lost]
     rows = source.read_paths(gained)
-    return mirror.commit(rows, replaces=replaces, note=note, inspect=partial(verify_copy, rows))
+    verify = partial(verify_copy, mirror, rows)
+    return mirror.commit(rows, replaces=replaces, note=note, inspect=verify)

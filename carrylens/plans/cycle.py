@@ -60,5 +60,5 @@ def run_cycle(
         current.breakeven_with_costs(recent, venue_fees, pair_costs, config.costs, **window),
         current.anomaly_candidates(recent, config.anomaly, **window),
     )
-    outbox = Outbox(spark, config.path("outbox"))
+    outbox = Outbox(spark, config.outbox_dir)
     return outbox.post(backed, now=now, max_epochs=config.alert_max_epochs)

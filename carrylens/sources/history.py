@@ -2,15 +2,13 @@
 
 import logging
 from datetime import date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carrylens.config import MAX_AGE_MIN
-from carrylens.functions.clock import MINUTE, now_or_clock, utc_day
+from carrylens.functions.clock import MINUTE, now_or_clock
 from carrylens.operators.series import fresh, newest_tick
-from carrylens.schema import FUNDING
+from carrylens.schema import FUNDING, SERIES
 from carrylens.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -21,6 +19,7 @@ class History(Table):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, FUNDING, day_of="ts_utc")
+        self.best_order = (*SERIES, "ts_utc")
 
     def append(self, rows: DataFrame, *, batch: str | None = None) -> int:
         """Add rows as they are, repeats included, and return how many were written.
@@ -43,33 +42,3 @@ class History(Table):
         first, last = (moment - max_age_min * MINUTE).date(), moment.date() if now else date.max
         days = [day for day in self.days() if first <= day <= last]
         return fresh(self.read(days), now, max_age_min)
-
-
-class Digest(NamedTuple):
-    """A day's row count and two checksums of its rows that ignore their order."""
-
-    rows: int
-    hash_xor: int
-    hash_sum: int
-
-
-class CopyMismatch(RuntimeError):
-    """A rewritten or transferred day doesn't hold the rows it was made from."""
-
-
-def day_digests(funding: DataFrame) -> dict[date, Digest]:
-    """The digest of every day among some funding rows."""
-    row_hash = F.xxhash64(*FUNDING.names)
-    # Copies cancel out in the XOR but not in the sum, which takes few bits so as not to overflow.
-    checksums = F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 40))
-    days = funding.groupBy(utc_day("ts_utc")).agg(F.count("*"), *checksums)
-    return {day: Digest(*totals) for day, *totals in days.collect()}
-
-
-def verify_copy(original: DataFrame, copy: DataFrame) -> dict[date, int]:
-    """Return the rows per day of a copy, after making sure that each day equals the original."""
-    expected, found = day_digests(original), day_digests(copy)
-    differing = sorted(day for day in expected | found if expected.get(day) != found.get(day))
-    if differing:
-        raise CopyMismatch(f"the copy differs on {', '.join(map(str, differing))}")
-    return {day: digest.rows for day, digest in found.items()}

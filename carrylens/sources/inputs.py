@@ -58,7 +58,8 @@ class Inputs:
 
     def path(self, name: str) -> str:
         """The file or folder that holds a table."""
-        return f"{self.tables_dir}/{name}.parquet"
+        history = self._history(name)
+        return history.folder.root if history else f"{self.tables_dir}/{name}.parquet"
 
     def pattern(self, name: str) -> str:
         """A glob for a table's files. Streams accept one even where there is a single file."""

@@ -55,6 +55,7 @@ class Table:
     """A folder of zstd Parquet files, partitioned by the UTC day of ``day_of`` if that is given.
 
     Any number of jobs may append at once, but only one at a time may replace a given file.
+    ``best_order`` is the order that suits the table's readers, into which compaction sorts it.
     """
 
     def __init__(
@@ -64,6 +65,7 @@ class Table:
         self.folder = Folder(spark, root)
         self.schema = schema
         self.day_of = day_of
+        self.best_order: tuple[str, ...] = (day_of,) if day_of else ()
         self._staged_files = f"{_STAGED_DAY}=*/*.parquet" if day_of else "*.parquet"
         self._depth = len(DAY_PARTS) + 1 if day_of else 1
 
@@ -181,14 +183,15 @@ class Table:
         """Gather rows, by day if there are days, into few files; Spark splits what is too large."""
         if not self.day_of:
             return rows.hint("rebalance")
-        return rows.withColumn("_day", self._day()).hint("rebalance", "_day").drop("_day")
+        return rows.withColumn("_day", self.row_day()).hint("rebalance", "_day").drop("_day")
 
-    def _day(self) -> Column:
+    def row_day(self) -> Column:
+        """The date of the partition that a row belongs in."""
         stamp = F.coalesce(self.day_of, F.raise_error(f"{self.day_of} must not be null"))
         return stamp if self.schema[self.day_of].dataType == DATE else utc_day(stamp)
 
     def _write(self, rows: DataFrame, url: str, order: Sequence[str]) -> None:
-        partition = {_STAGED_DAY: self._day()} if self.day_of else {}
+        partition = {_STAGED_DAY: self.row_day()} if self.day_of else {}
         laid_out = rows.withColumns(partition)
         if order:
             laid_out = laid_out.sortWithinPartitions(*partition, *order)

@@ -89,6 +89,7 @@ class AnomalyWatch(StreamingJob):
         super().__init__(spark, config)
         self.recent = Table(spark, self.path("recent"), FUNDING)
         self.changes = Table(spark, self.path("changes"), _CHANGES, "changed_at")
+        self.logs.append(self.changes)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         if self.recent.has_committed(batch):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrylens.config import Config
 from carrylens.ingest.canonical import is_usable_rate, liquidity
 from carrylens.ingest.feeds import last_landed, side_by_side, stack_feeds
-from carrylens.plans.collect import collect_polls
+from carrylens.plans.collect import collect_polls, poll_report, quarantine
 from carrylens.schema import BIGINT, DOUBLE, FEED_KEY, FUNDING, STRING, TIMESTAMP, columns
 from carrylens.sources.days import touched_spans
 from carrylens.sources.history import History
@@ -34,11 +34,16 @@ class PollCollector(StreamingJob):
 
     name = "collector"
 
+    def __init__(self, spark: SparkSession, config: Config) -> None:
+        super().__init__(spark, config)
+        self.history = History(spark, config.history_dir)
+        self.logs += [self.history, quarantine(spark, config), poll_report(spark, config)]
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         collect_polls(rows, self.config, batch=batch)
 
     def read(self) -> DataFrame:
-        return History(self.spark, self.config.history_dir).read().select(*FUNDING.names)
+        return self.history.read().select(*FUNDING.names)
 
 
 class FeedJoiner(StreamingJob):
@@ -54,6 +59,7 @@ class FeedJoiner(StreamingJob):
         super().__init__(spark, config)
         self.records = Table(spark, self.path("records"), _RECORDS, "poll_ts")
         self.joined = RevisedTable(spark, self.path("joined"), _JOINED, FEED_KEY, "poll_ts")
+        self.logs += [self.records, self.joined.log]
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         needed = (

@@ -12,7 +12,7 @@ from carrylens.config import Config
 from carrylens.schema import FUNDING
 from carrylens.sources.days import ANY_DAY_FOLDER
 from carrylens.sources.folder import Folder
-from carrylens.sources.table import NOT_REWRITTEN_GLOB
+from carrylens.sources.table import NOT_REWRITTEN_GLOB, Table
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
@@ -37,7 +37,10 @@ def history_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 class StreamingJob(ABC):
-    """A stream that keeps tables under ``<data_dir>/<name>`` up to date."""
+    """A stream that keeps tables under ``<data_dir>/<name>`` up to date.
+
+    ``logs`` are those of its tables that gain files with every batch, and so need compacting.
+    """
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
@@ -45,6 +48,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, config: Config) -> None:
         self.spark = spark
         self.config = config
+        self.logs: list[Table] = []
 
     def path(self, table: str) -> str:
         """Folder of one of the job's own tables."""

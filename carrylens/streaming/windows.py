@@ -44,6 +44,7 @@ class _WindowedJob(StreamingJob):
         types = {name: FUNDING[name].dataType for name in self.leg_columns}
         schema = columns(window_start=TIMESTAMP, **types)
         self.received = Table(spark, self.path("received"), schema, "window_start")
+        self.logs.append(self.received)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (funding,) = streams
@@ -70,6 +71,7 @@ class WindowSpreads(_WindowedJob):
         super().__init__(spark, config)
         key = ["window_start", "symbol"]
         self.spreads = RevisedTable(spark, self.path("spreads"), _SPREADS, key, "window_start")
+        self.logs.append(self.spreads.log)
 
     def publish(self, spans: list[Span], legs: DataFrame, batch: str) -> None:
         spreads = pairs.gated_spreads(legs, self.config.gates, within=["window_start"])
@@ -98,6 +100,7 @@ class BreakevenAlerts(_WindowedJob):
             RevisedTable(spark, self.path(table), _BREACHES, key, "window_start")
             for table, key in (("breaches", self._WINDOW_KEY), ("outbox", self._ALERT_KEY))
         )
+        self.logs += [self.breaches.log, self.outbox.log]
 
     def publish(self, spans: list[Span], legs: DataFrame, batch: str) -> None:
         widest = pairs.earning(pairs.widest_pairs(legs, self._WINDOW_KEY))

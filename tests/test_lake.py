@@ -11,10 +11,11 @@ from carrylens.lake.backfill import merge_backfill
 from carrylens.lake.compaction import compact_closed_days
 from carrylens.lake.mirror import sync_mirror
 from carrylens.lake.summaries import DailySummary, SymbolSketches
+from carrylens.lake.verification import CopyMismatch
 from carrylens.operators.frames import local_frame
 from carrylens.operators.series import without_non_finite
 from carrylens.schema import FUNDING, STRING, TINYINT, VENUES, SchemaMismatch, columns
-from carrylens.sources.history import CopyMismatch, History
+from carrylens.sources.history import History
 from carrylens.sources.inputs import read_funding
 from carrylens.sources.table import Table
 from carrylens.statements import statement

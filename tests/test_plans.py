@@ -63,7 +63,7 @@ def test_a_cycle_run_again_adds_neither_rows_nor_alerts(spark, sample_dir, tmp_p
     assert [data_files(tmp_path / table) for table in ("funding", "outbox")] == after_one_cycle
     expected = ask_duckdb(statement("feeds_to_alerts"), sample_dir)
     assert_same_rows(
-        Outbox(spark, config.path("outbox")).read().select(expected.column_names), expected
+        Outbox(spark, config.outbox_dir).read().select(expected.column_names), expected
     )
 
 

@@ -41,7 +41,7 @@ def feed(job, *rows: tuple) -> None:
         (Summaries, ["funding"], "/symbols/_pending", "incremental_daily_summary"),
     ],
 )
-def test_a_crash_within_a_batch_loses_and_repeats_nothing(
+def test_compaction_and_a_crash_within_a_batch_lose_and_repeat_nothing(
     spark, awkward_dir, tmp_path, kind, tables, last_table, expected
 ):
     inputs = Inputs(spark, awkward_dir)
@@ -56,6 +56,8 @@ def test_a_crash_within_a_batch_loses_and_repeats_nothing(
         return streams
 
     job.catch_up(*land(1))
+    for log in job.logs:
+        compact_closed_days(log)
     streams = land(0)
     with stopping_at_move(1, into=last_table):
         job.catch_up(*streams)
