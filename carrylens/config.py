@@ -72,8 +72,11 @@ class Config:
     def from_toml(cls, path: str | Path) -> "Config":
         """Read a TOML file whose keys and sections are named like the fields of this class."""
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        venues = settings.pop("venues", None)
+        if not venues or not isinstance(venues, list):
+            raise ValueError("venues must list at least one venue, or every poll would be ignored")
         return cls(
-            venues=tuple(settings.pop("venues", ())),
+            venues=tuple(venues),
             anomaly=AnomalyRule(**settings.pop("anomaly", {})),
             gates=SpreadGates(**settings.pop("gates", {})),
             costs=Costs(**settings.pop("costs", {})),

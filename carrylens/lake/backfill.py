@@ -9,7 +9,7 @@ from carrylens.operators.series import newest_rows
 from carrylens.operators.skew import join_lookup
 from carrylens.schema import FUNDING, SERIES
 from carrylens.session import cached
-from carrylens.sources.days import days_of, touched_spans, within
+from carrylens.sources.days import touched_days, touched_spans, within
 from carrylens.sources.history import History
 
 _KEY = ["ts_utc", *SERIES]
@@ -23,11 +23,10 @@ def merge_backfill(history: History, rows: DataFrame) -> DataFrame:
     come per UTC day and venue.
     """
     with cached(newest_rows(rows.select(*FUNDING.names), _KEY)) as source:
-        spans = touched_spans(source, "ts_utc")
-        stored = history.read_for_update(days_of(spans))
+        stored = history.read_for_update(touched_days(source, utc_day("ts_utc")))
 
         # Stored rows outside the times that were fetched again pass through without a shuffle.
-        refetched = within("ts_utc", spans)
+        refetched = within("ts_utc", touched_spans(source, "ts_utc"))
         target = stored.select(*FUNDING.names)
         contested = target.where(refetched)
         stored_keys = contested.select(*_KEY).distinct().withColumn("present", F.lit(True))

@@ -31,6 +31,7 @@ from carrylens.sources.days import (
     day_folder,
     days_of,
     folder_day,
+    touched_spans,
     within,
 )
 from carrylens.sources.folder import Folder, last_segments
@@ -169,6 +170,12 @@ class Table:
         self.finish_pending()
         return outcome
 
+    def add_and_locate(self, rows: DataFrame, *, batch: str) -> list[Span]:
+        """Commit a batch and return the spans that it touches, even if it was in already."""
+        locate = partial(touched_spans, ts=self.day_of)
+        spans = self.commit(rows, batch=batch, inspect=locate)
+        return locate(rows) if spans is None else spans
+
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
         self.commit(rows, replaces=self.read_for_update())

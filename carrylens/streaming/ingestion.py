@@ -8,7 +8,6 @@ from carrylens.ingest.canonical import is_usable_rate, liquidity
 from carrylens.ingest.feeds import last_landed, side_by_side, stack_feeds
 from carrylens.plans.collect import collect_polls, poll_report, quarantine
 from carrylens.schema import BIGINT, DOUBLE, FEED_KEY, FUNDING, STRING, TIMESTAMP, columns
-from carrylens.sources.days import touched_spans
 from carrylens.sources.history import History
 from carrylens.sources.inputs import Feeds
 from carrylens.sources.revised import RevisedTable
@@ -69,8 +68,7 @@ class FeedJoiner(StreamingJob):
         return stack_feeds(Feeds(*needed)).withColumn("poll_ts", F.timestamp_millis("poll_ts_ms"))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        spans = touched_spans(rows, "poll_ts")
-        self.records.commit(rows, batch=batch)
+        spans = self.records.add_and_locate(rows, batch=batch)
         joined = (
             side_by_side(last_landed(self.records.read_spans(spans)))
             .where(is_usable_rate())

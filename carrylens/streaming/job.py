@@ -16,6 +16,9 @@ from carrylens.sources.table import NOT_REWRITTEN_GLOB, Table
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
+# By default Spark silently skips a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def file_stream(
     spark: SparkSession,
@@ -27,7 +30,7 @@ def file_stream(
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the files that land in a folder. A backlog is worked off in several batches."""
-    reader = spark.readStream.schema(schema).format(file_format)
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", _ANY_FILE_AGE)
     return reader.load(path, pathGlobFilter=names, maxBytesPerTrigger=max_bytes_per_batch)
 
 

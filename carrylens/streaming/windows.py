@@ -11,7 +11,7 @@ from carrylens.functions.clock import MINUTE, floor_to, utc_day
 from carrylens.operators import pairs
 from carrylens.operators.series import newest_rows, usable
 from carrylens.schema import DATE, DOUBLE, FUNDING, SERIES, STRING, TIMESTAMP, columns
-from carrylens.sources.days import Span, touched_spans
+from carrylens.sources.days import Span
 from carrylens.sources.revised import RevisedTable
 from carrylens.sources.table import Table
 from carrylens.streaming.job import StreamingJob
@@ -52,8 +52,7 @@ class _WindowedJob(StreamingJob):
         return usable(funding).select(window_start, *self.leg_columns)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        spans = touched_spans(rows, "window_start")
-        self.received.commit(rows, batch=batch)
+        spans = self.received.add_and_locate(rows, batch=batch)
         reopened = self.received.read_spans(spans).select(*rows.columns)
         self.publish(spans, newest_rows(reopened, ["window_start", *SERIES]), batch)
 

@@ -66,8 +66,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(QUERIES)
 
 
-def test_a_misspelt_setting_is_reported(tmp_path, capsys):
-    (tmp_path / "bad.toml").write_text('data_dir = "x"\n[gates]\nmin_volume = 5')
+@pytest.mark.parametrize(
+    ("settings", "complaint"),
+    [('venues = ["a"]\n[gates]\nmin_volume = 5', "min_volume"), ("", "at least one venue")],
+)
+def test_a_faulty_config_is_reported(tmp_path, capsys, settings, complaint):
+    (tmp_path / "bad.toml").write_text(f'data_dir = "x"\n{settings}')
     with pytest.raises(SystemExit):
         main(["compact", "--config", str(tmp_path / "bad.toml")])
-    assert "min_volume" in capsys.readouterr().err
+    assert complaint in capsys.readouterr().err

@@ -1,6 +1,6 @@
 """Upkeep jobs: what they leave on disk, what they spare, and what a rerun does."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -148,6 +148,14 @@ def test_a_backfill_replaces_whole_keys_and_spares_other_days(spark, two_days, t
     assert first_day < set(data_files(tmp_path / "source"))
 
 
+def test_a_backfill_of_many_scattered_days_spares_those_between(spark, two_days, tmp_path):
+    second_day = {file for file in data_files(tmp_path / "source") if "day=02" in file}
+    every_other_day = [reading(at("06:00") + timedelta(days=n), 3.0) for n in range(0, 120, 2)]
+    merge_backfill(two_days, funding_of(spark, *every_other_day))
+    assert second_day < set(data_files(tmp_path / "source"))
+    assert two_days.read().count() == 64
+
+
 def test_survivors_and_dropped_rows_add_up_to_the_history(spark, funding, tmp_path):
     report = cleaning.dedupe_history(funding, str(tmp_path))
     kept, dropped = rows_in(spark, tmp_path / "kept"), rows_in(spark, tmp_path / "dropped")

@@ -1,7 +1,9 @@
 """Streams batch by batch: late rows, withdrawals, and a crash in the middle of a batch."""
 
 import math
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from carrylens.config import Config
@@ -110,6 +112,17 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_backlog_is_read_whole_however_old_its_files_are(spark, tmp_path):
+    uptime, landing = UptimeMonitor(spark, Config(str(tmp_path))), tmp_path / "landing"
+    feed(uptime, reading("12:00", 0.1))
+    for minute in (1, 2, 3):
+        file = landing / f"found-later-{minute}.parquet"
+        pq.write_table(funding_of(spark, reading(f"12:0{minute}", 0.1)).toArrow(), file)
+        os.utime(file, (at("2020-01-01").timestamp(),) * 2)
+    uptime.catch_up(file_stream(spark, str(landing), FUNDING, max_bytes_per_batch=1))
+    assert values(uptime.read(), "rows_total") == [4]
+
+
 def test_a_running_job_follows_appends_to_the_history_but_not_its_compaction(spark, tmp_path):
     config = Config(str(tmp_path), poll_interval_s=0.2)
     history, uptime = History(spark, config.history_dir), UptimeMonitor(spark, config)
