@@ -14,6 +14,7 @@ from carrylens.functions.clock import shifted, utc_day
 from carrylens.functions.intervals import FALLBACK_HOURS, INTERVAL_HOURS
 from carrylens.functions.numbers import finite, is_finite
 from carrylens.operators.frames import stack
+from carrylens.operators.sequences import slice_of
 from carrylens.operators.series import without_non_finite
 from carrylens.operators.skew import join_lookup, restore_copies
 from carrylens.schema import (
@@ -68,11 +69,12 @@ def dedupe_history(funding: DataFrame, folder: str) -> DataFrame:
             .groupBy(*FUNDING.names)
             .agg(F.sum("copies").alias("copies"))
         )
+        losers = restore_copies(surplus, "copies", together=slice_of("ts_utc"))
         report = survivors.drop(*(set(QUOTE_COLUMNS) - set(_REPORTED_VALUES)))
         writes = [
             lambda: save(report, f"{folder}/report"),
             lambda: kept.replace(kept.clustered(stack([rows.where(is_single), survivors]))),
-            lambda: dropped.replace(dropped.clustered(restore_copies(surplus, "copies"))),
+            lambda: dropped.replace(losers),
         ]
         return concurrently(spark, writes)[0]
 

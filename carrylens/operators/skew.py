@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -48,15 +48,18 @@ def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
-def restore_copies(counted: DataFrame, count: str) -> DataFrame:
-    """Repeat each row ``count`` times. A row with very many copies is shared out in bundles."""
+def restore_copies(counted: DataFrame, count: str, *, together: Column) -> DataFrame:
+    """Repeat each row ``count`` times, keeping rows that agree in ``together`` in one task.
+
+    A row with very many copies is the exception: it is shared out among tasks in bundles.
+    """
     copies, values = F.col(count), [name for name in counted.columns if name != count]
     starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BUNDLE))
     in_bundle = F.least(copies - F.col("_start"), F.lit(_COPIES_PER_BUNDLE)).cast("int")
     return (
         counted.where(copies > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *values, "_start")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, together, "_start")
         .select(*values, F.explode(F.array_repeat(F.lit(True), in_bundle)))
         .select(*values)
     )

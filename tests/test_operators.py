@@ -154,7 +154,8 @@ def test_the_rows_of_a_hot_key_stay_in_their_tasks(spark):
 
 def test_many_copies_of_a_row_are_restored_by_several_tasks(spark):
     counts = {"many": 95_001, "none": 0, "one": 1, "bundle": 10_000}
-    restored = restore_copies(local_frame(spark, counts.items(), columns(x=STRING, n=BIGINT)), "n")
+    counted = local_frame(spark, counts.items(), columns(x=STRING, n=BIGINT))
+    restored = restore_copies(counted, "n", together=F.col("x"))
     placed = values(restored.withColumn("task", F.spark_partition_id()))
     assert Counter(x for x, _ in placed) == Counter(counts)
     assert len({task for x, task in placed if x == "many"}) > 1
