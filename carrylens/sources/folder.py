@@ -1,11 +1,14 @@
-"""File names and renames on whatever file system Spark is configured for. Nothing is deleted."""
+"""File names and renames on whatever file system Spark is configured for."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from carrylens.session import work_dir
+
 
 class Folder:
     """A folder on a Hadoop file system. All paths given and returned are relative to it."""
@@ -75,6 +78,17 @@ class Folder:
         return self._hadoop_path(self.url(path))
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a new folder in the shared folder for a block, and remove it when the block ends."""
+    made = Folder(spark, work_dir(spark, name))
+    made._fs.mkdirs(made._at(""))
+    try:
+        yield made.root
+    finally:
+        made._fs.delete(made._at(""), True)
+
+
 def last_segments(path: str, count: int) -> str:
     """The last ``count`` parts of a path."""
     return "/".join(path.split("/")[-count:])
