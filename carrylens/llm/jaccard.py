@@ -11,8 +11,8 @@ words themselves. The work narrows in steps, so that the costly index is built f
 4. The rest are indexed by segment subsets and one-deletion neighbourhoods. Each spends its
    allocation on the shortest lists, and is compared with the members of other groups found there.
 
-Step 2 only saves work: steps 1, 3 and 4 lose no link between groups, whatever it found. The joins
-on hot signatures and hot leaders are plain equi-joins, which adaptive execution splits.
+Step 2 only saves work: steps 1, 3 and 4 lose no link between groups, whatever it found. Long lists
+are cut into tiles; the other joins on hot keys are plain lookups, which adaptive execution splits.
 """
 
 from collections.abc import Iterator
@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from carrylens.llm.batches import map_pieces, rows_of
 from carrylens.llm.components import connected_components
-from carrylens.llm.segments import Similarity
+from carrylens.llm.segments import PARITY_WORDS, Similarity, parity_bitmap
 from carrylens.llm.tables import stored, whole_row
 from carrylens.sources.folder import scratch_dir
 
 NEAR_DUPLICATE = Similarity(width=5, percent=80)
 
 _SEED_SEGMENTS = 8
+_TILE_LENGTH = 1024
 _PAIR = ("doc_id", "other_id")
 _MEMBER = ("doc_id", "component", "size", "reach")
 _MEMBER_SCHEMA = "doc_id long, component long, size long, reach long"
@@ -193,9 +194,10 @@ def _links_between_groups(
     distinct = stored(grouped.agg(F.min("doc_id").alias("doc_id")), scratch)
     members = stored(_with_reach(distinct, similarity), scratch)
     postings = _postings(members, similarity)
-    holders = stored(_by_group(postings), scratch)
-    probes = stored(_allocate(members, holders, similarity), scratch)
-    return stored(_verify(_candidates(probes, holders, postings), members, similarity), scratch)
+    lists = stored(_lists(postings), scratch)
+    probes = stored(_allocate(members, lists, similarity), scratch)
+    candidates = _candidates(probes, postings, _bitmaps(members, similarity), similarity)
+    return stored(_verify(candidates, members, similarity), scratch)
 
 
 def _with_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -231,15 +233,18 @@ def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
     return indexed.select(*_MEMBER, F.explode("keys").alias("key"))
 
 
-def _by_group(entries: DataFrame) -> DataFrame:
-    """One row per key and group: its ``length``, and the most lenient size and reach in it."""
-    return entries.groupBy("key", "component").agg(
-        F.count("*").alias("length"), F.min("size").alias("size"), F.max("reach").alias("reach")
+def _lists(postings: DataFrame) -> DataFrame:
+    """For each key, the ``major`` group in its list, and the entries of that and of the others."""
+    by_group = postings.groupBy("key", "component").count()
+    return by_group.groupBy("key").agg(
+        F.max_by("component", "count").alias("major"),
+        F.max("count").alias("n_major"),
+        (F.sum("count") - F.max("count")).alias("n_minor"),
     )
 
 
-def _allocate(members: DataFrame, holders: DataFrame, similarity: Similarity) -> DataFrame:
-    """The keys that each member looks up to find its partners of equal or greater size.
+def _allocate(members: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """The lists that each member looks up to find its partners of equal or greater size.
 
     Looking up a segment at distance 0 proves one difference for each set that is not found, and
     going on to distance 1 proves a second. A member takes the cheapest of these steps until they
@@ -259,9 +264,7 @@ def _allocate(members: DataFrame, holders: DataFrame, similarity: Similarity) ->
     lookups = map_pieces(askers, f"{_MEMBER_SCHEMA}, steps long, {arrays}", options).select(
         *_MEMBER, "steps", F.inline(F.arrays_zip("segment", "distance", "key"))
     )
-    only_group = F.when(F.count("*") == 1, F.min("component")).alias("only_group")
-    lists = holders.groupBy("key").agg(F.sum("length").alias("length"), only_group)
-    cost = F.when(~F.col("only_group").eqNullSafe(F.col("component")), F.col("length"))
+    cost = F.col("n_minor") + F.when(_is_major(), 0).otherwise(F.col("n_major"))
     in_segment = Window.partitionBy("doc_id", "segment").orderBy("distance")
     cheapest_first = Window.partitionBy("doc_id").orderBy("price", "distance", "segment")
     return (
@@ -270,36 +273,63 @@ def _allocate(members: DataFrame, holders: DataFrame, similarity: Similarity) ->
         .groupBy(*_MEMBER, "steps", "segment", "distance")
         .agg(
             F.zeroifnull(F.sum(cost)).alias("cost"),
-            F.collect_list(F.when(cost > 0, F.col("key"))).alias("keys"),
+            F.collect_list(F.when(cost > 0, F.struct(*lists.columns))).alias("lists"),
         )
         .withColumn("price", F.max("cost").over(in_segment))
         .withColumn("turn", F.row_number().over(cheapest_first))
         .where(F.col("turn") <= F.col("steps"))
-        .select(*_MEMBER, F.explode("keys").alias("key"))
+        .select(*_MEMBER, F.inline("lists"))
     )
 
 
-def _candidates(probes: DataFrame, holders: DataFrame, postings: DataFrame) -> DataFrame:
-    """Look the probes up. Groups meet before their members do, so none is paired within itself."""
+def _is_major() -> Column:
+    return F.col("component") == F.col("major")
 
-    def as_other(entries: DataFrame) -> DataFrame:
-        names = {name: f"other_{name}" for name in ("component", "size", "reach")}
-        return entries.withColumnsRenamed(names | {"doc_id": "other_id"})
 
-    meetings = (
-        _by_group(probes)
-        .join(as_other(holders), "key")
-        .where((F.col("component") != F.col("other_component")) & _within_reach())
-        .select("key", "component", "other_component")
+def _bitmaps(members: DataFrame, similarity: Similarity) -> DataFrame:
+    def draw(piece: pa.RecordBatch) -> Iterator[tuple]:
+        sets = similarity.hashed_shingles(piece["text"])
+        return zip(piece["doc_id"].to_pylist(), map(parity_bitmap, sets), strict=True)
+
+    return map_pieces(members.select("doc_id", "text"), "doc_id long, bitmap array<long>", draw)
+
+
+def _candidates(
+    probes: DataFrame, postings: DataFrame, bitmaps: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The pairs from different groups that meet in a list, and whose bitmaps are close enough.
+
+    A list is cut into tiles, with those of its major group last. That group's own probes skip them,
+    so it is never paired within itself. Near misses fail the bitmap test inside the join, and never
+    become rows.
+    """
+    minor_tiles, major_tiles = (F.ceil(F.col(n) / _TILE_LENGTH) for n in ("n_minor", "n_major"))
+    visited = minor_tiles + F.when(_is_major(), 0).otherwise(major_tiles)
+    asking = probes.join(bitmaps, "doc_id").select(
+        *_MEMBER, "bitmap", "key", F.explode(F.sequence(F.lit(0), visited - 1)).alias("tile")
+    )
+
+    lot = F.xxhash64("doc_id")
+    tile = F.when(_is_major(), minor_tiles + F.pmod(lot, major_tiles)).otherwise(
+        F.pmod(lot, minor_tiles)
+    )
+    probed = postings.join(probes.drop(*_MEMBER).distinct(), "key").join(bitmaps, "doc_id")
+    listed = probed.select(F.struct(*_MEMBER, "bitmap").alias("other"), "key", tile.alias("tile"))
+
+    size, other, ids = F.col("size"), F.col("other"), ("doc_id", "other.doc_id")
+    differing = sum(
+        F.bit_count(F.get("bitmap", word).bitwiseXOR(F.get(other["bitmap"], word)))
+        for word in range(PARITY_WORDS)
     )
     return (
-        meetings.join(probes, ["key", "component"])
-        .join(as_other(postings), ["key", "other_component"])
-        .where((F.col("size") <= F.col("other_size")) & _within_reach())
-        .select(F.least(*_PAIR).alias("doc_id"), F.greatest(*_PAIR).alias("other_id"))
+        asking.join(listed, ["key", "tile"])
+        .where(F.col("component") != other["component"])
+        .where(other["size"].between(size, F.col("reach")) & (size <= other["reach"]))
+        .where((size < other["size"]) | (F.col("doc_id") < other["doc_id"]))
+        .where(
+            differing * (100 + similarity.percent)
+            <= (size + other["size"]) * (100 - similarity.percent)
+        )
+        .select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"))
         .distinct()
     )
-
-
-def _within_reach() -> Column:
-    return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))

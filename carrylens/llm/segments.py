@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 from carrylens.llm.batches import hash_runs, hash_words
 
+PARITY_WORDS = 16
+
 _FIRST_BAND = 8
 _BAND_GROWTH = 1.6
 
@@ -26,6 +28,12 @@ _SPARE_SEGMENTS_SHARE = 0.2
 _SPARE_SEGMENTS = 3
 
 
+def parity_bitmap(elements: np.ndarray) -> np.ndarray:
+    """Each element flips one bit, so two bitmaps differ in no more bits than their sets do."""
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount(elements % bits, minlength=bits) & 1).view(np.int64)
+
+
 class Segmented(NamedTuple):
     """A set, cut into the segments of one band."""
 
