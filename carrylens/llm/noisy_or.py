@@ -1,63 +1,94 @@
-"""Fitting a logistic model of instances when only bags of them are labelled."""
+"""A logistic model of instances, fitted when only bags of them are labelled.
+
+A bag is negative only if all its instances are. With an instance's *hazard* being minus the log of
+its chance to be negative, that noisy-or is simply the sum of the hazards.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
 
-PENALTY = 0.7
+LASSO = 0.2
+RIDGE = 0.3
+
+# In a larger bag more features occur by chance, so its instances start from longer odds.
+_SIZE_EXPONENT = 0.5
 
 _STEPS = 400
 _FIRST_RATE = 0.3
-_FIRST_BIAS = -6.0
-_MIN_BIAS = -20.0
+_FIRST_LOG_ODDS = -4.0
+_LEAST_LOG_ODDS = -20.0
 _TINY = 1e-12
 
 
 class Bags(NamedTuple):
     """Labelled bags of instances with binary features.
 
-    ``labels``, ``importance`` and ``n_blank``, the number of instances without features, come per
-    bag. ``bag_of`` comes per other instance. Instance ``instance_of[i]`` has ``features[i]``.
+    ``labels``, ``importance`` and ``sizes`` come per bag, and ``bag_of`` per instance that has any
+    feature. Instance ``instance_of[i]`` has the feature ``features[i]``.
     """
 
     labels: np.ndarray
     importance: np.ndarray
-    n_blank: np.ndarray
+    sizes: np.ndarray
     bag_of: np.ndarray
     instance_of: np.ndarray
     features: np.ndarray
 
 
-def fit_noisy_or(bags: Bags, n_features: int, penalty: float = PENALTY) -> tuple[np.ndarray, float]:
-    """The weights and bias under which a bag is positive if any of its instances is.
+class NoisyOr(NamedTuple):
+    """A weight per feature, a bias, and the log of the *leak*: the hazard that no feature explains.
 
-    Weights are never negative, so that no padding can excuse an instance, and each unit of weight
-    costs ``penalty`` in log-likelihood, so that features which explain little stay at zero.
+    The leak is the same for every bag, so a bag doesn't turn positive merely by being large.
     """
+
+    weights: np.ndarray
+    bias: float
+    log_leak: float
+
+    def hazards(self, size: int, instance_of: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The hazard of every instance of one bag, each with an even share of the leak."""
+        if not size:
+            return np.zeros(0)
+        evidence = np.bincount(instance_of, self.weights[features], size)
+        has_features = np.bincount(instance_of, minlength=size) > 0
+        return has_features * self.explained(evidence, size) + np.exp(self.log_leak) / size
+
+    def explained(self, evidence: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """The hazards of instances with these sums of weights, in bags of these sizes."""
+        return np.logaddexp(0, self.bias + evidence - _SIZE_EXPONENT * np.log(sizes))
+
+
+def fit_noisy_or(bags: Bags, n_features: int) -> NoisyOr:
+    """The likeliest model under an elastic-net penalty, by projected adaptive gradient steps.
+
+    Weights are never negative, so that no other feature can excuse an instance.
+    """
+    floor = np.append(np.zeros(n_features), [_LEAST_LOG_ODDS] * 2)
     if not bags.labels.any():
-        return np.zeros(n_features), _MIN_BIAS
-    values = np.append(np.zeros(n_features), _FIRST_BIAS)
-    floor = np.append(np.zeros(n_features), _MIN_BIAS)
+        return _unpacked(floor)
+    values = np.maximum(floor, _FIRST_LOG_ODDS)
     drift, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        slope = _gradient(bags, values[:-1], values[-1])
-        slope[:-1] += penalty
+        slope = _gradient(bags, _unpacked(values))
         drift += (slope - drift) / min(step, 10)
         energy += (slope**2 - energy) / min(step, 20)
         rate = _FIRST_RATE * (1 - step / _STEPS)
         values = np.maximum(values - rate * drift / np.sqrt(energy + _TINY), floor)
-    return values[:-1], float(values[-1])
+    return _unpacked(values)
 
 
-def _gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The slope of the negative log-likelihood in each weight and, last, in the bias.
+def _unpacked(values: np.ndarray) -> NoisyOr:
+    return NoisyOr(values[:-2], float(values[-2]), float(values[-1]))
 
-    A bag is negative with probability exp(-hazard), and the hazards of its instances add up.
-    """
-    logits = bias + np.bincount(bags.instance_of, weights[bags.features], len(bags.bag_of))
-    each, blank = np.logaddexp(0, logits), np.logaddexp(0, bias)
-    hazard = np.bincount(bags.bag_of, each, len(bags.labels)) + bags.n_blank * blank
+
+def _gradient(bags: Bags, model: NoisyOr) -> np.ndarray:
+    """The slope of the penalized negative log-likelihood in the weights, the bias and the leak."""
+    evidence = np.bincount(bags.instance_of, model.weights[bags.features], len(bags.bag_of))
+    each, leak = model.explained(evidence, bags.sizes[bags.bag_of]), np.exp(model.log_leak)
+    hazard = np.bincount(bags.bag_of, each, len(bags.labels)) + leak
     by_hazard = bags.importance * (1 - bags.labels / np.maximum(-np.expm1(-hazard), _TINY))
     by_logit = by_hazard[bags.bag_of] * -np.expm1(-each)
-    by_bias = by_logit.sum() + (by_hazard * bags.n_blank).sum() * -np.expm1(-blank)
-    return np.append(np.bincount(bags.features, by_logit[bags.instance_of], len(weights)), by_bias)
+    by_weight = np.bincount(bags.features, by_logit[bags.instance_of], len(model.weights))
+    penalty = LASSO + RIDGE * model.weights
+    return np.append(by_weight + penalty, [by_logit.sum(), by_hazard.sum() * leak])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.llm.batches import map_pieces, rows_of
-from carrylens.llm.noisy_or import Bags, fit_noisy_or
+from carrylens.llm.noisy_or import Bags, NoisyOr, fit_noisy_or
 from carrylens.llm.tables import stored
 from carrylens.operators.frames import stack
 from carrylens.sources.folder import scratch_dir
@@ -36,6 +36,9 @@ _PIECE_LENGTHS = (4, 5, 6)
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_LIFT = 3
 
+# A second occurrence in a sentence says more than one, but a word repeated for pages does not.
+_OCCURRENCES_THAT_COUNT = 2
+
 
 def _spaced(text: str) -> str:
     """The text in lower case with spaces between words and around it, one character for one."""
@@ -59,7 +62,7 @@ class _CueFinder:
         self._automaton.make_automaton()
 
     def find(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Where each sentence ends, and the distinct pairs of a sentence and a cue in it."""
+        """Where each sentence ends, and the sentence and cue of each occurrence that counts."""
         ends = [match.end() for match in _SENTENCE_END.finditer(text)]
         if text and ends[-1:] != [len(text)]:
             ends.append(len(text))
@@ -67,30 +70,32 @@ class _CueFinder:
         last, cue = np.array(hits, np.int64).reshape(-1, 2).T
         # One step back undoes the leading space, and another the space that may close a cue.
         sentence = np.searchsorted(ends, last - 2, "right")
-        return ends, *np.divmod(np.unique(sentence * self._count + cue), max(self._count, 1))
+        pairs, times = np.unique(sentence * self._count + cue, return_counts=True)
+        counted = np.repeat(pairs, np.minimum(times, _OCCURRENCES_THAT_COUNT))
+        return ends, *np.divmod(counted, max(self._count, 1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the weights of the cues that it contains."""
+    """The cues, and a noisy-or model that has a weight for each of them."""
 
-    weights: dict[str, float]
-    bias: float
+    cues: Sequence[str]
+    noisy_or: NoisyOr
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Each row's ``score``, whether it is ``predicted`` toxic, and its offending ``sentences``.
 
         Those are the sentences that reach the threshold themselves; in a toxic document without
-        any, the first of its worst ones. Offsets count code points, and ends are exclusive. A
+        any, those with its highest score. Offsets count code points, and ends are exclusive. A
         score exactly on the threshold is toxic, an empty text scores 0, and repeated rows are all
         scored. Nothing but the text enters a score.
         """
-        finder, weights = _CueFinder(list(self.weights)), np.array(list(self.weights.values()))
+        finder = _CueFinder(self.cues)
 
         def judge(piece: pa.RecordBatch) -> Iterator[tuple]:
             for doc_id, text in rows_of(piece, "doc_id", "text"):
                 ends, sentence, cue = finder.find(text or "")
-                hazard = np.logaddexp(0, self.bias + np.bincount(sentence, weights[cue], len(ends)))
+                hazard = self.noisy_or.hazards(len(ends), sentence, cue)
                 score, each = 1 - np.exp(-hazard.sum()), 1 - np.exp(-hazard)
                 bar = min(threshold, each.max(initial=0)) if score >= threshold else threshold
                 blamed = [
@@ -126,15 +131,15 @@ def train_toxicity(
     chosen = stack(
         shuffled.where(F.col("toxic") == label).limit(max_examples_per_label) for label in (0, 1)
     )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    distinct = labelled.where(F.col("text") != "").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select("doc_id", "text").where(F.col("text") != "")
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
     with scratch_dir(docs.sparkSession, "toxicity") as scratch:
         examples = stored(distinct, scratch)
         cues = _telling_cues(examples, max_cues)
         bags = _bags(examples, cues, toxic_share=by_id.agg(F.avg("toxic")).first()[0] or 0.0)
-    weights, bias = fit_noisy_or(bags, len(cues))
-    return ToxicityModel({cue: float(w) for cue, w in zip(cues, weights, strict=True) if w}, bias)
+    return ToxicityModel(cues, fit_noisy_or(bags, len(cues)))
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
@@ -175,9 +180,9 @@ def _bags(examples: DataFrame, cues: Sequence[str], toxic_share: float) -> Bags:
         for order, text, toxic in rows_of(piece, "order", "text", "toxic"):
             ends, sentence, cue = finder.find(text)
             _, cues_per_sentence = np.unique(sentence, return_counts=True)
-            yield order, toxic, len(ends) - len(cues_per_sentence), cues_per_sentence, cue
+            yield order, toxic, len(ends), cues_per_sentence, cue
 
-    schema = "order long, toxic int, n_blank long, n_cues array<long>, cues array<long>"
+    schema = "order long, toxic int, size long, n_cues array<long>, cues array<long>"
     reduced = map_pieces(examples.withColumn("order", F.xxhash64("text")), schema, reduce_to_cues)
     table = reduced.toArrow().sort_by("order")
     n_cues, features = (table[name].combine_chunks() for name in ("n_cues", "cues"))
@@ -186,7 +191,7 @@ def _bags(examples: DataFrame, cues: Sequence[str], toxic_share: float) -> Bags:
     return Bags(
         labels=labels,
         importance=true_counts[labels] / np.bincount(labels)[labels],
-        n_blank=table["n_blank"].to_numpy(),
+        sizes=table["size"].to_numpy(),
         bag_of=n_cues.value_parent_indices().to_numpy(),
         instance_of=np.repeat(np.arange(len(per_instance)), per_instance),
         features=features.flatten().to_numpy(),
