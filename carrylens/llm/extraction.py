@@ -145,7 +145,8 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> I
         (Label.GOOD if Label.GOOD in sides else Label.BAD) if label is Label.NEARLY_GOOD else label
         for label, *sides in zip(labels, *_neighbours(labels, edge), strict=True)
     ]
-    for block, label, above, below in zip(blocks, settled, *_neighbours(settled, edge), strict=True):
+    neighbours = _neighbours(settled, edge)
+    for block, label, above, below in zip(blocks, settled, *neighbours, strict=True):
         if label is not Label.SHORT:
             yield label is Label.GOOD
         elif edge is Label.GOOD:

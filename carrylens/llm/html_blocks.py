@@ -41,6 +41,9 @@ _ASIDE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Region(Enum):
     """The part of a page that a block lies in, as far as the markup tells."""
@@ -74,7 +77,7 @@ def split_blocks(html: str) -> list[Block]:
     """The blocks of a page, in order. Markup may be unclosed, misnested or cut off."""
     splitter = _Splitter()
     # Browsers read a marked section as a comment, and ignore a tag that is cut off at the end.
-    splitter.feed(html.replace("<![", "<!_["))
+    splitter.feed(_OVERLONG_NUMBER.sub(r"&#\1", html).replace("<![", "<!_["))
     if not re.match("<[A-Za-z/!?]", splitter.rawdata):
         splitter.close()
     splitter.end_block()
