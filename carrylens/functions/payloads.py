@@ -4,6 +4,8 @@ Values stay variants until they are read, because their JSON type carries meanin
 not ``"true"``, and a field that is null is not a field that is absent.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from carrylens.functions.numbers import finite
 
 ALL_FIELDS = "map<string,variant>"
 
+# No payload can hold this text, since it is drawn anew by every process.
+_END_MARK = uuid4().hex
+
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
@@ -22,11 +27,17 @@ def fields(**types: str) -> str:
 def json_object(text: Column | str, shape: str = ALL_FIELDS) -> Column:
     """Text as a map or struct of the given shape; null unless it is a JSON object.
 
-    Spark stops reading after the first complete value. Read inside a frame of brackets, a second
-    value, a stray brace or other junk after the object becomes the syntax error that it is.
+    Spark stops reading after the first complete value, and would overlook junk after it. So the
+    text is read as the first element of an array, and counts only if a mark comes right next.
     """
-    framed = F.try_parse_json(F.concat(F.lit('[{"text":'), text, F.lit("}]")))
-    return F.try_variant_get(framed, "$[0].text", shape)
+
+    def if_whole(framed: Column) -> Column:
+        is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(framed, "$[0]", shape))
+
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # As the argument of a lambda, the text is parsed once although it is used twice.
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def as_object(value: Column, shape: str) -> Column:

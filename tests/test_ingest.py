@@ -184,3 +184,20 @@ def test_suggested_overrides_are_the_ones_that_were_written_by_hand(spark, data_
     by_hand = inputs.read("interval_overrides").join(inputs.read("venues"), "exchange", "left_semi")
     suggested = QUERIES["suggest_interval_overrides"](spark, inputs.tables_dir)
     assert_same_rows(suggested.select(by_hand.columns), by_hand)
+
+
+@pytest.mark.parametrize("junk", [',"x":1', '},{"x":1', "}] junk", ',"x"', "] junk", ',{"x":1}'])
+def test_an_object_followed_by_junk_is_no_object(spark, junk):
+    body = '{"K":{"symbol":"K","fundingRate":0.001}}' + junk
+    entries = polls.unpack_polls(local_frame(spark, [(1, "a", 0, None, body, None, None)], POLLS))
+    assert values(
+        polls.faults(entries), "feed", "reason", "payload"
+    ) == [("rates", "bad_body", body)]
+    assert canonical_rows(entries).isEmpty()
+
+    market = '{"symbol":"S","swap":true,"linear":true,"settle":"USDT"}'
+    catalog = local_frame(spark, [("whole", market), ("torn", market + junk)], MARKETS)
+    assert values(markets.eligible_markets(catalog), "exchange") == ["whole"]
+
+    rates = feed_of(spark, RAW_RATES, {"info": '{"interval":4}' + junk})
+    assert values(intervals.infer_funding_intervals(rates)) == [(0, 8, True)]
