@@ -1,70 +1,64 @@
-"""PageRank over a weighted edge list."""
+"""PageRank over a weighted edge list.
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+Whatever an iteration doesn't pass along an edge, it spreads evenly over all nodes. The scores are
+therefore a weighted sum of *walks*: what reaches each node in 0, 1, 2, ... steps from an even
+start. The walks need only joins, and the weights follow from their totals at the very end, so no
+iteration waits for a sum over all nodes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrylens.operators.frames import MAX_LOCAL_ROWS, local_frame, stack
-from carrylens.schema import BIGINT, DOUBLE, STRING, columns
+from carrylens.operators.frames import stack
 from carrylens.session import checkpointed
 
 DAMPING = 0.85
 
-_RANKS = columns(node=STRING, incoming=BIGINT, outgoing=BIGINT, score=DOUBLE)
+_STEPS_PER_CHECKPOINT = 6
 
 
-def page_rank(
-    edges: DataFrame, *, iterations: int, max_local_edges: int = MAX_LOCAL_ROWS
-) -> DataFrame:
+def page_rank(edges: DataFrame, *, iterations: int) -> DataFrame:
     """Each ``node`` with its ``incoming`` and ``outgoing`` weight and its ``score``.
 
     ``edges`` has one row per ``source`` and ``target`` with a whole, positive ``weight``. A node
     without outgoing edges shares its score among all nodes, so the scores always sum to 1.
-    Up to ``max_local_edges`` the iteration is a few vector operations; beyond, it runs as joins.
     """
-    head = edges.select("source", "target", "weight").take(max_local_edges + 1)
-    if len(head) > max_local_edges:
-        return _rank_by_joins(checkpointed(edges), iterations)
-    return local_frame(edges.sparkSession, _rank_in_memory(head, iterations), _RANKS)
-
-
-def _rank_in_memory(edges: list[Row], iterations: int) -> list[tuple]:
-    if not edges:
-        return []
-    sources, targets, weights = zip(*edges, strict=True)
-    nodes = sorted({*sources, *targets})
-    number = {node: at for at, node in enumerate(nodes)}
-    source, target = (np.array([number[node] for node in ends]) for ends in (sources, targets))
-    outgoing, incoming = (np.bincount(end, weights, len(nodes)) for end in (source, target))
-    shares = np.array(weights) / outgoing[source]
-
-    scores = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(iterations):
-        received = np.bincount(target, scores[source] * shares, len(nodes))
-        stranded = scores[outgoing == 0].sum()
-        scores = (1 - DAMPING) / len(nodes) + DAMPING * (received + stranded / len(nodes))
-    return list(zip(nodes, map(int, incoming), map(int, outgoing), scores.tolist(), strict=True))
-
-
-def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
+    edges = checkpointed(edges.select(F.col("source").alias("node"), "target", "weight"))
     ends = stack(
         edges.select(F.col(end).alias("node"), F.col("weight").alias(way))
-        for end, way in (("target", "incoming"), ("source", "outgoing"))
+        for end, way in (("target", "incoming"), ("node", "outgoing"))
     )
     totals = [F.zeroifnull(F.sum(way)).alias(way) for way in ("incoming", "outgoing")]
     nodes = checkpointed(ends.groupBy("node").agg(*totals))
-    count = nodes.count()
 
-    ranks = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(iterations):
-        stranded = ranks.where(F.col("outgoing") == 0).agg(F.sum("score")).first()[0] or 0.0
-        received = (
-            edges.join(ranks.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("outgoing")).alias("received"))
-        )
-        score = (1 - DAMPING) / count + DAMPING * (F.zeroifnull("received") + stranded / count)
-        ranks = checkpointed(
-            nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
-        )
-    return ranks
+    # A link without a share leads from each node to itself, and carries its earlier walks along.
+    share = (DAMPING * F.col("weight") / F.col("outgoing")).alias("share")
+    loops = nodes.select("node", F.col("node").alias("target"))
+    links = checkpointed(stack([edges.join(nodes, "node").select("node", "target", share), loops]))
+
+    walked = nodes.select("node", F.array(F.lit(1.0)).alias("walks"))
+    earlier = F.max(F.when(F.col("share").isNull(), F.col("walks")))
+    arriving = F.zeroifnull(F.sum(F.col("share") * F.element_at("walks", -1)))
+    for step in range(1, iterations + 1):
+        by_target = walked.join(links, "node").groupBy(F.col("target").alias("node"))
+        walked = by_target.agg(F.array_append(earlier, arriving).alias("walks"))
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            walked = checkpointed(walked)
+
+    walks = [F.col("walks")[length] for length in range(iterations + 1)]
+    weights = _weights(walked.agg(*map(F.sum, walks)).first())
+    score = sum(weight * walk for weight, walk in zip(weights, walks, strict=True))
+    return nodes.join(walked, "node").select(*nodes.columns, score.alias("score"))
+
+
+def _weights(totals: Sequence[float | None]) -> list[float]:
+    """Each iteration lengthens all walks, and adds an even start that fills the sum up to 1."""
+    if totals[0] is None:
+        return [0.0] * len(totals)
+    weights: list[float] = []
+    for _ in totals:
+        passed_on = sum(weight * total for weight, total in zip(weights, totals[1:], strict=False))
+        weights.insert(0, (1 - passed_on) / totals[0])
+    return weights

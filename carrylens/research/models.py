@@ -28,8 +28,6 @@ from carrylens.sources.table import save
 
 log = logging.getLogger(__name__)
 
-# Beyond 10,000 % a year an APY is a fault of the data, and must not steer a least-squares fit.
-_PLAUSIBLE_APY = 100.0
 _RIDGE = 0.01
 
 _OWN_PAST = ("level", "previous_level", "day_mean")
@@ -59,7 +57,7 @@ def examples(funding: DataFrame, horizon_h: int) -> DataFrame:
 
     return (
         hourly_closes(funding)
-        .withColumns({"hour": steps_since_1970("hour_start", HOUR), "level": _clipped("apy_close")})
+        .withColumns({"hour": steps_since_1970("hour_start", HOUR), "level": F.col("apy_close")})
         .withColumns(
             {
                 "apy_actual": F.max("apy_close").over(by_hour.rangeBetween(horizon_h, horizon_h)),
@@ -81,7 +79,7 @@ def forecast_apy(
     The ``model``, its ``predictions`` and their ``quality``, beside that of forecasting no change,
     are saved in the new ``folder``. With nothing to learn from, no change is the forecast.
     """
-    labelled = examples(funding, horizon_h).withColumn("label", _clipped("apy_actual"))
+    labelled = examples(funding, horizon_h).withColumn("label", F.col("apy_actual"))
     with cached(labelled) as known:
         past, held_out = _split(known, now, horizon_h)
         model = _fit(LinearRegression(regParam=_RIDGE), past, _CONTEXT, folder)
@@ -147,10 +145,6 @@ def predict_persistence(
     return _report(predictions, quality, folder)
 
 
-def _clipped(apy: str) -> Column:
-    return F.greatest(F.lit(-_PLAUSIBLE_APY), F.least(F.lit(_PLAUSIBLE_APY), F.col(apy)))
-
-
 def _split(known: DataFrame, now: datetime | None, horizon_h: int) -> tuple[DataFrame, DataFrame]:
     cutoff = now_or_clock(now).replace(minute=0, second=0, microsecond=0) - DAY
     past = known.where(shifted("hour_start", horizon_h * HOUR) < cutoff)
@@ -164,9 +158,9 @@ def _fit(
         log.warning("no examples before the cutoff, so no model is fitted for %s", folder)
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = Pipeline(stages=[assembler, learner]).fit(past)
-    model.save(f"{folder}/model")
-    return model
+    Pipeline(stages=[assembler, learner]).fit(past).save(f"{folder}/model")
+    # A freshly fitted model holds on to its session, which can't always be sent to the tasks.
+    return PipelineModel.load(f"{folder}/model")
 
 
 def _report(predictions: DataFrame, quality: dict[str, float | None], folder: str) -> Study:

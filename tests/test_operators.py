@@ -176,9 +176,19 @@ def test_only_a_small_frame_is_pinned_locally(spark, limit, scan):
     assert sorted(values(fixed, "id")) == list(range(10))
 
 
-def test_page_rank_by_joins_agrees_with_page_rank_in_memory(spark):
-    links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 1), ("c", "sink", 1)]
+@pytest.mark.parametrize(
+    ("iterations", "scores"),
+    [
+        (0, [1 / 3, 1 / 3, 1 / 3]),
+        # All get 0.05 and 0.85 / 9 from c; b also gets 3/4 of a's, and c the rest and all of b's.
+        (1, [0.144444, 0.356944, 0.498611]),
+        # All get 0.05 and 0.85 * 0.498611 / 3 = 0.141273 from c; b and c as before.
+        (2, [0.191273, 0.283356, 0.525370]),
+    ],
+)
+def test_page_rank_of_a_small_graph(spark, iterations, scores):
+    links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2)]
     edges = local_frame(spark, links, columns(source=STRING, target=STRING, weight=BIGINT))
-    in_memory = page_rank(edges, iterations=3)
-    assert sum(values(in_memory, "score")) == pytest.approx(1)
-    assert_same_rows(page_rank(edges, iterations=3, max_local_edges=2), in_memory)
+    ranks = sorted(values(page_rank(edges, iterations=iterations)))
+    assert [rank[:3] for rank in ranks] == [("a", 0, 4), ("b", 3, 2), ("c", 3, 0)]
+    assert [rank[3] for rank in ranks] == pytest.approx(scores, abs=1e-6)

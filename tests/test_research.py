@@ -151,6 +151,14 @@ def test_the_forecast_beats_no_change_and_every_constant(spark, sample_dir, tmp_
     assert dict(values(spark.read.parquet(f"{tmp_path}/quality"))) == quality
 
 
+def test_the_forecast_follows_a_series_that_is_steadily_enormous(spark, sample_dir, tmp_path):
+    funding = read_funding(spark, sample_dir)
+    now = newest_tick(funding)
+    steady = [reading(now - timedelta(hours=hours), 175.2, "a", "HUGE") for hours in range(72)]
+    study = models.forecast_apy(funding.union(funding_of(spark, *steady)), str(tmp_path), now=now)
+    assert study.quality["mean_squared_error"] < study.quality["no_change_mean_squared_error"]
+
+
 def test_the_forecast_never_looks_ahead(spark, awkward_dir, tmp_path):
     funding = read_funding(spark, awkward_dir)
     now = newest_tick(funding)
