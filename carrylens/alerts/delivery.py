@@ -1,23 +1,31 @@
 """Sending the alerts in an outbox, with a receipt for every attempt."""
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrylens.alerts.outbox import ALERT_KEY
 from carrylens.functions.clock import utc_day
+from carrylens.operators.pairs import VENUE_PAIR
 from carrylens.schema import BIGINT, STRING, TIMESTAMP, columns
+from carrylens.session import checkpointed
 from carrylens.sources.days import touched_days
 from carrylens.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-SENT, FAILED, SKIPPED = "sent", "failed", "skipped"
+SENT, FAILED, SKIPPED, EXPIRED = "sent", "failed", "skipped", "expired"
+
+ALERTS_PER_CHUNK = 100
+
+# An alert that is revised to another pair of venues is news, although its time and symbol stay.
+_MESSAGE_KEY = [*ALERT_KEY, *VENUE_PAIR]
 
 # Takes a title, a message and a priority, and raises an error if they weren't delivered.
 type Sender = Callable[[str, str, int], None]
@@ -25,6 +33,8 @@ type Sender = Callable[[str, str, int], None]
 RECEIPTS = columns(
     alert_ts=TIMESTAMP,
     symbol_canonical=STRING,
+    short_venue=STRING,
+    long_venue=STRING,
     title=STRING,
     status=STRING,
     detail=STRING,
@@ -48,40 +58,59 @@ def deliver_alerts(
     *,
     max_attempts: int = 3,
     connections: int = 2,
+    alerts_per_chunk: int = ALERTS_PER_CHUNK,
+    expire_before: datetime | None = None,
 ) -> DataFrame:
     """Try once to send each alert that is still due, and return this run's receipts.
 
-    An alert is due until it has been sent or has failed ``max_attempts`` times. A failed send is
-    recorded and stops nothing. Without a sender, as when credentials are missing, alerts are
-    skipped and stay due. ``connections`` tasks send at once, to respect the service's limits.
-    Delivery is at least once: a task that is lost after sending will send again.
+    An alert is due, however old, until it has been sent or has failed ``max_attempts`` times. Only
+    if ``expire_before`` is given are older ones given up, with a receipt that says so. A failed
+    send is recorded and stops nothing. Without a sender, as when credentials are missing, alerts
+    are skipped and stay due. ``connections`` tasks send at once, to respect the service's limits.
+
+    Delivery is at least once. Receipts are committed after about every ``alerts_per_chunk``
+    alerts, so a stop or a lost task repeats only messages of the chunk that was under way.
     """
     days = touched_days(alerts, utc_day("alert_ts"))
     earlier, status = receipts.read_for_update(days), F.col("status")
-    so_far = earlier.groupBy(*ALERT_KEY).agg(
-        F.count_if(status == SENT).alias("earlier_sends"),
+    so_far = earlier.groupBy(*_MESSAGE_KEY).agg(
+        F.count_if(status.isin(SENT, EXPIRED)).alias("settled"),
         F.count_if(status == FAILED).alias("earlier_failures"),
     )
-    due = (
-        alerts.select(*ALERT_KEY, "title", "message", "priority")
-        .join(so_far, ALERT_KEY, "left")
-        .fillna(0, ["earlier_sends", "earlier_failures"])
-        .where((F.col("earlier_sends") == 0) & (F.col("earlier_failures") < max_attempts))
+    due = checkpointed(
+        alerts.groupBy(*_MESSAGE_KEY)
+        .agg(F.max(F.struct("priority", "title", "message")).alias("wording"))
+        .select(*_MESSAGE_KEY, "wording.*")
+        .join(so_far, _MESSAGE_KEY, "left")
+        .fillna(0, ["settled", "earlier_failures"])
+        .where((F.col("settled") == 0) & (F.col("earlier_failures") < max_attempts))
     )
+    run_id = uuid4().hex
+
+    def record(rows: DataFrame, outcome: Column | str, detail: Column | str) -> None:
+        stamps = {"run_id": F.lit(run_id), "attempted_at": F.lit(datetime.now(UTC))}
+        outcomes = rows.withColumns({"status": F.lit(outcome), "detail": F.lit(detail), **stamps})
+        receipts.commit(outcomes)
+
+    if expire_before is not None:
+        record(due.where(F.col("alert_ts") < expire_before), EXPIRED, "too old to act on")
+        due = due.where(F.col("alert_ts") >= expire_before)
     if send is None:
         log.warning("no credentials for the phone service, so alerts stay in the outbox")
-        outcomes = due.withColumns({"status": F.lit(SKIPPED), "detail": F.lit("no credentials")})
+        record(due, SKIPPED, "no credentials")
     else:
-        attempted = _attempt(due.repartition(connections, *ALERT_KEY), send)
-        outcome = F.when(F.isnull("detail"), SENT).otherwise(FAILED)
-        outcomes = attempted.withColumn("status", outcome)
-
-    run_id = uuid4().hex
-    stamps = {"run_id": F.lit(run_id), "attempted_at": F.lit(datetime.now(UTC))}
-    receipts.commit(outcomes.withColumns(stamps), batch=run_id)
+        for chunk in _chunks(due, alerts_per_chunk):
+            attempted = _attempt(chunk.repartition(connections, *_MESSAGE_KEY), send)
+            record(attempted, F.when(F.isnull("detail"), SENT).otherwise(FAILED), F.col("detail"))
     return receipts.read(days).where(F.col("run_id") == run_id).select(*RECEIPTS.names)
 
 
+def _chunks(due: DataFrame, size: int) -> list[DataFrame]:
+    """Deal all alerts out into parts of about the given size."""
+    count = math.ceil(due.count() / size)
+    return [due.where(F.pmod(F.xxhash64(*_MESSAGE_KEY), count) == part) for part in range(count)]
+
+
 def _attempt(due: DataFrame, send: Sender) -> DataFrame:
     """Send each alert from the executors, and add the error, if there was one, as ``detail``."""
 

@@ -1,12 +1,15 @@
 """Alerting over a folder of input tables, as of the newest tick and at default settings."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carrylens.alerts import delivery
 from carrylens.alerts.outbox import OPTIONAL_DETAILS, Outbox
 from carrylens.alerts.push import PhonePush
+from carrylens.config import Config
 from carrylens.radar.current import breakeven_epochs
-from carrylens.session import work_dir
+from carrylens.session import shared_dir, work_dir
 from carrylens.sources.inputs import Inputs
 
 
@@ -18,9 +21,16 @@ def breakeven_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox.post(breakeven_epochs(funding, now=now), now=now).drop(*OPTIONAL_DETAILS)
 
 
-def deliver_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Push the current alerts to the phone, given credentials, and list the outcomes."""
-    receipts = delivery.Receipts(spark, work_dir(spark, "receipts"))
+def deliver_alerts(
+    spark: SparkSession, tables_dir: str, *, data_dir: str | None = None
+) -> DataFrame:
+    """Push the current alerts to the phone, given credentials, and list the outcomes.
+
+    The receipts go to ``data_dir``, or else to a place in the shared folder that is the same for
+    every run on these tables, so a second run sends nothing again.
+    """
+    usual = f"{shared_dir(spark)}/carrylens-deliveries/{sha256(tables_dir.encode()).hexdigest()}"
+    receipts = delivery.Receipts(spark, Config(data_dir or usual).receipts_dir)
     alerts = breakeven_alerts(spark, tables_dir)
     outcomes = delivery.deliver_alerts(alerts, receipts, PhonePush.from_environment())
     return outcomes.drop("run_id", "attempted_at")

@@ -4,15 +4,16 @@ from unittest.mock import Mock
 from urllib.parse import parse_qs
 
 import pytest
+from pyspark.sql import functions as F
 
 from carrylens.alerts import push
 from carrylens.alerts.delivery import Receipts, deliver_alerts
-from carrylens.alerts.outbox import Outbox
+from carrylens.alerts.outbox import Outbox, as_alerts
 from carrylens.catalog import QUERIES
 from carrylens.radar.current import breakeven_epochs
 from carrylens.statements import expand
 from tests.compare import ask_duckdb, assert_same_rows
-from tests.rows import at, funding_of, reading, values
+from tests.rows import at, funding_of, reading, stopping_at_move, values
 
 NOW = at("12:00:00.123456")
 
@@ -25,6 +26,19 @@ def ranked(spark):
     return breakeven_epochs(funding_of(spark, *rows), now=NOW)
 
 
+@pytest.fixture
+def phone(tmp_path):
+    """A sender that adds each message to a file, and a way to read them all."""
+    file = tmp_path / "messages.txt"
+    file.touch()
+
+    def send(title: str, message: str, priority: int) -> None:
+        with file.open("a") as messages:
+            print(f"{title}: {message}", file=messages)
+
+    return send, lambda: file.read_text().splitlines()
+
+
 def test_alerts_are_the_quick_pairs_and_name_them(spark, sample_dir):
     alerts = QUERIES["breakeven_alerts"](spark, sample_dir)
     quick = """SELECT *, ${newest_tick} AS alert_ts, 0 AS priority
@@ -64,6 +78,47 @@ def test_delivery_waits_for_credentials_retries_failures_and_never_resends(spark
     assert phone.read_text() == "UP repays in 0.9 epochs\n"
 
 
+def test_an_alert_that_is_revised_to_another_pair_is_sent_again(spark, ranked, phone, tmp_path):
+    (send, received), receipts = phone, Receipts(spark, tmp_path / "receipts")
+    for short_venue in ("a", "c", "c", "a"):
+        pair = ranked.where("symbol_canonical = 'UP'").withColumn("short_venue", F.lit(short_venue))
+        deliver_alerts(as_alerts(pair, F.lit(at("12:00"))), receipts, send)
+    assert [message.partition(": ")[2] for message in received()] == [
+        "Go short on a and long on b.",
+        "Go short on c and long on b.",
+    ]
+
+
+def test_a_late_alert_is_sent_unless_it_is_told_to_expire(spark, ranked, phone, tmp_path):
+    (send, received), alerts = phone, Outbox(spark, tmp_path / "outbox").post(ranked, now=NOW)
+    strict = Receipts(spark, tmp_path / "strict")
+    expired = deliver_alerts(alerts, strict, send, expire_before=at("15:00"))
+    assert values(expired, "status") == ["expired", "expired"] and received() == []
+    assert deliver_alerts(alerts, strict, send).isEmpty()
+    deliver_alerts(alerts, Receipts(spark, tmp_path / "patient"), send)
+    assert len(received()) == 2
+
+
+def test_a_stop_repeats_only_the_chunk_that_was_under_way(spark, phone, tmp_path):
+    (send, received), receipts = phone, Receipts(spark, tmp_path / "receipts")
+    rows = [reading("12:00", apy, v, f"S{n}") for n in range(20) for v, apy in (("a", 3), ("b", 0))]
+    alerts = as_alerts(breakeven_epochs(funding_of(spark, *rows), now=NOW), F.lit(at("12:00")))
+    with stopping_at_move(4, into="_pending"):
+        deliver_alerts(alerts, receipts, send, alerts_per_chunk=5)
+    recorded = receipts.read().count()
+    assert 10 < recorded < 20 == len(received())
+    deliver_alerts(alerts, receipts, send, alerts_per_chunk=5)
+    assert len(received()) == 20 + (20 - recorded)
+
+
+def test_the_ready_made_delivery_sends_nothing_twice(spark, sample_dir, phone, monkeypatch):
+    send, received = phone
+    monkeypatch.setattr(push.PhonePush, "from_environment", lambda: send)
+    sent = QUERIES["deliver_alerts"](spark, sample_dir).count()
+    assert QUERIES["deliver_alerts"](spark, sample_dir).isEmpty()
+    assert len(received()) == sent > 0
+
+
 def test_the_phone_sender_needs_both_credentials_and_posts_a_form(monkeypatch):
     environment = {push.USER_KEY_VARIABLE: "made-up-user"}
     assert push.PhonePush.from_environment(environment) is None
