@@ -12,6 +12,14 @@ WIDE_SPREAD_APY = 0.5
 ALERT_MAX_EPOCHS = 3
 
 
+def checked_max_age(minutes: float) -> float:
+    """A maximum age that a user chose, unless it lies outside ``MAX_AGE_LIMITS_MIN``."""
+    least, most = MAX_AGE_LIMITS_MIN
+    if not least <= minutes <= most:
+        raise ValueError(f"max_age_min must be from {least} to {most}, not {minutes}")
+    return minutes
+
+
 @dataclass(frozen=True)
 class AnomalyRule:
     """A series is anomalous while its last ``persistence`` fresh rows are extreme and liquid."""
@@ -50,7 +58,10 @@ class Costs:
 
 @dataclass(frozen=True)
 class Config:
-    """One deployment: the folder that holds all its tables, its venues and its thresholds."""
+    """One deployment: the folder that holds all its tables, its venues and its thresholds.
+
+    The last three fields hold the rows of the small tables of the same names.
+    """
 
     data_dir: str
     venues: tuple[str, ...] = ()
@@ -60,11 +71,12 @@ class Config:
     anomaly: AnomalyRule = AnomalyRule()
     gates: SpreadGates = SpreadGates()
     costs: Costs = Costs()
+    venue_fees: tuple[tuple[str, float], ...] = ()
+    pair_costs: tuple[tuple[str, str, float], ...] = ()
+    interval_overrides: tuple[tuple[str, str, int], ...] = ()
 
     def __post_init__(self) -> None:
-        least, most = MAX_AGE_LIMITS_MIN
-        if not least <= self.max_age_min <= most:
-            raise ValueError(f"max_age_min must be from {least} to {most}, not {self.max_age_min}")
+        checked_max_age(self.max_age_min)
         if self.poll_interval_s <= 0:
             raise ValueError(f"poll_interval_s must be positive, not {self.poll_interval_s}")
 
@@ -75,11 +87,20 @@ class Config:
         venues = settings.pop("venues", None)
         if not venues or not isinstance(venues, list):
             raise ValueError("venues must list at least one venue, or every poll would be ignored")
+        fees, costs, overrides = (
+            settings.pop(name, {}).items()
+            for name in ("venue_fees", "pair_costs", "interval_overrides")
+        )
         return cls(
             venues=tuple(venues),
             anomaly=AnomalyRule(**settings.pop("anomaly", {})),
             gates=SpreadGates(**settings.pop("gates", {})),
             costs=Costs(**settings.pop("costs", {})),
+            venue_fees=tuple((venue, float(fee)) for venue, fee in fees),
+            pair_costs=tuple(
+                (short, long, float(bps)) for short, longs in costs for long, bps in longs.items()
+            ),
+            interval_overrides=tuple(_override(venue, **fields) for venue, fields in overrides),
             **settings,
         )
 
@@ -101,3 +122,7 @@ class Config:
     def receipts_dir(self) -> str:
         """Folder of the attempts to deliver alerts."""
         return self.path("receipts")
+
+
+def _override(venue: str, info_key: str, units_per_hour: int) -> tuple[str, str, int]:
+    return venue, info_key, int(units_per_hour)

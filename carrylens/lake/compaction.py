@@ -3,7 +3,6 @@
 import math
 from datetime import date, datetime
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import functions as F
 
@@ -15,7 +14,8 @@ from carrylens.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_PREFIX = "compacted"
+# A compacted day notes the names of its files, so that any later one stands out.
+_COMPACTED = "compacted"
 
 
 def compact_closed_days(
@@ -34,7 +34,7 @@ def compact_closed_days(
 
 
 def _has_loose_files(table: Table, day: date) -> bool:
-    return table.file_count(day) > table.file_count(day, rewritten_by=_PREFIX)
+    return not table.files(day).keys() <= table.notes(day, _COMPACTED)
 
 
 def _compact(table: Table, day: date, target_file_bytes: int) -> None:
@@ -44,12 +44,12 @@ def _compact(table: Table, day: date, target_file_bytes: int) -> None:
     """
     stored = table.read_for_update([day])
     by_size = math.ceil(table.folder.size(day_folder(day)) / target_file_bytes)
-    files = min(by_size, table.file_count(day))
+    files = min(by_size, len(table.files(day)))
     placed = stored.withColumn("_position", F.col("_metadata.row_index"))
+    ranges = placed.repartitionByRange(files, *table.best_order, "_position")
     table.commit(
-        placed.repartitionByRange(files, *table.best_order, "_position"),
-        batch=f"{_PREFIX}-{uuid4().hex}",
+        ranges.sortWithinPartitions(*table.best_order),
         replaces=stored,
-        order=table.best_order,
+        note=(_COMPACTED, None),
         inspect=partial(verify_copy, table, stored),
     )

@@ -1,77 +1,42 @@
 """A read-only copy of the history, kept up to date by transferring only the files it lacks."""
 
-from collections import Counter
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
 from carrylens.lake.verification import verify_copy
-from carrylens.operators.frames import stack
-from carrylens.sources.days import day_folder, folder_day
+from carrylens.session import concurrently
 from carrylens.sources.history import History
 
-FILES_PER_TRANSFER = 10_000
-
-# Each transfer notes which source files the mirror gained and lost, in the same commit as its rows.
-_GAINED, _LOST = "+", "-"
+# Each day of the mirror notes the source files whose rows it holds, in the commit of those rows.
+_LEDGER = "mirrored"
 
 
-def sync_mirror(
-    source: History, mirror: History, *, files_per_transfer: int = FILES_PER_TRANSFER
-) -> dict[date, int]:
-    """Bring the mirror up to date, and return the rows transferred for each day.
+def sync_mirror(source: History, mirror: History) -> dict[date, int]:
+    """Bring the mirror up to date, and return the rows transferred for each day that got any.
 
     New files are found by name, so late ones for old days are too. A day whose files the source
-    has replaced, by compaction or backfill, is replaced in the mirror as well. Every transfer is
-    verified and committed by itself, so an interrupted sync goes on where it stopped. The source
-    is only read.
+    has replaced, by compaction or backfill, is replaced in the mirror as well. Each day is listed
+    once, and is verified and committed by itself, so an interrupted sync goes on where it stopped.
+    The source is only read.
     """
     if not source.folder.exists():
         raise FileNotFoundError(f"there is no history at {source.folder.root}")
     mirror.finish_pending()
-    listed = source.files()
-    copied: Counter[date] = Counter()
-    while True:
-        files = _whereabouts(listed, mirror)
-        differing = files.where(F.col("in_source") != F.col("in_mirror"))
-        due = differing.orderBy("in_source", "file").take(files_per_transfer)
-        if rewritten_days := sorted({folder_day(row.file) for row in due if row.in_mirror}):
-            for day in rewritten_days:
-                of_day = files.where(F.col("file").startswith(f"{day_folder(day)}/")).collect()
-                copied.update(_transfer(source, mirror, of_day, mirror.read_for_update([day])))
-            continue
-        if due:
-            copied.update(_transfer(source, mirror, due))
-        if len(due) < files_per_transfer:
-            return dict(copied)
-
-
-def _whereabouts(listed: DataFrame, mirror: History) -> DataFrame:
-    """Every source file, past or present: is it ``in_source``, and are its rows ``in_mirror``?"""
-    note = F.col("value")
-    ledger = mirror.notes().select(
-        F.substr(note, F.lit(2)).alias("file"),
-        F.when(note.startswith(_GAINED), 1).otherwise(-1).alias("change"),
+    days = sorted({*source.days(), *mirror.days()})
+    copied = concurrently(source.spark, [partial(_sync_day, source, mirror, day) for day in days])
+    return {day: rows for day, rows in zip(days, copied, strict=True) if rows}
+
+
+def _sync_day(source: History, mirror: History, day: date) -> int:
+    files, held = source.files(day), mirror.notes(day, _LEDGER)
+    only_grew = bool(held) and held <= files.keys()
+    due = sorted(files.keys() - held if only_grew else files)
+    if only_grew and not due:
+        return 0
+    rows = source.read_files(files[name] for name in due)
+    return mirror.commit(
+        rows,
+        replaces=None if only_grew else mirror.read_for_update([day]),
+        note=(_LEDGER, due),
+        inspect=partial(verify_copy, mirror, rows),
     )
-    return (
-        stack([listed.withColumn("listed", F.lit(True)), ledger])
-        .groupBy("file")
-        .agg(
-            (F.count("listed") > 0).alias("in_source"),
-            (F.zeroifnull(F.sum("change")) > 0).alias("in_mirror"),
-        )
-    )
-
-
-def _transfer(
-    source: History, mirror: History, files: Sequence[Row], replaces: DataFrame | None = None
-) -> dict[date, int]:
-    gained = [row.file for row in files if row.in_source]
-    lost = [row.file for row in files if row.in_mirror]
-    note = [_GAINED + file for file in gained] + [_LOST + file for file in lost]
-    rows = source.read_paths(gained)
-    verify = partial(verify_copy, mirror, rows)
-    return mirror.commit(rows, replaces=replaces, note=note, inspect=verify)

@@ -22,7 +22,7 @@ HALF_A_DAY_MIN = 720
 def read_recent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the funding table into a partitioned history and read back its last twelve hours."""
     history = History(spark, work_dir(spark, "history"))
-    history.commit(read_funding(spark, tables_dir))
+    history.append(read_funding(spark, tables_dir))
     return history.recent(history.newest_tick(), HALF_A_DAY_MIN).select(
         "ts_utc",
         *SERIES,
@@ -36,7 +36,7 @@ def backfill_merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the raw feeds into a history of the funding table, and account for each day."""
     inputs = Inputs(spark, tables_dir)
     history = History(spark, work_dir(spark, "history"))
-    history.commit(inputs.read("funding"))
+    history.append(inputs.read("funding"))
     merged_keys = merge_backfill(history, canonicalize_feeds(inputs.feeds()))
     return (
         history.read()

@@ -1,18 +1,6 @@
 -- Totals of the history after the normalized feeds have been upserted into it.
-WITH target AS ${stored_rows},
-fetched AS (
-    SELECT DISTINCT ON (exchange, symbol_canonical, ts_utc) *
-    FROM ${canonicalize_feeds}
-    ORDER BY funding_rate DESC, funding_interval_h DESC),
-merged AS (
-    SELECT *, NULL AS replaced
-    FROM target ANTI JOIN fetched USING (exchange, symbol_canonical, ts_utc)
-    UNION ALL
-    SELECT *, true FROM fetched SEMI JOIN target USING (exchange, symbol_canonical, ts_utc)
-    UNION ALL
-    SELECT *, false FROM fetched ANTI JOIN target USING (exchange, symbol_canonical, ts_utc))
 SELECT ts_utc::DATE AS utc_day, exchange, count(*) AS rows_total,
        count(*) FILTER (NOT replaced) AS keys_inserted, count(*) FILTER (replaced) AS keys_replaced,
        sum(if(isfinite(apy_norm), abs(apy_norm), 0)) AS abs_apy_sum
-FROM merged
+FROM ${backfilled_rows}
 GROUP BY ALL

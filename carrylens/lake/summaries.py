@@ -1,5 +1,8 @@
 """Small tables that absorb each new batch, so that reports need not read the history again."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +17,7 @@ from carrylens.sources.table import Table
 # 2 ** 14 registers keep a sketch at 16 kB at most and its standard error at 0.8 %.
 _SKETCH_BITS = 14
 
-_DAILY_TOTALS = columns(
-    utc_day=DATE,
+TOTALS = columns(
     exchange=STRING,
     symbol_canonical=STRING,
     observations=BIGINT,
@@ -33,48 +35,55 @@ def abs_apy_sum() -> Column:
     return F.zeroifnull(F.sum(F.abs(finite("apy_norm")))).alias("abs_apy_sum")
 
 
+def series_totals(funding: DataFrame, period: Column) -> DataFrame:
+    """The ``TOTALS`` of the finite APYs of each series in each period."""
+    apy = F.col("apy_norm")
+    observation = F.struct(F.col("ts_utc").alias("last_ts"), apy.alias("apy_last"))
+    return (
+        funding.where(is_finite(apy))
+        .groupBy("symbol_canonical", "exchange", period)
+        .agg(
+            F.count("*").alias("observations"),
+            F.count_if(F.abs(apy) >= EXTREME_APY).alias("anomalous"),
+            F.min(apy).alias("apy_min"),
+            F.max(apy).alias("apy_max"),
+            abs_apy_sum(),
+            F.max(observation).alias("last"),
+        )
+    )
+
+
+def _by_day(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("symbol_canonical", "exchange", "utc_day").agg(
+        F.sum("observations").alias("observations"),
+        F.sum("anomalous").alias("anomalous"),
+        F.sum("abs_apy_sum").alias("abs_apy_sum"),
+        F.min("apy_min").alias("apy_min"),
+        F.max("apy_max").alias("apy_max"),
+        F.max("last").alias("last"),
+    )
+
+
 class DailySummary:
     """One row per UTC day and series. Any split and order of batches gives the same table."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = Table(spark, root, _DAILY_TOTALS, "utc_day")
+        self.table = Table(spark, root, columns(columns(utc_day=DATE), TOTALS), "utc_day")
 
     def merge(self, funding: DataFrame, *, batch: str) -> None:
         """Fold a batch into the days that it touches, unless a batch of this name is already in."""
         if self.table.has_committed(batch):
             return
-        key, apy = ["symbol_canonical", "exchange", "utc_day"], F.col("apy_norm")
-        observation = F.struct(F.col("ts_utc").alias("last_ts"), apy.alias("apy_last"))
-        additions = (
-            funding.where(is_finite(apy))
-            .withColumn("utc_day", utc_day("ts_utc"))
-            .groupBy(*key)
-            .agg(
-                F.count("*").alias("observations"),
-                F.count_if(F.abs(apy) >= EXTREME_APY).alias("anomalous"),
-                F.min(apy).alias("apy_min"),
-                F.max(apy).alias("apy_max"),
-                abs_apy_sum(),
-                F.max(observation).alias("last"),
-            )
-        )
-        with cached(additions) as new:
+        with cached(series_totals(funding, utc_day("ts_utc").alias("utc_day"))) as new:
             stored = self.table.read_for_update(touched_days(new, "utc_day"))
-            totals = (
-                stored.select(*new.columns)
-                .unionByName(new)
-                .groupBy(*key)
-                .agg(
-                    F.sum("observations").alias("observations"),
-                    F.sum("anomalous").alias("anomalous"),
-                    F.sum("abs_apy_sum").alias("abs_apy_sum"),
-                    F.min("apy_min").alias("apy_min"),
-                    F.max("apy_max").alias("apy_max"),
-                    F.max("last").alias("last"),
-                )
-            )
+            totals = _by_day(stored.select(*new.columns).unionByName(new))
             self.table.commit(self.table.clustered(totals), batch=batch, replaces=stored)
 
+    def restate(self, days: Sequence[date], parts: DataFrame, *, batch: str) -> None:
+        """Replace some days by the sums of partial totals that cover them wholly."""
+        stored = self.table.read_for_update(days)
+        self.table.commit(self.table.clustered(_by_day(parts)), batch=batch, replaces=stored)
+
     def read(self) -> DataFrame:
         """Counts, extremes, mean and last value of the finite APYs of each day and series."""
         return self.table.read().select(

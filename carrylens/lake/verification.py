@@ -20,15 +20,14 @@ class _Digest(NamedTuple):
     hash_sum: int
 
 
-def verify_copy(table: Table, original: DataFrame, copy: DataFrame) -> dict[date, int]:
-    """Return the rows per day of a copy, after comparing each day's count and checksums."""
+def verify_copy(table: Table, original: DataFrame, copy: DataFrame) -> None:
+    """Raise ``CopyMismatch`` unless each day has the same count and checksums in both."""
     expected, found = concurrently(
         table.spark, [lambda: _digests(table, original), lambda: _digests(table, copy)]
     )
     differing = sorted(day for day in expected | found if expected.get(day) != found.get(day))
     if differing:
         raise CopyMismatch(f"the copy differs on {', '.join(map(str, differing))}")
-    return {day: digest.rows for day, digest in found.items()}
 
 
 def _digests(table: Table, rows: DataFrame) -> dict[date, _Digest]:

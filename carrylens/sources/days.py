@@ -1,7 +1,7 @@
 """The ``year=YYYY/month=MM/day=DD`` layout, and which part of it a batch of rows touches."""
 
 from collections.abc import Iterable, Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime, timedelta
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -10,13 +10,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrylens.functions.clock import DAY, MINUTE, floor_to, from_micros
+from carrylens.functions.clock import (
+    DAY,
+    MICROSECOND,
+    MINUTE,
+    UNIX_EPOCH,
+    from_micros,
+    steps_since_1970,
+)
 from carrylens.schema import INT, columns
 
 DAY_PARTS = columns(year=INT, month=INT, day=INT)
 ANY_DAY_FOLDER = "year=*/month=*/day=*"
 
-_SLOT = 5 * MINUTE
+# The grain at which writers tell which times they touched.
+SLOT = 5 * MINUTE
+
 _MAX_SPANS = 48
 
 
@@ -31,12 +40,10 @@ class Span(NamedTuple):
         first, last = self.start.date(), self.end.date()
         return [first + offset * DAY for offset in range((last - first).days + 1)]
 
-    def whole_days(self) -> "Span":
-        """The span widened to the midnights around it."""
-        return Span(
-            datetime.combine(self.start.date(), time.min, UTC),
-            datetime.combine(self.end.date(), time.max, UTC),
-        )
+    def widened(self, step: timedelta) -> "Span":
+        """The whole steps, such as hours or UTC days, that the span touches."""
+        start, end = (moment - (moment - UNIX_EPOCH) % step for moment in self)
+        return Span(start, end + step - MICROSECOND)
 
 
 def day_folder(day: date) -> str:
@@ -49,6 +56,26 @@ def folder_day(path: str) -> date:
     return date(*(int(part.partition("=")[2]) for part in path.split("/")[:3]))
 
 
+def day_parts(day: Column, *, padded: bool = False) -> dict[str, Column]:
+    """The year, month and day of a date: as numbers, or padded as in the names of folders."""
+    parts = {"year": (F.year(day), 4), "month": (F.month(day), 2), "day": (F.dayofmonth(day), 2)}
+    return {
+        name: F.lpad(number.cast("string"), digits, "0") if padded else number
+        for name, (number, digits) in parts.items()
+    }
+
+
+def slot_number(ts: Column | str) -> Column:
+    """The number of the slot that a time lies in."""
+    return steps_since_1970(ts, SLOT)
+
+
+def slots_of_day(day: date) -> range:
+    """The numbers of all the slots of a UTC day."""
+    first = (day - UNIX_EPOCH.date()) // SLOT
+    return range(first, first + DAY // SLOT)
+
+
 def partition_day() -> Column:
     """The date of the folder that a row was read from."""
     return F.make_date(*DAY_PARTS.names)
@@ -67,7 +94,7 @@ def touched_spans(rows: DataFrame, ts: Column | str) -> list[Span]:
     from one row per touched five minutes.
     """
     micros = F.unix_micros(ts)
-    by_slot = rows.groupBy(floor_to(ts, _SLOT)).agg(F.min(micros), F.max(micros))
+    by_slot = rows.groupBy(slot_number(ts)).agg(F.min(micros), F.max(micros))
     slots = sorted(
         Span(from_micros(first), from_micros(last)) for _, first, last in by_slot.collect()
     )
@@ -76,7 +103,7 @@ def touched_spans(rows: DataFrame, ts: Column | str) -> list[Span]:
     pauses = [(slots[at].start - slots[at - 1].end, at) for at in range(1, len(slots))]
     covered, cuts = slots[-1].end - slots[0].start, [0, len(slots)]
     for pause, at in sorted(pauses, reverse=True)[: _MAX_SPANS - 1]:
-        if pause <= max(_SLOT, covered / _MAX_SPANS):
+        if pause <= max(SLOT, covered / _MAX_SPANS):
             break
         cuts.append(at)
         covered -= pause

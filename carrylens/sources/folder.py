@@ -1,20 +1,26 @@
-"""File names and renames on whatever file system Spark is configured for."""
+"""File names and renames on whatever file system Spark is configured for.
+
+PySpark has no public way to list or rename files, so this module alone talks to Hadoop's API.
+"""
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from posixpath import basename, join
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from carrylens.session import work_dir
+from carrylens.session import shared_dir
 
 
 class Folder:
     """A folder on a Hadoop file system. All paths given and returned are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._hadoop_path(str(root))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(location).toString()
@@ -28,14 +34,14 @@ class Folder:
         return self._fs.exists(self._at(path))
 
     def find(self, pattern: str) -> list[str]:
-        """The sorted paths that match a glob."""
-        depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._at(pattern)) or []
-        return sorted(last_segments(match.getPath().toString(), depth) for match in matches)
-
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob."""
-        return len(self._fs.globStatus(self._at(pattern)) or [])
+        """The sorted paths that match a glob. They cross from the JVM as a single text."""
+        matches = self._fs.globStatus(self._at(pattern))
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        braced = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        urls = braced[1:-1].split(f",{self.root.partition(':')[0]}:")
+        return sorted(last_segments(url, pattern.count("/") + 1) for url in urls)
 
     def size(self, path: str) -> int:
         """The bytes stored at or below a path."""
@@ -56,6 +62,15 @@ class Folder:
         if not self._fs.exists(destination):
             raise OSError(f"cannot move {self.url(source)} to {self.url(target)}") from cause
 
+    def merge(self, source: str, target: str) -> None:
+        """Move the files of a folder into another: in one rename, if that doesn't exist yet."""
+        if self.exists(source):
+            self.move(source, target)
+        # If another writer creates the target at that very moment, the source lands inside it.
+        for left in (source, join(target, basename(source))) if target else (source,):
+            for file in self.find(join(left, "*")):
+                self.move(file, join(target, basename(file)))
+
     def write_lines(self, path: str, lines: Iterable[str]) -> None:
         """Create a small text file; it must not exist yet."""
         stream = self._fs.create(self._at(path), False)
@@ -74,19 +89,26 @@ class Folder:
         finally:
             stream.close()
 
+    @contextmanager
+    def scratch(self, prefix: str) -> Iterator[str]:
+        """Make a folder with a new name for a block, and remove it again when the block ends."""
+        made = f"{prefix}{uuid4().hex}"
+        self._fs.mkdirs(self._at(made))
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._at(made), True)
+
     def _at(self, path: str) -> JavaObject:
         return self._hadoop_path(self.url(path))
 
 
 @contextmanager
 def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
-    """Make a new folder in the shared folder for a block, and remove it when the block ends."""
-    made = Folder(spark, work_dir(spark, name))
-    made._fs.mkdirs(made._at(""))
-    try:
-        yield made.root
-    finally:
-        made._fs.delete(made._at(""), True)
+    """The address of a new folder in the shared folder, which lasts as long as a block."""
+    shared = Folder(spark, shared_dir(spark))
+    with shared.scratch(f"carrylens/{name}-") as made:
+        yield shared.url(made)
 
 
 def last_segments(path: str, count: int) -> str:

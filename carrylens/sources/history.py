@@ -22,12 +22,8 @@ class History(Table):
         self.best_order = (*SERIES, "ts_utc")
 
     def append(self, rows: DataFrame, *, batch: str | None = None) -> int:
-        """Add rows as they are, repeats included, and return how many were written.
-
-        Earlier files stay untouched. An empty batch writes no data file, and neither does one
-        whose name has been used before.
-        """
-        written = self.commit(rows, batch=batch, inspect=DataFrame.count) or 0
+        """Add rows, and report how many. An empty batch writes no data file."""
+        written = super().append(rows, batch=batch)
         log.info("appended %d rows to %s", written, self.folder.root)
         return written
 

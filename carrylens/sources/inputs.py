@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from carrylens import schema
+from carrylens.config import Config
 from carrylens.operators.frames import MAX_LOCAL_ROWS, local_frame
 from carrylens.operators.series import newest_tick
 from carrylens.sources.days import ANY_DAY_FOLDER
@@ -86,10 +87,14 @@ class Inputs:
 
     def enabled_venues(self) -> tuple[str, ...]:
         """The venues that are switched on, as the list that a ``Config`` holds."""
-        enabled = self.read("venues").where("enabled").select("exchange").take(MAX_LOCAL_ROWS + 1)
-        if len(enabled) > MAX_LOCAL_ROWS:
-            raise ValueError(f"{self.path('venues')} is too large to be a list of venues")
-        return tuple(sorted(row.exchange for row in enabled))
+        return tuple(sorted(venue for venue, enabled, *_ in self.settings("venues") if enabled))
+
+    def settings(self, name: str) -> tuple[tuple, ...]:
+        """The rows of one of the small tables, as a ``Config`` holds them."""
+        rows = self.read(name).take(MAX_LOCAL_ROWS + 1)
+        if len(rows) > MAX_LOCAL_ROWS:
+            raise ValueError(f"{self.path(name)} is too large to be a table of settings")
+        return tuple(map(tuple, rows))
 
     def _history(self, name: str) -> History | None:
         if name != "funding":
@@ -102,3 +107,8 @@ class Inputs:
 def read_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The funding table of a folder of input tables."""
     return Inputs(spark, tables_dir).read("funding")
+
+
+def configured(spark: SparkSession, config: Config, name: str) -> DataFrame:
+    """A deployment's ``venue_fees``, ``pair_costs`` or ``interval_overrides`` as a table."""
+    return local_frame(spark, getattr(config, name), SCHEMAS[name])

@@ -32,22 +32,30 @@ class RevisedTable:
         """Every revision ever written: a key's values, their ``revision`` and ``withdrawn``."""
         return self.log.read().select(*self.log.schema.names)
 
-    def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose time lies in the spans."""
-        logged = self.log.read() if spans is None else self.log.read_spans(spans)
-        latest = self._revisions(logged).groupBy(*self.key).agg(F.max("old").alias("old"))
+    def read(
+        self, spans: Sequence[Span] | None = None, *, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows: all, or those in the spans that match a row of key parts ``among``."""
+        latest = self._revisions(spans, among).groupBy(*self.key).agg(F.max("old").alias("old"))
         standing = latest.where(~F.col("old.withdrawn")).select(*self.key, "old.content.*")
         return standing.select(*self.schema.names)
 
-    def revise(self, spans: Sequence[Span], rows: DataFrame, *, batch: str | None = None) -> None:
-        """Make ``rows`` the content of the spans: add new keys, correct some, withdraw the rest.
+    def revise(
+        self,
+        spans: Sequence[Span],
+        rows: DataFrame,
+        *,
+        among: DataFrame | None = None,
+        batch: str | None = None,
+    ) -> None:
+        """Make ``rows`` what ``read`` gives: add new keys, correct some, withdraw the rest.
 
-        All revisions of a key must have their time either inside the spans or outside them.
+        Revisions whose time lies outside the spans are neither seen nor changed.
         """
         self.log.finish_pending()
         proposed = rows.select(*self.key, F.struct(*self._values).alias("new"))
         compared = (
-            stack([self._revisions(self.log.read_spans(spans)), proposed])
+            stack([self._revisions(spans, among), proposed])
             .groupBy(*self.key)
             .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         )
@@ -60,6 +68,9 @@ class RevisedTable:
         )
         self.log.commit(self.log.clustered(differences), batch=batch)
 
-    def _revisions(self, logged: DataFrame) -> DataFrame:
+    def _revisions(self, spans: Sequence[Span] | None, among: DataFrame | None) -> DataFrame:
+        logged = self.log.read() if spans is None else self.log.read_spans(spans)
+        if among is not None:
+            logged = logged.join(among, among.columns, "left_semi")
         content = F.struct(*self._values).alias("content")
         return logged.select(*self.key, F.struct("revision", "withdrawn", content).alias("old"))

@@ -1,47 +1,46 @@
-"""Plain Parquet folders that jobs can append to and rewrite without fearing a stop.
+"""Plain Parquet folders, with a small guard for the two writes that a stop could spoil.
 
-Spark writes a batch aside, under ``_staging``. Renaming that folder into ``_pending`` commits it;
-its files are then moved into place and the folder is kept under ``_commits`` as a receipt. A stop
-before the rename changes nothing, and after it the next writer finishes the moves. A batch whose
-name already has a receipt is skipped, which makes reruns and replayed micro-batches harmless.
+A plain append is left to Spark. A batch that must go in only once, and a rewrite, are written
+aside and committed by renaming that folder into ``_pending``. Their day folders are then swapped
+into place. After a stop the next writer finishes the swap, and until then readers look the files
+up where they lie. Replaced files are kept under ``_superseded``.
 
-Files that a batch replaces are kept under ``_superseded``; nothing is ever deleted. Readers need
-none of this, since Parquet tools skip folders that start with an underscore.
+Every write leaves a receipt under ``_commits``, which lists the times that it touched.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from posixpath import basename, dirname, join
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
+from weakref import WeakValueDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carrylens.functions.clock import utc_day
 from carrylens.operators.frames import local_frame
-from carrylens.schema import DATE, STRING, columns, conform
-from carrylens.session import concurrently, millisecond_parquet
+from carrylens.schema import DATE, TIMESTAMP, columns, conform
+from carrylens.session import concurrently, millisecond_parquet, using_setting
 from carrylens.sources.days import (
     ANY_DAY_FOLDER,
     DAY_PARTS,
     Span,
     day_folder,
+    day_parts,
     days_of,
     folder_day,
-    touched_spans,
+    slot_number,
+    slots_of_day,
     within,
 )
 from carrylens.sources.folder import Folder, last_segments
 
-# Staged rows are split by one date, which is far cheaper per row than three padded numbers.
-_STAGED_DAY = "staged_day"
-
-# A file's name tells whether it brought new rows or took the place of other files.
-_ADDED, _REWRITTEN = "added", "rewritten"
-NOT_REWRITTEN_GLOB = f"[^{_REWRITTEN[0]}]*"
+RECEIPTS_DIR = "_commits"
 
 # Prices and liquidity hardly ever repeat, so building dictionaries for them only slows a write.
 _PARQUET_OPTIONS = {"compression": "zstd"} | {
@@ -49,14 +48,17 @@ _PARQUET_OPTIONS = {"compression": "zstd"} | {
     for name in ("mark_price", "index_price", "open_interest_usd", "volume_24h_usd")
 }
 
-_publishing = Lock()
+# A task that meets no more days than this writes them side by side instead of sorting its rows.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "20")
+
+_locks: WeakValueDictionary[str, Lock] = WeakValueDictionary()
 
 
 class Table:
     """A folder of zstd Parquet files, partitioned by the UTC day of ``day_of`` if that is given.
 
-    Any number of jobs may append at once, but only one at a time may replace a given file.
-    ``best_order`` is the order that suits the table's readers, into which compaction sorts it.
+    Processes that append at the same time must name their batches, and only one at a time may
+    replace a given day. ``best_order`` suits the table's readers; compaction sorts by it.
     """
 
     def __init__(
@@ -67,42 +69,53 @@ class Table:
         self.schema = schema
         self.day_of = day_of
         self.best_order: tuple[str, ...] = (day_of,) if day_of else ()
-        self._staged_files = f"{_STAGED_DAY}=*/*.parquet" if day_of else "*.parquet"
-        self._depth = len(DAY_PARTS) + 1 if day_of else 1
+        self._lock = _locks.setdefault(self.folder.root, Lock())
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
-        return sorted(map(folder_day, self.folder.find(ANY_DAY_FOLDER)))
+        on_their_way = [part for plan in self._pending().values() for part in plan["parts"]]
+        return sorted(set(map(folder_day, self.folder.find(ANY_DAY_FOLDER) + on_their_way)))
 
-    def file_count(self, day: date, *, rewritten_by: str | None = None) -> int:
-        """The number of a day's data files, or of those rewritten by batches with this prefix."""
-        prefix = "" if rewritten_by is None else f"{_REWRITTEN}-{rewritten_by}"
-        return self.folder.count(f"{day_folder(day)}/{prefix}*.parquet")
+    def files(self, day: date) -> dict[str, str]:
+        """The path of each of a day's data files, by its name. None is opened."""
+        return self._files(day_folder(day), self._pending())
 
-    def files(self) -> DataFrame:
-        """The relative path of every data file, as a column named ``file``. None is opened."""
-        found = self.spark.read.load(self.folder.root, "binaryFile", pathGlobFilter="*.parquet")
-        return found.select(F.substring_index("path", "/", -self._depth).alias("file"))
+    def notes(self, day: date, name: str) -> set[str]:
+        """The lines noted under a name by the commits to a day since it was last replaced."""
+        notes = self.folder.find(f"{day_folder(day)}/_{name}-*")
+        return {line for note in notes for line in self.folder.read_lines(note)}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some days, in which case no other day is even listed.
 
         A partitioned table adds ``year``, ``month`` and ``day``. A missing folder has no rows.
         """
-        folders = [""] if days is None else map(day_folder, days)
-        return self.read_paths([folder for folder in folders if self.folder.exists(folder)])
+        pending = self._pending()
+        if pending and self.day_of and days is None:
+            days = self.days()
+        parts = [""] if days is None else list(map(day_folder, days))
+        moving = [part for part in parts if any(part in plan["parts"] for plan in pending.values())]
+        settled = [part for part in parts if part not in moving and self.folder.exists(part)]
+
+        found = [file for part in moving for file in self._files(part, pending).values()]
+        if not settled:
+            return self.read_files(found)
+        schema = columns(self.schema, DAY_PARTS) if self.day_of else self.schema
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.root)
+        rows = reader.parquet(*map(self.folder.url, settled))
+        return rows.unionByName(self.read_files(found)) if found else rows
 
     def read_spans(self, spans: Sequence[Span]) -> DataFrame:
         """The rows whose ``day_of`` time lies in any of the spans."""
         return self.read(days_of(spans)).where(within(self.day_of, spans))
 
-    def read_paths(self, paths: Sequence[str]) -> DataFrame:
-        """The rows of the given files or folders."""
-        schema = columns(self.schema, DAY_PARTS) if self.day_of else self.schema
-        if not paths:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.root)
-        return reader.parquet(*map(self.folder.url, paths))
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """The rows of the given files."""
+        if urls := list(map(self.folder.url, paths)):
+            rows = self.spark.read.schema(self.schema).parquet(*urls)
+        else:
+            rows = local_frame(self.spark, [], self.schema)
+        return rows.withColumns(day_parts(self.row_day())) if self.day_of else rows
 
     def read_for_update(self, days: Iterable[date] | None = None) -> DataFrame:
         """Like ``read``, for a job that goes on to write. Interrupted commits are finished first.
@@ -110,71 +123,74 @@ class Table:
         The files are named one by one, so Spark can't answer from an older cache of the folder.
         """
         self.finish_pending()
-        if not self.day_of:
-            return self.read_paths(self.folder.find("*.parquet"))
-        folders = [ANY_DAY_FOLDER] if days is None else map(day_folder, days)
-        listings = [self.folder.find(f"{folder}/*.parquet") for folder in folders]
-        return self.read_paths([file for listing in listings for file in listing])
-
-    def notes(self) -> DataFrame:
-        """The ``note`` lines of all commits, as a column named ``value``."""
-        notes = [self.folder.url(note) for note in self.folder.find("_commits/*/note")]
-        if not notes:
-            return local_frame(self.spark, [], columns(value=STRING))
-        return self.spark.read.text(notes)
+        everything = ANY_DAY_FOLDER if self.day_of else ""
+        parts = [everything] if days is None else map(day_folder, days)
+        listings = (self.folder.find(join(part, "*.parquet")) for part in parts)
+        return self.read_files(file for listing in listings for file in listing)
 
     def has_committed(self, batch: str) -> bool:
         """Whether a batch of this name is in the table."""
         self.finish_pending()
-        return self.folder.exists(f"_commits/{batch}")
+        return self.folder.exists(f"{RECEIPTS_DIR}/{batch}")
+
+    def append(self, rows: DataFrame, *, batch: str | None = None) -> int:
+        """Add rows as they are, repeats included, and return how many were written.
 
-    def commit[Outcome](
+        Earlier files stay untouched. With a ``batch`` name the rows are added by ``commit``.
+        """
+        if batch is not None:
+            return self.commit(rows, batch=batch)
+        with self._lock:
+            count, slots = self._write(rows, self.folder.root)
+        if count:
+            self._issue_receipt(uuid4().hex, slots)
+        return count
+
+    def commit(
         self,
         rows: DataFrame,
         *,
         batch: str | None = None,
         replaces: DataFrame | None = None,
-        order: Sequence[str] = (),
-        note: Sequence[str] = (),
-        inspect: Callable[[DataFrame], Outcome] | None = None,
-    ) -> Outcome | None:
-        """Add rows to the table, all of them or none.
+        note: tuple[str, Iterable[str] | None] | None = None,
+        inspect: Callable[[DataFrame], object] | None = None,
+    ) -> int:
+        """Add rows to the table, all of them or none, and return how many were written.
 
         batch
             A name made of letters, digits and ``-_.`` under which the rows are added only once.
         replaces
             What ``read_for_update`` returned: exactly those files give way to the new rows.
-        order
-            Columns to sort each file by.
         note
-            Lines of text to keep with the receipt.
+            A name, and lines to keep under it with each day; None stands for its new files' names.
         inspect
             Is shown the rows as written, before anything changes, and may raise to refuse them.
-            Its result is returned, unless the batch was skipped.
         """
         batch = batch or uuid4().hex
         if not batch[0].isalnum() or not all(c.isalnum() or c in "-_." for c in batch):
             raise ValueError(f"{batch!r} cannot name a batch")
         if self.has_committed(batch):
-            return None
-
-        staging = f"_staging/{uuid4().hex}"
-        staged = self.folder.url(f"{staging}/rows")
-        self._write(conform(rows, self.schema), staged, order)
-        outcome = inspect(self.spark.read.schema(self.schema).parquet(staged)) if inspect else None
-        if replaces is not None:
-            self.folder.write_lines(f"{staging}/replaces", self._files_behind(replaces))
-        if note:
-            self.folder.write_lines(f"{staging}/note", note)
-        self.folder.move(staging, f"_pending/{batch}")
+            return 0
+
+        with self.folder.scratch("_staging/") as staging:
+            staged = Table(self.spark, self.folder.url(f"{staging}/rows"), self.schema, self.day_of)
+            count, slots = self._write(rows, staged.folder.root)
+            if inspect:
+                inspect(staged.read())
+            parts = {} if replaces is None else self._files_behind(replaces)
+            if not count and not parts:
+                return 0
+            slots += [slot for part in parts if part for slot in slots_of_day(folder_day(part))]
+            for part in staged.folder.find(ANY_DAY_FOLDER) if self.day_of else [""]:
+                parts.setdefault(part, [])
+                if note:
+                    lines = staged._files(part, {}) if note[1] is None else note[1]
+                    staged.folder.write_lines(join(part, f"_{note[0]}-{batch}"), lines)
+            plan = json.dumps({"parts": parts, "slots": slots})
+            self.folder.write_lines(f"{staging}/plan", [plan])
+            self.folder.move(staging, f"_pending/{batch}")
         self.finish_pending()
-        return outcome
-
-    def add_and_locate(self, rows: DataFrame, *, batch: str) -> list[Span]:
-        """Commit a batch and return the spans that it touches, even if it was in already."""
-        locate = partial(touched_spans, ts=self.day_of)
-        spans = self.commit(rows, batch=batch, inspect=locate)
-        return locate(rows) if spans is None else spans
+        return count
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
@@ -182,9 +198,12 @@ class Table:
 
     def finish_pending(self) -> None:
         """Finish the commits that a stopped writer left halfway."""
-        with _publishing:
-            for pending in self.folder.find("_pending/*"):
-                self._publish(last_segments(pending, 1))
+        with self._lock:
+            for batch, plan in self._pending().items():
+                for part, replaced in plan["parts"].items():
+                    self._swap(batch, part, set(replaced))
+                self._issue_receipt(batch, plan["slots"])
+                self.folder.move(f"_pending/{batch}", f"_superseded/{batch}/_plan")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows, by day if there are days, into few files; Spark splits what is too large."""
@@ -197,38 +216,65 @@ class Table:
         stamp = F.coalesce(self.day_of, F.raise_error(f"{self.day_of} must not be null"))
         return stamp if self.schema[self.day_of].dataType == DATE else utc_day(stamp)
 
-    def _write(self, rows: DataFrame, url: str, order: Sequence[str]) -> None:
-        partition = {_STAGED_DAY: self.row_day()} if self.day_of else {}
-        laid_out = rows.withColumns(partition)
-        if order:
-            laid_out = laid_out.sortWithinPartitions(*partition, *order)
-        with millisecond_parquet(rows.sparkSession):
-            laid_out.write.options(**_PARQUET_OPTIONS).partitionBy(*partition).parquet(url)
-
-    def _files_behind(self, rows: DataFrame) -> list[str]:
-        files = [last_segments(unquote(url), self._depth) for url in rows.inputFiles()]
-        for file in files:
-            if not self.folder.exists(file):
-                raise OSError(f"{self.folder.url(file)} was replaced by another job meanwhile")
-        return files
-
-    def _publish(self, batch: str) -> None:
-        pending = f"_pending/{batch}"
-        replaced = self.folder.read_lines(f"{pending}/replaces")
-        kind = _REWRITTEN if replaced else _ADDED
-        for staged in self.folder.find(f"{pending}/rows/{self._staged_files}"):
-            *partition, name = staged.removeprefix(f"{pending}/rows/").split("/")
-            folders = [day_folder(date.fromisoformat(part.partition("=")[2])) for part in partition]
-            self.folder.move(staged, "/".join([*folders, f"{kind}-{batch}-{name}"]))
-        for file in replaced:
-            self.folder.move(file, f"_superseded/{batch}/{file}")
-        self.folder.move(pending, f"_commits/{batch}")
+    def _write(self, rows: DataFrame, url: str) -> tuple[int, list[int]]:
+        """Let Spark append rows to a folder. Returns their count and the slots of their times."""
+        spark, seen, metrics = rows.sparkSession, Observation(), [F.count("*").alias("count")]
+        if self.day_of and self.schema[self.day_of].dataType == TIMESTAMP:
+            metrics.append(F.collect_set(slot_number(self.day_of)).alias("slots"))
+        folders = day_parts(self.row_day(), padded=True) if self.day_of else {}
+        laid_out = conform(rows, self.schema).observe(seen, *metrics).withColumns(folders)
+        with millisecond_parquet(spark), using_setting(spark, *_OPEN_FILES):
+            laid_out.write.options(**_PARQUET_OPTIONS).parquet(url, "append", list(folders))
+        totals = seen.get
+        return totals["count"], list(totals.get("slots", ()))
+
+    def _pending(self) -> dict[str, dict]:
+        plans = {path: self.folder.read_lines(path) for path in self.folder.find("_pending/*/plan")}
+        return {path.split("/")[1]: json.loads(lines[0]) for path, lines in plans.items() if lines}
+
+    def _files(self, part: str, pending: Mapping[str, dict]) -> dict[str, str]:
+        """The files that a day, or the whole of a flat table, has once the commits are through."""
+        places, replaced = [part], set()
+        for batch, plan in pending.items():
+            places = [join("_pending", batch, "rows", part), *places]
+            places.append(join("_superseded", batch, part))
+            replaced.update(plan["parts"].get(part, ()))
+        found = (file for place in places for file in self.folder.find(join(place, "*.parquet")))
+        return {basename(file): file for file in found if basename(file) not in replaced}
+
+    def _files_behind(self, rows: DataFrame) -> dict[str, list[str]]:
+        parts: dict[str, list[str]] = {}
+        for url in rows.inputFiles():
+            file = last_segments(unquote(url), len(DAY_PARTS) + 1 if self.day_of else 1)
+            parts.setdefault(dirname(file), []).append(basename(file))
+        for part, names in parts.items():
+            if not self._files(part, self._pending()).keys() >= set(names):
+                raise OSError(f"{self.folder.url(part)} was replaced by another job meanwhile")
+        return parts
+
+    def _swap(self, batch: str, part: str, replaced: set[str]) -> None:
+        """Each step can be repeated. Files that landed during a rewrite are given back."""
+        retired = join("_superseded", batch, part)
+        for old in [part] if part and replaced else sorted(replaced):
+            self.folder.move(old, f"_superseded/{batch}/{old}")
+        self.folder.merge(join("_pending", batch, "rows", part), part)
+        for file in self.folder.find(join(retired, "*.parquet")) if replaced else ():
+            if basename(file) not in replaced:
+                self.folder.move(file, join(part, basename(file)))
+
+    def _issue_receipt(self, batch: str, slots: Iterable[int]) -> None:
+        with self.folder.scratch("_staging/") as staging:
+            self.folder.write_lines(f"{staging}/receipt", map(str, sorted(set(slots))))
+            self.folder.move(f"{staging}/receipt", f"{RECEIPTS_DIR}/{batch}")
 
 
 def save(rows: DataFrame, root: str) -> DataFrame:
     """Make the rows the content of an unpartitioned table, and return them as read back."""
     table = Table(rows.sparkSession, root, rows.schema)
-    table.replace(rows)
+    if table.folder.exists():
+        table.replace(rows)
+    else:
+        table.append(rows)
     return table.read()
 
 

@@ -15,6 +15,7 @@ from carrylens.lake.verification import CopyMismatch
 from carrylens.operators.frames import local_frame
 from carrylens.operators.series import without_non_finite
 from carrylens.schema import FUNDING, STRING, TINYINT, VENUES, SchemaMismatch, columns
+from carrylens.sources.folder import Folder
 from carrylens.sources.history import History
 from carrylens.sources.inputs import read_funding
 from carrylens.sources.table import Table
@@ -60,7 +61,7 @@ def test_compaction_sorts_closed_days_and_spares_the_open_one(spark, funding, tm
     now = history.newest_tick()
     assert compact_closed_days(history, now=now, target_file_bytes=30_000) == closed
     assert_same_rows(rows_in(spark, tmp_path), funding)
-    assert 1 < max(map(history.file_count, closed)) < history.file_count(open_day) == 5
+    assert 1 < max(len(history.files(day)) for day in closed) < len(history.files(open_day)) == 5
     for file, content in data_files(tmp_path).items():
         if f"day={open_day.day:02d}" in file:
             assert content == before[file]
@@ -78,12 +79,21 @@ def test_compaction_returns_only_to_days_with_late_files(spark, two_days):
 
 
 @pytest.mark.parametrize("move", range(1, 6))
-def test_a_stopped_compaction_loses_and_repeats_nothing(two_days, move):
+def test_a_stopped_compaction_loses_and_repeats_nothing(spark, two_days, tmp_path, move):
+    mirror = History(spark, tmp_path / "mirror")
     with stopping_at_move(move):
         compact_closed_days(two_days, now=at("2024-01-02"))
+    left_behind = sorted((tmp_path / "source").rglob("*"))
+    sync_mirror(two_days, mirror)
+    for history in (two_days, mirror):
+        assert sorted(values(history.read(), "apy_norm")) == [1.0, 1.0, 2.0, 2.0]
+    assert sorted((tmp_path / "source").rglob("*")) == left_behind
+
     compact_closed_days(two_days, now=at("2024-01-02"))
-    assert sorted(values(two_days.read(), "apy_norm")) == [1.0, 1.0, 2.0, 2.0]
-    assert two_days.file_count(FIRST) == 1
+    sync_mirror(two_days, mirror)
+    for history in (two_days, mirror):
+        assert sorted(values(history.read(), "apy_norm")) == [1.0, 1.0, 2.0, 2.0]
+    assert len(two_days.files(FIRST)) == 1
 
 
 def test_a_faulty_copy_replaces_and_mirrors_nothing(spark, two_days, lossy_writes, tmp_path):
@@ -120,11 +130,33 @@ def test_a_sync_follows_a_compaction_without_doubling_rows(spark, two_days, tmp_
 def test_an_interrupted_sync_resumes(spark, two_days, tmp_path, move):
     mirror = History(spark, tmp_path / "mirror")
     with stopping_at_move(move):
-        sync_mirror(two_days, mirror, files_per_transfer=2)
-    sync_mirror(two_days, mirror, files_per_transfer=2)
+        sync_mirror(two_days, mirror)
+    sync_mirror(two_days, mirror)
     assert_same_rows(mirror.read(), two_days.read())
 
 
+@pytest.mark.parametrize("move", range(1, 6))
+def test_a_stopped_sync_shows_the_old_or_the_new_day(spark, two_days, tmp_path, move):
+    mirror = History(spark, tmp_path / "mirror")
+    sync_mirror(two_days, mirror)
+    merge_backfill(two_days, funding_of(spark, reading("12:00", 7.0)))
+    with stopping_at_move(move):
+        sync_mirror(two_days, mirror)
+    assert values(mirror.read([FIRST]), "apy_norm") == ([1.0, 1.0] if move == 1 else [7.0])
+    sync_mirror(two_days, mirror)
+    assert sorted(values(mirror.read(), "apy_norm")) == [2.0, 2.0, 7.0]
+
+
+def test_a_sync_reads_each_ledger_once(spark, two_days, tmp_path, monkeypatch):
+    mirror, read_lines, opened = History(spark, tmp_path / "mirror"), Folder.read_lines, []
+    sync_mirror(two_days, mirror)
+    two_days.append(funding_of(spark, reading("13:00", 3.0)))
+    monkeypatch.setattr(Folder, "read_lines", lambda *at: opened.append(at[1]) or read_lines(*at))
+    sync_mirror(two_days, mirror)
+    ledgers = [path for path in opened if "_mirrored" in path]
+    assert len(ledgers) == len(set(ledgers)) == 2
+
+
 def test_a_missing_source_does_not_empty_the_mirror(spark, two_days, tmp_path):
     with pytest.raises(FileNotFoundError):
         sync_mirror(History(spark, tmp_path / "typo"), two_days)

@@ -10,9 +10,11 @@ from carrylens.operators.frames import local_frame
 from carrylens.schema import DOUBLE, FUNDING, STRING, TIMESTAMP, SchemaMismatch, columns
 from carrylens.session import cached, concurrently
 from carrylens.sources.days import Span, touched_spans, within
+from carrylens.sources.folder import Folder
 from carrylens.sources.history import History
 from carrylens.sources.inputs import read_funding
 from carrylens.sources.revised import RevisedTable
+from carrylens.sources.table import Table, save
 from tests.compare import assert_same_rows
 from tests.rows import at, data_files, funding_of, reading, stopping_at_move, values
 
@@ -116,7 +118,7 @@ def test_recent_rows_are_read_without_opening_older_days(spark, tmp_path):
     assert sorted(values(recent, "year", "month", "day")) == [(2024, 12, 31), (2025, 1, 1)]
 
 
-@pytest.mark.parametrize("move", range(1, 7))
+@pytest.mark.parametrize("move", range(1, 8))
 def test_a_rewrite_that_is_stopped_at_any_point_ends_right(spark, tmp_path, move):
     history = History(spark, tmp_path)
     history.append(funding_of(spark, *AROUND_MIDNIGHT))
@@ -129,11 +131,48 @@ def test_a_rewrite_that_is_stopped_at_any_point_ends_right(spark, tmp_path, move
 
     with stopping_at_move(move):
         add_ten()
+    seen = sorted(values(history.read(), "day", "apy_norm"))
+    assert seen == ([(6, 1.0), (7, 2.0)] if move == 1 else [(6, 11.0), (7, 12.0)])
     add_ten()
     assert sorted(values(history.read(), "apy_norm")) == [11.0, 12.0]
     assert data_files(tmp_path / "_superseded" / "add-ten") == old_files
 
 
+@pytest.mark.parametrize("move", range(1, 6))
+def test_a_stopped_save_shows_the_old_rows_or_the_new(spark, tmp_path, move):
+    save(spark.range(0, 2, 1, 2), f"{tmp_path}/numbers")
+    with stopping_at_move(move):
+        save(spark.range(5, 7, 1, 2), f"{tmp_path}/numbers")
+    table = Table(spark, tmp_path / "numbers", spark.range(0).schema)
+    assert sorted(values(table.read(), "id")) == ([0, 1] if move == 1 else [5, 6])
+
+
+@pytest.mark.parametrize("move", range(2, 7))
+def test_a_file_that_lands_during_a_rewrite_stays(spark, tmp_path, move):
+    history = History(spark, tmp_path)
+    history.append(funding_of(spark, reading("12:00", 1.0)))
+    stored = history.read_for_update()
+    history.append(funding_of(spark, reading("13:00", 2.0)))
+    with stopping_at_move(move):
+        history.commit(funding_of(spark, reading("12:00", 3.0)), replaces=stored)
+    assert sorted(values(history.read(), "apy_norm")) == [2.0, 3.0]
+    history.finish_pending()
+    assert sorted(values(spark.read.parquet(str(tmp_path)), "apy_norm")) == [2.0, 3.0]
+
+
+def test_renames_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    move, moved = Folder.move, []
+    monkeypatch.setattr(Folder, "move", lambda *paths: moved.append(paths[1]) or move(*paths))
+    rows = funding_of(spark, *[reading(f"12:{n}", 1.0) for n in range(10, 30)]).repartition(10)
+    history = History(spark, tmp_path / "history")
+    history.append(rows)
+    history.append(rows)
+    history.replace(rows)
+    save(rows, f"{tmp_path}/saved")
+    assert len(data_files(tmp_path / "history")) > 1
+    assert not [path for path in moved if path.endswith(".parquet")]
+
+
 def test_spans_cover_a_batch_but_not_its_long_pauses(spark):
     times = [at("00:10"), at("00:14"), at("00:18"), at("2024-01-05 08:00")]
     spans = touched_spans(funding_of(spark, *[reading(time, 1.0) for time in times]), "ts_utc")
