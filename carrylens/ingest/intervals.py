@@ -72,6 +72,16 @@ def interval_strict_audit(rates: DataFrame) -> DataFrame:
     )
 
 
+def with_override(entries: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Fill in a missing ``stated_interval_h`` by the venue's override, noted as ``override_h``."""
+    is_due = F.col("stated_interval_h").isNull() & F.col("info_key").isNotNull()
+    field = F.when(is_due, F.try_element_at(json_object("info"), "info_key"))
+    stated = entries.join(overrides, "exchange", "left").withColumn("field", field)
+    hours = interval_in_units(F.col("field"), "units_per_hour").alias("override_h")
+    filled = F.coalesce("stated_interval_h", "override_h")
+    return stated.select(*entries.columns, hours).withColumn("stated_interval_h", filled)
+
+
 def overridden_intervals(rates: DataFrame, overrides: DataFrame) -> DataFrame:
     """Each series' newest valid ``interval_h`` according to its venue's override.
 
@@ -94,7 +104,8 @@ def suggest_interval_overrides(
 
     ``spacings`` has each series' ``observed_interval_h``. Every top-level field of a series' last
     unread payload is tried as hours, minutes, seconds and milliseconds. A field and unit are
-    proposed if they explain at least ``min_agreement`` of a venue's unread series.
+    proposed if they explain at least ``min_agreement`` of a venue's unread series. A venue gets
+    one proposal at most: that which explains the most, and on a tie the first by name and unit.
     """
     unread = interval_fallbacks(rates).withColumnRenamed("symbol", "symbol_canonical")
     evidence = checkpointed(
@@ -109,8 +120,13 @@ def suggest_interval_overrides(
         .groupBy("exchange", "info_key", per_hour.try_cast("bigint").alias("units_per_hour"))
         .agg(F.count("*").alias("series_explained"))
     )
+    proposal = F.struct("info_key", "units_per_hour", "series_explained")
+    best = F.min_by(proposal, F.struct(-F.col("series_explained"), "info_key", "units_per_hour"))
     return (
-        agreeing.join(evidence.groupBy("exchange").agg(F.count("*").alias("series")), "exchange")
+        agreeing.groupBy("exchange")
+        .agg(best.alias("best"))
+        .select("exchange", "best.*")
+        .join(evidence.groupBy("exchange").agg(F.count("*").alias("series")), "exchange")
         .withColumn("agreement", F.col("series_explained") / F.col("series"))
         .where(F.col("agreement") >= min_agreement)
     )

@@ -5,6 +5,8 @@ are matched inside the poll's own row, so nothing here shuffles or keeps state,
 serves batches and streams. A bad body or entry costs nothing but itself.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ _OTHER_FIELDS = {"rates": {"symbol": "variant", "info": "variant"}}
 
 _POLL = columns(poll_id=BIGINT, exchange=STRING, poll_ts=TIMESTAMP)
 FAULTS = columns(_POLL, feed=STRING, symbol_key=STRING, reason=STRING, payload=STRING)
-POLL_COUNTS = columns(_POLL, rows_written=BIGINT, faults=BIGINT)
+POLL_COUNTS = columns(_POLL, rows_written=BIGINT, faults=BIGINT, fallbacks=BIGINT)
 
 
 def is_whole_record() -> Column:
@@ -58,26 +60,15 @@ def is_whole_record() -> Column:
     return F.col("exchange").isNotNull() & tick.isNotNull() & is_plausible_millis(tick)
 
 
-def broken_records(landed: DataFrame) -> DataFrame:
-    """A ``bad_record`` fault for each record that isn't whole, dated when it was found."""
-    return landed.where(~is_whole_record()).select(
-        "poll_id",
-        "exchange",
-        F.current_timestamp().alias("poll_ts"),
-        F.lit("bad_record").alias("reason"),
-        F.to_json(F.struct("*")).alias("payload"),
-    )
-
-
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """Each poll once, however often it was delivered. Rows with one ``poll_id`` are copies."""
     return spread(polls.dropDuplicates(["poll_id"]), source=polls)
 
 
-def _fault(feed: str, symbol_key: Column, reason: Column, payload: Column) -> Column:
+def _fault(feed: str | None, symbol_key: Column, reason: Column, payload: Column) -> Column:
     """A fault record, or null where there is no reason for one."""
     record = F.struct(
-        F.lit(feed).alias("feed"),
+        F.lit(feed).cast("string").alias("feed"),
         symbol_key.alias("symbol_key"),
         reason.alias("reason"),
         payload.alias("payload"),
@@ -85,6 +76,11 @@ def _fault(feed: str, symbol_key: Column, reason: Column, payload: Column) -> Co
     return F.when(reason.isNotNull(), record)
 
 
+def _record_fault(fields_landed: list[str]) -> Column:
+    payload = F.to_json(F.struct(*fields_landed))
+    return _fault(None, F.lit(None).cast("string"), F.lit("bad_record"), payload)
+
+
 def _body_fault(feed: str) -> Column:
     """A null body is a fetch that failed or isn't supported, which is no fault of the payload."""
     unreadable = F.col(feed).isNotNull() & F.col(f"{feed}_body").isNull()
@@ -127,11 +123,16 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
 
     ``in_rates``, ``in_tickers`` and ``in_open_interest`` tell which responses have the key. A
     poll without any key keeps one row with a null ``symbol_key``. Unreadable bodies are among
-    the faults of a poll's first row.
+    the faults of a poll's first row. A record that isn't whole gives nothing but one such row with
+    a ``bad_record`` fault, dated when it was found.
     """
     poll = ["poll_id", "exchange", "poll_ts_ms"]
-    bodies = polls.withColumns({f"{feed}_body": json_object(feed) for feed in FEEDS})
-    keyed = bodies.withColumn("body_faults", F.array(*map(_body_fault, FEEDS))).select(
+    is_whole = is_whole_record()
+    bodies = polls.withColumns({f"{f}_body": F.when(is_whole, json_object(f)) for f in FEEDS})
+    of_poll = F.when(is_whole, F.array(*map(_body_fault, FEEDS))).otherwise(
+        F.array(_record_fault(polls.columns))
+    )
+    keyed = bodies.withColumn("body_faults", of_poll).select(
         *poll,
         "body_faults",
         F.posexplode_outer(_entries_by_key()).alias("position", "symbol_key", "entries"),
@@ -155,9 +156,10 @@ def unpack_polls(polls: DataFrame) -> DataFrame:
     )
 
     body_faults = F.when(F.col("position") > 0, F.array()).otherwise(F.col("body_faults"))
+    polled = F.when(is_whole, F.timestamp_millis("poll_ts_ms")).otherwise(F.lit(datetime.now(UTC)))
     return typed.select(
         *poll,
-        F.timestamp_millis("poll_ts_ms").alias("poll_ts"),
+        polled.alias("poll_ts"),
         "symbol_key",
         *[F.col("entries")[feed].isNotNull().alias(f"in_{feed}") for feed in FEEDS],
         "symbol",
@@ -187,9 +189,15 @@ def flat_feed(entries: DataFrame, feed: str, *, accepted_only: bool = False) ->
 
 
 def poll_counts(entries: DataFrame) -> DataFrame:
-    """How many funding rows and faults each poll gave; a poll that gave nothing has zeros."""
-    return entries.groupBy(*_POLL.names).agg(
-        F.count_if(is_usable_rate()).alias("rows_written"), F.sum(F.size("faults")).alias("faults")
+    """How many funding rows, faults and 8-hour fallbacks each poll gave; maybe all zeros."""
+    return (
+        entries.where(is_whole_record())
+        .groupBy(*_POLL.names)
+        .agg(
+            F.count_if(is_usable_rate()).alias("rows_written"),
+            F.sum(F.size("faults")).alias("faults"),
+            F.count_if(is_usable_rate() & F.isnull("stated_interval_h")).alias("fallbacks"),
+        )
     )
 
 

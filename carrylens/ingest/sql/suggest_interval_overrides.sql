@@ -1,4 +1,4 @@
--- Payload fields and units that give the real payout spacing of 80 % of a venue's unread series.
+-- The field and unit that best give the real payout spacing of 80 % of a venue's unread series.
 WITH unread AS (
     SELECT f.exchange, observed_interval_h, count(*) OVER (PARTITION BY f.exchange) AS series,
            if(json_valid(last_info), last_info, '{}') AS payload
@@ -13,3 +13,5 @@ WHERE json_type(payload) = 'OBJECT'
   AND try_cast(trim(field.value::VARCHAR, '"') AS DOUBLE) = units_per_hour * observed_interval_h
 GROUP BY exchange, info_key, units_per_hour, series
 HAVING agreement >= 0.8
+QUALIFY row_number() OVER (PARTITION BY exchange
+                           ORDER BY series_explained DESC, info_key, units_per_hour) = 1

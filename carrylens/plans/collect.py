@@ -1,16 +1,33 @@
 """The collector: from landed polls to rows in the history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrylens.config import Config
+from carrylens.functions.payloads import json_object
 from carrylens.ingest import polls
-from carrylens.ingest.canonical import canonical_rows
-from carrylens.operators.frames import spread, stack
+from carrylens.ingest.canonical import canonical_rows, is_usable_rate
+from carrylens.ingest.intervals import with_override
+from carrylens.lake.summaries import abs_apy_sum
+from carrylens.operators.frames import spread
+from carrylens.schema import BIGINT, SERIES, STRING, TIMESTAMP, TINYINT, columns
 from carrylens.session import cached, concurrently
 from carrylens.sources.history import History
+from carrylens.sources.inputs import configured
 from carrylens.sources.table import Table
 
+_UNREAD_INTERVALS = columns(
+    poll_id=BIGINT,
+    exchange=STRING,
+    poll_ts=TIMESTAMP,
+    symbol_key=STRING,
+    symbol=STRING,
+    override_h=TINYINT,
+    info=STRING,
+)
+
 
 def quarantine(spark: SparkSession, config: Config) -> Table:
     """The bodies and entries that the collector set aside, each with its reason."""
@@ -18,25 +35,69 @@ def quarantine(spark: SparkSession, config: Config) -> Table:
 
 
 def poll_report(spark: SparkSession, config: Config) -> Table:
-    """The rows written and faults found for each collected poll."""
+    """The rows written, faults found and 8-hour fallbacks taken for each collected poll."""
     return Table(spark, config.path("poll_report"), polls.POLL_COUNTS, "poll_ts")
 
 
+def unread_intervals(spark: SparkSession, config: Config) -> Table:
+    """The stored rows whose interval the general rules couldn't read.
+
+    Each has either the ``override_h`` that its venue's override gave, or fell back to 8 hours and
+    keeps its ``info`` payload as a lead for writing an override.
+    """
+    return Table(spark, config.path("unread_intervals"), _UNREAD_INTERVALS, "poll_ts")
+
+
 def collect_polls(landed: DataFrame, config: Config, *, batch: str | None = None) -> int:
     """Append the rows of the configured venues' polls to the history; return how many there were.
 
-    Faults go to the quarantine and counts to the poll report. A poll that came twice gives its
-    rows twice, but a ``batch`` that is run again under its name only finishes what was left.
+    The landed records are read and parsed once, for the history and its three side tables. A poll
+    that came twice gives its rows twice, but a ``batch`` that is run again under its name only
+    finishes what was left.
     """
     spark = landed.sparkSession
     history = History(spark, config.history_dir)
-    is_wanted = polls.is_whole_record() & F.col("exchange").isin(list(config.venues))
-    wanted = spread(landed.where(is_wanted), source=landed)
-    with cached(polls.unpack_polls(wanted).drop("info"), eager=True) as entries:
-        faults = stack([polls.faults(entries), polls.broken_records(landed)])
+    is_wanted = ~polls.is_whole_record() | F.col("exchange").isin(list(config.venues))
+    unpacked = polls.unpack_polls(spread(landed.where(is_wanted), source=landed))
+
+    is_unread = F.col("stated_interval_h").isNull()
+    overridden = with_override(unpacked, configured(spark, config, "interval_overrides"))
+    with cached(overridden.withColumn("info", F.when(is_unread, F.col("info")))) as entries:
+        written = history.append(history.clustered(canonical_rows(entries)), batch=batch)
+        unread = entries.where(is_usable_rate() & (is_unread | F.col("override_h").isNotNull()))
         writes = [
-            lambda: history.append(history.clustered(canonical_rows(entries)), batch=batch),
-            lambda: quarantine(spark, config).commit(faults, batch=batch),
-            lambda: poll_report(spark, config).commit(polls.poll_counts(entries), batch=batch),
+            partial(quarantine(spark, config).append, polls.faults(entries), batch=batch),
+            partial(poll_report(spark, config).append, polls.poll_counts(entries), batch=batch),
+            partial(unread_intervals(spark, config).append, unread, batch=batch),
         ]
-        return concurrently(spark, writes)[0]
+        concurrently(spark, writes)
+    return written
+
+
+def interval_sources(spark: SparkSession, config: Config) -> DataFrame:
+    """Per stored series: its rows, how many were overridden or fell back, and the last fallback."""
+    is_fallback = F.col("override_h").isNull()
+    fallback = F.when(is_fallback, F.struct("poll_ts", "poll_id", "symbol_key", "info"))
+    unread = (
+        unread_intervals(spark, config)
+        .read()
+        .groupBy("exchange", F.col("symbol").alias("symbol_canonical"))
+        .agg(
+            F.count("override_h").alias("overridden"),
+            F.count_if(is_fallback).alias("fallbacks"),
+            F.max(fallback).alias("last"),
+        )
+    )
+    stored = History(spark, config.history_dir).read().groupBy(*SERIES)
+    totals = stored.agg(F.count("*").alias("rows_total"), abs_apy_sum())
+    last = F.col("last")
+    return totals.join(unread, list(SERIES), "left").select(
+        *SERIES,
+        "rows_total",
+        F.zeroifnull("overridden").alias("overridden"),
+        F.zeroifnull("fallbacks").alias("fallbacks"),
+        "abs_apy_sum",
+        last.poll_ts.alias("last_fallback_ts"),
+        last.poll_id.alias("last_fallback_poll_id"),
+        F.when(json_object(last.info).isNotNull(), last.info).alias("last_fallback_info"),
+    )
