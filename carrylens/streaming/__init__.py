@@ -1,6 +1,6 @@
-"""The radar and the collector as Structured Streaming jobs.
+"""The collector and the radar as Structured Streaming jobs.
 
-Rows can arrive more than a day late and none may be lost, so no job sets a watermark. Where the
-state is a row per series or session, Spark's state store holds it. Where it would grow with time,
-it lives in day-partitioned tables, of which a micro-batch reads only the times that it touches.
+Rows can arrive more than a day late, or be replaced by a backfill, and none may be lost, so no job
+sets a watermark. The collector appends to the history. The watchers follow its commits, read the
+touched times again from the history itself, and store only results.
 """

@@ -1,167 +1,101 @@
-"""Streams that keep a picture of the present: current rows, anomalies and collector uptime."""
+"""Watchers that keep a picture of the present: each series' current row, and the anomalies."""
 
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carrylens.config import Config
-from carrylens.functions.clock import MILLISECOND, MINUTE, now_column, shifted
-from carrylens.operators.series import fresh, last_rows, newest_tick, without_non_finite
+from carrylens.functions.clock import MINUTE
+from carrylens.operators.series import newest_rows, usable
 from carrylens.radar.current import persistent_anomalies
-from carrylens.schema import (
-    BIGINT,
-    DOUBLE,
-    FUNDING,
-    QUOTE_COLUMNS,
-    SERIES,
-    STRING,
-    TIMESTAMP,
-    columns,
-)
-from carrylens.session import cached, using_setting
+from carrylens.schema import DOUBLE, FUNDING, SERIES, STRING, TIMESTAMP, columns
+from carrylens.session import cached
+from carrylens.sources.days import Span
+from carrylens.sources.revised import RevisedTable
 from carrylens.sources.table import Table
-from carrylens.streaming.job import StreamingJob
+from carrylens.streaming.watcher import Watcher
 
 STARTED, STOPPED = "started", "stopped"
 
-# Without this, all of a venue's ticks in a batch meet in one task. It changes no result.
-_MERGE_SESSIONS_BEFORE_SHUFFLE = (
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_SERIES = columns(exchange=STRING, symbol_canonical=STRING)
+_CANDIDATES = columns(
+    _SERIES, ts_utc=TIMESTAMP, apy_norm=DOUBLE, min_abs_apy=DOUBLE, min_volume_24h_usd=DOUBLE
 )
+_CHANGES = columns(columns(changed_at=TIMESTAMP), _SERIES, change=STRING, apy_norm=DOUBLE)
 
-_BOARD = columns(FUNDING, last_heard=TIMESTAMP)
-_CHANGES = columns(
-    changed_at=TIMESTAMP, exchange=STRING, symbol_canonical=STRING, change=STRING, apy_norm=DOUBLE
-)
-_SESSIONS = columns(exchange=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, rows_total=BIGINT)
+
+def _present(watcher: Watcher, touched: Sequence[Span] | None = None) -> list[Span]:
+    """The span in which rows are fresh; none without rows, or if nothing ``touched`` reaches it.
+
+    Age is measured from the newest stored row, even one that has no usable APY.
+    """
+    now = watcher.history.newest_tick()
+    if now is None:
+        return []
+    oldest = now - watcher.config.max_age_min * MINUTE
+    is_spared = touched is not None and all(span.end < oldest for span in touched)
+    return [] if is_spared else [Span(oldest, now)]
 
 
-class LiveBoard(StreamingJob):
-    """Keeps the newest usable row of each series of a funding stream. Stale series drop from view.
+class LiveBoard(Watcher):
+    """Keeps the newest usable row of each series. Stale series drop from view.
 
-    Age is measured from the newest row received, even one that had no usable APY.
+    A batch reads the last minutes of the history, and writes only the series that have changed.
     """
 
     name = "live_board"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
-        self.board = Table(spark, self.path("board"), _BOARD)
+        self.board = RevisedTable(spark, self.path("board"), FUNDING, SERIES, "ts_utc")
+        self.logs.append(self.board.log)
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        (funding,) = streams
-        return self._newest(without_non_finite(funding).withColumn("last_heard", F.col("ts_utc")))
-
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        # Upserting a batch twice does no harm, and Spark saves its state only for a batch that
-        # was computed, so a replayed one is not skipped by name.
-        stored = self.board.read_for_update()
-        self.board.commit(self._newest(stored.unionByName(rows)), replaces=stored)
+    def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
+        if present := _present(self, spans):
+            current = newest_rows(usable(self.history.read_spans(present)))
+            self.board.revise(present, current, batch=batch)
 
     def read(self) -> DataFrame:
-        board = self.board.read()
-        now = newest_tick(board, "last_heard")
-        return fresh(board, now, self.config.max_age_min).select(*FUNDING.names)
-
-    @staticmethod
-    def _newest(rows: DataFrame) -> DataFrame:
-        row = F.when(F.col("apy_norm").isNotNull(), F.struct("ts_utc", *QUOTE_COLUMNS))
-        return (
-            rows.groupBy("symbol_canonical", "exchange")
-            .agg(F.max(row).alias("newest"), F.max("last_heard").alias("last_heard"))
-            .select(*SERIES, "newest.*", "last_heard")
-        )
+        return self.board.read(_present(self))
 
 
-class AnomalyWatch(StreamingJob):
-    """Keeps the anomaly candidates of a funding stream, and logs each start and stop.
-
-    The state is the last few fresh rows of each series. Time only moves forward, so a row that
-    is too old or has been pushed out can never matter again, whenever it arrives.
-    """
+class AnomalyWatch(Watcher):
+    """Keeps the anomaly candidates, and logs each start and stop."""
 
     name = "anomaly_watch"
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
-        self.recent = Table(spark, self.path("recent"), FUNDING)
+        self.candidates = Table(spark, self.path("candidates"), _CANDIDATES)
         self.changes = Table(spark, self.path("changes"), _CHANGES, "changed_at")
         self.logs.append(self.changes)
 
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        if self.recent.has_committed(batch):
+    def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
+        if not (present := _present(self, spans)):
             return
-        before = self.recent.read_for_update()
-        received = before.unionByName(without_non_finite(rows))
-        now = newest_tick(received)
-
-        # Rows without an APY are ranked apart: they push out nothing, but carry the clock along.
-        still_fresh = fresh(received, now, self.config.max_age_min)
-        marked = still_fresh.withColumn("unusable", F.col("apy_norm").isNull())
-        kept = last_rows(marked, self.config.anomaly.persistence, [*SERIES, "unusable"])
-        with cached(kept.select(*FUNDING.names)) as after:
-            # The changes go first: once the state has moved on, they can't be worked out again.
-            self.changes.commit(self._changes(before, after, now), batch=batch)
-            self.recent.commit(self.recent.clustered(after), batch=batch, replaces=before)
+        before = self.candidates.read_for_update()
+        found = persistent_anomalies(self.history.read_spans(present), self.config.anomaly)
+        with cached(found.select(*_CANDIDATES.names)) as after:
+            # The changes go first: once the candidates have moved on, they can't be worked out.
+            news = _changes(before, after).withColumn("changed_at", F.lit(present[0].end))
+            self.changes.commit(news, batch=batch)
+            self.candidates.commit(self.candidates.clustered(after), batch=batch, replaces=before)
 
     def read(self) -> DataFrame:
-        recent = self.recent.read()
-        return self._candidates(recent, newest_tick(recent))
-
-    def _changes(self, before: DataFrame, after: DataFrame, now: datetime | None) -> DataFrame:
-        """A series that is a candidate both before and after appears twice, and is no news."""
-        were = self._candidates(before, newest_tick(before)).withColumn("change", F.lit(STOPPED))
-        are = self._candidates(after, now).withColumn("change", F.lit(STARTED))
-        return (
-            were.unionByName(are)
-            .groupBy(*SERIES)
-            .agg(
-                F.count("*").alias("appearances"),
-                F.max("change").alias("change"),
-                F.max("apy_norm").alias("apy_norm"),
-            )
-            .where(F.col("appearances") == 1)
-            .withColumn("changed_at", now_column(now))
-        )
-
-    def _candidates(self, known: DataFrame, now: datetime | None) -> DataFrame:
-        recent = fresh(known, now, self.config.max_age_min)
-        anomalies = persistent_anomalies(recent, self.config.anomaly)
-        return anomalies.select(*SERIES, "ts_utc", "apy_norm", "min_abs_apy", "min_volume_24h_usd")
-
-
-class UptimeMonitor(StreamingJob):
-    """Keeps each venue's unbroken stretches of reporting. A late row can join two of them."""
-
-    name = "uptime"
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, config: Config) -> None:
-        super().__init__(spark, config)
-        self.sessions = Table(spark, self.path("sessions"), _SESSIONS)
-        self._max_gap = config.max_age_min * MINUTE
-
-    def start(self, *streams: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
-        with using_setting(self.spark, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
-            return super().start(*streams, until_caught_up=until_caught_up)
-
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        (funding,) = streams
-        session = F.session_window("ts_utc", f"{self._max_gap // MILLISECOND} milliseconds")
-        return funding.groupBy("exchange", session).agg(
-            F.min("ts_utc").alias("first_ts"),
-            F.max("ts_utc").alias("last_ts"),
-            F.count("*").alias("rows_total"),
+        return self.candidates.read()
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """A series that is a candidate both before and after appears twice, and is no news."""
+    were = before.withColumn("change", F.lit(STOPPED))
+    return (
+        were.unionByName(after.withColumn("change", F.lit(STARTED)))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("appearances"),
+            F.max("change").alias("change"),
+            F.max("apy_norm").alias("apy_norm"),
         )
-
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        # Every batch brings all sessions, so writing one twice does no harm and needs no name.
-        self.sessions.replace(rows)
-
-    def read(self) -> DataFrame:
-        sessions = self.sessions.read()
-        now = now_column(newest_tick(sessions, "last_ts"))
-        return sessions.withColumn("alive", shifted("last_ts", self._max_gap) >= now)
+        .where(F.col("appearances") == 1)
+    )

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from carrylens.config import Config
 from carrylens.ingest.canonical import is_usable_rate, liquidity
 from carrylens.ingest.feeds import last_landed, side_by_side, stack_feeds
-from carrylens.plans.collect import collect_polls, poll_report, quarantine
+from carrylens.plans.collect import collect_polls, poll_report, quarantine, unread_intervals
 from carrylens.schema import BIGINT, DOUBLE, FEED_KEY, FUNDING, STRING, TIMESTAMP, columns
+from carrylens.session import cached
+from carrylens.sources.days import touched_spans
 from carrylens.sources.history import History
 from carrylens.sources.inputs import Feeds
 from carrylens.sources.revised import RevisedTable
@@ -28,28 +30,42 @@ _JOINED = columns(
 )
 
 
-class PollCollector(StreamingJob):
-    """Appends the rows of a stream of polls to the history, however late a poll lands."""
+class Recorder(StreamingJob):
+    """Appends a stream of funding rows to the history, however late a row comes."""
 
-    name = "collector"
+    name = "recorder"
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
         self.history = History(spark, config.history_dir)
-        self.logs += [self.history, quarantine(spark, config), poll_report(spark, config)]
+        self.logs.append(self.history)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        collect_polls(rows, self.config, batch=batch)
+        self.history.append(rows, batch=batch)
 
     def read(self) -> DataFrame:
         return self.history.read().select(*FUNDING.names)
 
 
+class PollCollector(Recorder):
+    """Appends the rows of a stream of polls to the history, however late a poll lands."""
+
+    name = "collector"
+
+    def __init__(self, spark: SparkSession, config: Config) -> None:
+        super().__init__(spark, config)
+        self.logs += [log(spark, config) for log in (quarantine, poll_report, unread_intervals)]
+
+    def absorb(self, rows: DataFrame, batch: str) -> None:
+        collect_polls(rows, self.config, batch=batch)
+
+
 class FeedJoiner(StreamingJob):
     """Joins streams of rates, tickers and open interest, given in that order, tick by tick.
 
     A rate is published at once, without waiting for enrichment that may never come. Its row is
-    revised whenever a ticker, an open interest or a later record of the same key turns up.
+    revised whenever a ticker, an open interest or a later record of the same key turns up. A batch
+    stores one row per key, with the winning record of each feed, and recomputes its own ticks.
     """
 
     name = "joined_feeds"
@@ -68,14 +84,18 @@ class FeedJoiner(StreamingJob):
         return stack_feeds(Feeds(*needed)).withColumn("poll_ts", F.timestamp_millis("poll_ts_ms"))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        spans = self.records.add_and_locate(rows, batch=batch)
-        joined = (
-            side_by_side(last_landed(self.records.read_spans(spans)))
-            .where(is_usable_rate())
-            .withColumn("poll_ts", F.timestamp_millis("poll_ts_ms"))
-            .select(*_TICK_KEY.names, "symbol", "funding_rate", *liquidity())
-        )
-        self.joined.revise(spans, joined, batch=batch)
+        poll_ts = F.max("poll_ts").alias("poll_ts")
+        with cached(last_landed(rows, poll_ts)) as winners:
+            self.records.append(winners, batch=batch)
+            spans = touched_spans(winners, "poll_ts")
+            ticks = winners.select("exchange", "poll_ts_ms").distinct()
+            known = self.records.read_spans(spans).join(ticks, ticks.columns, "left_semi")
+            joined = (
+                side_by_side(last_landed(known, poll_ts))
+                .where(is_usable_rate())
+                .select(*_TICK_KEY.names, "symbol", "funding_rate", *liquidity())
+            )
+            self.joined.revise(spans, joined, among=ticks, batch=batch)
 
     def read(self) -> DataFrame:
         return self.joined.read().drop("poll_ts")

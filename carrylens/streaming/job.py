@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from carrylens.config import Config
-from carrylens.schema import FUNDING
-from carrylens.sources.days import ANY_DAY_FOLDER
 from carrylens.sources.folder import Folder
-from carrylens.sources.table import NOT_REWRITTEN_GLOB, Table
+from carrylens.sources.table import Table
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3
 
@@ -34,11 +32,6 @@ def file_stream(
     return reader.load(path, pathGlobFilter=names, maxBytesPerTrigger=max_bytes_per_batch)
 
 
-def history_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The rows that get appended to a history. Days that are rewritten don't come a second time."""
-    return file_stream(spark, f"{root}/{ANY_DAY_FOLDER}", FUNDING, names=NOT_REWRITTEN_GLOB)
-
-
 class StreamingJob(ABC):
     """A stream that keeps tables under ``<data_dir>/<name>`` up to date.
 
@@ -46,7 +39,6 @@ class StreamingJob(ABC):
     """
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         self.spark = spark
@@ -80,8 +72,7 @@ class StreamingJob(ABC):
         lineage = _lineage(checkpoint)
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint.root)
+            .writeStream.option("checkpointLocation", checkpoint.root)
             .foreachBatch(lambda rows, number: self.absorb(rows, f"{lineage}-{number}"))
         )
         if until_caught_up:

@@ -5,48 +5,67 @@ from pyspark.sql import DataFrame, SparkSession
 from carrylens.config import Config
 from carrylens.session import work_dir
 from carrylens.sources.inputs import FEED_TABLES, Inputs
-from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
-from carrylens.streaming.ingestion import FeedJoiner, PollCollector
+from carrylens.streaming.boards import AnomalyWatch, LiveBoard
+from carrylens.streaming.ingestion import FeedJoiner, PollCollector, Recorder
 from carrylens.streaming.replay import replay
-from carrylens.streaming.windows import BreakevenAlerts, WindowSpreads
+from carrylens.streaming.venues import UptimeMonitor
+from carrylens.streaming.watcher import Watcher
+from carrylens.streaming.windows import BreakevenAlerts, WindowAlerts, WindowSpreads
 
 
-def _new_config(spark: SparkSession, venues: tuple[str, ...] = ()) -> Config:
-    return Config(work_dir(spark, "stream"), venues)
+def _watched(kind: type[Watcher], spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the funding table into a new deployment's history, with a watcher following it."""
+    config = Config(work_dir(spark, "stream"))
+    inputs = Inputs(spark, tables_dir)
+    return replay(Recorder(spark, config), inputs, "funding", watcher=kind(spark, config))
 
 
 def stream_collect_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history that the always-on collector builds from the enabled venues' polls."""
     inputs = Inputs(spark, tables_dir)
-    collector = PollCollector(spark, _new_config(spark, inputs.enabled_venues()))
-    return replay(collector, inputs, "polls")
+    config = Config(work_dir(spark, "stream"), inputs.enabled_venues())
+    return replay(PollCollector(spark, config), inputs, "polls")
+
+
+def stream_polls_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store polls as they land, and alert per window on pairs that soon repay their costs."""
+    inputs = Inputs(spark, tables_dir)
+    config = Config(
+        work_dir(spark, "stream"),
+        inputs.enabled_venues(),
+        venue_fees=inputs.settings("venue_fees"),
+        pair_costs=inputs.settings("pair_costs"),
+    )
+    alerts = WindowAlerts(spark, config)
+    return replay(PollCollector(spark, config), inputs, "polls", watcher=alerts)
 
 
 def stream_join_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rate with the volume and open interest that came for it, however late."""
-    return replay(FeedJoiner(spark, _new_config(spark)), Inputs(spark, tables_dir), *FEED_TABLES)
+    joiner = FeedJoiner(spark, Config(work_dir(spark, "stream")))
+    return replay(joiner, Inputs(spark, tables_dir), *FEED_TABLES)
 
 
 def stream_live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The board of current rows once the whole funding table has streamed in."""
-    return replay(LiveBoard(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
+    return _watched(LiveBoard, spark, tables_dir)
 
 
 def stream_anomaly_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomaly candidates that are left once the whole funding table has streamed in."""
-    return replay(AnomalyWatch(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
+    return _watched(AnomalyWatch, spark, tables_dir)
 
 
 def stream_uptime_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each venue's unbroken stretches of reporting, and whether the last is still going."""
-    return replay(UptimeMonitor(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
+    return _watched(UptimeMonitor, spark, tables_dir)
 
 
 def stream_window_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's widest liquid spread in every five-minute window."""
-    return replay(WindowSpreads(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
+    return _watched(WindowSpreads, spark, tables_dir)
 
 
 def stream_breakeven_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per day and pair that broke even within three epochs in some window."""
-    return replay(BreakevenAlerts(spark, _new_config(spark)), Inputs(spark, tables_dir), "funding")
+    return _watched(BreakevenAlerts, spark, tables_dir)

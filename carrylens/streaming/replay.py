@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carrylens.operators.frames import stack
 from carrylens.sources.inputs import SCHEMAS, Inputs
 from carrylens.streaming.job import StreamingJob, file_stream
+from carrylens.streaming.watcher import Watcher
 
 DELIVERIES = 2
 
@@ -21,16 +22,24 @@ def delivery(stored: DataFrame, number: int, count: int = DELIVERIES) -> DataFra
     return stored.where(F.col("_metadata.row_index") % count == number)
 
 
-def replay(job: StreamingJob, inputs: Inputs, *tables: str, count: int = DELIVERIES) -> DataFrame:
+def replay(
+    job: StreamingJob,
+    inputs: Inputs,
+    *tables: str,
+    watcher: Watcher | None = None,
+    count: int = DELIVERIES,
+) -> DataFrame:
     """Stream all rows of the named tables through a job, and return its result.
 
-    The job stops after each delivery and resumes from its checkpoint for the next. Nothing is
-    copied: each delivery is a source of its own on the table's files, which it sees only once
-    its turn has come.
+    The job stops after each delivery and resumes from its checkpoint for the next. Each delivery
+    is a source of its own on the table's files, which it sees only once its turn has come. If the
+    job fills a history, a ``watcher`` can follow that in step, and then gives the result.
     """
     for turn in range(count):
         job.catch_up(*[_delivered_by(turn, inputs, table, count) for table in tables])
-    return job.read()
+        if watcher:
+            watcher.catch_up()
+    return (watcher or job).read()
 
 
 def _delivered_by(turn: int, inputs: Inputs, table: str, count: int) -> DataFrame:

@@ -1,14 +1,7 @@
 -- Each pair's first window of the day in which it broke even within three epochs.
-WITH widest AS (
-    SELECT window_start, symbol_canonical, s.exchange AS short_venue, l.exchange AS long_venue,
-           (s.funding_rate / s.funding_interval_h - l.funding_rate / l.funding_interval_h)
-               * least(s.funding_interval_h, l.funding_interval_h) AS earned
-    FROM (SELECT window_start, symbol_canonical, first(legs ORDER BY apy_norm DESC, exchange) AS s,
-                 first(legs ORDER BY apy_norm, exchange) AS l
-          FROM ${window_legs} legs GROUP BY ALL))
 SELECT DISTINCT ON (utc_day, symbol_canonical, short_venue, long_venue)
        window_start::DATE AS utc_day, symbol_canonical, short_venue, long_venue, window_start,
        25e-4 / earned AS breakeven_epochs
-FROM widest
+FROM ${window_pairs}
 WHERE earned > 0 AND breakeven_epochs <= 3
 ORDER BY window_start

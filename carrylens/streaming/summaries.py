@@ -1,25 +1,37 @@
-"""A stream that keeps the history's running summaries up to date."""
+"""A watcher that keeps the daily summary of each series up to date."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carrylens.config import Config
-from carrylens.lake.summaries import DailySummary, SymbolSketches
-from carrylens.streaming.job import StreamingJob
+from carrylens.functions.clock import DAY, HOUR, floor_to, utc_day
+from carrylens.lake.summaries import TOTALS, DailySummary, series_totals
+from carrylens.schema import SERIES, TIMESTAMP, columns
+from carrylens.sources.days import Span, days_of
+from carrylens.sources.revised import RevisedTable
+from carrylens.streaming.watcher import Watcher
 
 
-class Summaries(StreamingJob):
-    """Folds a funding stream into the daily summary per series and the symbol counts per venue."""
+class Summaries(Watcher):
+    """Totals the touched hours of each series, and from those hours the touched days."""
 
     name = "summaries"
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
+        schema, key = columns(TOTALS, hour_start=TIMESTAMP), ["hour_start", *SERIES]
+        self.hours = RevisedTable(spark, self.path("hours"), schema, key, "hour_start")
         self.daily = DailySummary(spark, self.path("daily"))
-        self.symbols = SymbolSketches(spark, self.path("symbols"))
-
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        self.daily.merge(rows, batch=batch)
-        self.symbols.merge(rows, batch=batch)
+        self.logs.append(self.hours.log)
+
+    def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
+        hours, days = ([span.widened(step) for span in spans] for step in (HOUR, DAY))
+        hour_start = floor_to("ts_utc", HOUR).alias("hour_start")
+        totals = series_totals(self.history.read_spans(hours), hour_start)
+        self.hours.revise(hours, totals, batch=batch)
+        parts = self.hours.read(days).withColumn("utc_day", utc_day("hour_start"))
+        self.daily.restate(days_of(days), parts, batch=batch)
 
     def read(self) -> DataFrame:
         return self.daily.read()

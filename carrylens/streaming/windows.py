@@ -1,22 +1,22 @@
-"""Streams that pair venues in five-minute windows. A late row reopens just its own window."""
+"""Watchers that pair venues in five-minute windows. A late row reopens just its own window."""
 
-from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrylens.alerts.outbox import as_alerts
 from carrylens.config import Config
-from carrylens.functions.clock import MINUTE, floor_to, utc_day
+from carrylens.functions.clock import DAY, floor_to, utc_day
 from carrylens.operators import pairs
 from carrylens.operators.series import newest_rows, usable
 from carrylens.schema import DATE, DOUBLE, FUNDING, SERIES, STRING, TIMESTAMP, columns
-from carrylens.sources.days import Span
+from carrylens.sources.days import SLOT, Span
+from carrylens.sources.inputs import configured
 from carrylens.sources.revised import RevisedTable
-from carrylens.sources.table import Table
-from carrylens.streaming.job import StreamingJob
+from carrylens.streaming.watcher import Watcher
 
-WINDOW = 5 * MINUTE
+WINDOW = SLOT
 
 _PAIR = columns(short_venue=STRING, long_venue=STRING)
 _SPREADS = columns(
@@ -27,42 +27,31 @@ _SPREADS = columns(
     delta_apy=DOUBLE,
 )
 _BREACHES = columns(
+    columns(window_start=TIMESTAMP, symbol_canonical=STRING),
+    _PAIR,
+    epoch_yield=DOUBLE,
+    total_cost=DOUBLE,
+    breakeven_epochs=DOUBLE,
+)
+_DAILY_ALERTS = columns(
     columns(utc_day=DATE, symbol_canonical=STRING),
     _PAIR,
     window_start=TIMESTAMP,
     breakeven_epochs=DOUBLE,
 )
+_WINDOW_KEY = ("window_start", "symbol_canonical")
+_DAILY_KEY = ("utc_day", "symbol_canonical", *pairs.VENUE_PAIR)
 
 
-class _WindowedJob(StreamingJob):
-    """Files each batch's usable rows under their windows, then recomputes the touched windows."""
-
-    leg_columns = tuple(FUNDING.names)
-
-    def __init__(self, spark: SparkSession, config: Config) -> None:
-        super().__init__(spark, config)
-        types = {name: FUNDING[name].dataType for name in self.leg_columns}
-        schema = columns(window_start=TIMESTAMP, **types)
-        self.received = Table(spark, self.path("received"), schema, "window_start")
-        self.logs.append(self.received)
+def _legs(funding: DataFrame, leg_columns: Sequence[str]) -> DataFrame:
+    """The newest usable row of each series in each window."""
+    window_start = floor_to("ts_utc", WINDOW).alias("window_start")
+    windowed = usable(funding).select(window_start, *leg_columns)
+    return newest_rows(windowed, ["window_start", *SERIES])
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        (funding,) = streams
-        window_start = floor_to("ts_utc", WINDOW).alias("window_start")
-        return usable(funding).select(window_start, *self.leg_columns)
 
-    def absorb(self, rows: DataFrame, batch: str) -> None:
-        spans = self.received.add_and_locate(rows, batch=batch)
-        reopened = self.received.read_spans(spans).select(*rows.columns)
-        self.publish(spans, newest_rows(reopened, ["window_start", *SERIES]), batch)
-
-    @abstractmethod
-    def publish(self, spans: list[Span], legs: DataFrame, batch: str) -> None:
-        """Revise the results of the windows that start in the spans, given all their legs."""
-
-
-class WindowSpreads(_WindowedJob):
-    """Keeps each symbol's widest liquid spread in every window of a funding stream."""
+class WindowSpreads(Watcher):
+    """Keeps each symbol's widest liquid spread in every window."""
 
     name = "window_spreads"
 
@@ -72,7 +61,8 @@ class WindowSpreads(_WindowedJob):
         self.spreads = RevisedTable(spark, self.path("spreads"), _SPREADS, key, "window_start")
         self.logs.append(self.spreads.log)
 
-    def publish(self, spans: list[Span], legs: DataFrame, batch: str) -> None:
+    def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
+        legs = _legs(self.history.read_spans(spans), FUNDING.names)
         spreads = pairs.gated_spreads(legs, self.config.gates, within=["window_start"])
         self.spreads.revise(spans, spreads, batch=batch)
 
@@ -80,7 +70,33 @@ class WindowSpreads(_WindowedJob):
         return self.spreads.read()
 
 
-class BreakevenAlerts(_WindowedJob):
+class WindowAlerts(Watcher):
+    """Keeps an alert for every window in which a symbol's pair repays its own costs in time."""
+
+    name = "window_alerts"
+
+    def __init__(self, spark: SparkSession, config: Config) -> None:
+        super().__init__(spark, config)
+        folder = self.path("breaches")
+        self.breaches = RevisedTable(spark, folder, _BREACHES, _WINDOW_KEY, "window_start")
+        self.logs.append(self.breaches.log)
+
+    def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
+        legs = _legs(self.history.read_spans(spans), pairs.LEG_COLUMNS)
+        priced = pairs.breakeven_at_real_cost(
+            pairs.earning(pairs.widest_pairs(legs, _WINDOW_KEY)),
+            configured(self.spark, self.config, "venue_fees"),
+            configured(self.spark, self.config, "pair_costs"),
+            self.config.costs,
+        )
+        quick = priced.where(F.col("breakeven_epochs") <= self.config.alert_max_epochs)
+        self.breaches.revise(spans, quick, batch=batch)
+
+    def read(self) -> DataFrame:
+        return self.breaches.read()
+
+
+class BreakevenAlerts(WindowAlerts):
     """Keeps an outbox with each pair's first quick breakeven of every UTC day; sends nothing.
 
     All breaches are kept as well, so that when a late row undoes the first, the next one takes
@@ -88,43 +104,31 @@ class BreakevenAlerts(_WindowedJob):
     """
 
     name = "breakeven_alerts"
-    leg_columns = pairs.LEG_COLUMNS
-
-    _WINDOW_KEY = ("window_start", "symbol_canonical")
-    _ALERT_KEY = ("utc_day", "symbol_canonical", *pairs.VENUE_PAIR)
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
-        self.breaches, self.outbox = (
-            RevisedTable(spark, self.path(table), _BREACHES, key, "window_start")
-            for table, key in (("breaches", self._WINDOW_KEY), ("outbox", self._ALERT_KEY))
-        )
-        self.logs += [self.breaches.log, self.outbox.log]
-
-    def publish(self, spans: list[Span], legs: DataFrame, batch: str) -> None:
-        widest = pairs.earning(pairs.widest_pairs(legs, self._WINDOW_KEY))
-        breaches = (
-            pairs.breakeven_at_flat_cost(widest, self.config.costs)
-            .where(F.col("breakeven_epochs") <= self.config.alert_max_epochs)
-            .withColumn("utc_day", utc_day("window_start"))
-        )
-        self.breaches.revise(spans, breaches, batch=batch)
-
-        days = [span.whole_days() for span in spans]
+        folder = self.path("outbox")
+        self.outbox = RevisedTable(spark, folder, _DAILY_ALERTS, _DAILY_KEY, "window_start")
+        self.logs.append(self.outbox.log)
+
+    def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
+        super().refresh(spans, batch)
+        days = [span.widened(DAY) for span in spans]
+        symbols = self.breaches.log.read_spans(spans).select("symbol_canonical").distinct()
         firsts = (
-            self.breaches.read(days)
-            .groupBy(*self._ALERT_KEY)
+            self.breaches.read(days, among=symbols)
+            .withColumn("utc_day", utc_day("window_start"))
+            .groupBy(*_DAILY_KEY)
             .agg(
                 F.min("window_start").alias("window_start"),
                 F.min_by("breakeven_epochs", "window_start").alias("breakeven_epochs"),
             )
         )
-        self.outbox.revise(days, firsts, batch=batch)
+        self.outbox.revise(days, firsts, among=symbols, batch=batch)
 
     def read(self) -> DataFrame:
         return self.outbox.read()
 
-    def alerts(self, span: Span) -> DataFrame:
-        """The standing alerts whose windows start in the span, worded for delivery."""
-        start = F.col("window_start")
-        return as_alerts(self.outbox.read([span.whole_days()]).where(start.between(*span)), start)
+    def alerts(self) -> DataFrame:
+        """The standing alerts, worded for delivery and dated by the start of their windows."""
+        return as_alerts(self.read(), F.col("window_start"))

@@ -7,27 +7,40 @@ import pyarrow.parquet as pq
 import pytest
 
 from carrylens.config import Config
+from carrylens.ingest.feeds import canonicalize_feeds
+from carrylens.lake.backfill import merge_backfill
 from carrylens.lake.compaction import compact_closed_days
 from carrylens.schema import FUNDING
-from carrylens.sources.days import Span
+from carrylens.session import concurrently
 from carrylens.sources.history import History
 from carrylens.sources.inputs import FEED_TABLES, Inputs
-from carrylens.statements import statement
-from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
-from carrylens.streaming.ingestion import FeedJoiner, PollCollector
-from carrylens.streaming.job import file_stream, history_stream
+from carrylens.statements import expand, statement
+from carrylens.streaming.boards import AnomalyWatch, LiveBoard
+from carrylens.streaming.ingestion import FeedJoiner, PollCollector, Recorder
+from carrylens.streaming.job import file_stream
 from carrylens.streaming.replay import delivery
 from carrylens.streaming.summaries import Summaries
-from carrylens.streaming.windows import BreakevenAlerts, WindowSpreads
+from carrylens.streaming.venues import HealthReport, UptimeMonitor
+from carrylens.streaming.windows import BreakevenAlerts, WindowAlerts, WindowSpreads
 from tests.compare import ask_duckdb, assert_same_rows
-from tests.rows import at, funding_of, reading, stopping_at_move, values
+from tests.rows import at, data_files, funding_of, reading, stopping_at_move, values
 
+# Each watcher, the last table that it writes in a batch, and the statement of its result.
+WATCHERS = [
+    (LiveBoard, "/board/_pending", "stream_live_board"),
+    (AnomalyWatch, "/candidates/_commits", "stream_anomaly_candidates"),
+    (UptimeMonitor, "/sessions/year=", "stream_uptime_sessions"),
+    (HealthReport, "/report/_superseded", "freshness_by_exchange"),
+    (WindowSpreads, "/spreads/year=", "stream_window_spreads"),
+    (BreakevenAlerts, "/outbox/_pending", "stream_breakeven_alerts"),
+    (Summaries, "/daily/year=", "incremental_daily_summary"),
+]
 
-def feed(job, *rows: tuple) -> None:
-    """Land funding rows, and let the job resume, process them and stop."""
-    landing = job.config.path("landing")
-    funding_of(job.spark, *rows).coalesce(1).write.mode("append").parquet(landing)
-    job.catch_up(file_stream(job.spark, landing, FUNDING))
+
+def feed(watcher, *rows: tuple) -> None:
+    """Append funding rows, and let the watcher resume, process them and stop."""
+    watcher.history.append(funding_of(watcher.spark, *rows).coalesce(1))
+    watcher.catch_up()
 
 
 @pytest.mark.parametrize(
@@ -35,12 +48,6 @@ def feed(job, *rows: tuple) -> None:
     [
         (PollCollector, ["polls"], "/funding/", "stream_collect_polls"),
         (FeedJoiner, FEED_TABLES, "/joined/_pending", "stream_join_feeds"),
-        (LiveBoard, ["funding"], "/board/_superseded", "stream_live_board"),
-        (AnomalyWatch, ["funding"], "/recent/_superseded", "stream_anomaly_candidates"),
-        (UptimeMonitor, ["funding"], "/sessions/_superseded", "stream_uptime_sessions"),
-        (WindowSpreads, ["funding"], "/spreads/year=", "stream_window_spreads"),
-        (BreakevenAlerts, ["funding"], "/outbox/_pending", "stream_breakeven_alerts"),
-        (Summaries, ["funding"], "/symbols/_pending", "incremental_daily_summary"),
     ],
 )
 def test_compaction_and_a_crash_within_a_batch_lose_and_repeat_nothing(
@@ -67,6 +74,99 @@ def test_compaction_and_a_crash_within_a_batch_lose_and_repeat_nothing(
     assert_same_rows(job.read(), ask_duckdb(statement(expected), awkward_dir))
 
 
+@pytest.mark.parametrize(("kind", "last_table", "expected"), WATCHERS)
+def test_a_watcher_survives_compacted_logs_and_a_crash_within_a_batch(
+    spark, awkward_dir, tmp_path, kind, last_table, expected
+):
+    funding, watcher = Inputs(spark, awkward_dir).read("funding"), kind(
+        spark, Config(str(tmp_path))
+    )
+    watcher.history.append(delivery(funding, 1))
+    watcher.catch_up()
+    for log in watcher.logs:
+        compact_closed_days(log)
+    watcher.history.append(delivery(funding, 0))
+    with stopping_at_move(1, into=last_table):
+        watcher.catch_up()
+    watcher.catch_up()
+    answer = ask_duckdb(statement(expected), awkward_dir)
+    assert_same_rows(watcher.read().select(answer.column_names), answer)
+
+
+def test_watchers_follow_appends_compactions_and_a_backfill(spark, awkward_dir, tmp_path):
+    inputs, config = Inputs(spark, awkward_dir), Config(str(tmp_path))
+    history = History(spark, config.history_dir)
+    watchers = {expected: kind(spark, config) for kind, _, expected in WATCHERS}
+
+    def catch_up() -> None:
+        before = sorted((tmp_path / "funding").rglob("*"))
+        concurrently(spark, [watcher.catch_up for watcher in watchers.values()])
+        assert sorted((tmp_path / "funding").rglob("*")) == before
+
+    def assert_results_over(rows: str) -> None:
+        for name, watcher in watchers.items():
+            sql = f"WITH funding AS MATERIALIZED ({rows}) SELECT * FROM ${{{name}}}"
+            answer = ask_duckdb(expand(sql), awkward_dir)
+            assert_same_rows(watcher.read().select(answer.column_names), answer)
+
+    for number in range(2):
+        history.append(delivery(inputs.read("funding"), number))
+        assert compact_closed_days(history)
+        catch_up()
+    assert_results_over("SELECT * FROM ${stored_rows}")
+
+    merged = merge_backfill(history, canonicalize_feeds(inputs.feeds()))
+    assert sum(values(merged, "keys_inserted")) > 0
+    catch_up()
+    assert_results_over("SELECT * EXCLUDE (replaced) FROM ${backfilled_rows}")
+
+
+def test_a_row_that_a_backfill_replaced_no_longer_counts(spark, tmp_path):
+    config = Config(str(tmp_path))
+    board, health = LiveBoard(spark, config), HealthReport(spark, config)
+    feed(board, *[reading("12:00", 9.0)] * 3)
+    health.catch_up()
+    merge_backfill(board.history, funding_of(spark, reading("12:00", 0.5)))
+    board.catch_up()
+    health.catch_up()
+    assert values(board.read(), "apy_norm") == [0.5]
+    assert values(health.read()) == [("a", 1, 1, at("12:00"), 0, 0.5)]
+
+
+def test_a_watcher_starts_on_a_history_that_another_tool_wrote(spark, tmp_path):
+    day = tmp_path / "funding/year=2024/month=01/day=01"
+    day.mkdir(parents=True)
+    pq.write_table(funding_of(spark, reading("12:00", 1.0)).toArrow(), day / "0001.parquet")
+    uptime = UptimeMonitor(spark, Config(str(tmp_path)))
+    uptime.catch_up()
+    assert values(uptime.read(), "rows_total") == [1]
+
+
+@pytest.mark.parametrize("kind", [LiveBoard, UptimeMonitor, WindowSpreads, BreakevenAlerts])
+def test_a_one_row_batch_reads_no_other_day_and_writes_only_what_changed(spark, tmp_path, kind):
+    watcher = kind(spark, Config(str(tmp_path)))
+    times = [f"2024-01-0{day} {hour}:00" for day in (1, 2) for hour in (10, 11, 12)]
+    feed(
+        watcher, *[reading(time, 0.1, v, f"S{n}") for time in times for v in "ab" for n in range(9)]
+    )
+    before = [log.read().count() for log in watcher.logs]
+    assert sum(before) <= 24
+    # Made-up garbage in the older day, which would fail any read that touched it.
+    (tmp_path / "funding" / min(data_files(tmp_path / "funding"))).write_bytes(b"not parquet")
+
+    feed(watcher, reading("2024-01-02 12:01", 3.0, "a", "S1"))
+    assert all(log.read().count() <= n + 1 for log, n in zip(watcher.logs, before, strict=True))
+
+
+def test_window_alerts_are_priced_with_the_configured_fees(spark, tmp_path):
+    fees, costs = (("a", 0.0), ("dear", 0.01)), (("a", "b", 20.0), ("b", "a", 0.0))
+    alerts = WindowAlerts(spark, Config(str(tmp_path), venue_fees=fees, pair_costs=costs))
+    legs = [("a", "S", 2.19), ("b", "S", 0.0), ("dear", "T", 2.19), ("b", "T", 0.0)]
+    feed(alerts, *[reading("12:01", apy, venue, symbol) for venue, symbol, apy in legs])
+    (alert,) = values(alerts.read())
+    assert alert == (at("12:00"), "S", "a", "b", *map(pytest.approx, (0.002, 0.003, 1.5)))
+
+
 def test_anomalies_start_and_stop_with_a_change_record(spark, tmp_path):
     watch = AnomalyWatch(spark, Config(str(tmp_path)))
     feed(
@@ -96,9 +196,8 @@ def test_a_pair_is_alerted_once_a_day_unless_a_late_row_moves_the_alert(spark, t
     assert alerts.outbox.changes().count() == 2
     feed(alerts, reading("08:04:59.999", 0.1, "a"))
     assert sorted(values(alerts.read(), "window_start")) == [at("15:00"), at("2024-01-09 00:00")]
-    assert alerts.alerts(Span(at("07:00"), at("09:00"))).isEmpty()
-    worded = alerts.alerts(Span(at("14:00"), at("15:00")))
-    assert values(worded, "alert_ts", "message") == [(at("15:00"), "Go short on a and long on b.")]
+    worded = min(values(alerts.alerts(), "alert_ts", "message"))
+    assert worded == (at("15:00"), "Go short on a and long on b.")
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
@@ -113,20 +212,21 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_backlog_is_read_whole_however_old_its_files_are(spark, tmp_path):
-    uptime, landing = UptimeMonitor(spark, Config(str(tmp_path))), tmp_path / "landing"
-    feed(uptime, reading("12:00", 0.1))
+    recorder, landing = Recorder(spark, Config(str(tmp_path))), tmp_path / "landing"
+    funding_of(spark, reading("12:00", 0.1)).write.parquet(str(landing))
+    recorder.catch_up(file_stream(spark, str(landing), FUNDING))
     for minute in (1, 2, 3):
         file = landing / f"found-later-{minute}.parquet"
         pq.write_table(funding_of(spark, reading(f"12:0{minute}", 0.1)).toArrow(), file)
         os.utime(file, (at("2020-01-01").timestamp(),) * 2)
-    uptime.catch_up(file_stream(spark, str(landing), FUNDING, max_bytes_per_batch=1))
-    assert values(uptime.read(), "rows_total") == [4]
+    recorder.catch_up(file_stream(spark, str(landing), FUNDING, max_bytes_per_batch=1))
+    assert recorder.read().count() == 4
 
 
-def test_a_running_job_follows_appends_to_the_history_but_not_its_compaction(spark, tmp_path):
+def test_a_running_job_follows_the_history_without_recounting_compacted_rows(spark, tmp_path):
     config = Config(str(tmp_path), poll_interval_s=0.2)
     history, uptime = History(spark, config.history_dir), UptimeMonitor(spark, config)
-    running = uptime.start(history_stream(spark, config.history_dir))
+    running = uptime.start()
     try:
         history.append(funding_of(spark, reading("23:58", 0.1), reading("23:59", 0.1)))
         running.processAllAvailable()
