@@ -3,7 +3,9 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ from carrylens.alerts.delivery import Receipts, deliver_alerts
 from carrylens.alerts.outbox import Outbox
 from carrylens.alerts.push import PhonePush
 from carrylens.catalog import QUERIES
-from carrylens.config import Config
+from carrylens.config import Config, checked_max_age
 from carrylens.functions.clock import MINUTE, now_or_clock
 from carrylens.ingest.feeds import canonicalize_feeds
 from carrylens.lake.backfill import merge_backfill
@@ -19,23 +21,34 @@ from carrylens.lake.compaction import compact_closed_days
 from carrylens.lake.mirror import sync_mirror
 from carrylens.operators.frames import stack
 from carrylens.plans.cycle import run_cycle
+from carrylens.plans.dashboard import open_dashboard
+from carrylens.plans.dataset import write_anomaly_dataset
 from carrylens.plans.report import venue_overview, write_reports
 from carrylens.radar import live
 from carrylens.radar.sql_api import register_sql
 from carrylens.session import build_session
-from carrylens.sources.days import Span
 from carrylens.sources.history import History
-from carrylens.sources.inputs import FEED_TABLES, SCHEMAS, Inputs
+from carrylens.sources.inputs import FEED_TABLES, SCHEMAS, Inputs, configured
 from carrylens.sources.landing import POLLS_OR_TORN_LINES
-from carrylens.streaming.boards import AnomalyWatch, LiveBoard, UptimeMonitor
+from carrylens.streaming.boards import AnomalyWatch, LiveBoard
 from carrylens.streaming.ingestion import FeedJoiner, PollCollector
-from carrylens.streaming.job import StreamingJob, file_stream, history_stream
+from carrylens.streaming.job import StreamingJob, file_stream
 from carrylens.streaming.summaries import Summaries
-from carrylens.streaming.windows import BreakevenAlerts, WindowSpreads
+from carrylens.streaming.venues import HealthReport, UptimeMonitor
+from carrylens.streaming.windows import BreakevenAlerts, WindowAlerts, WindowSpreads
 
 WATCHERS = {
     job.name: job
-    for job in (LiveBoard, AnomalyWatch, UptimeMonitor, WindowSpreads, BreakevenAlerts, Summaries)
+    for job in (
+        LiveBoard,
+        AnomalyWatch,
+        UptimeMonitor,
+        HealthReport,
+        WindowSpreads,
+        WindowAlerts,
+        BreakevenAlerts,
+        Summaries,
+    )
 }
 
 type Arguments = argparse.Namespace
@@ -55,9 +68,8 @@ def join_feeds(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def watch(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Bring a live table up to date with the rows appended to the history."""
-    appended = history_stream(spark, args.config.history_dir)
-    return _run(WATCHERS[args.job](spark, args.config), [appended], args.follow).read()
+    """Bring a live table up to date with whatever has changed in the history."""
+    return _run(WATCHERS[args.job](spark, args.config), [], args.follow).read()
 
 
 def board(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -66,21 +78,33 @@ def board(spark: SparkSession, args: Arguments) -> DataFrame:
     return live.spread_board(snapshot, args.config.gates)
 
 
+def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show each live spread beside the same pair's past, or with --history a symbol's rows."""
+    config = replace(args.config, **_given(args, "venues", "max_age_min"))
+    feeds = Inputs(spark, args.tables_dir).feeds()
+    view = open_dashboard(feeds, config, symbol=args.symbol, now=args.now)
+    return view.history if args.history else view.spreads
+
+
 def cycle(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the new ticks of the raw feeds and post the alerts that follow."""
     inputs = Inputs(spark, args.tables_dir)
-    fees, costs = inputs.read("venue_fees"), inputs.read("pair_costs")
+    fees, costs = (
+        configured(spark, args.config, name) if getattr(args.config, name) else inputs.read(name)
+        for name in ("venue_fees", "pair_costs")
+    )
     return run_cycle(inputs.feeds(), fees, costs, args.config, now=args.now)
 
 
 def deliver(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Send the recent, unsent alerts of the cycle and of the alert stream to the phone."""
-    now = now_or_clock(args.now)
-    recent = Span(now - args.within_min * MINUTE, now)
-    posted = Outbox(spark, args.config.outbox_dir).read_spans([recent])
-    alerts = stack([posted, BreakevenAlerts(spark, args.config).alerts(recent)])
+    """Send all unsent alerts of the cycle and of the alert stream to the phone."""
+    posted = Outbox(spark, args.config.outbox_dir).read()
+    alerts = stack([posted, BreakevenAlerts(spark, args.config).alerts()])
     receipts = Receipts(spark, args.config.receipts_dir)
-    return deliver_alerts(alerts, receipts, PhonePush.from_environment())
+    oldest = None
+    if args.expire_after_min is not None:
+        oldest = now_or_clock(args.now) - args.expire_after_min * MINUTE
+    return deliver_alerts(alerts, receipts, PhonePush.from_environment(), expire_before=oldest)
 
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -88,6 +112,11 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
     return venue_overview(write_reports(spark, args.config, now=args.now), args.config.venues)
 
 
+def dataset(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the research table with one record per anomaly in the history."""
+    return write_anomaly_dataset(spark, args.config)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert raw feeds that were fetched again into the history."""
     rows = canonicalize_feeds(Inputs(spark, args.tables_dir).feeds())
@@ -118,7 +147,14 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over a folder of input tables, or over a deployment's data folder."""
-    return QUERIES[args.name](spark, args.tables_dir)
+    chosen = _given(args, "symbol", "venues", "max_age_min", "data_dir")
+    if unknown := sorted(chosen.keys() - signature(QUERIES[args.name]).parameters):
+        raise SystemExit(f"{args.name} takes no {' or '.join(unknown)}")
+    return QUERIES[args.name](spark, args.tables_dir, **chosen)
+
+
+def _given(args: Arguments, *names: str) -> dict:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
 
 
 def _run(job: StreamingJob, streams: Sequence[DataFrame], follow: bool) -> StreamingJob:
@@ -137,35 +173,50 @@ def _config(path: str) -> Config:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
+def _max_age(text: str) -> float:
+    try:
+        return checked_max_age(float(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 _ARGUMENTS = {
     "--config": {
         "type": _config, "default": "carrylens.toml", "help": "the deployment's TOML file"
     },
+    "--data-dir": {"help": "where a query that sends alerts keeps its receipts"},
+    "--expire-after-min": {"type": float, "help": "record older alerts as expired, unsent"},
     "--follow": {"action": "store_true", "help": "keep running at the configured cadence"},
     "--format": {"default": "json", "choices": ["json", "parquet"], "help": "of the landed files"},
+    "--history": {"action": "store_true", "help": "show the stored rows of the --symbol"},
+    "--max-age-min": {"type": _max_age, "help": "older rows are not current"},
     "--now": {"type": datetime.fromisoformat, "help": "evaluate as of this UTC time"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 40, "help": "rows to print when there is no --output"},
-    "--within-min": {"type": float, "default": 60, "help": "older alerts are no longer sent"},
+    "--symbol": {"help": "only this symbol"},
+    "--venues": {"nargs": "+", "help": "only these venues"},
     "job": {"choices": WATCHERS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that 'list' prints"},
 }
 
 _RESULT = ("--output", "--show")
+_CHOICES = ("--symbol", "--venues", "--max-age-min")
 
 _COMMANDS = {
     collect: ("landing_dir", "--config", "--format", "--follow"),
     join_feeds: ("tables_dir", "--config", "--follow", *_RESULT),
     watch: ("job", "--config", "--follow", *_RESULT),
     board: ("tables_dir", "--config", *_RESULT),
+    dashboard: ("tables_dir", "--config", "--now", "--history", *_CHOICES, *_RESULT),
     cycle: ("tables_dir", "--config", "--now", *_RESULT),
-    deliver: ("--config", "--now", "--within-min", *_RESULT),
+    deliver: ("--config", "--now", "--expire-after-min", *_RESULT),
     report: ("--config", "--now", *_RESULT),
+    dataset: ("--config", *_RESULT),
     backfill: ("tables_dir", "--config", *_RESULT),
     compact: ("--config", "--now"),
     mirror: ("mirror_dir", "--config"),
     sql: ("statement", "--config", "--now", *_RESULT),
-    query: ("name", "tables_dir", *_RESULT),
+    query: ("name", "tables_dir", "--data-dir", *_CHOICES, *_RESULT),
 }
 
 

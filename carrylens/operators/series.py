@@ -81,8 +81,9 @@ def newest_rows(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def per_tick(funding: DataFrame, value: Column, name: str) -> DataFrame:
     """The greatest non-null ``value`` of each series at each of its times."""
-    values = funding.select("ts_utc", *SERIES, value.alias(name)).where(F.col(name).isNotNull())
-    return values.groupBy("ts_utc", *SERIES).agg(F.max(name).alias(name))
+    greatest = funding.groupBy("ts_utc", *SERIES).agg(F.max(value).alias(name))
+    # Filtering last keeps the aggregate the same for all its readers, who then share its shuffle.
+    return greatest.where(F.col(name).isNotNull())
 
 
 def readings(funding: DataFrame) -> DataFrame:

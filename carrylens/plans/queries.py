@@ -1,10 +1,14 @@
 """The end-to-end jobs over a folder of input tables, each in a new data folder of its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from carrylens.config import Config
-from carrylens.plans.collect import collect_polls, poll_report
+from carrylens.config import MAX_AGE_MIN, Config
+from carrylens.plans.collect import collect_polls, interval_sources, poll_report
 from carrylens.plans.cycle import run_cycle
+from carrylens.plans.dashboard import open_dashboard
+from carrylens.plans.dataset import write_anomaly_dataset
 from carrylens.plans.report import venue_overview, write_reports
 from carrylens.schema import FUNDING
 from carrylens.session import work_dir
@@ -12,9 +16,10 @@ from carrylens.sources.history import History
 from carrylens.sources.inputs import Inputs
 
 
-def _collected(spark: SparkSession, tables_dir: str) -> Config:
+def _collected(spark: SparkSession, tables_dir: str, overrides: tuple = ()) -> Config:
     inputs = Inputs(spark, tables_dir)
-    config = Config(work_dir(spark, "collector"), inputs.enabled_venues())
+    data_dir = work_dir(spark, "collector")
+    config = Config(data_dir, inputs.enabled_venues(), interval_overrides=overrides)
     collect_polls(inputs.read("polls"), config)
     return config
 
@@ -25,16 +30,22 @@ def collect_polls_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collector_poll_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collect the enabled venues' polls, and tell how many rows and faults each of them gave."""
+    """Collect the enabled venues' polls, and count each one's rows, faults and fallbacks."""
     report = poll_report(spark, _collected(spark, tables_dir))
     return report.read().select(*report.schema.names)
 
 
+def collect_with_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collect polls with the venues' interval overrides, and tell where fallbacks remain."""
+    overrides = Inputs(spark, tables_dir).settings("interval_overrides")
+    return interval_sources(spark, _collected(spark, tables_dir, overrides))
+
+
 def feeds_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one cycle of the raw feeds against a history of the funding table; list its alerts."""
     inputs = Inputs(spark, tables_dir)
     config = Config(work_dir(spark, "cycle"), inputs.enabled_venues())
-    History(spark, config.history_dir).commit(inputs.read("funding"))
+    History(spark, config.history_dir).append(inputs.read("funding"))
     alerts = run_cycle(inputs.feeds(), inputs.read("venue_fees"), inputs.read("pair_costs"), config)
     return alerts.drop("epoch_yield", "binding_interval_h", "priority", "title", "message")
 
@@ -43,5 +54,28 @@ def research_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three reports from a history of the funding table, and sum them up per venue."""
     inputs = Inputs(spark, tables_dir)
     config = Config(work_dir(spark, "research"), inputs.enabled_venues())
-    History(spark, config.history_dir).commit(inputs.read("funding"))
+    History(spark, config.history_dir).append(inputs.read("funding"))
     return venue_overview(write_reports(spark, config), config.venues)
+
+
+def radar_with_history(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    symbol: str | None = None,
+    venues: Sequence[str] | None = None,
+    max_age_min: float = MAX_AGE_MIN,
+) -> DataFrame:
+    """Each live spread beside the same pair's past, from a history of the funding table."""
+    inputs = Inputs(spark, tables_dir)
+    chosen = tuple(venues or inputs.enabled_venues())
+    config = Config(work_dir(spark, "dashboard"), chosen, max_age_min=max_age_min)
+    History(spark, config.history_dir).append(inputs.read("funding"))
+    return open_dashboard(inputs.feeds(), config, symbol=symbol).spreads
+
+
+def anomaly_research_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one record per anomaly: its half-life, its lag, its basis and its payouts."""
+    config = Config(work_dir(spark, "research"))
+    History(spark, config.history_dir).append(Inputs(spark, tables_dir).read("funding"))
+    return write_anomaly_dataset(spark, config)

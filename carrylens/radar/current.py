@@ -175,12 +175,18 @@ def spread_gate_attrition(
     )
 
 
-def backed_by_anomaly(ranked: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The pairs with an anomaly candidate on either leg, with a flag for each leg."""
+def with_anomalous_legs(ranked: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to each pair whether its short and its long leg are among the anomaly candidates."""
     venues = candidates.groupBy(*SYMBOL).agg(F.collect_set("exchange").alias("anomalous_venues"))
-    flagged = ranked.join(venues, SYMBOL).select(
+    anomalous = F.coalesce("anomalous_venues", F.array())
+    return ranked.join(venues, SYMBOL, "left").select(
         *ranked.columns,
-        F.array_contains("anomalous_venues", F.col("short_venue")).alias("short_anomalous"),
-        F.array_contains("anomalous_venues", F.col("long_venue")).alias("long_anomalous"),
+        F.array_contains(anomalous, F.col("short_venue")).alias("short_anomalous"),
+        F.array_contains(anomalous, F.col("long_venue")).alias("long_anomalous"),
     )
+
+
+def backed_by_anomaly(ranked: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs with an anomaly candidate on either leg, with a flag for each leg."""
+    flagged = with_anomalous_legs(ranked, candidates)
     return flagged.where(F.col("short_anomalous") | F.col("long_anomalous"))

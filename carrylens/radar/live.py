@@ -1,6 +1,6 @@
 """The live view: built from each venue's current tick in the raw feeds, without the history."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,31 +12,32 @@ from carrylens.functions.numbers import display_percent
 from carrylens.ingest.feeds import canonicalize_feeds
 from carrylens.operators.frames import stack
 from carrylens.operators.pairs import gated_spreads
-from carrylens.operators.series import newest_tick, usable
+from carrylens.operators.series import usable
 from carrylens.schema import QUOTE_COLUMNS
 from carrylens.sources.inputs import Feeds
 
 _PERCENT_COLUMNS = ("apy_short", "apy_long", "delta_apy")
 
 
-def _ticks(feeds: Feeds) -> DataFrame:
-    return stack(feed.select("exchange", "poll_ts_ms") for feed in feeds)
-
-
-def newest_poll(feeds: Feeds) -> datetime | None:
-    """The time of the last tick of any venue in any feed; None if the feeds are empty."""
-    return newest_tick(_ticks(feeds).select(F.timestamp_millis("poll_ts_ms").alias("ts_utc")))
+def current_ticks(feeds: Feeds, venues: Sequence[str]) -> dict[str | None, int]:
+    """The last ``poll_ts_ms`` of each chosen venue in any feed; under None, that of all others."""
+    ticks = stack(feed.select("exchange", "poll_ts_ms") for feed in feeds)
+    chosen = F.when(F.col("exchange").isin(list(venues)), F.col("exchange"))
+    return dict(ticks.groupBy(chosen).agg(F.max("poll_ts_ms")).collect())
 
 
 def live_snapshot(feeds: Feeds, venues: Sequence[str]) -> DataFrame:
     """The canonical rows of each chosen venue's current tick.
 
     A tick is current if no feed has a later one. If its rates failed, the venue adds nothing,
-    since an older tick would pass for live. The current ticks, one number per chosen venue, are
-    fetched first, so that the scans skip all other ticks.
+    since an older tick would pass for live.
     """
-    chosen = feeds.where(F.col("exchange").isin(list(venues)))
-    current = dict(_ticks(chosen).groupBy("exchange").agg(F.max("poll_ts_ms")).collect())
+    return snapshot_at(feeds, current_ticks(feeds, venues))
+
+
+def snapshot_at(feeds: Feeds, ticks: Mapping[str | None, int]) -> DataFrame:
+    """The canonical rows of one given tick per venue. The scans skip all other ticks."""
+    current = {venue: tick for venue, tick in ticks.items() if venue is not None}
     tick_of = F.create_map(*[F.lit(part) for entry in current.items() for part in entry])
     tick = F.col("poll_ts_ms")
     is_current = tick.isin(list(current.values())) & (
@@ -45,13 +46,17 @@ def live_snapshot(feeds: Feeds, venues: Sequence[str]) -> DataFrame:
     return canonicalize_feeds(feeds.where(is_current))
 
 
-def spread_board(snapshot: DataFrame, gates: SpreadGates = SpreadGates()) -> DataFrame:
-    """Each symbol's widest spread between the liquid legs of a snapshot, in percent.
+def live_spreads(snapshot: DataFrame, gates: SpreadGates = SpreadGates()) -> DataFrame:
+    """Each symbol's widest spread between the liquid legs of a snapshot.
 
-    Gates and order use the exact values; only the display is rounded. A venue that lists a
-    symbol under two keys gives two legs.
+    A venue that lists a symbol under two keys gives two legs.
     """
-    spreads = gated_spreads(usable(snapshot), gates, ties=("ts_utc", *QUOTE_COLUMNS))
+    return gated_spreads(usable(snapshot), gates, ties=("ts_utc", *QUOTE_COLUMNS))
+
+
+def spread_board(snapshot: DataFrame, gates: SpreadGates = SpreadGates()) -> DataFrame:
+    """The live spreads in percent. Only the display is rounded, not the gates or the order."""
+    spreads = live_spreads(snapshot, gates)
     return spreads.orderBy(F.desc("delta_apy"), "symbol").select(
         *[
             display_percent(name).alias(f"{name}_pct") if name in _PERCENT_COLUMNS else name

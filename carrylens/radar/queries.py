@@ -1,105 +1,147 @@
-"""The radar over a folder of input tables, as of the newest tick and at default settings."""
+"""The radar over a folder of input tables, as of the newest tick.
+
+Unless ``venues`` are given, a query that asks for venues takes those that are enabled.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrylens.functions.clock import MINUTE
+from carrylens.config import MAX_AGE_MIN, checked_max_age
+from carrylens.functions.clock import MINUTE, from_micros
 from carrylens.radar import browse, current, live, sql_api
 from carrylens.sources.inputs import Inputs, read_funding
 
 HALF_A_DAY_MIN = 720
 
+_COST_TABLES = ("venue_fees", "pair_costs")
+
+
+def _at_newest_tick(
+    analysis: Callable[..., DataFrame], inputs: Inputs, max_age_min: float, *more_tables: str
+) -> DataFrame:
+    tables = map(inputs.read, ("funding", *more_tables))
+    return analysis(*tables, max_age_min=checked_max_age(max_age_min), now=inputs.newest_tick())
 
-def latest_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def latest_funding(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """The current row of every series that is still reporting."""
-    inputs = Inputs(spark, tables_dir)
-    return current.latest_funding(inputs.read("funding"), now=inputs.newest_tick())
+    return _at_newest_tick(current.latest_funding, Inputs(spark, tables_dir), max_age_min)
 
 
-def anomaly_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def anomaly_candidates(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """Liquid series whose funding has been extreme three times in a row."""
-    inputs = Inputs(spark, tables_dir)
-    return current.anomaly_candidates(inputs.read("funding"), now=inputs.newest_tick())
+    return _at_newest_tick(current.anomaly_candidates, Inputs(spark, tables_dir), max_age_min)
 
 
-def cross_exchange_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cross_exchange_delta(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """Symbols ranked by how much their venues disagree on funding."""
-    inputs = Inputs(spark, tables_dir)
-    return current.cross_exchange_delta(inputs.read("funding"), now=inputs.newest_tick())
+    return _at_newest_tick(current.cross_exchange_delta, Inputs(spark, tables_dir), max_age_min)
 
 
-def breakeven_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def breakeven_epochs(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """Each symbol's widest pair, quickest to repay a round trip first."""
-    inputs = Inputs(spark, tables_dir)
-    return current.breakeven_epochs(inputs.read("funding"), now=inputs.newest_tick())
+    return _at_newest_tick(current.breakeven_epochs, Inputs(spark, tables_dir), max_age_min)
 
 
-def breakeven_with_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def breakeven_with_costs(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """Each symbol's widest pair, ranked at the fees and basis cost of its own venues."""
     inputs = Inputs(spark, tables_dir)
-    funding = inputs.read("funding")
-    return current.breakeven_with_costs(
-        funding, inputs.read("venue_fees"), inputs.read("pair_costs"), now=inputs.newest_tick()
-    )
+    return _at_newest_tick(current.breakeven_with_costs, inputs, max_age_min, *_COST_TABLES)
 
 
-def all_pairs_breakeven(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_pairs_breakeven(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """Every earning venue pair of each symbol, ranked by hours to repay its own costs."""
     inputs = Inputs(spark, tables_dir)
-    funding = inputs.read("funding")
-    return current.all_pairs_breakeven(
-        funding, inputs.read("venue_fees"), inputs.read("pair_costs"), now=inputs.newest_tick()
-    )
+    return _at_newest_tick(current.all_pairs_breakeven, inputs, max_age_min, *_COST_TABLES)
 
 
-def liquid_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def liquid_spreads(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """The widest tradable spread of each symbol, according to the stored history."""
-    inputs = Inputs(spark, tables_dir)
-    return current.liquid_spreads(inputs.read("funding"), now=inputs.newest_tick())
+    return _at_newest_tick(current.liquid_spreads, Inputs(spark, tables_dir), max_age_min)
 
 
-def spread_gate_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread_gate_attrition(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = MAX_AGE_MIN
+) -> DataFrame:
     """Which gates keep each venue's series out of the spreads."""
-    inputs = Inputs(spark, tables_dir)
-    return current.spread_gate_attrition(inputs.read("funding"), now=inputs.newest_tick())
+    return _at_newest_tick(current.spread_gate_attrition, Inputs(spark, tables_dir), max_age_min)
 
 
-def sql_anomalous_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_anomalous_pairs(
+    spark: SparkSession, tables_dir: str, *, max_age_min: float = HALF_A_DAY_MIN
+) -> DataFrame:
     """Pairs of the last twelve hours with an anomalous leg, by way of the SQL table functions."""
     inputs = Inputs(spark, tables_dir)
     sql_api.register_sql(inputs.read("funding"), now=inputs.newest_tick())
-    return sql_api.anomalous_pairs(spark, max_age_min=HALF_A_DAY_MIN)
+    return sql_api.anomalous_pairs(spark, max_age_min=checked_max_age(max_age_min))
 
 
-def symbol_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole history of the most reported symbol on the enabled venues."""
+def symbol_history(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    symbol: str | None = None,
+    venues: Sequence[str] | None = None,
+) -> DataFrame:
+    """The whole history of a symbol on the venues; by default, of the most reported symbol."""
     inputs = Inputs(spark, tables_dir)
     funding = inputs.read("funding")
-    return browse.symbol_history(funding, browse.busiest_symbol(funding), inputs.enabled_venues())
+    chosen = browse.busiest_symbol(funding) if symbol is None else symbol
+    return browse.symbol_history(funding, chosen, venues or inputs.enabled_venues())
 
 
-def venues_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each symbol, the venues that ever reported it and when."""
-    return browse.venues_with_history(read_funding(spark, tables_dir))
+def venues_with_history(
+    spark: SparkSession, tables_dir: str, *, symbol: str | None = None
+) -> DataFrame:
+    """For each symbol, or for one, the venues that ever reported it and when."""
+    return browse.venues_with_history(read_funding(spark, tables_dir), symbol)
 
 
-def live_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current tick of every enabled venue, as canonical rows."""
+def live_snapshot(
+    spark: SparkSession, tables_dir: str, *, venues: Sequence[str] | None = None
+) -> DataFrame:
+    """The current tick of every venue, as canonical rows."""
     inputs = Inputs(spark, tables_dir)
-    return live.live_snapshot(inputs.feeds(), inputs.enabled_venues())
+    return live.live_snapshot(inputs.feeds(), venues or inputs.enabled_venues())
 
 
-def live_spread_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_spread_board(
+    spark: SparkSession, tables_dir: str, *, venues: Sequence[str] | None = None
+) -> DataFrame:
     """The widest tradable spread of each symbol in the live snapshot, in percent."""
-    return live.spread_board(live_snapshot(spark, tables_dir))
+    return live.spread_board(live_snapshot(spark, tables_dir, venues=venues))
 
 
-def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_summary(
+    spark: SparkSession, tables_dir: str, *, venues: Sequence[str] | None = None
+) -> DataFrame:
     """Size and age of the live snapshot, seen at the first whole minute after the last poll."""
-    last_poll = live.newest_poll(Inputs(spark, tables_dir).feeds())
-    now = last_poll.replace(second=0, microsecond=0) + MINUTE if last_poll else None
-    return live.snapshot_summary(live_snapshot(spark, tables_dir), now=now)
+    inputs = Inputs(spark, tables_dir)
+    feeds = inputs.feeds()
+    ticks = live.current_ticks(feeds, venues or inputs.enabled_venues())
+    last_poll = from_micros(1000 * max(ticks.values(), default=0))
+    now = last_poll.replace(second=0, microsecond=0) + MINUTE
+    return live.snapshot_summary(live.snapshot_at(feeds, ticks), now=now)
 
 
-def symbol_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+def symbol_universe(
+    spark: SparkSession, tables_dir: str, *, venues: Sequence[str] | None = None
+) -> DataFrame:
     """The symbols that are live, and which of them have stored history."""
-    return live.symbol_universe(live_snapshot(spark, tables_dir), read_funding(spark, tables_dir))
+    snapshot = live_snapshot(spark, tables_dir, venues=venues)
+    return live.symbol_universe(snapshot, read_funding(spark, tables_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carrylens.config import ALERT_MAX_EPOCHS, MAX_AGE_MIN, AnomalyRule, Costs
 from carrylens.functions.clock import HOUR, MINUTE, ceil_to, now_column, shifted, steps_from
 from carrylens.operators import pairs
-from carrylens.operators.sequences import slice_of, slices_covering, with_running
+from carrylens.operators.sequences import slice_of, slices_covering
 from carrylens.operators.series import last_rows, newest_rows, usable
 from carrylens.research.payouts import RATE_DECIMALS, settlements
 from carrylens.schema import SERIES
@@ -18,37 +18,41 @@ from carrylens.schema import SERIES
 REPLAY_STEP = 5 * MINUTE
 
 
-def replayed_pairs(
+def replayed_legs(
     funding: DataFrame,
-    costs: Costs = Costs(),
     *,
     now: datetime | None = None,
     max_age_min: float = MAX_AGE_MIN,
     step: timedelta = REPLAY_STEP,
 ) -> DataFrame:
-    """The breakeven pair of each symbol at every multiple of ``step``, called ``as_of``.
+    """The newest fresh row of each series at every multiple of ``step``, called ``as_of``.
 
     Each row is sent straight to the moments at which it is fresh, so no grid is joined.
     """
     stale_after = F.least(shifted("ts_utc", max_age_min * MINUTE), now_column(now))
     moments = steps_from(ceil_to("ts_utc", step), stale_after, step)
     seen = usable(funding).select(F.explode(moments).alias("as_of"), *pairs.LEG_COLUMNS)
-    legs = newest_rows(seen, ["as_of", *SERIES])
+    return newest_rows(seen, ["as_of", *SERIES])
+
+
+def replayed_pairs(
+    funding: DataFrame,
+    costs: Costs = Costs(),
+    *,
+    now: datetime | None = None,
+    max_age_min: float = MAX_AGE_MIN,
+    step: timedelta = REPLAY_STEP,
+) -> DataFrame:
+    """The breakeven pair of each symbol among the ``replayed_legs`` of every ``as_of``."""
+    legs = replayed_legs(funding, now=now, max_age_min=max_age_min, step=step)
     widest = pairs.earning(pairs.widest_pairs(legs, ["as_of", "symbol_canonical"]))
     return pairs.breakeven_at_flat_cost(widest, costs)
 
 
 def with_board_rank(replayed: DataFrame) -> DataFrame:
-    """Number the pairs of each ``as_of`` from 1, quickest to break even first."""
-    return with_running(
-        replayed,
-        "board_rank",
-        F.sum,
-        F.lit(1),
-        keys=["as_of"],
-        order=["breakeven_epochs", "symbol_canonical"],
-        slice_by=F.rint(F.asinh("breakeven_epochs") * 4),
-    ).withColumn("board_rank", F.col("board_rank").cast("int"))
+    """Number the pairs of each ``as_of``, at most one per symbol, quickest first."""
+    quickest_first = Window.partitionBy("as_of").orderBy("breakeven_epochs", "symbol_canonical")
+    return replayed.withColumn("board_rank", F.row_number().over(quickest_first))
 
 
 def alert_realized_carry(

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from carrylens.config import EXTREME_APY
 from carrylens.functions.carry import direction
 from carrylens.functions.clock import DAY, seconds_between
-from carrylens.operators.frames import checkpointed
 from carrylens.operators.sequences import following_events, runs, slice_of, with_running
 from carrylens.operators.series import readings
 from carrylens.schema import SERIES
+from carrylens.session import checkpointed
 
 SURVIVAL_HORIZONS_MIN = (15, 30, 60, 120, 240, 480, 1440)
 
+_SIDE = ("symbol_canonical", "direction")
+
 
 def anomaly_episodes(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> DataFrame:
     """The longest runs of a series' readings that are extreme on one side, pauses and all.
@@ -95,22 +97,27 @@ def half_life_survival(
     )
 
 
-def anomaly_waves(episodes: DataFrame) -> DataFrame:
-    """Merge the episodes of one symbol and side that overlap, even through a chain, into waves.
+def with_wave(episodes: DataFrame) -> DataFrame:
+    """Add each episode's ``wave``: the ``start_ts`` and ``exchange`` of the episode that began it.
 
-    ``first_venue`` is where a wave began and ``spread_delay_s`` how soon a second venue joined.
+    A wave is the episodes of one symbol and side that overlap, even through a chain.
     """
-    side = ["symbol_canonical", "direction"]
-    by_start = {
-        "keys": side, "order": ["start_ts", "exchange"], "slice_by": slice_of("start_ts", DAY)
-    }
-    spans = checkpointed(episodes.select(*side, "exchange", "start_ts", "end_ts", "peak_apy"))
+    order = ["start_ts", "exchange"]
+    by_start = {"keys": _SIDE, "order": order, "slice_by": slice_of("start_ts", DAY)}
+    spans = checkpointed(episodes)
     reached = with_running(spans, "reach", F.max, F.col("end_ts"), inclusive=False, **by_start)
     opens_wave = F.col("reach").isNull() | (F.col("start_ts") > F.col("reach"))
-    wave_start = F.when(opens_wave, F.col("start_ts"))
-    assigned = with_running(reached, "wave", F.max, wave_start, **by_start)
+    opening = F.when(opens_wave, F.struct(*order))
+    return with_running(reached, "wave", F.max, opening, **by_start).drop("reach")
+
 
-    per_venue = assigned.groupBy(*side, "wave", "exchange").agg(
+def anomaly_waves(episodes: DataFrame) -> DataFrame:
+    """One row per wave of overlapping episodes.
+
+    ``first_venue`` is where a wave began and ``spread_delay_s`` how soon a second venue joined.
+    """
+    assigned = with_wave(episodes.select(*_SIDE, "exchange", "start_ts", "end_ts", "peak_apy"))
+    per_venue = assigned.groupBy(*_SIDE, F.col("wave.start_ts").alias("wave"), "exchange").agg(
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
         F.count("*").alias("episodes"),
@@ -119,7 +126,7 @@ def anomaly_waves(episodes: DataFrame) -> DataFrame:
     arrivals = F.sort_array(F.collect_list(F.struct("start_ts", "exchange")))
     first, second = F.get(arrivals, 0), F.get(arrivals, 1)
     return (
-        per_venue.groupBy(*side, "wave")
+        per_venue.groupBy(*_SIDE, "wave")
         .agg(
             F.max("end_ts").alias("end_ts"),
             F.sum("episodes").alias("episodes"),

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carrylens.research import backtest, basis, episodes, models, payouts, profiles, spreads, venues
+from carrylens.research import (
+    backtest,
+    basis,
+    episodes,
+    models,
+    payouts,
+    positions,
+    profiles,
+    spreads,
+    venues,
+)
 from carrylens.session import work_dir
 from carrylens.sources.inputs import Inputs, read_funding
 
@@ -20,6 +30,12 @@ def alert_realized_carry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.alert_realized_carry(inputs.read("funding"), now=inputs.newest_tick())
 
 
+def carry_position_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What holding each alerted pair until its spread was gone would have earned."""
+    inputs = Inputs(spark, tables_dir)
+    return positions.carry_position_backtest(inputs.read("funding"), now=inputs.newest_tick())
+
+
 def replay_anomaly_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick at which a series was a persistent anomaly."""
     return backtest.replay_anomaly_candidates(read_funding(spark, tables_dir))

@@ -1,10 +1,5 @@
 -- The breakeven ranking at every multiple of five minutes.
-WITH legs AS (
-    SELECT DISTINCT ON (as_of, exchange, symbol_canonical) *
-    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, ts_utc) + to_minutes(unnest([0, 5])) AS as_of
-          FROM ${numbered_rows})
-    WHERE as_of BETWEEN ts_utc AND ${newest_tick}
-    ORDER BY place DESC),
+WITH legs AS ${replayed_legs},
 widest AS (
     SELECT as_of, symbol_canonical, s.exchange AS short_venue, l.exchange AS long_venue,
            (s.funding_rate / s.funding_interval_h - l.funding_rate / l.funding_interval_h)

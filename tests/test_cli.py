@@ -11,6 +11,7 @@ from carrylens.sources.inputs import Inputs
 from carrylens.sources.landing import land_polls
 from carrylens.statements import statement
 from tests.compare import ask_duckdb, assert_same_rows
+from tests.rows import funding_of, reading, values
 
 
 def test_collect_compact_mirror_and_ask(spark, awkward_dir, tmp_path, capsys):
@@ -45,9 +46,11 @@ def test_feeds_become_alerts_and_reports(spark, sample_dir, tmp_path):
         ["join-feeds", sample_dir],
         ["cycle", sample_dir],
         ["watch", "breakeven_alerts"],
-        ["deliver", "--now", "2025-01-01T00:30"],
+        ["deliver"],
         ["backfill", sample_dir],
         ["report"],
+        ["dashboard", sample_dir, "--max-age-min", "60"],
+        ["dataset"],
     ):
         output = f"{tmp_path}/{command[0]}"
         main([*command, "--config", str(settings), "--output", output])
@@ -60,6 +63,23 @@ def test_a_query_result_can_be_stored(spark, sample_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
+def test_a_query_takes_a_symbol_venues_and_a_maximum_age(spark, tmp_path):
+    rows = [reading("12:00", 1.0, "a", "BUSY")] * 3
+    rows += [reading("11:00", 2.0, "a", "RARE"), reading("11:00", 3.0, "b", "RARE")]
+    funding_of(spark, *rows).write.parquet(f"{tmp_path}/funding.parquet")
+
+    def ask(name: str, *choices: str) -> list[float]:
+        main(["query", name, str(tmp_path), "--output", f"{tmp_path}/{name}", *choices])
+        return sorted(values(spark.read.parquet(f"{tmp_path}/{name}"), "apy_norm"))
+
+    assert ask("symbol_history", "--symbol", "RARE", "--venues", "b", "c") == [3.0]
+    assert ask("latest_funding", "--max-age-min", "60") == [1.0, 2.0, 3.0]
+    with pytest.raises(SystemExit, match="takes no symbol"):
+        ask("venue_outages", "--symbol", "RARE")
+    with pytest.raises(SystemExit):
+        ask("liquid_spreads", "--max-age-min", "721")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

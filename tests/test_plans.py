@@ -1,21 +1,27 @@
 """The end-to-end jobs, their configuration and their reruns."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from carrylens.alerts.outbox import Outbox
+from carrylens.catalog import QUERIES
 from carrylens.config import AnomalyRule, Config
-from carrylens.plans.collect import collect_polls, poll_report, quarantine
+from carrylens.operators.frames import local_frame
+from carrylens.plans.collect import collect_polls, interval_sources, poll_report, quarantine
 from carrylens.plans.cycle import run_cycle
+from carrylens.plans.dashboard import open_dashboard
+from carrylens.plans.dataset import write_anomaly_dataset
 from carrylens.plans.report import venue_overview, write_reports
+from carrylens.schema import POLLS
 from carrylens.session import shared_dir
 from carrylens.sources.history import History
 from carrylens.sources.inputs import Inputs
 from carrylens.statements import statement
 from tests.compare import ask_duckdb, assert_same_rows
-from tests.rows import data_files, funding_of, reading, stopping_at_move, values
+from tests.rows import at, data_files, funding_of, reading, stopping_at_move, values
 
 
 def test_the_example_config_shows_the_defaults():
@@ -23,6 +29,15 @@ def test_the_example_config_shows_the_defaults():
     assert example == Config(example.data_dir, example.venues)
 
 
+def test_a_config_holds_fees_pair_costs_and_overrides(tmp_path):
+    example = (Path(__file__).parents[1] / "carrylens.example.toml").read_text()
+    (tmp_path / "all.toml").write_text(example.replace("# first", "first").replace("# sec", "sec"))
+    config = Config.from_toml(tmp_path / "all.toml")
+    assert config.venue_fees == (("first_venue", 0.0002),)
+    assert config.pair_costs == (("first_venue", "second_venue", 12.0),)
+    assert config.interval_overrides == (("second_venue", "settleMinutes", 60),)
+
+
 @pytest.mark.parametrize("max_age_min", [0, 721])
 def test_an_absurd_maximum_age_is_rejected(max_age_min):
     with pytest.raises(ValueError, match="from 1 to 720"):
@@ -81,3 +96,62 @@ def test_reports_start_empty_and_follow_the_history_and_the_config(spark, tmp_pa
         ("b", 1, 0, 0, 0, 1, pytest.approx(1)),
         ("idle", 0, None, 0, 0, 0, None),
     ]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_collecting_with_overrides_matches_its_statement(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    sources = QUERIES["collect_with_overrides"](spark, tables_dir).drop("last_fallback_info")
+    assert_same_rows(sources, ask_duckdb(statement("series_interval_sources"), tables_dir))
+
+
+def test_the_collector_applies_overrides_and_keeps_the_payloads_of_fallbacks(spark, tmp_path):
+    # Made-up payloads: a stated interval, an overridden one, and two that can't be read.
+    infos = {"A": {"interval": 2, "min": 60}, "B": {"min": "240"}, "C": {"min": 180}, "D": "text"}
+    rates = {name: {"symbol": name, "fundingRate": 1, "info": info} for name, info in infos.items()}
+    polls = local_frame(spark, [(7, "a", 0, at("12:00"), json.dumps(rates), None, None)], POLLS)
+    config = Config(str(tmp_path), ("a",), interval_overrides=(("a", "min", 60),))
+    collect_polls(polls, config)
+
+    assert sorted(values(interval_sources(spark, config).drop("exchange", "last_fallback_ts"))) == [
+        ("A", 1, 0, 0, 4380.0, None, None),
+        ("B", 1, 1, 0, 2190.0, None, None),
+        ("C", 1, 0, 1, 1095.0, 7, '{"min":180}'),
+        ("D", 1, 0, 1, 1095.0, 7, None),
+    ]
+    assert values(poll_report(spark, config).read(), "rows_written", "fallbacks") == [(4, 2)]
+
+
+def test_the_dashboard_works_without_a_history_and_for_one_symbol(spark, sample_dir, tmp_path):
+    inputs = Inputs(spark, sample_dir)
+    config = Config(str(tmp_path), inputs.enabled_venues())
+    spreads = values(open_dashboard(inputs.feeds(), config).spreads)
+    assert {spread[4:] for spread in spreads} == {(0, 0, None, False, False)}
+    assert not (tmp_path / "funding").exists()
+
+    symbol, short, long = spreads[0][:3]
+    past = [("10:00", 0.7, short), ("10:30", 0.1, long), ("11:00", 0.1, long), ("09:00", 9.0, long)]
+    past += [(f"11:0{minute}", 0.5, short) for minute in range(3)]
+    History(spark, config.history_dir).append(
+        funding_of(spark, *[reading(*p, symbol) for p in past])
+    )
+    view = open_dashboard(inputs.feeds(), config, symbol=symbol)
+    assert values(view.spreads) == [(*spreads[0][:4], 2, 1, pytest.approx(0.5), True, False)]
+    assert view.history.count() == 7
+
+
+def test_the_dataset_has_each_episode_once_with_its_wave_basis_and_payouts(spark, tmp_path):
+    def priced(time: str, apy: float, mark: float) -> tuple:
+        return reading(
+            time, apy, "b", mark_price=mark, index_price=100, next_funding_ts=at("08:00")
+        )
+
+    rows = [reading("07:00", 1.0, "a"), reading("07:45", 1.0, "a")]
+    rows += [priced("07:30", 2.0, 101.0), priced("07:59", 1.6, 103.0), priced("09:00", 0.4, 150.0)]
+    config = Config(str(tmp_path))
+    History(spark, config.history_dir).append(funding_of(spark, *rows))
+    write_anomaly_dataset(spark, config)
+    first, second = sorted(values(write_anomaly_dataset(spark, config).drop("symbol_canonical")))
+    assert first == ("a", at("07:00"), at("07:45"), 1.0, 2700.0, True, "a", 0.0, None, 0, None)
+    assert second[:8] == ("b", at("07:30"), at("07:59"), 2.0, 5400.0, False, "a", 1800.0)
+    assert second[8:] == pytest.approx((200.0, 1, 0.75))

@@ -20,6 +20,7 @@ ORDERED = {
     "freshness_by_exchange": ("exchange",),
     "liquid_spreads": ("symbol",),
     "live_spread_board": ("symbol",),
+    "radar_with_history": ("symbol",),
     "sql_anomalous_pairs": ("symbol_canonical",),
     "symbol_history": ("ts_utc", "exchange"),
     "symbol_universe": ("symbol_canonical",),
