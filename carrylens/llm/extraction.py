@@ -4,11 +4,13 @@ The first pass judges each block alone, by its length, its density of stop words
 of links. Short blocks such as headings can't be judged that way, so in the second pass they take
 the label of their nearest decided neighbours.
 
-Markup helps where a page has any. Menus, sidebars, comments and the like are bad however well they
-read. Within a marked article a block needs no stop words, since tables and verse have none, and
-the article's own edges count as good neighbours.
+Markup gives the context. Menus, sidebars, comments and the like are bad however well they read. The
+article is the element that the page marks as such, or else that in which the first pass found the
+most prose. There a block without stop words is undecided rather than bad, since tables and verse
+have none, and the article's own edges count as good neighbours.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from enum import Enum, auto
 
@@ -40,6 +42,11 @@ STOP_WORDS = frozenset(
 
 # A marked article without a headline is a mere teaser if the page has this much more prose outside.
 _TEASER_RATIO = 4
+
+# How much the length of a block, and the page's headline, speak for an element being the article.
+_DOUBTFUL_WEIGHT = 0.5
+_HEADLINE_WEIGHT = 8
+
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
@@ -73,7 +80,7 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     blocks = split_blocks(html)
     labels = [_label(block, stop_words) for block in blocks]
-    if article := _marked_article(blocks, labels):
+    if article := _marked_article(blocks, labels) or _likeliest_article(blocks, labels):
         blocks, edge = article, Label.GOOD
         labels = [_label(block, stop_words, in_article=True) for block in article]
     else:
@@ -90,9 +97,8 @@ def _label(block: Block, stop_words: frozenset[str], *, in_article: bool = False
         return Label.SHORT
     words = block.text.lower().split()
     density = sum(map(stop_words.__contains__, words)) / len(words)
-    if density >= MANY_STOP_WORDS and (in_article or len(block.text) >= LONG_CHARS):
-        return Label.GOOD
-    if in_article and len(block.text) >= LONG_CHARS:
+    is_long, is_fluent = len(block.text) >= LONG_CHARS, density >= MANY_STOP_WORDS
+    if (is_long or is_fluent) if in_article else (is_long and is_fluent):
         return Label.GOOD
     return Label.NEARLY_GOOD if in_article or density >= FEW_STOP_WORDS else Label.BAD
 
@@ -121,10 +127,42 @@ def _marked_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Bl
             or (block.region is Region.ARTICLE_HEADER and block.tag in _HEADINGS)
         ]
         if inside and (outside <= _TEASER_RATIO * inside or any(b.tag == "h1" for b in marked)):
-            return marked
+            return _headline_above(blocks, blocks.index(marked[0])) + marked
+    return []
+
+
+def _likeliest_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Block]:
+    """The blocks of the element with the most prose of its own; none if that is the whole page.
+
+    Sibling sections, and siblings of the same class, count as one element.
+    """
+    prose, boxes = Counter(), defaultdict(list)
+    for block, label in zip(blocks, labels, strict=True):
+        if _may_be_content(block):
+            box, is_prose = block.box, label in (Label.GOOD, Label.NEARLY_GOOD)
+            kin = (box.parent, box.tag, box.classes) if box.classes or box.tag == "section" else box
+            prose[kin] += len(block.text) * (1 if is_prose else _DOUBTFUL_WEIGHT)
+            boxes[kin].append(box)
+    for kin, (box, *_) in boxes.items():
+        if box.parent and box.tag != "body" and _opens_with_headline(blocks, box.first):
+            prose[kin] *= _HEADLINE_WEIGHT
+    for kin, _ in prose.most_common(1):
+        first, last = boxes[kin][0].first, boxes[kin][-1].last
+        if last - first + 1 < len(blocks):
+            return _headline_above(blocks, first) + list(blocks[first : last + 1])
     return []
 
 
+def _opens_with_headline(blocks: Sequence[Block], first: int) -> bool:
+    return any(b.tag == "h1" and _may_be_content(b) for b in blocks[max(first - 1, 0) : first + 1])
+
+
+def _headline_above(blocks: Sequence[Block], first: int) -> list[Block]:
+    """The headline that stands right above an article which doesn't start with its own, if any."""
+    is_outside = blocks[first].tag != "h1" and _opens_with_headline(blocks, first)
+    return [blocks[first - 1]] if is_outside else []
+
+
 def _with_an_anchor(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
     """If no block is good, as in a short note or an unknown language, let length alone decide."""
     if Label.GOOD in labels:
@@ -138,9 +176,15 @@ def _with_an_anchor(blocks: Sequence[Block], labels: list[Label]) -> list[Label]
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> Iterator[bool]:
     """The second pass: whether each block stays, given its nearest decided neighbours.
 
-    A nearly good block needs one good neighbour. So does a short block within an article. Elsewhere
-    it needs two, but for a heading the one below is enough, and for a paragraph either of them.
+    A nearly good block needs one good neighbour. So does a short paragraph; other short blocks need
+    two, but for a heading the one below is enough. Within an article one is always enough, and a
+    block without any link stays even between two bad ones, such as adverts.
     """
+    if edge is Label.GOOD:
+        for block, label, *sides in zip(blocks, labels, *_neighbours(labels, edge), strict=True):
+            is_vouched_for = Label.GOOD in (label, *sides) or not block.link_density
+            yield label is not Label.BAD and is_vouched_for
+        return
     settled = [
         (Label.GOOD if Label.GOOD in sides else Label.BAD) if label is Label.NEARLY_GOOD else label
         for label, *sides in zip(labels, *_neighbours(labels, edge), strict=True)
@@ -149,8 +193,6 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> I
     for block, label, above, below in zip(blocks, settled, *neighbours, strict=True):
         if label is not Label.SHORT:
             yield label is Label.GOOD
-        elif edge is Label.GOOD:
-            yield Label.GOOD in (above, below) or not block.link_density
         elif block.tag == "p" and not block.link_density:
             yield Label.GOOD in (above, below)
         else:

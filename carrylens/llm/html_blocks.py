@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from enum import Enum, auto
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements that start a new block, have no content, or whose content a reader never sees as text.
@@ -33,6 +35,9 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box container links list posts section slot top wrap wrapper".split()
+)
 _ARTICLE_NAME = re.compile(
     r"(?:^| )(?:article|story|(?:article|entry|main|post|story)[-_]?(?:body|content|text))(?: |$)"
 )
@@ -57,65 +62,116 @@ class Region(Enum):
     UNSEEN = auto()
 
 
-class Block(NamedTuple):
-    """A paragraph, heading, list item or cell, with its white space collapsed."""
+@dataclass(eq=False, repr=False, slots=True)
+class Box:
+    """A block-level element, and the numbers of the ``first`` and ``last`` block within it."""
+
+    tag: str
+    classes: str | None
+    parent: "Box | None"
+    first: int
+    last: int = -1
+
+
+@dataclass(slots=True)
+class Block:
+    """A paragraph, heading, list item or cell, with its white space collapsed.
+
+    Its ``box`` is the innermost element that holds other blocks as well, or else the whole page.
+    """
 
     text: str
     tag: str
     region: Region
     link_density: float
+    box: Box
 
 
 class _Element(NamedTuple):
     tag: str
-    block_tag: str
+    box: Box
     region: Region
     is_link: bool
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page, in order. Markup may be unclosed, misnested or cut off."""
-    splitter = _Splitter()
-    # Browsers read a marked section as a comment, and ignore a tag that is cut off at the end.
-    splitter.feed(_OVERLONG_NUMBER.sub(r"&#\1", html).replace("<![", "<!_["))
-    if not re.match("<[A-Za-z/!?]", splitter.rawdata):
-        splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    """The blocks of a page, in order. Markup may be unclosed, misnested or cut off.
+
+    An element that is named like furniture, such as ``sidebar-left``, but holds the headline and
+    most of the text, is a wrapper. The page is then read again without regard to that name.
+    """
+    # Browsers read a marked section as a comment.
+    markup = _OVERLONG_NUMBER.sub(r"&#\1", html).replace("<![", "<!_[")
+    blocks = _Splitter(wrappers=frozenset()).split(markup)
+    headline = next((block for block in reversed(blocks) if block.tag == "h1"), None)
+    if headline is None or headline.region is not Region.FURNITURE:
+        return blocks
+    chars_before = [0, *accumulate(len(block.text) for block in blocks)]
+    wrappers, box = set(), headline.box
+    while box:
+        inside = chars_before[box.last + 1] - chars_before[box.first]
+        if box.classes and 2 * inside > chars_before[-1]:
+            wrappers.add(box.classes)
+        box = box.parent
+    return _Splitter(frozenset(wrappers)).split(markup) if wrappers else blocks
 
 
 class _Splitter(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[str]) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [_Element("", "", Region.UNMARKED, is_link=False)]
+        self._wrappers = wrappers
+        self._blocks: list[Block] = []
+        self._boxes = [Box("", None, None, first=0)]
+        self._open = [_Element("", self._boxes[0], Region.UNMARKED, is_link=False)]
         self._open_count: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._holder: _Element | None = None
         self._after_break = False
 
+    def split(self, markup: str) -> list[Block]:
+        self.feed(markup)
+        is_cut_off_in_a_tag = re.match("<[A-Za-z/!?]", self.rawdata)
+        if not is_cut_off_in_a_tag:
+            self.close()
+        self._end_block()
+
+        for box in reversed(self._boxes[1:]):
+            box.parent.last = max(box.parent.last, box.last)
+        shared = {}
+        for box in self._boxes:
+            shared[box] = shared[box.parent] if box.parent and box.last <= box.first else box
+        for block in self._blocks:
+            block.box = shared[block.box]
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block or (tag == "br" and self._after_break):
-            self.end_block()
+            self._end_block()
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        while is_block and self._open[-1].block_tag in ("p", *_ENDED_BY.get(tag, ())):
-            self._close(self._open[-1].block_tag)
+        while is_block and self._open[-1].box.tag in ("p", *_ENDED_BY.get(tag, ())):
+            self._close(self._open[-1].box.tag)
         if tag in _VOID_TAGS:
             return
 
         outer, attributes = self._open[-1], dict(attrs)
-        region = _region(tag, attributes, outer.region)
+        box, classes = outer.box, attributes.get("class")
+        if is_block:
+            box = Box(tag, classes, box, first=len(self._blocks))
+            self._boxes.append(box)
+        # In a listing of code, classes such as "comment" only choose colours.
+        if classes in self._wrappers or outer.box.tag == "pre":
+            attributes.pop("class", None)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, tag if is_block else outer.block_tag, region, is_link))
+        self._open.append(_Element(tag, box, _region(tag, attributes, outer.region), is_link))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         if self._open_count[tag]:
             self._close(tag)
 
@@ -130,11 +186,13 @@ class _Splitter(HTMLParser):
             if inner.is_link:
                 self._link_chars += len("".join(data.split()))
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._holder and (words := "".join(self._pieces).split()):
             text = " ".join(words)
             density = self._link_chars / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, self._holder.block_tag, self._holder.region, density))
+            box = self._holder.box
+            box.last = len(self._blocks)
+            self._blocks.append(Block(text, box.tag, self._holder.region, density, box))
         self._pieces, self._link_chars, self._holder, self._after_break = [], 0, None, False
 
     def _close(self, tag: str) -> None:
@@ -155,9 +213,8 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
     if attributes.keys() - {"href"}:
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
             return Region.UNSEEN
-        given = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
-        names = _ASIDE_NAME.sub("", given)
-        words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
+        names = _names(attributes, in_article=outer is Region.ARTICLE)
+        words = _words_in(names)
 
     if tag == "main" or role == "main":
         return outer if outer is Region.ARTICLE else Region.MAIN
@@ -171,3 +228,15 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
         is_inside = outer in (Region.MAIN, Region.ARTICLE, Region.ARTICLE_HEADER)
         return Region.ARTICLE_HEADER if is_inside else Region.FURNITURE
     return Region.FORM if tag == "form" else outer
+
+
+def _names(attributes: dict[str, str | None], *, in_article: bool) -> str:
+    """The names that say what an element is. In an article, an id like side-effects is a topic."""
+    given = {key: attributes.get(key) or "" for key in ("class", "id", "itemprop")}
+    if in_article and not _words_in(given["id"]) <= _FURNITURE_WORDS | _LAYOUT_WORDS:
+        del given["id"]
+    return _ASIDE_NAME.sub("", " ".join(given.values()))
+
+
+def _words_in(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(names))

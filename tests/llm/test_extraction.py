@@ -48,6 +48,30 @@ CASES = {
         f"<p hidden>Unseen</p>{MENU}<footer>Tags</footer></article>",
         ["One.", "Two."],
     ),
+    "unnamed article among unnamed comments": (
+        f"<div>{MEDIUM}</div>{MENU}<div><h1>Title</h1><p>So.</p><p>{KEYWORDS}</p><p>{LONG}</div>"
+        f'<div><div class="x"><b>Sam</b><p>{OTHER}</p></div><div class="x">Kim<p>{OTHER}</div>',
+        ["Title", "So.", KEYWORDS, LONG],
+    ),
+    "table layout": (
+        f"<table><tr><td>{MENU}<td>{LONG}<br><br>So.<br><br>{OTHER}<tr><td>{MEDIUM}</table>",
+        [LONG, "So.", OTHER],
+    ),
+    "sections under a headline": (
+        f"{MENU}<div><h1>Title</h1><section><h2>A</h2><p>{LONG}</p></section>"
+        f"<section><h2>B</h2><p>{MEDIUM}</p></section></div><div>Imprint</div>",
+        ["Title", "A", LONG, "B", MEDIUM],
+    ),
+    "wrapper named like furniture": (
+        f'<div class="layout sidebar-right"><article><h1>Title</h1><p>{LONG}</p></article>'
+        f'<div class="sidebar">{MEDIUM}</div></div>',
+        ["Title", LONG],
+    ),
+    "topics named like furniture": (
+        '<article><h2 id="side-effects">Side effects</h2><pre>x <span class="comment"># y</span>'
+        '</pre><div id="ad-slot-2">Buy</div></article>',
+        ["Side effects", "x # y"],
+    ),
     "teaser": (f"<div>{LONG}</div>{MENU}<article>Read this too</article>", [LONG]),
     "page in a form": (f"<form>{MENU}<main><p>{LONG}</p></main></form>", [LONG]),
     "unclosed furniture": (f'<article><p class="promo"><b>Buy<p>{LONG}</article>', [LONG]),
