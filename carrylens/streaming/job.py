@@ -84,6 +84,11 @@ class StreamingJob(ABC):
         self.start(*streams, until_caught_up=True).awaitTermination()
 
 
+def is_first(batch: str) -> bool:
+    """Whether a batch of this name is the first one since the job's checkpoint was made."""
+    return batch.endswith("-0")
+
+
 def _lineage(checkpoint: Folder) -> str:
     """A name that lives as long as the checkpoint.
 

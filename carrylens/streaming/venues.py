@@ -45,14 +45,12 @@ def _added_up(tallies: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-class UptimeMonitor(Watcher):
+class _SessionKeeper(Watcher):
     """Keeps each venue's unbroken stretches of reporting. A late row can join two of them.
 
     Sessions are stored cut at midnight, so a batch revises only those of the days it touches.
     """
 
-    name = "uptime"
-
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
         self.minutes, self.sessions = (
@@ -76,11 +74,6 @@ class UptimeMonitor(Watcher):
         by_day = self.minutes.read(days).withColumn("midnight", floor_to("first_ts", DAY))
         self.sessions.revise(days, self._joined(by_day, "midnight"), batch=batch)
 
-    def read(self) -> DataFrame:
-        sessions = self._joined(self.sessions.read()).drop("abs_apy_sum")
-        now = now_column(newest_tick(sessions, "last_ts"))
-        return sessions.withColumn("alive", shifted("last_ts", self._max_gap) >= now)
-
     def _joined(self, tallies: DataFrame, *within: str) -> DataFrame:
         """Add up the tallies of a venue that follow each other without too long a pause."""
         in_order = Window.partitionBy("exchange", *within).orderBy("first_ts")
@@ -91,7 +84,18 @@ class UptimeMonitor(Watcher):
         return _added_up(numbered, *within, "session").select(*_TALLY.names)
 
 
-class HealthReport(UptimeMonitor):
+class UptimeMonitor(_SessionKeeper):
+    """Shows each venue's whole sessions, and whether the last one is still alive."""
+
+    name = "uptime"
+
+    def read(self) -> DataFrame:
+        sessions = self._joined(self.sessions.read()).drop("abs_apy_sum")
+        now = now_column(newest_tick(sessions, "last_ts"))
+        return sessions.withColumn("alive", shifted("last_ts", self._max_gap) >= now)
+
+
+class HealthReport(_SessionKeeper):
     """Keeps each venue's row count, symbol count and lag, without reading old days again."""
 
     name = "health"

@@ -14,7 +14,7 @@ from carrylens.schema import BIGINT, columns
 from carrylens.sources.days import SLOT, Span, touched_spans
 from carrylens.sources.history import History
 from carrylens.sources.table import RECEIPTS_DIR
-from carrylens.streaming.job import StreamingJob
+from carrylens.streaming.job import StreamingJob, is_first
 
 
 def touched_times(history: History) -> DataFrame:
@@ -23,7 +23,7 @@ def touched_times(history: History) -> DataFrame:
     It lists the history's receipts, one small file per write, and never its data files.
     """
     # As a glob, the path is accepted even before the first write has made the folder.
-    receipts = history.folder.url(f"{RECEIPTS_DIR}/*")
+    receipts = history.folder.url(f"{{{RECEIPTS_DIR}}}")
     slots = history.spark.readStream.csv(receipts, columns(slot=BIGINT))
     return slots.select(F.timestamp_seconds(F.col("slot") * SLOT.seconds).alias("slot_start"))
 
@@ -52,7 +52,7 @@ class Watcher(StreamingJob):
         return super().start(*changes, until_caught_up=until_caught_up)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        if batch.endswith("-0"):
+        if is_first(batch):
             self._refresh_all(batch)
         elif spans := touched_spans(rows, "slot_start"):
             self.refresh([span.widened(SLOT) for span in spans], batch)
