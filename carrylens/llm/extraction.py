@@ -10,6 +10,7 @@ most prose. There a block without stop words is undecided rather than bad, since
 have none, and the article's own edges count as good neighbours.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from enum import Enum, auto
@@ -48,6 +49,11 @@ _DOUBTFUL_WEIGHT = 0.5
 _HEADLINE_WEIGHT = 8
 
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_COMMENTS_HEADING = re.compile(
+    r"[\d ]*(reader )?(comments|leave a (comment|reply)|kommentare|commentaires|comentarios)"
+    r"[\d ():]*",
+    re.IGNORECASE,
+)
 
 
 class Label(Enum):
@@ -79,6 +85,7 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     blocks = split_blocks(html)
+    _mark_comments(blocks)
     labels = [_label(block, stop_words) for block in blocks]
     if article := _marked_article(blocks, labels) or _likeliest_article(blocks, labels):
         blocks, edge = article, Label.GOOD
@@ -89,6 +96,16 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     return "\n".join(block.text for block, is_kept in zip(blocks, kept, strict=True) if is_kept)
 
 
+def _mark_comments(blocks: Sequence[Block]) -> None:
+    """Make furniture of a heading that announces readers' comments, and of the rest of its box."""
+    last = -1
+    for number, block in enumerate(blocks):
+        if block.tag in _HEADINGS and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
+            last = max(last, block.box.last)
+        if number <= last:
+            block.region = Region.FURNITURE
+
+
 def _label(block: Block, stop_words: frozenset[str], *, in_article: bool = False) -> Label:
     """The first pass: judge a block without regard to its neighbours."""
     if not _may_be_content(block, in_article):
@@ -112,7 +129,15 @@ def _may_be_content(block: Block, in_article: bool = False) -> bool:
 
 
 def _marked_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Block]:
-    """The blocks of the article, or else of the main part, that the page marks; maybe none."""
+    """The blocks of the article, or else of the main part, that the page marks; maybe none.
+
+    Of several articles, that with the page's headline counts, and otherwise all of them.
+    """
+    headline = next((b for b in blocks if b.tag == "h1" and _may_be_content(b, True)), None)
+    for box in headline.box.outwards() if headline else ():
+        if box.tag == "article":
+            blocks, labels = (listed[box.first : box.last + 1] for listed in (blocks, labels))
+            break
     for region in (Region.ARTICLE, Region.MAIN):
         inside = sum(len(block.text) for block in blocks if block.region is region)
         outside = sum(

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from html.parser import HTMLParser
@@ -29,11 +30,13 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    """
+    ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer discussion
+    foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice overlay
+    pager pagination paywall popup promo recommended related replies reply respond responses share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    """.split()
 )
 _LAYOUT_WORDS = frozenset(
     "area bar block bottom box container links list posts section slot top wrap wrapper".split()
@@ -72,6 +75,13 @@ class Box:
     first: int
     last: int = -1
 
+    def outwards(self) -> Iterator["Box"]:
+        """This element and those around it, the innermost first."""
+        box = self
+        while box:
+            yield box
+            box = box.parent
+
 
 @dataclass(slots=True)
 class Block:
@@ -107,13 +117,13 @@ def split_blocks(html: str) -> list[Block]:
     if headline is None or headline.region is not Region.FURNITURE:
         return blocks
     chars_before = [0, *accumulate(len(block.text) for block in blocks)]
-    wrappers, box = set(), headline.box
-    while box:
-        inside = chars_before[box.last + 1] - chars_before[box.first]
-        if box.classes and 2 * inside > chars_before[-1]:
-            wrappers.add(box.classes)
-        box = box.parent
-    return _Splitter(frozenset(wrappers)).split(markup) if wrappers else blocks
+    half = chars_before[-1] / 2
+    wrappers = frozenset(
+        box.classes
+        for box in headline.box.outwards()
+        if box.classes and chars_before[box.last + 1] - chars_before[box.first] > half
+    )
+    return _Splitter(wrappers).split(markup) if wrappers else blocks
 
 
 class _Splitter(HTMLParser):
@@ -166,7 +176,10 @@ class _Splitter(HTMLParser):
         if classes in self._wrappers or outer.box.tag == "pre":
             attributes.pop("class", None)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, box, _region(tag, attributes, outer.region), is_link))
+        # The standard reserves an article within an article for comments on it.
+        is_comment = tag == "article" and self._open_count[tag]
+        region = Region.FURNITURE if is_comment else _region(tag, attributes, outer.region)
+        self._open.append(_Element(tag, box, region, is_link))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

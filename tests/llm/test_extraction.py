@@ -72,6 +72,11 @@ CASES = {
         '</pre><div id="ad-slot-2">Buy</div></article>',
         ["Side effects", "x # y"],
     ),
+    "comments without a class": (
+        f"<article><h1>Title</h1><p>{LONG}</p><article>{OTHER}</article><h3>2 Comments</h3>"
+        f"<p>{OTHER}</p></article><article><h2>Next</h2><p>{OTHER}</p></article>",
+        ["Title", LONG],
+    ),
     "teaser": (f"<div>{LONG}</div>{MENU}<article>Read this too</article>", [LONG]),
     "page in a form": (f"<form>{MENU}<main><p>{LONG}</p></main></form>", [LONG]),
     "unclosed furniture": (f'<article><p class="promo"><b>Buy<p>{LONG}</article>', [LONG]),
@@ -99,7 +104,7 @@ def test_blocks_that_stay(page, blocks):
 @given(
     st.lists(
         st.sampled_from(
-            [*"<>/![]-&#;='\" \nx9", "<p", "<li>", "</p>", "<article>", "<![", "<a href>"]
+            [*"<>/![]-&#;='\" \nx9", "<p", "<li>", "</p>", "<article>", "<h1>", "<![", "<a href>"]
         )
     )
 )
