@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data.
 
-A *document* is a row with a ``doc_id`` and a ``text``; some operators also read ``lang`` and
-``source``. Unless an operator says otherwise, a *word* is a run of characters other than ASCII
+A *document* is a row with an integer ``doc_id`` and a ``text``; some operators also read ``lang``
+and ``source``. Unless an operator says otherwise, a *word* is a run of characters other than ASCII
 white space, a null text is an empty one, and texts are processed whole, however long they are.
 
 Operators that *report* return their own columns and ignore the other columns of their input.

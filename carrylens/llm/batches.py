@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,7 @@ def map_pieces(
     """The tuples that ``produce`` makes of the rows, as a table with the given schema.
 
     It is shown about ``PIECE_BYTES`` of text at a time, so a task's memory follows the longest
-    row and not the size of its partition.
+    row and not the size of its partition. Bytes that are no UTF-8 arrive as U+FFFD.
     """
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
@@ -33,7 +34,9 @@ def map_pieces(
                 if columns := list(zip(*produce(piece), strict=True)):
                     yield pa.record_batch(list(map(pa.array, columns, layout.types)), layout)
 
-    return rows.mapInArrow(run, result)
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "void")]
+    valid = rows.withColumns({name: F.make_valid_utf8(name) for name in texts})
+    return valid.mapInArrow(run, result)
 
 
 def rows_of(piece: pa.RecordBatch, *names: str) -> Iterator[tuple]:

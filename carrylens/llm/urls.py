@@ -2,17 +2,19 @@
 
 The list may be far too large to broadcast, but its Bloom filter is not. Pages that the filter
 rules out, which are nearly all, are judged where they are read. Only possible hits are shuffled to
-the exact join that removes the filter's false positives.
+the exact hash join that removes the filter's false positives; it is salted against a hot URL.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carrylens.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from carrylens.llm.bloom import MAX_FILTER_BYTES
+from carrylens.llm.joins import join_possible_hits, join_salted
 from carrylens.llm.tables import stored
 from carrylens.llm.text import or_empty
 from carrylens.operators.frames import computed_once
@@ -69,15 +71,14 @@ def judge_urls(
     """
     url = or_empty("url")
     listed = stored(blocklist.select(canonical_url(url).alias("canonical")).distinct())
-    bloom = BloomFilter.of(listed, "canonical", max_filter_bytes)
-
     parts = {"host": host_of(url), "path": path_of(url), "canonical": canonical_url(url)}
-    probed = bloom.probe(computed_once(pages.select("page_id", "url"), **parts), "canonical", "hit")
-    may_be_listed = F.col("hit") & F.col("canonical").isNotNull()
-    exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = probed.where(may_be_listed).join(exact, "canonical", "left")
-    judged = checked.unionByName(probed.where(~may_be_listed), allowMissingColumns=True)
-
+    judged = join_possible_hits(
+        computed_once(pages.select("page_id", "url"), **parts),
+        listed.withColumn("listed", F.lit(True)).hint("shuffle_hash"),
+        "canonical",
+        join=partial(join_salted, by="page_id"),
+        max_filter_bytes=max_filter_bytes,
+    )
     rule, is_listed = _deciding_rule(rules), F.col("listed").isNotNull()
     return judged.select(
         "page_id",
