@@ -1,5 +1,7 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from carrylens.llm.quality import filter_quality
 from carrylens.llm.queries import SOURCE_WEIGHTS
 from carrylens.llm.secrets import SecretScan
 from carrylens.llm.tables import read_table, stored
+from carrylens.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.tables_dir).write.parquet(args.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
