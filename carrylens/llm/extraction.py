@@ -11,7 +11,7 @@ have none, and the article's own edges count as good neighbours.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from enum import Enum, auto
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carrylens.llm.batches import map_pieces, rows_of
-from carrylens.llm.html_blocks import Block, Region, split_blocks
+from carrylens.llm.html_blocks import Block, Box, Region, split_blocks
 
 SHORT_CHARS = 70
 LONG_CHARS = 200
@@ -87,7 +87,7 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     blocks = split_blocks(html)
     _mark_comments(blocks)
     labels = [_label(block, stop_words) for block in blocks]
-    if article := _marked_article(blocks, labels) or _likeliest_article(blocks, labels):
+    if article := _article(blocks, labels):
         blocks, edge = article, Label.GOOD
         labels = [_label(block, stop_words, in_article=True) for block in article]
     else:
@@ -128,63 +128,80 @@ def _may_be_content(block: Block, in_article: bool = False) -> bool:
     return block.link_density <= MAX_LINK_DENSITY and "©" not in block.text
 
 
-def _marked_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Block]:
-    """The blocks of the article, or else of the main part, that the page marks; maybe none.
+def _article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Block]:
+    """The blocks of the article, by the surest sign that the page gives; maybe none."""
+    if marked := _marked(blocks, labels, Region.ARTICLE):
+        return marked
+    likeliest = _likeliest(blocks, labels)
+    if likeliest and _is_headline(likeliest[0]):
+        return likeliest
+    return _marked(blocks, labels, Region.MAIN) or likeliest
 
-    Of several articles, that with the page's headline counts, and otherwise all of them.
-    """
-    headline = next((b for b in blocks if b.tag == "h1" and _may_be_content(b, True)), None)
+
+def _marked(blocks: Sequence[Block], labels: Sequence[Label], region: Region) -> list[Block]:
+    """The blocks of a region. Of several articles, only that with the headline counts."""
+    headline = next(filter(_is_headline, blocks), None)
     for box in headline.box.outwards() if headline else ():
         if box.tag == "article":
             blocks, labels = (listed[box.first : box.last + 1] for listed in (blocks, labels))
             break
-    for region in (Region.ARTICLE, Region.MAIN):
-        inside = sum(len(block.text) for block in blocks if block.region is region)
-        outside = sum(
-            len(block.text)
-            for block, label in zip(blocks, labels, strict=True)
-            if block.region is not region and label is Label.GOOD
-        )
-        marked = [
-            block
-            for block in blocks
-            if block.region is region
-            or (block.region is Region.ARTICLE_HEADER and block.tag in _HEADINGS)
-        ]
-        if inside and (outside <= _TEASER_RATIO * inside or any(b.tag == "h1" for b in marked)):
-            return _headline_above(blocks, blocks.index(marked[0])) + marked
+    inside = sum(len(block.text) for block in blocks if block.region is region)
+    outside = sum(
+        len(block.text)
+        for block, label in zip(blocks, labels, strict=True)
+        if block.region is not region and label is Label.GOOD
+    )
+    marked = [
+        block
+        for block in blocks
+        if block.region is region
+        or (block.region is Region.ARTICLE_HEADER and block.tag in _HEADINGS)
+    ]
+    if inside and (outside <= _TEASER_RATIO * inside or any(map(_is_headline, marked))):
+        return _headline_above(blocks, blocks.index(marked[0])) + marked
     return []
 
 
-def _likeliest_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Block]:
-    """The blocks of the element with the most prose of its own; none if that is the whole page.
-
-    Sibling sections, and siblings of the same class, count as one element.
-    """
-    prose, boxes = Counter(), defaultdict(list)
-    for block, label in zip(blocks, labels, strict=True):
+def _likeliest(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Block]:
+    """The blocks of the family of elements with the most prose; none if that is the whole page."""
+    prose, extent = Counter(), {}
+    for number, (block, label) in enumerate(zip(blocks, labels, strict=True)):
         if _may_be_content(block):
-            box, is_prose = block.box, label in (Label.GOOD, Label.NEARLY_GOOD)
-            kin = (box.parent, box.tag, box.classes) if box.classes or box.tag == "section" else box
-            prose[kin] += len(block.text) * (1 if is_prose else _DOUBTFUL_WEIGHT)
-            boxes[kin].append(box)
-    for kin, (box, *_) in boxes.items():
-        if box.parent and box.tag != "body" and _opens_with_headline(blocks, box.first):
-            prose[kin] *= _HEADLINE_WEIGHT
-    for kin, _ in prose.most_common(1):
-        first, last = boxes[kin][0].first, boxes[kin][-1].last
+            family = _family(blocks, block.box)
+            is_prose = label in (Label.GOOD, Label.NEARLY_GOOD)
+            prose[family] += len(block.text) * (1 if is_prose else _DOUBTFUL_WEIGHT)
+            first, last = (number, number) if family is block.box else block.box.extent()
+            extent.setdefault(family, [first, last])[1] = last
+    for family, (first, _) in extent.items():
+        if _is_headline(blocks[first]) or _headline_above(blocks, first):
+            prose[family] *= _HEADLINE_WEIGHT
+    for family, _ in prose.most_common(1):
+        first, last = extent[family]
         if last - first + 1 < len(blocks):
             return _headline_above(blocks, first) + list(blocks[first : last + 1])
     return []
 
 
-def _opens_with_headline(blocks: Sequence[Block], first: int) -> bool:
-    return any(b.tag == "h1" and _may_be_content(b) for b in blocks[max(first - 1, 0) : first + 1])
+def _family(blocks: Sequence[Block], box: Box) -> object:
+    """What an element counts together with.
+
+    An element that opens with the headline goes with its children. Otherwise sibling sections,
+    and siblings of the same class, go together.
+    """
+    for holder in filter(None, (box, box.parent)):
+        opener, is_whole_page = blocks[holder.first], holder.extent() == (0, len(blocks) - 1)
+        if opener.box is holder and _is_headline(opener) and not is_whole_page:
+            return holder
+    return (box.parent, box.tag, box.classes) if box.classes or box.tag == "section" else (box,)
+
+
+def _is_headline(block: Block) -> bool:
+    return block.tag == "h1" and _may_be_content(block, in_article=True)
 
 
 def _headline_above(blocks: Sequence[Block], first: int) -> list[Block]:
     """The headline that stands right above an article which doesn't start with its own, if any."""
-    is_outside = blocks[first].tag != "h1" and _opens_with_headline(blocks, first)
+    is_outside = first and _is_headline(blocks[first - 1]) and not _is_headline(blocks[first])
     return [blocks[first - 1]] if is_outside else []
 
 

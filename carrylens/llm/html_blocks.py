@@ -75,6 +75,10 @@ class Box:
     first: int
     last: int = -1
 
+    def extent(self) -> tuple[int, int]:
+        """The numbers of the first and the last block."""
+        return self.first, self.last
+
     def outwards(self) -> Iterator["Box"]:
         """This element and those around it, the innermost first."""
         box = self

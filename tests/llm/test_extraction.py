@@ -77,6 +77,11 @@ CASES = {
         f"<p>{OTHER}</p></article><article><h2>Next</h2><p>{OTHER}</p></article>",
         ["Title", LONG],
     ),
+    "article in two parts": (
+        f'{MENU}<div><h1>Title</h1><div><p>So.<p>{LONG}</div><div class="ad">{MEDIUM}</div>'
+        f"<div><p>{MEDIUM}<p>End.</div></div><div>{MEDIUM}</div>",
+        ["Title", "So.", LONG, MEDIUM, "End."],
+    ),
     "teaser": (f"<div>{LONG}</div>{MENU}<article>Read this too</article>", [LONG]),
     "page in a form": (f"<form>{MENU}<main><p>{LONG}</p></main></form>", [LONG]),
     "unclosed furniture": (f'<article><p class="promo"><b>Buy<p>{LONG}</article>', [LONG]),
