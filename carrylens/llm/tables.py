@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, and rows that travel whole through an operator."""
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,15 @@ from pyspark.sql import functions as F
 
 from carrylens.session import using_setting, work_dir
 
-_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # The operators rely on Spark to split the hot keys of plain lookups.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Python works on a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A written table outlives any executor, so nothing needs the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,13 +25,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write rows as a new table below ``folder``, or the shared folder, and read them back.
-
-    The table outlives any executor, so the shuffle files that led to it are released at once.
-    """
+    """Write rows as a new table below ``folder``, or the shared folder, and read them back."""
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else work_dir(spark, "corpus")
-    with using_setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
+    with ExitStack() as held:
+        for setting in _WHILE_WRITING.items():
+            held.enter_context(using_setting(spark, *setting))
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
