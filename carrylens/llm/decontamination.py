@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from carrylens.llm.alignment import MATCH, align
 from carrylens.llm.batches import hash_runs, hash_words, map_pieces, rows_of
+from carrylens.llm.joins import join_possible_hits
 from carrylens.llm.tables import stored, whole_row
 from carrylens.sources.folder import scratch_dir
 
@@ -80,8 +81,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = EDITED_CO
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = EDITED_COPY) -> DataFrame:
     """The rows whose text copies no item. Each is judged by its own text, whatever its id."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", whole_row())
-    leaks = find_leaks(keyed, benchmark, rule)
-    return keyed.join(leaks, "doc_id", "left_anti").select("row.*")
+    leaks = find_leaks(keyed, benchmark, rule).groupBy("doc_id").agg(F.count("*").alias("items"))
+    joined = join_possible_hits(keyed.drop("text"), leaks, "doc_id")
+    return joined.where(F.col("items").isNull()).select("row.*")
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +161,7 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame
 
 
 def _passages(texts: DataFrame, bloom: Broadcast, rule: LeakRule, margin: int) -> DataFrame:
-    """Cut texts into tiles of ``margin`` words; give each tile with seeds and its two neighbours.
+    """For each stretch of ``margin`` words that has seeds: those, and ``margin`` words each side.
 
     The margin is twice the longest item, so a copy fits even if it is stretched to that length.
     """
