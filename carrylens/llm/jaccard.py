@@ -21,22 +21,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrylens.llm.batches import map_pieces, rows_of
 from carrylens.llm.components import connected_components
-from carrylens.llm.segments import PARITY_WORDS, Similarity, parity_bitmap
+from carrylens.llm.segment_index import candidate_pairs
+from carrylens.llm.segments import Similarity
 from carrylens.llm.tables import stored, whole_row
 from carrylens.sources.folder import scratch_dir
 
 NEAR_DUPLICATE = Similarity(width=5, percent=80)
 
 _SEED_SEGMENTS = 8
-_TILE_LENGTH = 1024
 _PAIR = ("doc_id", "other_id")
-_MEMBER = ("doc_id", "component", "size", "reach")
-_MEMBER_SCHEMA = "doc_id long, component long, size long, reach long"
 
 
 class SimilarityJoin(NamedTuple):
@@ -193,10 +191,7 @@ def _links_between_groups(
     )
     distinct = stored(grouped.agg(F.min("doc_id").alias("doc_id")), scratch)
     members = stored(_with_reach(distinct, similarity), scratch)
-    postings = _postings(members, similarity)
-    lists = stored(_lists(postings), scratch)
-    probes = stored(_allocate(members, lists, similarity), scratch)
-    candidates = _candidates(probes, postings, _bitmaps(members, similarity), similarity)
+    candidates = candidate_pairs(members, similarity, scratch)
     return stored(_verify(candidates, members, similarity), scratch)
 
 
@@ -218,118 +213,3 @@ def _with_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
     reach = F.expr(f"count * {100 + similarity.percent} div {similarity.percent} - size")
     reaching = members.join(shared, "doc_id").withColumn("reach", reach)
     return reaching.where(100 * reach >= similarity.percent * F.col("size")).drop("count")
-
-
-def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index: each member under the ``key`` of every segment subset and one-deletion subset."""
-
-    def index(piece: pa.RecordBatch) -> Iterator[tuple]:
-        sets = similarity.hashed_shingles(piece["text"])
-        for member, elements in zip(rows_of(piece, *_MEMBER), sets, strict=True):
-            for band in similarity.bands(len(elements)):
-                yield *member, similarity.segment(elements, band).postings()
-
-    indexed = map_pieces(members, f"{_MEMBER_SCHEMA}, keys array<long>", index)
-    return indexed.select(*_MEMBER, F.explode("keys").alias("key"))
-
-
-def _lists(postings: DataFrame) -> DataFrame:
-    """For each key, the ``major`` group in its list, and the entries of that and of the others."""
-    by_group = postings.groupBy("key", "component").count()
-    return by_group.groupBy("key").agg(
-        F.max_by("component", "count").alias("major"),
-        F.max("count").alias("n_major"),
-        (F.sum("count") - F.max("count")).alias("n_minor"),
-    )
-
-
-def _allocate(members: DataFrame, lists: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lists that each member looks up to find its partners of equal or greater size.
-
-    Looking up a segment at distance 0 proves one difference for each set that is not found, and
-    going on to distance 1 proves a second. A member takes the cheapest of these steps until they
-    prove more differences than a partner can have. Lists without another group cost nothing and
-    need no lookup.
-    """
-
-    def options(piece: pa.RecordBatch) -> Iterator[tuple]:
-        sets = similarity.hashed_shingles(piece["text"])
-        for member, elements in zip(rows_of(piece, *_MEMBER), sets, strict=True):
-            size, reach = member[2:]
-            segmented = similarity.segment(elements, similarity.band(size))
-            yield *member, similarity.max_distance(size, reach) + 1, *segmented.lookups()
-
-    arrays = "segment array<long>, distance array<long>, key array<long>"
-    askers = members.where(F.col("reach") >= F.col("size"))
-    lookups = map_pieces(askers, f"{_MEMBER_SCHEMA}, steps long, {arrays}", options).select(
-        *_MEMBER, "steps", F.inline(F.arrays_zip("segment", "distance", "key"))
-    )
-    cost = F.col("n_minor") + F.when(_is_major(), 0).otherwise(F.col("n_major"))
-    in_segment = Window.partitionBy("doc_id", "segment").orderBy("distance")
-    cheapest_first = Window.partitionBy("doc_id").orderBy("price", "distance", "segment")
-    return (
-        lookups.join(lists, "key", "left")
-        .repartition("doc_id")
-        .groupBy(*_MEMBER, "steps", "segment", "distance")
-        .agg(
-            F.zeroifnull(F.sum(cost)).alias("cost"),
-            F.collect_list(F.when(cost > 0, F.struct(*lists.columns))).alias("lists"),
-        )
-        .withColumn("price", F.max("cost").over(in_segment))
-        .withColumn("turn", F.row_number().over(cheapest_first))
-        .where(F.col("turn") <= F.col("steps"))
-        .select(*_MEMBER, F.inline("lists"))
-    )
-
-
-def _is_major() -> Column:
-    return F.col("component") == F.col("major")
-
-
-def _bitmaps(members: DataFrame, similarity: Similarity) -> DataFrame:
-    def draw(piece: pa.RecordBatch) -> Iterator[tuple]:
-        sets = similarity.hashed_shingles(piece["text"])
-        return zip(piece["doc_id"].to_pylist(), map(parity_bitmap, sets), strict=True)
-
-    return map_pieces(members.select("doc_id", "text"), "doc_id long, bitmap array<long>", draw)
-
-
-def _candidates(
-    probes: DataFrame, postings: DataFrame, bitmaps: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs from different groups that meet in a list, and whose bitmaps are close enough.
-
-    A list is cut into tiles, with those of its major group last. That group's own probes skip them,
-    so it is never paired within itself. Near misses fail the bitmap test inside the join, and never
-    become rows.
-    """
-    minor_tiles, major_tiles = (F.ceil(F.col(n) / _TILE_LENGTH) for n in ("n_minor", "n_major"))
-    visited = minor_tiles + F.when(_is_major(), 0).otherwise(major_tiles)
-    asking = probes.join(bitmaps, "doc_id").select(
-        *_MEMBER, "bitmap", "key", F.explode(F.sequence(F.lit(0), visited - 1)).alias("tile")
-    )
-
-    lot = F.xxhash64("doc_id")
-    tile = F.when(_is_major(), minor_tiles + F.pmod(lot, major_tiles)).otherwise(
-        F.pmod(lot, minor_tiles)
-    )
-    probed = postings.join(probes.drop(*_MEMBER).distinct(), "key").join(bitmaps, "doc_id")
-    listed = probed.select(F.struct(*_MEMBER, "bitmap").alias("other"), "key", tile.alias("tile"))
-
-    size, other, ids = F.col("size"), F.col("other"), ("doc_id", "other.doc_id")
-    differing = sum(
-        F.bit_count(F.get("bitmap", word).bitwiseXOR(F.get(other["bitmap"], word)))
-        for word in range(PARITY_WORDS)
-    )
-    return (
-        asking.join(listed, ["key", "tile"])
-        .where(F.col("component") != other["component"])
-        .where(other["size"].between(size, F.col("reach")) & (size <= other["reach"]))
-        .where((size < other["size"]) | (F.col("doc_id") < other["doc_id"]))
-        .where(
-            differing * (100 + similarity.percent)
-            <= (size + other["size"]) * (100 - similarity.percent)
-        )
-        .select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"))
-        .distinct()
-    )

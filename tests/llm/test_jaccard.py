@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carrylens.llm import jaccard
+from carrylens.llm import jaccard, segment_index
 from carrylens.llm.components import connected_components
 from carrylens.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similarity_join
 from carrylens.llm.queries import jaccard_groups
@@ -73,7 +73,7 @@ def test_groups_match_brute_force(spark, tangle):
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55), (3, 100)])
 def test_the_join_finds_every_pair_of_different_texts(spark, tangle, monkeypatch, width, percent):
-    monkeypatch.setattr(jaccard, "_TILE_LENGTH", 7)
+    monkeypatch.setattr(segment_index, "_TILE_LENGTH", 7)
     pairs, copies = similarity_join(documents(spark, tangle), Similarity(width, percent))
     firsts = {n: tangle.index(text) for n, text in enumerate(tangle) if words(text)}
     assert dict(values(copies)) == {n: first for n, first in firsts.items() if first != n}
