@@ -1,12 +1,13 @@
 """Alerting over a folder of input tables, as of the newest tick and at default settings."""
 
+import os
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carrylens.alerts import delivery
 from carrylens.alerts.outbox import OPTIONAL_DETAILS, Outbox
-from carrylens.alerts.push import PhonePush
+from carrylens.alerts.push import USER_KEY_VARIABLE, PhonePush
 from carrylens.config import Config
 from carrylens.radar.current import breakeven_epochs
 from carrylens.session import shared_dir, work_dir
@@ -27,9 +28,10 @@ def deliver_alerts(
     """Push the current alerts to the phone, given credentials, and list the outcomes.
 
     The receipts go to ``data_dir``, or else to a place in the shared folder that is the same for
-    every run on these tables, so a second run sends nothing again.
+    every run on these tables for this recipient, so a second run sends nothing again.
     """
-    usual = f"{shared_dir(spark)}/carrylens-deliveries/{sha256(tables_dir.encode()).hexdigest()}"
+    route = f"{tables_dir}\n{os.environ.get(USER_KEY_VARIABLE, '')}"
+    usual = f"{shared_dir(spark)}/carrylens-deliveries/{sha256(route.encode()).hexdigest()}"
     receipts = delivery.Receipts(spark, Config(data_dir or usual).receipts_dir)
     alerts = breakeven_alerts(spark, tables_dir)
     outcomes = delivery.deliver_alerts(alerts, receipts, PhonePush.from_environment())

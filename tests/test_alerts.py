@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 from urllib.parse import parse_qs
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,11 +112,13 @@ def test_a_stop_repeats_only_the_chunk_that_was_under_way(spark, phone, tmp_path
     assert len(received()) == 20 + (20 - recorded)
 
 
-def test_the_ready_made_delivery_sends_nothing_twice(spark, sample_dir, phone, monkeypatch):
-    send, received = phone
+def test_the_ready_made_delivery_repeats_nothing(spark, sample_dir, phone, tmp_path, monkeypatch):
+    (send, received), tables = phone, tmp_path / f"tables-{uuid4().hex}"
+    # Receipts outlive the session, so each run of the test needs tables under a path of its own.
+    tables.symlink_to(sample_dir)
     monkeypatch.setattr(push.PhonePush, "from_environment", lambda: send)
-    sent = QUERIES["deliver_alerts"](spark, sample_dir).count()
-    assert QUERIES["deliver_alerts"](spark, sample_dir).isEmpty()
+    sent = QUERIES["deliver_alerts"](spark, str(tables)).count()
+    assert QUERIES["deliver_alerts"](spark, str(tables)).isEmpty()
     assert len(received()) == sent > 0
 
 
