@@ -1,22 +1,11 @@
-"""Plain Parquet folders, with a small guard for the two writes that a stop could spoil.
+"""Plain Parquet folders. Spark appends to them; only replays and rewrites need the ``guard``."""
 
-A plain append is left to Spark. A batch that must go in only once, and a rewrite, are written
-aside and committed by renaming that folder into ``_pending``. Their day folders are then swapped
-into place. After a stop the next writer finishes the swap, and until then readers look the files
-up where they lie. Replaced files are kept under ``_superseded``.
-
-Every write leaves a receipt under ``_commits``, which lists the times that it touched.
-"""
-
-import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from posixpath import basename, dirname, join
-from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
-from weakref import WeakValueDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +28,7 @@ from carrylens.sources.days import (
     within,
 )
 from carrylens.sources.folder import Folder, last_segments
-
-RECEIPTS_DIR = "_commits"
+from carrylens.sources.guard import RECEIPTS_DIR, Change, Guard
 
 # Prices and liquidity hardly ever repeat, so building dictionaries for them only slows a write.
 _PARQUET_OPTIONS = {"compression": "zstd"} | {
@@ -51,7 +39,8 @@ _PARQUET_OPTIONS = {"compression": "zstd"} | {
 # A task that meets no more days than this writes them side by side instead of sorting its rows.
 _OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "20")
 
-_locks: WeakValueDictionary[str, Lock] = WeakValueDictionary()
+# Unless each write has its own, the next one would also commit what a killed one left behind.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
 
 
 class Table:
@@ -69,16 +58,16 @@ class Table:
         self.schema = schema
         self.day_of = day_of
         self.best_order: tuple[str, ...] = (day_of,) if day_of else ()
-        self._lock = _locks.setdefault(self.folder.root, Lock())
+        self._guard = Guard(self.folder)
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
-        on_their_way = [part for plan in self._pending().values() for part in plan["parts"]]
+        on_their_way = [part for change in self._guard.pending().values() for part in change.parts]
         return sorted(set(map(folder_day, self.folder.find(ANY_DAY_FOLDER) + on_their_way)))
 
     def files(self, day: date) -> dict[str, str]:
         """The path of each of a day's data files, by its name. None is opened."""
-        return self._files(day_folder(day), self._pending())
+        return self._guard.files(day_folder(day), self._guard.pending())
 
     def notes(self, day: date, name: str) -> set[str]:
         """The lines noted under a name by the commits to a day since it was last replaced."""
@@ -90,14 +79,14 @@ class Table:
 
         A partitioned table adds ``year``, ``month`` and ``day``. A missing folder has no rows.
         """
-        pending = self._pending()
+        pending = self._guard.pending()
         if pending and self.day_of and days is None:
             days = self.days()
         parts = [""] if days is None else list(map(day_folder, days))
-        moving = [part for part in parts if any(part in plan["parts"] for plan in pending.values())]
+        moving = [part for part in parts if any(part in due.parts for due in pending.values())]
         settled = [part for part in parts if part not in moving and self.folder.exists(part)]
 
-        found = [file for part in moving for file in self._files(part, pending).values()]
+        found = [file for part in moving for file in self._guard.files(part, pending).values()]
         if not settled:
             return self.read_files(found)
         schema = columns(self.schema, DAY_PARTS) if self.day_of else self.schema
@@ -140,10 +129,10 @@ class Table:
         """
         if batch is not None:
             return self.commit(rows, batch=batch)
-        with self._lock:
+        with self._guard.lock:
             count, slots = self._write(rows, self.folder.root)
         if count:
-            self._issue_receipt(uuid4().hex, slots)
+            self._guard.issue_receipt(uuid4().hex, slots)
         return count
 
     def commit(
@@ -184,26 +173,21 @@ class Table:
             for part in staged.folder.find(ANY_DAY_FOLDER) if self.day_of else [""]:
                 parts.setdefault(part, [])
                 if note:
-                    lines = staged._files(part, {}) if note[1] is None else note[1]
+                    lines = staged._guard.files(part, {}) if note[1] is None else note[1]
                     staged.folder.write_lines(join(part, f"_{note[0]}-{batch}"), lines)
-            plan = json.dumps({"parts": parts, "slots": slots})
-            self.folder.write_lines(f"{staging}/plan", [plan])
-            self.folder.move(staging, f"_pending/{batch}")
-        self.finish_pending()
+            self._guard.commit(staging, batch, Change(parts, slots))
         return count
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self.commit(rows, replaces=self.read_for_update())
+        if self.folder.exists():
+            self.commit(rows, replaces=self.read_for_update())
+        else:
+            self.append(rows)
 
     def finish_pending(self) -> None:
         """Finish the commits that a stopped writer left halfway."""
-        with self._lock:
-            for batch, plan in self._pending().items():
-                for part, replaced in plan["parts"].items():
-                    self._swap(batch, part, set(replaced))
-                self._issue_receipt(batch, plan["slots"])
-                self.folder.move(f"_pending/{batch}", f"_superseded/{batch}/_plan")
+        self._guard.finish()
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather rows, by day if there are days, into few files; Spark splits what is too large."""
@@ -223,58 +207,27 @@ class Table:
             metrics.append(F.collect_set(slot_number(self.day_of)).alias("slots"))
         folders = day_parts(self.row_day(), padded=True) if self.day_of else {}
         laid_out = conform(rows, self.schema).observe(seen, *metrics).withColumns(folders)
+        options = _PARQUET_OPTIONS | {_ATTEMPT_OPTION: uuid4().int % 2**31}
         with millisecond_parquet(spark), using_setting(spark, *_OPEN_FILES):
-            laid_out.write.options(**_PARQUET_OPTIONS).parquet(url, "append", list(folders))
+            laid_out.write.options(**options).parquet(url, "append", list(folders))
         totals = seen.get
         return totals["count"], list(totals.get("slots", ()))
 
-    def _pending(self) -> dict[str, dict]:
-        plans = {path: self.folder.read_lines(path) for path in self.folder.find("_pending/*/plan")}
-        return {path.split("/")[1]: json.loads(lines[0]) for path, lines in plans.items() if lines}
-
-    def _files(self, part: str, pending: Mapping[str, dict]) -> dict[str, str]:
-        """The files that a day, or the whole of a flat table, has once the commits are through."""
-        places, replaced = [part], set()
-        for batch, plan in pending.items():
-            places = [join("_pending", batch, "rows", part), *places]
-            places.append(join("_superseded", batch, part))
-            replaced.update(plan["parts"].get(part, ()))
-        found = (file for place in places for file in self.folder.find(join(place, "*.parquet")))
-        return {basename(file): file for file in found if basename(file) not in replaced}
-
     def _files_behind(self, rows: DataFrame) -> dict[str, list[str]]:
         parts: dict[str, list[str]] = {}
         for url in rows.inputFiles():
             file = last_segments(unquote(url), len(DAY_PARTS) + 1 if self.day_of else 1)
             parts.setdefault(dirname(file), []).append(basename(file))
         for part, names in parts.items():
-            if not self._files(part, self._pending()).keys() >= set(names):
+            if not self._guard.files(part, self._guard.pending()).keys() >= set(names):
                 raise OSError(f"{self.folder.url(part)} was replaced by another job meanwhile")
         return parts
 
-    def _swap(self, batch: str, part: str, replaced: set[str]) -> None:
-        """Each step can be repeated. Files that landed during a rewrite are given back."""
-        retired = join("_superseded", batch, part)
-        for old in [part] if part and replaced else sorted(replaced):
-            self.folder.move(old, f"_superseded/{batch}/{old}")
-        self.folder.merge(join("_pending", batch, "rows", part), part)
-        for file in self.folder.find(join(retired, "*.parquet")) if replaced else ():
-            if basename(file) not in replaced:
-                self.folder.move(file, join(part, basename(file)))
-
-    def _issue_receipt(self, batch: str, slots: Iterable[int]) -> None:
-        with self.folder.scratch("_staging/") as staging:
-            self.folder.write_lines(f"{staging}/receipt", map(str, sorted(set(slots))))
-            self.folder.move(f"{staging}/receipt", f"{RECEIPTS_DIR}/{batch}")
-
 
 def save(rows: DataFrame, root: str) -> DataFrame:
     """Make the rows the content of an unpartitioned table, and return them as read back."""
     table = Table(rows.sparkSession, root, rows.schema)
-    if table.folder.exists():
-        table.replace(rows)
-    else:
-        table.append(rows)
+    table.replace(rows)
     return table.read()
 
 

@@ -12,8 +12,8 @@ from carrylens.config import Config
 from carrylens.functions.clock import DAY
 from carrylens.schema import BIGINT, columns
 from carrylens.sources.days import SLOT, Span, touched_spans
+from carrylens.sources.guard import RECEIPTS_DIR
 from carrylens.sources.history import History
-from carrylens.sources.table import RECEIPTS_DIR
 from carrylens.streaming.job import StreamingJob, is_first
 
 

@@ -81,6 +81,15 @@ def test_appends_may_run_side_by_side(spark, tmp_path):
     assert units == {"ms"}
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, tmp_path):
+    old, new = (funding_of(spark, row) for row in AROUND_MIDNIGHT)
+    task_output = tmp_path / "_temporary/0/task_1/year=2031/month=02/day=06"
+    task_output.mkdir(parents=True)
+    pq.write_table(old.toArrow(), task_output / "part-0.parquet")
+    History(spark, tmp_path).append(new)
+    assert values(History(spark, tmp_path).read(), "apy_norm") == [2.0]
+
+
 def test_a_named_batch_goes_in_once(spark, tmp_path):
     history, rows = History(spark, tmp_path), funding_of(spark, *AROUND_MIDNIGHT)
     assert [history.append(rows, batch=name) for name in ("b-1", "b-1", "b-2")] == [2, 0, 2]
