@@ -1,23 +1,17 @@
 """Watchers of the collectors' health. Both build on one small tally per venue and minute."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrylens.config import Config
-from carrylens.functions.clock import (
-    DAY,
-    MINUTE,
-    floor_to,
-    minutes_crossed,
-    now_column,
-    shifted,
-)
+from carrylens.functions.clock import DAY, MINUTE, floor_to, minutes_crossed, now_column, shifted
 from carrylens.lake.summaries import abs_apy_sum
 from carrylens.operators.series import newest_tick
 from carrylens.schema import BIGINT, DOUBLE, SERIES, STRING, TIMESTAMP, columns
-from carrylens.sources.days import Span
+from carrylens.sources.days import Span, within
 from carrylens.sources.revised import RevisedTable
 from carrylens.sources.table import Table
 from carrylens.streaming.watcher import Watcher
@@ -25,6 +19,7 @@ from carrylens.streaming.watcher import Watcher
 _TALLY = columns(
     exchange=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, rows_total=BIGINT, abs_apy_sum=DOUBLE
 )
+_TALLY_KEY = ("exchange", "first_ts")
 _KNOWN_SERIES = columns(exchange=STRING, symbol_canonical=STRING)
 _REPORT = columns(
     exchange=STRING,
@@ -45,76 +40,97 @@ def _added_up(tallies: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-class _SessionKeeper(Watcher):
-    """Keeps each venue's unbroken stretches of reporting. A late row can join two of them.
-
-    Sessions are stored cut at midnight, so a batch revises only those of the days it touches.
-    """
-
+class _VenueWatcher(Watcher):
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
-        self.minutes, self.sessions = (
-            RevisedTable(spark, self.path(table), _TALLY, ["exchange", "first_ts"], "first_ts")
-            for table in ("minutes", "sessions")
-        )
-        self.logs += [self.minutes.log, self.sessions.log]
-        self._max_gap = config.max_age_min * MINUTE
+        self.minutes = RevisedTable(spark, self.path("minutes"), _TALLY, _TALLY_KEY, "first_ts")
+        self.logs.append(self.minutes.log)
 
     def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
-        by_minute = self.history.read_spans(spans).groupBy("exchange", floor_to("ts_utc", MINUTE))
-        tallies = by_minute.agg(
+        touched = self.history.read_spans(spans)
+        tallies = touched.groupBy("exchange", floor_to("ts_utc", MINUTE)).agg(
             F.min("ts_utc").alias("first_ts"),
             F.max("ts_utc").alias("last_ts"),
             F.count("*").alias("rows_total"),
             abs_apy_sum(),
         )
         self.minutes.revise(spans, tallies, batch=batch)
-
         days = [span.widened(DAY) for span in spans]
-        by_day = self.minutes.read(days).withColumn("midnight", floor_to("first_ts", DAY))
-        self.sessions.revise(days, self._joined(by_day, "midnight"), batch=batch)
+        minutes = self.minutes.read(days).withColumn("midnight", floor_to("first_ts", DAY))
+        self.publish(days, minutes, touched, batch)
 
-    def _joined(self, tallies: DataFrame, *within: str) -> DataFrame:
-        """Add up the tallies of a venue that follow each other without too long a pause."""
-        in_order = Window.partitionBy("exchange", *within).orderBy("first_ts")
-        after_pause = F.col("first_ts") > shifted(F.lag("last_ts").over(in_order), self._max_gap)
-        numbered = tallies.withColumn("after_pause", after_pause).withColumn(
-            "session", F.count_if("after_pause").over(in_order)
-        )
-        return _added_up(numbered, *within, "session").select(*_TALLY.names)
+    @abstractmethod
+    def publish(
+        self, days: Sequence[Span], minutes: DataFrame, touched: DataFrame, batch: str | None
+    ) -> None:
+        """Revise the results, given all the tallies of some days and their ``touched`` rows."""
 
 
-class UptimeMonitor(_SessionKeeper):
-    """Shows each venue's whole sessions, and whether the last one is still alive."""
+class UptimeMonitor(_VenueWatcher):
+    """Keeps each venue's unbroken stretches of reporting. A late row can join two of them.
+
+    Sessions are stored cut at midnight, so a batch revises only those of the days it touches.
+    """
 
     name = "uptime"
 
+    def __init__(self, spark: SparkSession, config: Config) -> None:
+        super().__init__(spark, config)
+        self.sessions = RevisedTable(spark, self.path("sessions"), _TALLY, _TALLY_KEY, "first_ts")
+        self.logs.append(self.sessions.log)
+        self._max_gap = config.max_age_min * MINUTE
+
+    def publish(
+        self, days: Sequence[Span], minutes: DataFrame, touched: DataFrame, batch: str | None
+    ) -> None:
+        self.sessions.revise(days, self._joined(minutes, "midnight"), batch=batch)
+
     def read(self) -> DataFrame:
         sessions = self._joined(self.sessions.read()).drop("abs_apy_sum")
         now = now_column(newest_tick(sessions, "last_ts"))
         return sessions.withColumn("alive", shifted("last_ts", self._max_gap) >= now)
 
+    def _joined(self, tallies: DataFrame, *apart: str) -> DataFrame:
+        """Add up the tallies of a venue that follow each other without too long a pause."""
+        in_order = Window.partitionBy("exchange", *apart).orderBy("first_ts")
+        after_pause = F.col("first_ts") > shifted(F.lag("last_ts").over(in_order), self._max_gap)
+        numbered = tallies.withColumn("after_pause", after_pause).withColumn(
+            "session", F.count_if("after_pause").over(in_order)
+        )
+        return _added_up(numbered, *apart, "session").select(*_TALLY.names)
+
 
-class HealthReport(_SessionKeeper):
-    """Keeps each venue's row count, symbol count and lag, without reading old days again."""
+class HealthReport(_VenueWatcher):
+    """Keeps each venue's row count, symbol count and lag, without reading old days again.
+
+    The report is summed up from one tally per venue and day, and one row per series ever seen.
+    """
 
     name = "health"
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
         super().__init__(spark, config)
+        self.days = Table(spark, self.path("days"), _TALLY)
         self.series = Table(spark, self.path("series"), _KNOWN_SERIES)
         self.report = Table(spark, self.path("report"), _REPORT)
 
-    def refresh(self, spans: Sequence[Span], batch: str | None) -> None:
-        super().refresh(spans, batch)
-        seen = self.history.read_spans(spans).select(*SERIES).distinct()
+    def publish(
+        self, days: Sequence[Span], minutes: DataFrame, touched: DataFrame, batch: str | None
+    ) -> None:
+        stored = self.days.read_for_update()
+        restated = _added_up(minutes, "midnight").drop("midnight")
+        every_day = stored.where(~within("first_ts", days)).unionByName(restated)
+        self.days.commit(self.days.clustered(every_day), batch=batch, replaces=stored)
+
+        seen = touched.select(*SERIES).distinct()
         new = seen.join(self.series.read_for_update(), list(SERIES), "left_anti")
         self.series.commit(self.series.clustered(new), batch=batch)
 
-        totals = _added_up(self.sessions.read())
+        daily = self.days.read()
         symbols = self.series.read().groupBy("exchange").agg(F.count("*").alias("symbols_seen"))
-        lag = minutes_crossed("last_ts", now_column(newest_tick(totals, "last_ts")))
-        self.report.replace(totals.join(symbols, "exchange").withColumn("lag_minutes", lag))
+        lag = minutes_crossed("last_ts", now_column(newest_tick(daily, "last_ts")))
+        report = _added_up(daily).join(symbols, "exchange").withColumn("lag_minutes", lag)
+        self.report.replace(report)
 
     def read(self) -> DataFrame:
         return self.report.read()
