@@ -8,6 +8,7 @@ import pytest
 from carrylens.catalog import QUERIES
 from carrylens.sources.history import History
 from carrylens.sources.inputs import read_funding
+from carrylens.sources.table import Table
 from carrylens.statements import has_statement, statement
 from tests.compare import ask_duckdb, assert_same_rows, plan_of
 
@@ -33,7 +34,16 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.fixture(scope="module")
 def answers(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries, run a few at a time, since small jobs leave most cores idle."""
+    """The selected queries, run a few at a time, since small jobs leave most cores idle.
+
+    Many only read back what they wrote, so the plans of their writes are inspected as well.
+    """
+    write = Table._write
+
+    def inspected_write(table: Table, rows, url: str):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        return write(table, rows, url)
 
     def answer(tables_dir: str, name: str) -> tuple:
         result = QUERIES[name](spark.newSession(), tables_dir)
@@ -44,7 +54,8 @@ def answers(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
         for item in request.session.items
         if "answers" in item.fixturenames
     ]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(Table, "_write", inspected_write)
         yield {
             (tables, name): pool.submit(answer, request.getfixturevalue(tables), name)
             for tables, name in selected
