@@ -3,8 +3,8 @@
 Short n-grams survive editing, but most of them say nothing. A first pass over the corpus measures
 how common each of the benchmark's n-grams is, and the rare ones become seeds. A second pass cuts
 out the passages around seeds. Only those passages are shuffled, joined to the items that have the
-seed, and aligned with them. The corpus itself stays where it is, and of the benchmark the tasks
-receive only a Bloom filter of bounded size.
+seed, and aligned with them, once however many documents hold the passage. The corpus itself stays
+where it is, and of the benchmark the tasks receive only a Bloom filter of bounded size.
 
 Words are runs of letters and digits here, compared without case.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from carrylens.llm.alignment import MATCH, align
 from carrylens.llm.batches import hash_runs, hash_words, map_pieces, rows_of
-from carrylens.llm.joins import join_possible_hits
+from carrylens.llm.joins import join_possible_hits, join_salted
 from carrylens.llm.tables import stored, whole_row
 from carrylens.sources.folder import scratch_dir
 
@@ -73,9 +73,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = EDITED_CO
         items = stored(_hash_items(benchmark, rule), scratch)
         longest = items.agg(F.max(F.size("item"))).first()[0] or 1
         seeds = stored(_rare_seeds(texts, items, rule), scratch)
-        passages = _passages(texts, _bloom_filter(seeds), rule, margin=2 * longest)
-        candidates = _candidates(stored(passages, scratch), seeds, items)
-        return stored(_best_alignments(candidates, rule))
+        passages = stored(_passages(texts, _bloom_filter(seeds), rule, margin=2 * longest), scratch)
+        alignments = _alignments(_candidates(passages, seeds, items, scratch), rule)
+        return stored(_best_of_each_document(passages, stored(alignments, scratch)))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = EDITED_COPY) -> DataFrame:
@@ -164,6 +164,7 @@ def _passages(texts: DataFrame, bloom: Broadcast, rule: LeakRule, margin: int) -
     """For each stretch of ``margin`` words that has seeds: those, and ``margin`` words each side.
 
     The margin is twice the longest item, so a copy fits even if it is stretched to that length.
+    Equal passages share a ``passage_key`` of 128 bits, wherever they stand.
     """
 
     def cut(piece: pa.RecordBatch) -> Iterator[tuple]:
@@ -178,29 +179,40 @@ def _passages(texts: DataFrame, bloom: Broadcast, rule: LeakRule, margin: int) -
             yield ids[text[first]], begin - text_start, passage, np.unique(runs[first:last])
 
     schema = "doc_id long, offset long, passage array<long>, runs array<long>"
-    passages = map_pieces(texts, schema, cut)
-    return passages.withColumn("passage_key", F.xxhash64("doc_id", "offset", "passage"))
+    halves = [F.xxhash64(F.lit(half), "passage", "runs").alias(half) for half in ("high", "low")]
+    return map_pieces(texts, schema, cut).withColumn("passage_key", F.struct(*halves))
 
 
-def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Each passage beside every item with which it shares a seed."""
-    seeded = passages.select("passage_key", F.explode("runs").alias("run")).join(seeds, "run")
+def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame, scratch: str) -> DataFrame:
+    """Each distinct passage beside every item with which it shares a seed."""
+    distinct = stored(passages.select("passage_key", "passage", "runs").distinct(), scratch)
+    seeded = distinct.select("passage_key", F.explode("runs").alias("run")).join(seeds, "run")
     pairs = seeded.select("passage_key", "item_key").distinct()
-    both = pairs.join(passages.drop("runs"), "passage_key").join(items.drop("runs"), "item_key")
-    return both.select("doc_id", "item_id", "offset", "passage", "item")
+    both = pairs.join(distinct.drop("runs"), "passage_key").join(items.drop("runs"), "item_key")
+    return both.select("passage_key", "item_id", "passage", "item")
 
 
-def _best_alignments(candidates: DataFrame, rule: LeakRule) -> DataFrame:
+def _alignments(candidates: DataFrame, rule: LeakRule) -> DataFrame:
+    """The candidates that count as copies, with the words of the passage that they cover."""
+
     def score(piece: pa.RecordBatch) -> Iterator[tuple]:
-        facts = rows_of(piece, "doc_id", "item_id", "offset")
-        for (*ids, offset), item, words in zip(facts, piece["item"], piece["passage"], strict=True):
+        facts = rows_of(piece, "passage_key", "item_id")
+        for ids, item, words in zip(facts, piece["item"], piece["passage"], strict=True):
             found = align(item.values.to_numpy(), words.values.to_numpy())
             if found.score >= rule.needed_score(len(item)):
                 similarity = found.score / (MATCH * len(item))
-                yield *ids, found.score, similarity, offset + found.start, offset + found.end
+                yield *ids, found.score, similarity, found.start, found.end
 
+    keys = "passage_key struct<high: long, low: long>, item_id long"
     schema = "score long, similarity double, start_word long, end_word long"
-    aligned = map_pieces(candidates, f"doc_id long, item_id long, {schema}", score)
+    return map_pieces(candidates, f"{keys}, {schema}", score)
+
+
+def _best_of_each_document(passages: DataFrame, alignments: DataFrame) -> DataFrame:
+    places = passages.select("passage_key", "doc_id", "offset")
+    aligned = join_salted(places, alignments, "passage_key", "inner", by="doc_id").withColumns(
+        {edge: F.col("offset") + F.col(edge) for edge in ("start_word", "end_word")}
+    )
     facts = F.struct("score", "similarity", "start_word", "end_word")
     best = F.min_by(facts, F.struct(-F.col("score"), "start_word", "end_word", "similarity"))
     by_pair = aligned.groupBy("doc_id", "item_id").agg(best.alias("best"))
