@@ -6,7 +6,6 @@ the exact hash join that removes the filter's false positives; it is salted agai
 """
 
 from collections.abc import Sequence
-from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -74,9 +73,9 @@ def judge_urls(
     parts = {"host": host_of(url), "path": path_of(url), "canonical": canonical_url(url)}
     judged = join_possible_hits(
         computed_once(pages.select("page_id", "url"), **parts),
-        listed.withColumn("listed", F.lit(True)).hint("shuffle_hash"),
+        listed.withColumn("listed", F.lit(True)),
         "canonical",
-        join=partial(join_salted, by="page_id"),
+        join=_join_exactly,
         max_filter_bytes=max_filter_bytes,
     )
     rule, is_listed = _deciding_rule(rules), F.col("listed").isNotNull()
@@ -90,6 +89,10 @@ def judge_urls(
     )
 
 
+def _join_exactly(hits: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    return join_salted(hits, listed.hint("shuffle_hash"), key, how, by="page_id")
+
+
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     fitting = [
