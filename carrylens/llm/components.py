@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrylens.llm.joins import join_salted
 from carrylens.llm.tables import stored
 
 
@@ -12,6 +13,7 @@ def connected_components(links: DataFrame, folder: str | None = None) -> DataFra
     ``links`` holds pairs of ``doc_id`` and ``other_id`` in any direction, repeats allowed. The
     smallest id of a component gets no row. The number of passes grows with the logarithm of the
     longest chain; each is written below ``folder`` and none has more edges than the one before.
+    The joins are salted, since one node can be the hub of a third of all links.
     """
     ends = ("doc_id", "other_id")
     downward = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
@@ -27,14 +29,14 @@ def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's children to its own lowest parent."""
-    joined = edges.join(_lowest_parents(edges, "parent"), "parent", "left")
+    joined = join_salted(edges, _lowest_parents(edges, "parent"), "parent", "left", by="child")
     return joined.select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its other parents, to its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    joined = edges.join(_lowest_parents(edges, "child"), "child")
+    joined = join_salted(edges, _lowest_parents(edges, "child"), "child", "inner", by="parent")
     return joined.select(moved.alias("child"), F.col("lowest").alias("parent"))
 
 

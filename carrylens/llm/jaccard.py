@@ -11,8 +11,10 @@ words themselves. The work narrows in steps, so that the costly index is built f
 4. The rest are indexed by segment subsets and one-deletion neighbourhoods. Each spends its
    allocation on the shortest lists, and is compared with the members of other groups found there.
 
-Step 2 only saves work: steps 1, 3 and 4 lose no link between groups, whatever it found. Long lists
-are cut into tiles; the other joins on hot keys are plain lookups, which adaptive execution splits.
+Step 2 only saves work: steps 1, 3 and 4 lose no link between groups, whatever it found.
+
+Long lists are cut into tiles. Adaptive execution splits the hot keys of plain lookups, but not of a
+join with an aggregate on the same key; those are salted, or served by a broadcast of checked size.
 """
 
 from collections.abc import Iterator
@@ -26,14 +28,17 @@ from pyspark.sql import functions as F
 
 from carrylens.llm.batches import map_pieces, rows_of
 from carrylens.llm.components import connected_components
+from carrylens.llm.joins import join_salted
 from carrylens.llm.segment_index import candidate_pairs
 from carrylens.llm.segments import Similarity
 from carrylens.llm.tables import stored, whole_row
+from carrylens.operators.skew import join_lookup
 from carrylens.sources.folder import scratch_dir
 
 NEAR_DUPLICATE = Similarity(width=5, percent=80)
 
 _SEED_SEGMENTS = 8
+_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 _PAIR = ("doc_id", "other_id")
 
 
@@ -91,7 +96,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) ->
         suspects = _screen(docs, similarity, scratch).where(F.col("text").isNotNull())
         digests = suspects.select("doc_id", F.sha2("text", 256).alias("digest"))
         originals = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"))
-        same_text = digests.join(originals, "digest").select(*_PAIR)
+        same_text = join_salted(digests, originals, "digest", "inner", by="doc_id").select(*_PAIR)
         copies = stored(same_text.where(F.col("doc_id") != F.col("other_id")))
         links = _links_between_groups(suspects, copies, similarity, scratch)
         pairs = stored(links.withColumn("jaccard", F.col("n_common") / F.col("n_union")))
@@ -157,7 +162,7 @@ def _leader_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = held.groupBy("seed").agg(F.min(F.struct("oddness", "doc_id", "size")).alias("leader"))
     sizes = ("size", "leader.size")
     return (
-        held.join(leaders, "seed")
+        join_salted(held, leaders, "seed", "inner", by="doc_id")
         .where(F.col("doc_id") != F.col("leader.doc_id"))
         .where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
         .select("doc_id", F.col("leader.doc_id").alias("other_id"))
@@ -190,12 +195,12 @@ def _links_between_groups(
         F.coalesce("other_id", "doc_id").alias("component"), "size", "text"
     )
     distinct = stored(grouped.agg(F.min("doc_id").alias("doc_id")), scratch)
-    members = stored(_with_reach(distinct, similarity), scratch)
+    members = stored(_with_reach(distinct, similarity, scratch), scratch)
     candidates = candidate_pairs(members, similarity, scratch)
     return stored(_verify(candidates, members, similarity), scratch)
 
 
-def _with_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_reach(members: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """Keep the members that can link with another group, with the largest size they can ``reach``.
 
     An intersection with such a partner holds only shingles that occur in more than one group.
@@ -209,7 +214,10 @@ def _with_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
     sets = map_pieces(members, "doc_id long, component long, shingles array<long>", shingles)
     held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = held.join(spread.where("shared"), "shingle", "left_semi").groupBy("doc_id").count()
+    common = stored(spread.where("shared").select("shingle"), scratch)
+    shared = join_lookup(
+        held, common, ["shingle"], "left_semi", max_broadcast_bytes=_MAX_BROADCAST_BYTES
+    )
     reach = F.expr(f"count * {100 + similarity.percent} div {similarity.percent} - size")
-    reaching = members.join(shared, "doc_id").withColumn("reach", reach)
+    reaching = members.join(shared.groupBy("doc_id").count(), "doc_id").withColumn("reach", reach)
     return reaching.where(100 * reach >= similarity.percent * F.col("size")).drop("count")

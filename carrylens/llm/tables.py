@@ -12,6 +12,7 @@ _WHILE_WRITING = {
     # The operators rely on Spark to split the hot keys of plain lookups.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Python works on a few megabytes at a time, so larger batches would only take up memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A written table outlives any executor, so nothing needs the shuffle files that led to it.
