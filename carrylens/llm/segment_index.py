@@ -15,6 +15,7 @@ from carrylens.llm.segments import PARITY_WORDS, Similarity, parity_bitmap
 from carrylens.llm.tables import stored
 
 _TILE_LENGTH = 1024
+_ELEMENTS_PER_WIDE_WORD = 8
 _MEMBER = ("doc_id", "component", "size", "reach")
 _MEMBER_SCHEMA = "doc_id long, component long, size long, reach long"
 
@@ -24,7 +25,8 @@ def candidate_pairs(members: DataFrame, similarity: Similarity, scratch: str) ->
     postings = _postings(members, similarity)
     lists = stored(_lists(postings), scratch)
     probes = stored(_allocate(members, lists, similarity), scratch)
-    return _look_up(probes, postings, _bitmaps(members, similarity), similarity)
+    met = stored(_look_up(probes, postings, _bitmaps(members, similarity), similarity), scratch)
+    return _close_by_wide_bitmaps(met, members, similarity)
 
 
 def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,10 +135,43 @@ def _look_up(
         .where(F.col("component") != other["component"])
         .where(other["size"].between(size, F.col("reach")) & (size <= other["reach"]))
         .where((size < other["size"]) | (F.col("doc_id") < other["doc_id"]))
-        .where(
-            differing * (100 + similarity.percent)
-            <= (size + other["size"]) * (100 - similarity.percent)
-        )
+        .where(_may_be_similar(differing, size + other["size"], similarity))
         .select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"))
         .distinct()
     )
+
+
+def _close_by_wide_bitmaps(
+    pairs: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The pairs that also pass with bitmaps as wide as the band of the smaller set asks for.
+
+    The bitmap that travels with every posting must be short, so it can't tell long texts apart.
+    A wide one travels once per pair, and spares near misses the shuffle and parsing of both texts.
+    """
+
+    def draw(piece: pa.RecordBatch) -> Iterator[tuple]:
+        sets = similarity.hashed_shingles(piece["text"])
+        for doc_id, elements in zip(piece["doc_id"].to_pylist(), sets, strict=True):
+            bitmaps = {
+                band: parity_bitmap(elements, band // _ELEMENTS_PER_WIDE_WORD + 1)
+                for band in similarity.bands(len(elements))
+            }
+            yield doc_id, (len(elements), max(bitmaps), list(bitmaps.items()))
+
+    schema = "doc_id long, own struct<size: long, band: long, bitmaps: map<long, array<long>>>"
+    drawn = map_pieces(members.select("doc_id", "text"), schema, draw)
+    own, other = F.col("own"), F.col("other")
+    band = F.least(own["band"], other["band"])
+    flipped = F.zip_with(own["bitmaps"][band], other["bitmaps"][band], lambda a, b: a.bitwiseXOR(b))
+    differing = F.aggregate(flipped, F.lit(0).cast("long"), lambda n, word: n + F.bit_count(word))
+    return (
+        pairs.join(drawn, "doc_id")
+        .join(drawn.toDF("other_id", "other"), "other_id")
+        .where(_may_be_similar(differing, own["size"] + other["size"], similarity))
+        .select("doc_id", "other_id")
+    )
+
+
+def _may_be_similar(differing: Column, both_sizes: Column, similarity: Similarity) -> Column:
+    return differing * (100 + similarity.percent) <= both_sizes * (100 - similarity.percent)

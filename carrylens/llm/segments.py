@@ -28,9 +28,9 @@ _SPARE_SEGMENTS_SHARE = 0.2
 _SPARE_SEGMENTS = 3
 
 
-def parity_bitmap(elements: np.ndarray) -> np.ndarray:
+def parity_bitmap(elements: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
     """Each element flips one bit, so two bitmaps differ in no more bits than their sets do."""
-    bits = 64 * PARITY_WORDS
+    bits = 64 * words
     return np.packbits(np.bincount(elements % bits, minlength=bits) & 1).view(np.int64)
 
 

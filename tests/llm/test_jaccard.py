@@ -67,7 +67,9 @@ def tangle() -> list:
     return texts
 
 
-def test_groups_match_brute_force(spark, tangle):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**23])
+def test_groups_match_brute_force(spark, tangle, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(jaccard, "_MAX_BROADCAST_BYTES", max_broadcast_bytes)
     assert sorted(values(near_duplicate_groups(documents(spark, tangle)))) == all_groups(tangle)
 
 
@@ -99,6 +101,17 @@ def test_large_groups_need_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 4 * len(texts)
 
 
+def test_long_near_misses_are_rejected_without_reading_their_texts(spark, monkeypatch):
+    dice, verify, compared = random.Random(6), jaccard._verify, []
+    monkeypatch.setattr(jaccard, "_verify", lambda *a: compared.append(a[0].count()) or verify(*a))
+    template = prose(dice, 5200)
+    texts = [f"{template} {prose(dice, 720)}" for _ in range(60)]
+    texts.append(f"{texts[0]} {prose(dice, 1300)}")
+    pairs, _ = similarity_join(documents(spark, texts))
+    assert sorted(values(pairs.drop("jaccard"))) == all_links(texts) != []
+    assert sum(compared) < len(texts)
+
+
 def test_ids_that_are_null_or_repeated(spark):
     dice = random.Random(3)
     first, second, alone = (prose(dice, 40) for _ in range(3))
