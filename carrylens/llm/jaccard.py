@@ -14,7 +14,7 @@ words themselves. The work narrows in steps, so that the costly index is built f
 Step 2 only saves work: steps 1, 3 and 4 lose no link between groups, whatever it found.
 
 Long lists are cut into tiles. Adaptive execution splits the hot keys of plain lookups, but not of a
-join with an aggregate on the same key; those are salted, or served by a broadcast of checked size.
+join with an aggregate on the same key; those are salted, or the aggregate is written first.
 """
 
 from collections.abc import Iterator
@@ -32,13 +32,11 @@ from carrylens.llm.joins import join_salted
 from carrylens.llm.segment_index import candidate_pairs
 from carrylens.llm.segments import Similarity
 from carrylens.llm.tables import stored, whole_row
-from carrylens.operators.skew import join_lookup
 from carrylens.sources.folder import scratch_dir
 
 NEAR_DUPLICATE = Similarity(width=5, percent=80)
 
 _SEED_SEGMENTS = 8
-_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 _PAIR = ("doc_id", "other_id")
 
 
@@ -215,9 +213,7 @@ def _with_reach(members: DataFrame, similarity: Similarity, scratch: str) -> Dat
     held = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
     common = stored(spread.where("shared").select("shingle"), scratch)
-    shared = join_lookup(
-        held, common, ["shingle"], "left_semi", max_broadcast_bytes=_MAX_BROADCAST_BYTES
-    )
+    shared = held.join(common, "shingle", "left_semi").groupBy("doc_id").count()
     reach = F.expr(f"count * {100 + similarity.percent} div {similarity.percent} - size")
-    reaching = members.join(shared.groupBy("doc_id").count(), "doc_id").withColumn("reach", reach)
+    reaching = members.join(shared, "doc_id").withColumn("reach", reach)
     return reaching.where(100 * reach >= similarity.percent * F.col("size")).drop("count")
