@@ -9,6 +9,7 @@ where it is, and of the benchmark the tasks receive only a Bloom filter of bound
 Words are runs of letters and digits here, compared without case.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -41,9 +42,11 @@ class LeakRule:
     are always enough, and fewer than ``min_words`` only if they are the whole item.
 
     A copy is found if it keeps a rare run of ``seed_words`` words. A run's commonness is the number
-    of different contexts that it has in the corpus, times the items that have it, so that a leak
-    doesn't turn common by being copied. Up to ``rare_up_to`` a run is rare, and so is the less
-    common half of every item's runs.
+    of different contexts that it has in the corpus, times the items that have it. Edited copies
+    make all runs of a passage common, so rarity is judged within each *stretch* of an item that is
+    just long enough to count as a copy: a run is rare up to ``rare_up_to`` times the commonness of
+    the stretch's rarest. Every stretch thus has a seed, however often it is copied. The less common
+    half of every item's runs is rare as well.
     """
 
     seed_words: int = 3
@@ -57,6 +60,10 @@ class LeakRule:
         words = max(self.min_share * item_words, min(self.min_words, item_words))
         return MATCH * min(words, self.sure_words)
 
+    def stretch_runs(self, item_words: int) -> int:
+        """The number of runs in the shortest stretch of such an item that can earn that score."""
+        return max(math.ceil(self.needed_score(item_words) / MATCH) - self.seed_words + 1, 1)
+
 
 EDITED_COPY = LeakRule()
 
@@ -98,11 +105,12 @@ def _hash_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         for ids, (start, end) in zip(
             rows_of(piece, "item_key", "item_id"), pairwise(bounds), strict=True
         ):
-            runs = np.unique(hash_runs(words[start:end], rule.seed_words))
-            yield *ids, words[start:end].view(np.int64), runs.view(np.int64)
+            item = words[start:end]
+            runs = hash_runs(item, rule.seed_words)
+            yield *ids, item.view(np.int64), runs.view(np.int64), rule.stretch_runs(len(item))
 
     keyed = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", "text")
-    schema = "item_key long, item_id long, item array<long>, runs array<long>"
+    schema = "item_key long, item_id long, item array<long>, runs array<long>, stretch_runs int"
     return map_pieces(keyed, schema, hash_item).distinct()
 
 
@@ -133,7 +141,7 @@ def _hits(
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The pairs of ``run`` and ``item_key`` in which the run is rare."""
-    held = items.select("item_key", F.explode("runs").alias("run"))
+    held = items.select("item_key", F.explode(F.array_distinct("runs")).alias("run"))
     bloom = _bloom_filter(held)
 
     def contexts(piece: pa.RecordBatch) -> Iterator[tuple]:
@@ -152,14 +160,27 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame
     commonness = (F.col("count") * F.greatest("contexts", F.lit(1))).alias("commonness")
     runs = held.groupBy("run").count().join(in_corpus, "run", "left").select("run", commonness)
     rank = F.percent_rank().over(Window.partitionBy("item_key").orderBy("commonness"))
+    rarest = F.min("commonness").over(Window.partitionBy("item_key", "stretch"))
     return (
         held.join(runs, "run")
         .withColumn("rank", rank)
-        .where((F.col("commonness") <= rule.rare_up_to) | (F.col("rank") <= 0.5))
+        .join(_stretches(items), ["item_key", "run"])
+        .withColumn("limit", rule.rare_up_to * rarest)
+        .where((F.col("commonness") <= F.col("limit")) | (F.col("rank") <= 0.5))
         .select("run", "item_key")
+        .distinct()
     )
 
 
+def _stretches(items: DataFrame) -> DataFrame:
+    """Each ``run`` of an item beside every ``stretch`` that holds it, numbered by its first run."""
+    at, width = F.col("at"), F.col("stretch_runs")
+    last = (F.size("runs") - width).alias("last")
+    placed = items.select("item_key", width, last, F.posexplode("runs").alias("at", "run"))
+    holding = F.sequence(F.greatest(at - width + 1, F.lit(0)), F.least(at, "last"))
+    return placed.select("item_key", "run", F.explode(holding).alias("stretch"))
+
+
 def _passages(texts: DataFrame, bloom: Broadcast, rule: LeakRule, margin: int) -> DataFrame:
     """For each stretch of ``margin`` words that has seeds: those, and ``margin`` words each side.
 

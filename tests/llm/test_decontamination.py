@@ -69,6 +69,27 @@ def test_a_leak_stays_a_leak_however_often_it_is_copied(spark):
     assert sorted(found) == [(n, 0) for n in range(1000)]
 
 
+def test_part_of_an_item_is_found_in_thousands_of_edited_copies(spark):
+    dice = random.Random(5)
+    # The item and the edits to its copies are made up for the test.
+    item = [f"word{n}" for n in range(59)]
+    copies = [with_replaced_words(dice, item[17:42], n % 6) for n in range(3000)]
+    docs = documents(spark, [f"{prose(dice, 5)} {copy} {prose(dice, 5)}" for copy in copies])
+    found = find_leaks(docs, table(spark, ITEMS, [(0, " ".join(item))]))
+    assert dict(values(found, "doc_id", "score")) == {
+        n: textbook_score(item[17:42], copy.split()) for n, copy in enumerate(copies)
+    }
+
+
+def test_the_shortest_passage_that_counts_is_found_however_many_items_share_it(spark):
+    dice = random.Random(6)
+    passages = [prose(dice, 13), prose(dice, 9)]
+    items = [f"{prose(dice, 20)} {passages[0]} {prose(dice, 20)}" for _ in range(20)]
+    items += [f"{prose(dice, 9)} {passages[1]}" for _ in range(20)]
+    found = find_leaks(documents(spark, passages), table(spark, ITEMS, enumerate(items)))
+    assert sorted(values(found, "doc_id", "item_id")) == [(n // 20, n) for n in range(40)]
+
+
 def test_odd_rows(spark):
     dice = random.Random(4)
     item = "Où est la très vieille bibliothèque de la ville, et quand ouvre-t-elle?"
