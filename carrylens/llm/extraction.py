@@ -7,13 +7,15 @@ the label of their nearest decided neighbours.
 Markup gives the context. Menus, sidebars, comments and the like are bad however well they read. The
 article is the element that the page marks as such, or else that in which the first pass found the
 most prose. There a block without stop words is undecided rather than bad, since tables and verse
-have none, and the article's own edges count as good neighbours.
+have none, and the article's own edges count as good neighbours. An article that the page doesn't
+mark may go on beyond that element, so the blocks around it go through both passes as well.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from enum import Enum, auto
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,13 +89,13 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     blocks = split_blocks(html)
     _mark_comments(blocks)
     labels = [_label(block, stop_words) for block in blocks]
-    if article := _article(blocks, labels):
-        blocks, edge = article, Label.GOOD
-        labels = [_label(block, stop_words, in_article=True) for block in article]
-    else:
-        labels, edge = _with_an_anchor(blocks, labels), Label.BAD
-    kept = _inherit(blocks, labels, edge)
-    return "\n".join(block.text for block, is_kept in zip(blocks, kept, strict=True) if is_kept)
+    article, is_marked = _article(blocks, labels)
+    inner = [_label(block, stop_words, in_article=True) for block in article]
+    kept = list(compress(article, _inherit(article, inner, Label.GOOD)))
+    if not is_marked:
+        labels = _around(kept, blocks, _with_an_anchor(blocks, labels))
+        kept = compress(blocks, _inherit(blocks, labels, Label.BAD))
+    return "\n".join(block.text for block in kept)
 
 
 def _mark_comments(blocks: Sequence[Block]) -> None:
@@ -106,6 +108,24 @@ def _mark_comments(blocks: Sequence[Block]) -> None:
             block.region = Region.FURNITURE
 
 
+def _mark_threads(blocks: Sequence[Block], article_end: Block) -> None:
+    """Make furniture of posts in a box below the article: like siblings that open with bylines."""
+    end, siblings = blocks.index(article_end), defaultdict(list)
+    for number in range(end + 1, len(blocks)):
+        box = blocks[number].box
+        if box.first == number and box.tag == "div" and box.parent.first > end:
+            siblings[box.parent, box.classes].append(box)
+    for posts in siblings.values():
+        if len(posts) > 1 and all(_is_byline(blocks[post.first]) for post in posts):
+            for post in posts:
+                for block in blocks[post.first : post.last + 1]:
+                    block.region = Region.FURNITURE
+
+
+def _is_byline(block: Block) -> bool:
+    return block.tag == "div" and len(block.text) < SHORT_CHARS and block.text[-1] not in ".!?"
+
+
 def _label(block: Block, stop_words: frozenset[str], *, in_article: bool = False) -> Label:
     """The first pass: judge a block without regard to its neighbours."""
     if not _may_be_content(block, in_article):
@@ -128,14 +148,16 @@ def _may_be_content(block: Block, in_article: bool = False) -> bool:
     return block.link_density <= MAX_LINK_DENSITY and "©" not in block.text
 
 
-def _article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Block]:
-    """The blocks of the article, by the surest sign that the page gives; maybe none."""
+def _article(blocks: Sequence[Block], labels: Sequence[Label]) -> tuple[list[Block], bool]:
+    """The blocks of the article, maybe none, and whether the page itself marks its bounds."""
     if marked := _marked(blocks, labels, Region.ARTICLE):
-        return marked
-    likeliest = _likeliest(blocks, labels)
-    if likeliest and _is_headline(likeliest[0]):
-        return likeliest
-    return _marked(blocks, labels, Region.MAIN) or likeliest
+        return marked, True
+    likeliest, main = _likeliest(blocks, labels), _marked(blocks, labels, Region.MAIN)
+    if not likeliest or (main and not _is_headline(likeliest[0])):
+        return main, bool(main)
+    _mark_threads(blocks, likeliest[-1])
+    either = {*likeliest, *main}
+    return [block for block in blocks if block in either], bool(main)
 
 
 def _marked(blocks: Sequence[Block], labels: Sequence[Label], region: Region) -> list[Block]:
@@ -215,6 +237,26 @@ def _with_an_anchor(blocks: Sequence[Block], labels: list[Label]) -> list[Label]
     ]
 
 
+def _around(
+    article: Sequence[Block], blocks: Sequence[Block], labels: Sequence[Label]
+) -> list[Label]:
+    """The page's labels, given blocks that surely stay.
+
+    Beside those, a lone cell or box that is only nearly good needs as much support as a short one.
+    """
+    sure, holders = set(article), set(article[0].box.outwards() if article else ())
+
+    def in_context(block: Block, label: Label) -> Label:
+        if block in sure:
+            return Label.GOOD
+        if not _may_be_content(block):
+            return Label.BAD
+        is_lone = block.box in holders and block.tag in ("div", "td")
+        return Label.SHORT if is_lone and label is Label.NEARLY_GOOD else label
+
+    return list(map(in_context, blocks, labels))
+
+
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> Iterator[bool]:
     """The second pass: whether each block stays, given its nearest decided neighbours.
 

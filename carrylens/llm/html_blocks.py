@@ -87,7 +87,7 @@ class Box:
             box = box.parent
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
     """A paragraph, heading, list item or cell, with its white space collapsed.
 

@@ -82,6 +82,25 @@ CASES = {
         f"<div><p>{MEDIUM}<p>End.</div></div><div>{MEDIUM}</div>",
         ["Title", "So.", LONG, MEDIUM, "End."],
     ),
+    "introduction and rest of a main element": (
+        f"<main><div class=intro><h1>Title</h1><p>{LONG}</p></div>"
+        f"<div class=rest><p>{OTHER}</p><p>{MEDIUM}</p><ul><li>one<li>two</ul></div></main>",
+        ["Title", LONG, OTHER, MEDIUM, "one", "two"],
+    ),
+    "introduction above a main element": (
+        f"<div><h1>Title</h1><p>{LONG}</p></div><main><p>{OTHER}</p><p>End.</p></main>{MENU}",
+        ["Title", LONG, OTHER, "End."],
+    ),
+    "introduction and rest without markup": (
+        f"{MENU}<div class=intro><h1>Title</h1><p>{LONG}</p></div><div class=rest><h2>A</h2>"
+        f"<div><p>{OTHER}</p><p>{MEDIUM}</p></div></div>{MENU}<div>Imprint</div>",
+        ["Title", LONG, "A", OTHER, MEDIUM],
+    ),
+    "prose on both sides of the longest part": (
+        f"<div class=a><p>{OTHER}<p>So.</div>{MENU}<div class=b><p>{LONG}<p>{LONG}</div>{MENU}"
+        f"<div class=c>{OTHER}</div>",
+        [OTHER, "So.", LONG, LONG, OTHER],
+    ),
     "teaser": (f"<div>{LONG}</div>{MENU}<article>Read this too</article>", [LONG]),
     "page in a form": (f"<form>{MENU}<main><p>{LONG}</p></main></form>", [LONG]),
     "unclosed furniture": (f'<article><p class="promo"><b>Buy<p>{LONG}</article>', [LONG]),
