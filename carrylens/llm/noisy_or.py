@@ -39,22 +39,33 @@ class Bags(NamedTuple):
 class NoisyOr(NamedTuple):
     """A weight per feature, a bias, and the log of the *leak*: the hazard that no feature explains.
 
-    The leak is the same for every bag, so a bag doesn't turn positive merely by being large.
+    The leak is the same for every bag, so a bag doesn't turn positive merely by being large. Nor
+    does it turn negative that way: on its own, an instance counts at least as much as in a bag of
+    ``usual_size``, the median of those that the model was fitted to.
     """
 
     weights: np.ndarray
     bias: float
     log_leak: float
+    usual_size: float = np.inf
 
-    def hazards(self, size: int, instance_of: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The hazard of every instance of one bag, each with an even share of the leak."""
+    def hazards(
+        self, size: int, instance_of: np.ndarray, features: np.ndarray
+    ) -> tuple[float, np.ndarray]:
+        """The hazard of one bag, and of each instance on its own with an even share of the leak.
+
+        The bag's is that of all its instances together, and never less than its strongest alone.
+        """
         if not size:
-            return np.zeros(0)
+            return 0.0, np.zeros(0)
         evidence = np.bincount(instance_of, self.weights[features], size)
         has_features = np.bincount(instance_of, minlength=size) > 0
-        return has_features * self.explained(evidence, size) + np.exp(self.log_leak) / size
+        together = (has_features * self.explained(evidence, size)).sum()
+        alone = has_features * self.explained(evidence, min(size, self.usual_size))
+        leak = np.exp(self.log_leak)
+        return max(together, alone.max()) + leak, alone + leak / size
 
-    def explained(self, evidence: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    def explained(self, evidence: np.ndarray, sizes: np.ndarray | float) -> np.ndarray:
         """The hazards of instances with these sums of weights, in bags of these sizes."""
         return np.logaddexp(0, self.bias + evidence - _SIZE_EXPONENT * np.log(sizes))
 
@@ -75,7 +86,7 @@ def fit_noisy_or(bags: Bags, n_features: int) -> NoisyOr:
         energy += (slope**2 - energy) / min(step, 20)
         rate = _FIRST_RATE * (1 - step / _STEPS)
         values = np.maximum(values - rate * drift / np.sqrt(energy + _TINY), floor)
-    return _unpacked(values)
+    return _unpacked(values)._replace(usual_size=float(np.median(bags.sizes)))
 
 
 def _unpacked(values: np.ndarray) -> NoisyOr:

@@ -95,8 +95,8 @@ class ToxicityModel:
         def judge(piece: pa.RecordBatch) -> Iterator[tuple]:
             for doc_id, text in rows_of(piece, "doc_id", "text"):
                 ends, sentence, cue = finder.find(text or "")
-                hazard = self.noisy_or.hazards(len(ends), sentence, cue)
-                score, each = 1 - np.exp(-hazard.sum()), 1 - np.exp(-hazard)
+                whole, alone = self.noisy_or.hazards(len(ends), sentence, cue)
+                score, each = 1 - np.exp(-whole), 1 - np.exp(-alone)
                 bar = min(threshold, each.max(initial=0)) if score >= threshold else threshold
                 blamed = [
                     (ends[at - 1] if at else 0, ends[at], each[at])

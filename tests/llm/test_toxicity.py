@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carrylens.llm.noisy_or import NoisyOr
+from carrylens.llm.noisy_or import Bags, NoisyOr, fit_noisy_or
 from carrylens.llm.queries import toxicity_scores
 from carrylens.llm.tables import read_table
 from carrylens.llm.toxicity import ToxicityModel, train_toxicity
@@ -47,6 +47,20 @@ def test_sentences_combine_by_noisy_or(spark):
     assert never == (pytest.approx(0), 0, [])
 
 
+def test_one_insult_is_enough_however_long_the_rest_is(spark):
+    # Of 400 texts of 22 sentences, the first 100 hold the made-up insult and 75 of those are toxic.
+    holders, labels = np.arange(100), np.arange(400) < 75
+    bags = Bags(labels, np.ones(400), np.full(400, 22), holders, holders, np.zeros(100, int))
+    model = ToxicityModel([" zorgh "], fit_noisy_or(bags, n_features=1))
+    insult, clean = "You zorgh! ", "The river rose in the night once more. "
+    texts = [insult + clean * count for count in (21, 2_500, 25_000)] + [clean * 25_000]
+    *toxic, harmless = model.score(documents(spark, texts)).collect()
+    for row in toxic:
+        assert row.predicted and row.score == pytest.approx(0.75, abs=0.05)
+        assert [(span.start, span.end) for span in row.sentences] == [(0, len(insult))]
+    assert not harmless.predicted
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     tables_dir = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, tables_dir).join(
