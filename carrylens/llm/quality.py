@@ -30,7 +30,8 @@ class Signal(NamedTuple):
     """The ratio of two counts of a document.
 
     ``min_spread`` stands in for the interquartile range of a group whose documents are nearly all
-    alike, where the slightest difference would otherwise make an outlier.
+    alike, where the slightest difference would otherwise make an outlier. Where the quartiles
+    differ, it counts only up to the range in which the middle 98 % of the group lie.
     """
 
     name: str
@@ -152,11 +153,15 @@ def _fences(sound: DataFrame, fence_width: float, min_group_size: int) -> DataFr
     # A group's sketch is merged into three scopes, from the narrowest to the widest.
     scopes = F.posexplode(F.array("group", "language", F.lit("corpus"))).alias("breadth", "scope")
     merged = merge_sketches(sketches.select("*", scopes), ["scope", "signal"])
-    quartiles = sketch_quantiles(merged, ["scope", "signal"], lower=0.25, upper=0.75)
+    shares = {"bottom": 0.01, "lower": 0.25, "upper": 0.75, "top": 0.99}
+    quartiles = sketch_quantiles(merged, ["scope", "signal"], **shares)
+    spread, wide_spread = F.col("upper") - F.col("lower"), F.col("top") - F.col("bottom")
 
     bounds = {}
     for signal in SIGNALS:
-        margin = fence_width * F.greatest(F.col("upper") - F.col("lower"), F.lit(signal.min_spread))
+        # Good texts reach far beyond the quartiles, but junk in the tails must not widen a fence.
+        least_spread = F.least(F.when(spread > 0, wide_spread), F.lit(signal.min_spread))
+        margin = fence_width * F.greatest(spread, least_spread)
         low = F.col("lower") - margin if signal.can_be_too_low else F.lit(0.0)
         for side, bound in (("low", low), ("high", F.col("upper") + margin)):
             bounds[f"{signal.name}_{side}"] = F.max(F.when(F.col("signal") == signal.name, bound))

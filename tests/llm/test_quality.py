@@ -89,6 +89,19 @@ def test_thresholds_follow_the_group_and_fall_back_to_wider_ones(spark):
     }
 
 
+def test_a_margin_is_as_narrow_as_its_group_is_even(spark):
+    dice = random.Random(5)
+
+    def with_capitals(count: int) -> str:
+        return f"{prose(dice, count).title()} {prose(dice, 200 - count)}"
+
+    rows = [(-1, with_capitals(dice.randint(11, 15)), "en", "even") for _ in range(200)]
+    rows += [(-1, with_capitals(dice.randint(1, 60)), "en", "varied") for _ in range(200)]
+    rows += [(1, with_capitals(115), "en", "even"), (2, with_capitals(115), "en", "varied")]
+    judged = judge_quality(table(spark, DOCUMENTS, rows))
+    assert values(judged.where(~F.col("kept")), "doc_id", "outliers") == [(1, "capitals")]
+
+
 def test_filtering_returns_rows_as_they_are(spark):
     good = prose(random.Random(3), 60)
     rows = [
