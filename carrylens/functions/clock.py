@@ -57,11 +57,15 @@ def ceil_to(ts: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(micros + F.pmod(-micros, F.lit(step // MICROSECOND)))
 
 
+def micros_from(start: Column | str, end: Column | str, step: timedelta) -> Column:
+    """Like ``steps_from``, in epoch microseconds, which Spark explodes in compiled code."""
+    first, last = F.unix_micros(start), F.unix_micros(end)
+    return F.when(first <= last, F.sequence(first, last, F.lit(step // MICROSECOND)))
+
+
 def steps_from(start: Column | str, end: Column | str, step: timedelta) -> Column:
     """The times ``start``, ``start + step`` and so on up to ``end``; none if ``end`` is earlier."""
-    first, last = F.unix_micros(start), F.unix_micros(end)
-    offsets = F.when(first <= last, F.sequence(first, last, F.lit(step // MICROSECOND)))
-    return F.transform(offsets, lambda micros: F.timestamp_micros(micros))
+    return F.transform(micros_from(start, end, step), lambda micros: F.timestamp_micros(micros))
 
 
 def steps_since_1970(ts: Column | str, step: timedelta) -> Column:

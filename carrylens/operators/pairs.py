@@ -19,12 +19,17 @@ VENUE_PAIR = ("short_venue", "long_venue")
 
 
 def widest_pairs(
-    legs: DataFrame, keys: Sequence[str], apy: str = "apy_norm", ties: Sequence[str] = ()
+    legs: DataFrame,
+    keys: Sequence[str],
+    apy: str = "apy_norm",
+    ties: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group of two or more legs: the ``short`` leg, with the highest APY, and the ``long``.
 
     Both are structs of the leg's other columns. On equal APYs the smallest venue wins at either
-    end, and after that the greater values of ``ties``. One aggregate finds both legs.
+    end, and after that the greater values of ``ties``. One aggregate finds both legs, and
+    ``also`` whatever else is wanted of the group.
     """
     leg = F.struct(*[name for name in legs.columns if name not in keys])
     greater_first = [F.coalesce(-F.col(name).cast("double"), F.lit(math.inf)) for name in ties]
@@ -34,6 +39,7 @@ def widest_pairs(
             F.min_by(leg, F.struct(-F.col(apy), "exchange", *greater_first)).alias("short"),
             F.min_by(leg, F.struct(apy, "exchange", *greater_first)).alias("long"),
             F.count("*").alias("legs"),
+            *also,
         )
         .where(F.col("legs") >= 2)
         .drop("legs")
@@ -85,8 +91,11 @@ def gated_spreads(
     return spreads.where(F.col("delta_apy") >= gates.min_delta_apy)
 
 
-def earning(pairs: DataFrame) -> DataFrame:
-    """Flatten ``short`` and ``long`` legs into venues and yield; drop pairs that earn nothing."""
+def earning(pairs: DataFrame, *, keep_others: bool = False) -> DataFrame:
+    """Flatten ``short`` and ``long`` legs into venues and yield; drop pairs that earn nothing.
+
+    With ``keep_others`` those pairs stay, with a null yield.
+    """
     short, long = F.col("short"), F.col("long")
     flat = pairs.withColumns(
         {
@@ -95,8 +104,11 @@ def earning(pairs: DataFrame) -> DataFrame:
             "epoch_yield": epoch_yield(short, long),
             "binding_interval_h": binding_interval(short, long),
         }
-    )
-    return flat.drop("short", "long").where(F.col("epoch_yield") > 0)
+    ).drop("short", "long")
+    earns = F.col("epoch_yield") > 0
+    if keep_others:
+        return flat.withColumn("epoch_yield", F.when(earns, F.col("epoch_yield")))
+    return flat.where(earns)
 
 
 def breakeven_at_flat_cost(pairs: DataFrame, costs: Costs) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrylens.config import ALERT_MAX_EPOCHS, MAX_AGE_MIN, AnomalyRule, Costs
-from carrylens.functions.clock import HOUR, MINUTE, ceil_to, now_column, shifted, steps_from
+from carrylens.functions.clock import HOUR, MINUTE, ceil_to, micros_from, now_column, shifted
 from carrylens.operators import pairs
 from carrylens.operators.sequences import slice_of, slices_covering
 from carrylens.operators.series import last_rows, newest_rows, usable
@@ -17,6 +17,8 @@ from carrylens.schema import SERIES
 
 REPLAY_STEP = 5 * MINUTE
 
+_MOMENT = ("as_of", "symbol_canonical")
+
 
 def replayed_legs(
     funding: DataFrame,
@@ -30,9 +32,9 @@ def replayed_legs(
     Each row is sent straight to the moments at which it is fresh, so no grid is joined.
     """
     stale_after = F.least(shifted("ts_utc", max_age_min * MINUTE), now_column(now))
-    moments = steps_from(ceil_to("ts_utc", step), stale_after, step)
+    moments = micros_from(ceil_to("ts_utc", step), stale_after, step)
     seen = usable(funding).select(F.explode(moments).alias("as_of"), *pairs.LEG_COLUMNS)
-    return newest_rows(seen, ["as_of", *SERIES])
+    return newest_rows(seen.withColumn("as_of", F.timestamp_micros("as_of")), ["as_of", *SERIES])
 
 
 def replayed_pairs(
@@ -42,11 +44,17 @@ def replayed_pairs(
     now: datetime | None = None,
     max_age_min: float = MAX_AGE_MIN,
     step: timedelta = REPLAY_STEP,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """The breakeven pair of each symbol among the ``replayed_legs`` of every ``as_of``."""
+    """The breakeven pair of each symbol among the ``replayed_legs`` of every ``as_of``.
+
+    With ``also``, further aggregates over those legs, moments that have two legs or more but
+    no earning pair stay too, with a null ``breakeven_epochs``.
+    """
     legs = replayed_legs(funding, now=now, max_age_min=max_age_min, step=step)
-    widest = pairs.earning(pairs.widest_pairs(legs, ["as_of", "symbol_canonical"]))
-    return pairs.breakeven_at_flat_cost(widest, costs)
+    # A moment has one leg per venue, and legs are narrower to shuffle than half-made pairs.
+    widest = pairs.widest_pairs(legs.repartition(*_MOMENT), _MOMENT, also=also)
+    return pairs.breakeven_at_flat_cost(pairs.earning(widest, keep_others=bool(also)), costs)
 
 
 def with_board_rank(replayed: DataFrame) -> DataFrame:

@@ -29,8 +29,10 @@ def settlements(
     is_past = F.col("next_funding_ts") <= now_column(now)
     quoted = funding.where(is_finite("funding_rate") & announces_payout() & is_past)
     quote = F.struct("ts_utc", "funding_rate", *[finite(name).alias(name) for name in also])
+    # This aggregate sorts, which is fast only where its first key tells the groups apart.
+    payout_hash = F.xxhash64("next_funding_ts", *SERIES)
     return (
-        quoted.groupBy(F.col("next_funding_ts").alias("payout_ts"), *SERIES)
+        quoted.groupBy(payout_hash, F.col("next_funding_ts").alias("payout_ts"), *SERIES)
         .agg(F.max(quote).alias("quote"))
         .select(*SERIES, "payout_ts", "quote.*")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from carrylens.config import ALERT_MAX_EPOCHS, Costs
-from carrylens.functions.clock import MICROSECOND, now_column, shifted
+from carrylens.functions.clock import DAY, MICROSECOND, now_column, shifted
 from carrylens.functions.numbers import is_price
 from carrylens.operators.frames import stack
 from carrylens.operators.pairs import VENUE_PAIR
-from carrylens.operators.sequences import following_events
+from carrylens.operators.sequences import following_events, slice_of
 from carrylens.operators.series import per_tick
-from carrylens.research.backtest import replayed_legs, replayed_pairs
+from carrylens.operators.skew import join_lookup
+from carrylens.research.backtest import replayed_pairs
 from carrylens.research.payouts import settlements
 from carrylens.schema import SERIES, STRING, TIMESTAMP, columns
-from carrylens.session import checkpointed
+from carrylens.session import checkpointed, using_setting
 
 _POSITIONS = columns(
     symbol_canonical=STRING,
@@ -28,6 +30,9 @@ _POSITIONS = columns(
     long_venue=STRING,
 )
 
+# Lists for millions of small groups are built faster by sorting than in a hash table of objects.
+_SORTED_GROUPS = ("spark.sql.execution.useObjectHashAggregateExec", "false")
+
 
 def carry_position_backtest(
     funding: DataFrame,
@@ -43,7 +48,8 @@ def carry_position_backtest(
     """
     held = _positions(funding, costs, now, max_epochs)
     ended = {"still_open": F.isnull("exit_ts"), "exit_ts": F.coalesce("exit_ts", now_column(now))}
-    positions = checkpointed(held.withColumns(ended))
+    with using_setting(funding.sparkSession, *_SORTED_GROUPS):
+        positions = checkpointed(held.withColumns(ended))
 
     ledger = settlements(funding, now=now).select(*SERIES, "payout_ts", "funding_rate")
     paid = following_events(ledger, positions, ["symbol_canonical"], "payout_ts", "entry_ts")
@@ -71,13 +77,25 @@ def carry_position_backtest(
 
 
 def _prices(funding: DataFrame, positions: DataFrame) -> DataFrame:
-    """The newest valid ``price`` of both legs of each position, at its entry and at its exit."""
+    """The newest valid ``price`` of both legs of each position, at its entry and at its exit.
+
+    Such a price lies in the last slice of its series that had begun to quote by then. Those slices
+    are found from one row each, and only their ticks are shuffled.
+    """
     wanted = (
         positions.withColumn("exchange", F.explode(F.array(*VENUE_PAIR)))
         .withColumn("priced_ts", F.explode(F.array("entry_ts", "exit_ts")))
         .withColumn("just_after", shifted("priced_ts", MICROSECOND))
     )
-    quotes = per_tick(funding, F.when(is_price("mark_price"), F.col("mark_price")), "price")
+    slice_id = F.xxhash64(slice_of("ts_utc"), *SERIES).alias("slice")
+    valid = funding.where(is_price("mark_price")).select(slice_id, *SERIES, "ts_utc", "mark_price")
+    slices = valid.groupBy("slice", *SERIES).agg(F.min("ts_utc").alias("first_ts"))
+    moments = wanted.select(*SERIES, "just_after")
+    begun = following_events(moments, slices, SERIES, "just_after", "first_ts", span=30 * DAY)
+    needed = checkpointed(begun.where(F.isnotnull("just_after")).select("slice").distinct())
+
+    nearby = join_lookup(valid, needed, ["slice"], "left_semi")
+    quotes = per_tick(nearby, F.col("mark_price"), "price")
     priced = following_events(wanted, quotes, SERIES, "just_after", "ts_utc")
     return priced.where(F.col("priced_ts").isNotNull())
 
@@ -90,30 +108,44 @@ def _positions(
     Whether an alert counts depends on all that came before, so no window can say this. However
     busy a symbol is, it has one row per replay step, and a task remembers a single position.
     """
-    moment = ["symbol_canonical", "as_of"]
-    apys = F.map_from_entries(F.collect_list(F.struct("exchange", "apy_norm"))).alias("apys")
-    quoted = replayed_legs(funding, now=now).groupBy(*moment).agg(apys)
-    alerts = replayed_pairs(funding, costs, now=now).where(F.col("breakeven_epochs") <= max_epochs)
-    moments = quoted.join(alerts.select(*moment, *VENUE_PAIR), moment, "left")
+    legs = F.collect_list(F.struct("exchange", "apy_norm")).alias("apys")
+    is_alert = F.coalesce(F.col("breakeven_epochs") <= max_epochs, F.lit(False))
+    moments = replayed_pairs(funding, costs, now=now, also=[legs]).select(
+        "symbol_canonical",
+        F.unix_micros("as_of").alias("as_of"),
+        is_alert.alias("is_alert"),
+        *VENUE_PAIR,
+        "apys",
+    )
     layout = to_arrow_schema(_POSITIONS)
 
+    def listed(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
+    def unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """The moments of a batch. Converting whole columns is far cheaper than single values."""
+        *plain, quoted = batch.columns
+        quotes = list(zip(*map(listed, quoted.values.flatten()), strict=True))
+        apys = (dict(quotes[start:end]) for start, end in pairwise(listed(quoted.offsets)))
+        return zip(*map(listed, plain), apys, strict=True)
+
     def is_over(position: dict, apy: dict[str, float]) -> bool:
         short, long = position["short_venue"], position["long_venue"]
         return short in apy and long in apy and apy[short] <= apy[long]
 
     def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, names = None, layout.names
         for batch in batches:
             finished = []
-            for row in batch.to_pylist():
-                is_same_symbol = held and held["symbol_canonical"] == row["symbol_canonical"]
-                if held and (not is_same_symbol or is_over(held, dict(row["apys"]))):
-                    finished.append(held | {"exit_ts": row["as_of"] if is_same_symbol else None})
+            for symbol, as_of, alerts, short, long, apy in unpacked(batch):
+                is_same_symbol = held and held["symbol_canonical"] == symbol
+                if held and (not is_same_symbol or is_over(held, apy)):
+                    finished.append(held | {"exit_ts": as_of if is_same_symbol else None})
                     held = None
-                if not held and row["short_venue"] is not None:
-                    held = row | {"entry_ts": row["as_of"]}
+                if not held and alerts and symbol is not None and short is not None:
+                    held = dict(zip(names, (symbol, as_of, None, short, long), strict=True))
             yield pa.RecordBatch.from_pylist(finished, layout)
         yield pa.RecordBatch.from_pylist([held] if held else [], layout)
 
-    in_order = moments.repartition("symbol_canonical").sortWithinPartitions(*moment)
-    return in_order.mapInArrow(trade, _POSITIONS)
+    by_symbol = moments.repartition("symbol_canonical")
+    return by_symbol.sortWithinPartitions("symbol_canonical", "as_of").mapInArrow(trade, _POSITIONS)
