@@ -14,12 +14,19 @@ from carrylens.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# One task sorts each file. Its memory follows the number of rows, however well they compress.
+TARGET_FILE_ROWS = 1_500_000
+
 # A compacted day notes the names of its files, so that any later one stands out.
 _COMPACTED = "compacted"
 
 
 def compact_closed_days(
-    table: Table, *, now: datetime | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+    table: Table,
+    *,
+    now: datetime | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    target_file_rows: int = TARGET_FILE_ROWS,
 ) -> list[date]:
     """Compact a partitioned table's days before that of ``now``; return those that needed it.
 
@@ -29,7 +36,8 @@ def compact_closed_days(
     table.finish_pending()
     open_day = now_or_clock(now).date()
     due = [day for day in table.days() if day < open_day and _has_loose_files(table, day)]
-    concurrently(table.spark, [partial(_compact, table, day, target_file_bytes) for day in due])
+    targets = (target_file_bytes, target_file_rows)
+    concurrently(table.spark, [partial(_compact, table, day, *targets) for day in due])
     return due
 
 
@@ -37,14 +45,15 @@ def _has_loose_files(table: Table, day: date) -> bool:
     return not table.files(day).keys() <= table.notes(day, _COMPACTED)
 
 
-def _compact(table: Table, day: date, target_file_bytes: int) -> None:
+def _compact(table: Table, day: date, target_file_bytes: int, target_file_rows: int) -> None:
     """Split a day into equal ranges of the table's order, so that a reader can skip most files.
 
     A row's position in its old file breaks ties, which spreads even a pile of exact copies.
     """
     stored = table.read_for_update([day])
     by_size = math.ceil(table.folder.size(day_folder(day)) / target_file_bytes)
-    files = min(by_size, len(table.files(day)))
+    by_rows = math.ceil(stored.count() / target_file_rows)
+    files = min(max(by_size, by_rows), len(table.files(day)))
     placed = stored.withColumn("_position", F.col("_metadata.row_index"))
     ranges = placed.repartitionByRange(files, *table.best_order, "_position")
     table.commit(
