@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrylens.config import Config
-from carrylens.functions.carry import basis_bps
+from carrylens.functions.carry import basis_bps, direction
 from carrylens.functions.clock import MICROSECOND, seconds_between, shifted
 from carrylens.functions.numbers import is_finite
 from carrylens.operators.frames import stack
@@ -12,7 +12,7 @@ from carrylens.operators.sequences import following_events
 from carrylens.research.episodes import anomaly_half_life, with_wave
 from carrylens.research.payouts import post_payout_reversion
 from carrylens.schema import SERIES
-from carrylens.session import checkpointed
+from carrylens.session import checkpointed, work_dir
 from carrylens.sources.history import History
 from carrylens.sources.table import save
 
@@ -26,9 +26,10 @@ def write_anomaly_dataset(spark: SparkSession, config: Config) -> DataFrame:
 
 def anomaly_dataset(funding: DataFrame, *, abs_apy: float) -> DataFrame:
     """Each episode's half-life, its delay within its wave, and the basis and payouts during it."""
-    wave = F.col("wave")
+    measured = save(_measured_ticks(funding, abs_apy), work_dir(funding.sparkSession, "ticks"))
+    ticks, wave = measured.select("ts_utc", *SERIES, "apy_norm"), F.col("wave")
     episodes = checkpointed(
-        with_wave(anomaly_half_life(funding, abs_apy=abs_apy)).select(
+        with_wave(anomaly_half_life(funding, abs_apy=abs_apy, ticks=ticks)).select(
             *SERIES,
             "start_ts",
             "end_ts",
@@ -39,10 +40,9 @@ def anomaly_dataset(funding: DataFrame, *, abs_apy: float) -> DataFrame:
             seconds_between(wave.start_ts, "start_ts").alias("wave_delay_s"),
         )
     )
-    basis = basis_bps("mark_price", "index_price")
-    ticks = funding.where(is_finite("apy_norm")).groupBy("ts_utc", *SERIES)
-    bases = ticks.agg(F.sum(basis).alias("basis_sum"), F.count(basis).alias("basis_rows"))
-    payouts = post_payout_reversion(funding, abs_apy=abs_apy).select(
+    bases = measured.where(F.col("basis_rows") > 0).drop("apy_norm")
+    reversions = post_payout_reversion(funding, abs_apy=abs_apy, ticks=ticks)
+    payouts = reversions.where("anomalous").select(
         *SERIES, F.col("before_ts").alias("ts_utc"), "payout_ts", "reverted_share"
     )
 
@@ -58,3 +58,22 @@ def anomaly_dataset(funding: DataFrame, *, abs_apy: float) -> DataFrame:
             F.avg("reverted_share").alias("mean_reverted_share"),
         )
     )
+
+
+def _measured_ticks(funding: DataFrame, abs_apy: float) -> DataFrame:
+    """The readings that all studies share. Those in an episode, the extreme ones, have a basis.
+
+    In the order of series and time they compress well, both in files and in later shuffles.
+    """
+    basis = basis_bps("mark_price", "index_price")
+    in_episode = direction(F.max("apy_norm"), abs_apy) != 0
+    return (
+        funding.where(is_finite("apy_norm"))
+        .groupBy("ts_utc", *SERIES)
+        .agg(
+            F.when(in_episode, F.sum(basis)).alias("basis_sum"),
+            F.when(in_episode, F.count(basis)).alias("basis_rows"),
+            F.max("apy_norm").alias("apy_norm"),
+        )
+        .sortWithinPartitions(F.xxhash64(*SERIES), "ts_utc")
+    )

@@ -18,12 +18,16 @@ SURVIVAL_HORIZONS_MIN = (15, 30, 60, 120, 240, 480, 1440)
 _SIDE = ("symbol_canonical", "direction")
 
 
-def anomaly_episodes(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> DataFrame:
+def anomaly_episodes(
+    funding: DataFrame, *, abs_apy: float = EXTREME_APY, ticks: DataFrame | None = None
+) -> DataFrame:
     """The longest runs of a series' readings that are extreme on one side, pauses and all.
 
     The peak of an episode is its most extreme reading, dated when it was first reached.
+    A caller that already has the ``readings`` of the funding rows may pass them as ``ticks``.
     """
-    sided = readings(funding).withColumn("direction", direction("apy_norm", abs_apy))
+    ticks = readings(funding) if ticks is None else ticks
+    sided = ticks.withColumn("direction", direction("apy_norm", abs_apy))
     peak = F.struct(F.abs("apy_norm"), -F.unix_micros("ts_utc"), "apy_norm", "ts_utc")
     extreme = F.col("direction") != 0
     found = runs(
@@ -40,17 +44,21 @@ def anomaly_episodes(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> Dat
     )
 
 
-def anomaly_half_life(funding: DataFrame, *, abs_apy: float = EXTREME_APY) -> DataFrame:
+def anomaly_half_life(
+    funding: DataFrame, *, abs_apy: float = EXTREME_APY, ticks: DataFrame | None = None
+) -> DataFrame:
     """Each episode with the seconds from its peak until the series had lost half of it.
 
     The watch goes on after the episode, up to the first reading of the next one. If that, or the
     end of the series, comes first, the duration is ``censored``: a lower bound only.
+    ``ticks`` are as in ``anomaly_episodes``.
     """
-    episodes = anomaly_episodes(funding, abs_apy=abs_apy)
+    ticks = readings(funding) if ticks is None else ticks
+    episodes = anomaly_episodes(funding, abs_apy=abs_apy, ticks=ticks)
     ts, peak_ts = F.col("ts_utc"), F.col("peak_ts")
     halved = F.col("direction") * F.col("apy_norm") <= F.abs("peak_apy") / 2
     outcomes = (
-        following_events(readings(funding), episodes, SERIES, "ts_utc", "start_ts")
+        following_events(ticks, episodes, SERIES, "ts_utc", "start_ts")
         .where(ts.isNull() | (ts > peak_ts))
         .groupBy(*episodes.columns)
         .agg(F.min(F.when(halved, ts)).alias("halved_ts"), F.max(ts).alias("last_ts"))

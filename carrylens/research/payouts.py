@@ -84,12 +84,15 @@ def post_payout_reversion(
     horizon: timedelta = HOUR,
     tolerance: timedelta = HOUR,
     abs_apy: float = EXTREME_APY,
+    ticks: DataFrame | None = None,
 ) -> DataFrame:
     """The APY just before each announced payout and ``horizon`` after it.
 
     Both readings must lie within ``tolerance`` of the moment they stand for. For an anomalous
     start, ``reverted_share`` is the part of it that was gone afterwards.
+    A caller that already has the ``readings`` of the funding rows may pass them as ``ticks``.
     """
+    ticks = readings(funding) if ticks is None else ticks
     payouts = (
         funding.select(*SERIES, F.col("next_funding_ts").alias("payout_ts"))
         .where(F.col("payout_ts").isNotNull())
@@ -104,14 +107,11 @@ def post_payout_reversion(
     probes = payouts.withColumn("slice", slices_covering(earliest, latest)).withColumn(
         "ts_utc", F.explode(F.array("payout_ts", later))
     )
-    points = readings(funding).select(
-        *SERIES,
-        "ts_utc",
-        F.struct("ts_utc", "apy_norm").alias("reading"),
-        slice_of("ts_utc").alias("slice"),
-    )
+    points = ticks.select(*SERIES, "ts_utc", "apy_norm", slice_of("ts_utc").alias("slice"))
+    gathered = stack([points, probes]).repartition("slice", *SERIES)
+    reading = F.when(F.isnotnull("apy_norm"), F.struct("ts_utc", "apy_norm"))
     in_order = Window.partitionBy("slice", *SERIES).orderBy("ts_utc", F.col("reading").isNotNull())
-    probed = stack([points, probes]).withColumns(
+    probed = gathered.withColumn("reading", reading).withColumns(
         {
             "before": F.expr("lag(reading) IGNORE NULLS").over(in_order),
             "after": F.expr("lead(reading) IGNORE NULLS").over(in_order),

@@ -9,8 +9,10 @@ from carrylens.catalog import QUERIES
 from carrylens.config import Config
 from carrylens.functions.payloads import json_object
 from carrylens.plans.collect import collect_polls
+from carrylens.plans.dataset import anomaly_dataset
 from carrylens.sources.inputs import Inputs
 from tests.compare import plan_of
+from tests.rows import funding_of, reading, values
 
 
 @pytest.mark.parametrize(
@@ -44,3 +46,11 @@ def test_the_collector_reads_each_landed_record_once(spark, awkward_dir, tmp_pat
     config = Config(str(tmp_path), inputs.enabled_venues())
     collect_polls(polls.mapInArrow(counted, polls.schema), config)
     assert reads.value == polls.count()
+
+
+def test_the_studies_of_the_dataset_share_one_reduction_to_ticks(spark):
+    quotes = [("12:00", 2.0, 101.0), ("12:00", 0.1, 103.0), ("12:01", 0.1, 150.0)]
+    rows = [reading(time, apy, mark_price=mark, index_price=100.0) for time, apy, mark in quotes]
+    dataset = anomaly_dataset(funding_of(spark, *rows), abs_apy=0.5)
+    assert not re.search(r"Keys \[3\]: \[ts_utc#", plan_of(dataset))
+    assert values(dataset, "mean_basis_bps", "duration_s") == [(pytest.approx(200), 60)]
