@@ -1,6 +1,7 @@
 """Writers leave one small file per tick. Finished days are rewritten as a few sorted ones."""
 
 import math
+from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from carrylens.functions.clock import now_or_clock
 from carrylens.lake.verification import verify_copy
 from carrylens.session import concurrently
-from carrylens.sources.days import day_folder
 from carrylens.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -20,6 +20,9 @@ TARGET_FILE_ROWS = 1_500_000
 # A compacted day notes the names of its files, so that any later one stands out.
 _COMPACTED = "compacted"
 
+# A sorted file with at least this share of the target size is not worth writing again.
+_FULL_ENOUGH = 1 / 3
+
 
 def compact_closed_days(
     table: Table,
@@ -32,6 +35,8 @@ def compact_closed_days(
 
     A day's new files replace its old ones only after their rows and checksums have been found
     equal. A late file that lands meanwhile stays where it is, and the next run picks it up.
+    Late files are merged with the day's small sorted files only, so they cost their own size
+    rather than that of the day.
     """
     table.finish_pending()
     open_day = now_or_clock(now).date()
@@ -45,20 +50,32 @@ def _has_loose_files(table: Table, day: date) -> bool:
     return not table.files(day).keys() <= table.notes(day, _COMPACTED)
 
 
+def _fills(table: Table, paths: Mapping[str, str], size: int, rows: int) -> dict[str, float]:
+    """The share of a target file, by ``size`` or by ``rows``, that each named file would fill."""
+    files = table.read_files(paths.values()).groupBy("_metadata.file_name", "_metadata.file_size")
+    counted = files.count().collect()
+    return {name: max(length / size, count / rows) for name, length, count in counted}
+
+
 def _compact(table: Table, day: date, target_file_bytes: int, target_file_rows: int) -> None:
     """Split a day into equal ranges of the table's order, so that a reader can skip most files.
 
     A row's position in its old file breaks ties, which spreads even a pile of exact copies.
     """
-    stored = table.read_for_update([day])
-    by_size = math.ceil(table.folder.size(day_folder(day)) / target_file_bytes)
-    by_rows = math.ceil(stored.count() / target_file_rows)
-    files = min(max(by_size, by_rows), len(table.files(day)))
+    table.finish_pending()
+    paths = table.files(day)
+    fills = _fills(table, paths, target_file_bytes, target_file_rows)
+    kept = {name for name in table.notes(day, _COMPACTED) if fills.get(name, 0) >= _FULL_ENOUGH}
+    due = sorted(paths.keys() - kept)
+    files = max(1, min(math.ceil(sum(fills.get(name, 0) for name in due)), len(due)))
+
+    stored = table.read_files(paths[name] for name in due)
     placed = stored.withColumn("_position", F.col("_metadata.row_index"))
     ranges = placed.repartitionByRange(files, *table.best_order, "_position")
     table.commit(
         ranges.sortWithinPartitions(*table.best_order),
         replaces=stored,
         note=(_COMPACTED, None),
+        still_noted=sorted(kept),
         inspect=partial(verify_copy, table, stored),
     )

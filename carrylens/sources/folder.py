@@ -80,10 +80,13 @@ class Folder:
             stream.close()
 
     def read_lines(self, path: str) -> list[str]:
-        """The lines of a small text file; none if it is missing."""
-        if not self.exists(path):
+        """The lines of a small text file; none if it is missing, or is moved away just now."""
+        try:
+            stream = self._fs.open(self._at(path))
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
             return []
-        stream = self._fs.open(self._at(path))
         try:
             return bytes(stream.readAllBytes()).decode().splitlines()
         finally:

@@ -142,6 +142,7 @@ class Table:
         batch: str | None = None,
         replaces: DataFrame | None = None,
         note: tuple[str, Iterable[str] | None] | None = None,
+        still_noted: Sequence[str] = (),
         inspect: Callable[[DataFrame], object] | None = None,
     ) -> int:
         """Add rows to the table, all of them or none, and return how many were written.
@@ -152,6 +153,8 @@ class Table:
             What ``read_for_update`` returned: exactly those files give way to the new rows.
         note
             A name, and lines to keep under it with each day; None stands for its new files' names.
+        still_noted
+            Lines of earlier notes to repeat in this one, since replacing files drops a day's notes.
         inspect
             Is shown the rows as written, before anything changes, and may raise to refuse them.
         """
@@ -174,7 +177,8 @@ class Table:
                 parts.setdefault(part, [])
                 if note:
                     lines = staged._guard.files(part, {}) if note[1] is None else note[1]
-                    staged.folder.write_lines(join(part, f"_{note[0]}-{batch}"), lines)
+                    noted = [*still_noted, *lines]
+                    staged.folder.write_lines(join(part, f"_{note[0]}-{batch}"), noted)
             self._guard.commit(staging, batch, Change(parts, slots))
         return count
 

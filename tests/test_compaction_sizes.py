@@ -7,7 +7,7 @@ import pytest
 
 from carrylens.lake.compaction import compact_closed_days
 from carrylens.sources.history import History
-from tests.rows import at, data_files, funding_of, reading
+from tests.rows import at, data_files, funding_of, reading, stopping_at_move, values
 
 DAY = date(2024, 1, 1)
 
@@ -25,3 +25,26 @@ def test_a_day_of_few_bytes_but_many_rows_is_sorted_in_several_ranges(large_day,
     assert compact_closed_days(large_day, target_file_rows=400) == [DAY]
     counts = [pq.read_metadata(tmp_path / file).num_rows for file in data_files(tmp_path)]
     assert len(counts) == 3 and max(counts) <= 400 and sum(counts) == 900
+
+
+def test_late_rows_are_merged_without_rewriting_full_files(spark, large_day, tmp_path):
+    compact_closed_days(large_day, target_file_rows=400)
+    full = data_files(tmp_path)
+    for apy in (2.0, 3.0):
+        large_day.append(funding_of(spark, reading("13:00", apy)))
+        assert compact_closed_days(large_day, target_file_rows=400) == [DAY]
+        assert full.items() < data_files(tmp_path).items() and len(large_day.files(DAY)) == 4
+    assert compact_closed_days(large_day, target_file_rows=400) == []
+    assert sorted(values(large_day.read(), "apy_norm")) == [1.0] * 900 + [2.0, 3.0]
+
+
+@pytest.mark.parametrize("move", [2, 3, 5])
+def test_a_stopped_merge_of_late_rows_keeps_the_full_files(spark, large_day, move):
+    compact_closed_days(large_day, target_file_rows=400)
+    large_day.append(funding_of(spark, reading("13:00", 2.0)))
+    with stopping_at_move(move):
+        compact_closed_days(large_day, target_file_rows=400)
+    assert sorted(values(large_day.read(), "apy_norm")) == [1.0] * 900 + [2.0]
+    compact_closed_days(large_day, target_file_rows=400)
+    assert sorted(values(large_day.read(), "apy_norm")) == [1.0] * 900 + [2.0]
+    assert len(large_day.files(DAY)) == 4

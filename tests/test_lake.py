@@ -265,3 +265,20 @@ def test_merged_sketches_count_many_symbols_within_five_percent(spark, tmp_path)
     assert found[0][1:] == pytest.approx((150_000, 150_000), rel=0.05)
     assert found[1][1:] == pytest.approx((200_000, 300_000), rel=0.05)
     assert max(map(len, values(sketches.table.read(), "symbols"))) < 17_000
+
+
+def test_a_file_that_another_writer_moves_away_just_then_has_no_lines(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    folder.write_lines("change", ["line"])
+    file_system = folder._fs
+
+    class Overtaken:
+        def exists(self, path):
+            return file_system.exists(path)
+
+        def open(self, path):
+            Folder(spark, tmp_path).move("change", "finished")
+            return file_system.open(path)
+
+    folder._fs = Overtaken()
+    assert folder.read_lines("change") == []
