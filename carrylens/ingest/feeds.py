@@ -1,7 +1,7 @@
 """Joining the flat rate, ticker and open-interest feeds tick by tick.
 
 The feeds are stacked and grouped by tick and symbol key. That one aggregate both settles repeated
-keys and joins the feeds, with a single shuffle that combines on the map side.
+keys and joins the feeds, with a single shuffle that is sized by the number of records.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from carrylens.functions.numbers import is_finite
 from carrylens.functions.payloads import json_object
 from carrylens.ingest.canonical import canonical_rows, is_usable_rate
 from carrylens.operators.frames import computed_once, stack
+from carrylens.operators.skew import reduce_by_key
 from carrylens.schema import FEED_KEY
 from carrylens.sources.inputs import Feeds
 
@@ -33,10 +34,17 @@ def stack_feeds(feeds: Feeds) -> DataFrame:
     return stack(packed(name, feed) for name, feed in feeds._asdict().items())
 
 
-def last_landed(stacked: DataFrame, *also: Column) -> DataFrame:
-    """Per tick and key, the record of each feed that landed last. Results can be stacked again."""
+def last_landed(stacked: DataFrame, *also: Column, sized_by: DataFrame | None = None) -> DataFrame:
+    """Per tick and key, the record of each feed that landed last. Results can be stacked again.
+
+    The same must hold for ``also``, as for a column's sum or maximum under its own name. The
+    records are counted at once, in ``sized_by`` if that has the same keys at less cost.
+    """
+    keys = ("symbol_key", "poll_ts_ms", "exchange")
     winners = [F.max(name).alias(name) for name in Feeds._fields]
-    return stacked.groupBy("symbol_key", "poll_ts_ms", "exchange").agg(*winners, *also)
+    return reduce_by_key(
+        stacked, keys, lambda rows: rows.groupBy(*keys).agg(*winners, *also), sized_by=sized_by
+    )
 
 
 def side_by_side(winners: DataFrame) -> DataFrame:
@@ -53,7 +61,8 @@ def canonicalize_feeds(feeds: Feeds, *, strict_intervals: bool = False) -> DataF
     """
     stated = with_stated_interval(feeds.rates, strict=strict_intervals)
     rates = stated.drop("info", "interval_fields")
-    return canonical_rows(side_by_side(last_landed(stack_feeds(feeds._replace(rates=rates)))))
+    winners = last_landed(stack_feeds(feeds._replace(rates=rates)), sized_by=stack_feeds(feeds))
+    return canonical_rows(side_by_side(winners))
 
 
 def ingest_counts(feeds: Feeds) -> DataFrame:
@@ -63,7 +72,8 @@ def ingest_counts(feeds: Feeds) -> DataFrame:
     """
     rates = feeds.rates.select("record_id", *FEED_KEY, "symbol", "funding_rate")
     stacked = stack_feeds(feeds._replace(rates=rates))
-    winners = last_landed(stacked, F.count("rates").alias("landed"))
+    counted = stacked.withColumn("landed", F.col("rates").isNotNull().cast("bigint"))
+    winners = last_landed(counted, F.sum("landed").alias("landed"))
     has_open_interest = is_finite("open_interest_value") | is_finite("open_interest_amount")
     return (
         side_by_side(winners)

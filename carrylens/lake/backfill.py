@@ -1,12 +1,14 @@
 """Merging ticks that were fetched again into the history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrylens.functions.clock import utc_day
 from carrylens.operators.frames import pinned
 from carrylens.operators.series import newest_rows
-from carrylens.operators.skew import join_lookup
+from carrylens.operators.skew import join_lookup, reduce_by_key
 from carrylens.schema import FUNDING, SERIES
 from carrylens.session import cached
 from carrylens.sources.days import touched_days, touched_spans, within
@@ -22,23 +24,34 @@ def merge_backfill(history: History, rows: DataFrame) -> DataFrame:
     rewritten, in one commit, and merging the same rows again leaves the same history. The counts
     come per UTC day and venue.
     """
-    with cached(newest_rows(rows.select(*FUNDING.names), _KEY)) as source:
-        stored = history.read_for_update(touched_days(source, utc_day("ts_utc")))
+    with cached(rows.select(*FUNDING.names)) as fetched:
+        stored = history.read_for_update(touched_days(fetched, utc_day("ts_utc")))
 
         # Stored rows outside the times that were fetched again pass through without a shuffle.
-        refetched = within("ts_utc", touched_spans(source, "ts_utc"))
+        refetched = within("ts_utc", touched_spans(fetched, "ts_utc"))
         target = stored.select(*FUNDING.names)
         contested = target.where(refetched)
-        stored_keys = contested.select(*_KEY).distinct().withColumn("present", F.lit(True))
-        counts = pinned(
-            source.join(stored_keys, _KEY, "left")
-            .groupBy(utc_day("ts_utc").alias("utc_day"), "exchange")
-            .agg(
-                F.count_if(F.col("present").isNull()).alias("keys_inserted"),
-                F.count("present").alias("keys_replaced"),
-            )
-        )
-        spared = join_lookup(contested, source.select(*_KEY), _KEY, "left_anti")
-        merged = history.clustered(spared.unionByName(source))
-        history.commit(target.where(~refetched).unionByName(merged), replaces=stored)
+
+        # The joins below take over these partitions, so both of their sides count for the size.
+        per_key = partial(reduce_by_key, keys=_KEY, sized_by=fetched.unionByName(contested))
+        newest = per_key(fetched, reduction=partial(newest_rows, keys=_KEY))
+        stored_keys = per_key(contested.select(*_KEY), reduction=lambda keys: keys.distinct())
+        with cached(newest, eager=True) as source:
+            counts = pinned(_count_keys(source, stored_keys))
+            spared = join_lookup(contested, source.select(*_KEY), _KEY, "left_anti")
+            merged = history.clustered(spared.unionByName(source))
+            history.commit(target.where(~refetched).unionByName(merged), replaces=stored)
     return counts
+
+
+def _count_keys(source: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    # A compacted day's files are so small that Spark would broadcast millions of its keys.
+    present = stored_keys.withColumn("present", F.lit(True)).hint("merge")
+    return (
+        source.join(present, _KEY, "left")
+        .groupBy(utc_day("ts_utc").alias("utc_day"), "exchange")
+        .agg(
+            F.count_if(F.col("present").isNull()).alias("keys_inserted"),
+            F.count("present").alias("keys_replaced"),
+        )
+    )

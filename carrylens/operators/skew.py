@@ -1,6 +1,7 @@
 """Joins, sorts and repeats that stay spread out when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A task's memory follows the number of rows that it sorts, however well they compress.
+ROWS_PER_TASK = 500_000
+
 # At most 1 / _HOT_SHARE keys can be hot, which bounds the part of a lookup that is broadcast.
 _HOT_SHARE = 0.002
 _COPIES_PER_BUNDLE = 10_000
+_KEY_BUCKETS = 1024
 
 
 def join_lookup(
@@ -43,6 +48,32 @@ def _size_in_bytes(flat: DataFrame) -> int:
     return flat.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def reduce_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduction: Callable[[DataFrame], DataFrame],
+    *,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Reduce rows to one per key, in tasks that get more numerous as the input grows, not larger.
+
+    ``reduction`` must take its own results like any other rows. The keys are counted at once, in
+    ``sized_by`` if that is cheaper to read or also holds what the result will be joined with.
+    Keys with a pile of rows are combined on the map side first, so no pile reaches a single task.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    counts = dict((rows if sized_by is None else sized_by).groupBy(bucket).count().collect())
+    total = sum(counts.values())
+    if total <= ROWS_PER_TASK:
+        return reduction(rows)
+    usual = total / _KEY_BUCKETS + ROWS_PER_TASK / 10
+    if crowded := [number for number, count in counts.items() if count > usual]:
+        in_pile = bucket.isin(crowded)
+        rows = rows.where(~in_pile).unionByName(reduction(rows.where(in_pile)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return reduction(rows.repartition(max(cores, math.ceil(total / ROWS_PER_TASK)), *keys))
+
+
 def sorted_by(rows: DataFrame, *order: str) -> DataFrame:
     """Sort rows, letting those that tie be shared among tasks by the partition they came from."""
     return rows.orderBy(*order, F.spark_partition_id())
